@@ -1,7 +1,7 @@
 """Conversions that give null, never an error, for a value that does not fit."""
 
 from riskloom.functions.sql import text_sql
-from riskloom.schema import INTEGER_TYPES, is_numeric
+from riskloom.schema import FLOAT_TYPES, INTEGER_TYPES, is_numeric
 
 # Checking the spelling first keeps out Java's own forms, such as "12f", and spares the JVM an
 # exception for every text that is no number.
@@ -36,4 +36,7 @@ def convert_sql(value: str, source_type: str, target_type: str) -> str:
     if (source_type, target_type) == ("double", "float"):
         overflows = f"abs({converted}) = float('inf') AND abs({value}) < double('inf')"
         return f"if({overflows}, NULL, {converted})"
+    if source_type in FLOAT_TYPES and target_type == "bigint":
+        # Spark's own range check lets 2^63 through, as the largest bigint rounds up to it.
+        return f"if({value} < {2**63}D, {converted}, NULL)"
     return converted

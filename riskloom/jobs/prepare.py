@@ -1,9 +1,9 @@
 """Building a model-ready table, for training with other tools."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.model.training import modelling_rows
+from riskloom.model.training import Source, modelling_rows
 from riskloom.operators.categories import count_categories, rank_categories, with_category_codes
 from riskloom.operators.imputation import collect_fills, fill_numbers, fill_texts, mean_fills
 from riskloom.operators.labels import class_weight, count_classes
@@ -14,14 +14,13 @@ from riskloom.schema import KEY, feature_layout, text_features
 from riskloom.sources.tables import small_table, write_table
 
 
-def prepare_table(transactions: DataFrame, identities: DataFrame, folder: str) -> DataFrame:
+def prepare_table(spark: SparkSession, transactions: Source, identities: Source, folder: str) -> DataFrame:
     """Write and return the table ``prepared``: key, split, label, class weight and feature vector.
 
     The tables ``fills``, ``vocabulary`` and ``slots`` beside it say how the vectors were made.
     Everything is learned from the training rows alone, and vocabularies may be of any size.
     """
-    spark = transactions.sparkSession
-    rows = modelling_rows(transactions, identities)
+    rows = modelling_rows(spark, transactions, identities)
     training = rows.where(in_training())
     features = feature_layout(dict(rows.dtypes))
     slots = small_table(spark, enumerate(features), "slot int, column_name string").coalesce(1)

@@ -10,17 +10,15 @@ from riskloom.model.boosting import Boosting
 from riskloom.model.experiments import pr_auc_of
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.registry import ModelRegistry
-from riskloom.model.training import fit_model, modelling_rows
+from riskloom.model.training import Source, fit_model, load_source, modelling_rows
 from riskloom.operators.curves import judge_scores
 from riskloom.operators.joins import attach_identity
 from riskloom.operators.labels import balance, count_classes, labelled
 from riskloom.operators.sampling import in_training, with_split
-from riskloom.runtime import checkpointed, new_folder, run_together
+from riskloom.runtime import checkpointed, run_together
 from riskloom.schema import KEY
-from riskloom.sources.csv_files import read_csv
 from riskloom.sources.files import Folder
 from riskloom.sources.manifests import write_manifests
-from riskloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -52,26 +50,19 @@ def fit_and_save(rows: DataFrame, model_folder: str, boosting: Boosting = Boosti
     return model
 
 
-def _as_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """CSV input is parsed once and kept as Parquet, whose columns can then be read on their own."""
-    if isinstance(source, str):
-        return write_table(read_csv(spark, source), new_folder(spark, "training-input"), "rows")
-    return source
-
-
 def train_model(
     spark: SparkSession,
-    transactions: DataFrame | str,
-    identities: DataFrame | str,
+    transactions: Source,
+    identities: Source,
     model_folder: str,
     boosting: Boosting = Boosting(),
 ) -> TrainingRun:
-    """Train on the two raw inputs, given as tables or as paths of CSV files, and save the model.
+    """Train on the two raw inputs, given as tables or as paths of Parquet or CSV files, and save the model.
 
     The held-out rows are scored by what was saved, so a model that cannot be served fails here.
     The class balance and the held-out precision-recall area are logged and kept as ``report.json``.
     """
-    rows = modelling_rows(_as_table(spark, transactions), _as_table(spark, identities))
+    rows = modelling_rows(spark, transactions, identities)
     fit_and_save(rows, model_folder, boosting)
     model = FraudModel.load(spark, model_folder)
     scored = model.score(rows.where(~in_training()), KEY, "label")
@@ -85,25 +76,25 @@ def train_model(
 
 
 def challenge_model_in_service(
-    transactions: DataFrame,
-    identities: DataFrame,
+    spark: SparkSession,
+    transactions: Source,
+    identities: Source,
     registry: ModelRegistry,
     model_folder: str,
     boosting: Boosting = Boosting(),
 ) -> Contest:
     """Train a model into ``model_folder`` and promote it only if its held-out area is strictly greater."""
-    spark = transactions.sparkSession
     serving_folder = registry.in_service()
     if serving_folder is None:
         raise ValueError("No model is in service, so there is none to compare with.")
     if Folder(spark, serving_folder).uri() == Folder(spark, model_folder).uri():
         raise ValueError(f"{model_folder} holds the model in service; the new one needs a folder of its own.")
     serving = FraudModel.load(spark, serving_folder)
-    rows = modelling_rows(transactions, identities)
+    rows = modelling_rows(spark, transactions, identities)
     challenger = fit_and_save(rows, model_folder, boosting)
 
     # The model in service may use columns that today's pruning drops, so it reads the plain join.
-    unpruned = labelled(attach_identity(transactions, identities))
+    unpruned = labelled(attach_identity(load_source(spark, transactions), load_source(spark, identities)))
     held_out = ~in_training()
     areas = pr_auc_of({"saved": (serving, unpruned.where(held_out)), "new": (challenger, rows.where(held_out))})
     (counts,) = count_classes(rows, held_out)

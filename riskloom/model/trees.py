@@ -41,7 +41,10 @@ class Node(NamedTuple):
         value = quote(self.column_name)
         if self.node_kind == "numeric":
             return f"{value} <= {double_sql(self.threshold)}"
-        return f"{value} IN ({', '.join(f'{code}D' for code in self.left_codes)})" if self.left_codes else "false"
+        # One flag per code in a single literal plans much faster than a list of a thousand codes.
+        left = set(self.left_codes)
+        flags = bytes(code in left for code in range(max(left, default=0) + 1))
+        return f"substr(X'{flags.hex()}', CAST({value} AS INT) + 1, 1) = X'01'"
 
 
 class Ensemble:

@@ -5,71 +5,55 @@ to compile than to run. Both ways here keep the aggregate narrow, read each colu
 shuffle only partial results.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array_sql, constant_sql
+from riskloom.functions.sql import array_sql
 from riskloom.schema import Layout
 from riskloom.sources.tables import small_table
 
-_COLUMN_FIELDS = "column_no int, column_name string, data_type string"
 _BAND_WIDTH = 56
+_SHARDS = 1024
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), tables)
+    """The rows of tables with the same columns, joined up in halves so that planning stays cheap."""
+    tables = list(tables)
+    half = len(tables) // 2
+    return union_all(tables[:half]).union(union_all(tables[half:])) if half else tables[0]
 
 
 def cells(rows: DataFrame, values: Sequence[str], data_type: str) -> DataFrame:
-    """One ``(column_no, value)`` row for each row and each of the SQL expressions."""
+    """One ``(column_no, value)`` row for each row and each of the SQL expressions, from one pass."""
     packed = rows.selectExpr(f"CAST({array_sql(values)} AS array<{data_type}>) AS packed")
     # The outer form spares a second evaluation of the array in an inferred size filter.
     unpack = F.posexplode_outer if values else F.posexplode
     return packed.select(unpack("packed").alias("column_no", "value"))
 
 
-def aggregate_cells(column_cells: DataFrame, layout: Layout, *statistics: Column) -> DataFrame:
-    """Aggregate :func:`cells` per column of ``layout``. Without any rows the statistics are null.
+def partial_sketches(rows: DataFrame, values: Sequence[str], **aggregates: str) -> DataFrame:
+    """Up to 1024 rows per ``column_no``, with each aggregate, such as ``"count({})"``, of a part of the rows.
 
-    This takes one pass, so it suits rows that are costly to produce, such as those of a join.
+    Spark sorts its input once a task holds sketches for many groups, so :func:`cells` does not
+    suit them. Instead, bands of columns are scanned side by side, as columnar files allow, and a
+    task sketches one band. The parts spare any one task from merging all sketches of a band.
     """
+    lanes = [f"lane_{number}" for number in range(min(_BAND_WIDTH, len(values)))]
+    padded = [*values, *["NULL"] * len(lanes)]
+    bands = union_all(
+        rows.selectExpr(f"{start} AS band", *[f"{value} AS {lane}" for value, lane in zip(padded[start:], lanes)])
+        for start in range(0, len(values), len(lanes))
+    )
+    parts = bands.withColumn("part", F.spark_partition_id() % _SHARDS).groupBy("band", "part")
+    sketches = parts.agg(*[F.expr(array_sql(map(sql.format, lanes))).alias(name) for name, sql in aggregates.items()])
+    by_lane = sketches.select("band", F.posexplode_outer(F.arrays_zip(*aggregates)).alias("lane", "results"))
+    return by_lane.selectExpr("band + lane AS column_no", "results.*")
+
+
+def per_column(numbered: DataFrame, layout: Layout, *statistics: Column) -> DataFrame:
+    """Aggregate rows by ``column_no`` into one row per column of ``layout``, with nulls where there are none."""
     entries = [(number, *column) for number, column in enumerate(layout.items())]
-    columns = small_table(column_cells.sparkSession, entries, _COLUMN_FIELDS)
-    return columns.join(column_cells.groupBy("column_no").agg(*statistics), "column_no", "left")
-
-
-def _sharded(rows: DataFrame, shards: int) -> GroupedData:
-    # One all-null row gives an empty table a group, and adds nothing to a statistic of values.
-    seed = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_shard"))
-    dealt = rows.withColumn("_shard", F.spark_partition_id() % shards)
-    return dealt.unionByName(seed, allowMissingColumns=True).groupBy("_shard")
-
-
-def aggregate_bands(
-    rows: DataFrame, layout: Layout, statistics: dict[str, Callable[[str, str], str]], shards: int | None = None
-) -> DataFrame:
-    """One row per column of ``layout``, with each statistic's SQL for its name and type.
-
-    Bands of columns are scanned side by side, which suits columnar files. With ``shards``, up to
-    that many rows of partial results come per column, so that no one task merges all sketches;
-    the statistics must then ignore nulls.
-    """
-    entries = [
-        {"column_no": number, "column_name": name, "data_type": data_type}
-        for number, (name, data_type) in enumerate(layout.items())
-    ]
-    grouped = _sharded(rows, shards) if shards else rows.groupBy()
-
-    def aggregate(band: list[dict]) -> DataFrame:
-        lists = [
-            F.expr(array_sql(sql(entry["column_name"], entry["data_type"]) for entry in band)).alias(statistic)
-            for statistic, sql in statistics.items()
-        ]
-        described = grouped.agg(*lists, F.expr(constant_sql(band, f"array<struct<{_COLUMN_FIELDS}>>")).alias("about"))
-        return described.select(F.inline_outer(F.arrays_zip("about", *statistics)))
-
-    bands = [entries[start : start + _BAND_WIDTH] for start in range(0, len(entries), _BAND_WIDTH)]
-    return union_all(map(aggregate, bands)).select("about.*", *statistics)
+    columns = small_table(numbered.sparkSession, entries, "column_no int, column_name string, data_type string")
+    return columns.join(numbered.groupBy("column_no").agg(*statistics), "column_no", "left")

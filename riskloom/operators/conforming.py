@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.casts import convert_sql
 from riskloom.functions.sql import quote
-from riskloom.operators.columnwise import aggregate_bands
-from riskloom.operators.profiling import null_counts
+from riskloom.operators.columnwise import cells, per_column
 from riskloom.schema import INTEGER_TYPES, Layout
 
 
@@ -22,14 +21,19 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(*[f"{value(name)} AS {quote(name)}" for name in layout])
 
 
-def conversion_losses(source: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Per conformed column: its ``non_null`` values, those ``lost`` on the way and, for integers, ``int_sum``."""
-
-    def int_sum(name: str, data_type: str) -> str:
-        return f"sum(double({quote(name)}))" if data_type in INTEGER_TYPES else "double(NULL)"
-
-    statistics = {"non_null": lambda name, _: f"count({quote(name)})", "int_sum": int_sum}
-    after = aggregate_bands(conformed, dict(conformed.dtypes), statistics)
-    before = null_counts(source).selectExpr("column_name", "row_count - null_count AS source_values")
-    compared = after.join(before, "column_name", "left")
-    return compared.withColumn("lost", F.zeroifnull("source_values") - F.col("non_null")).drop("source_values")
+def conversion_losses(source_nulls: DataFrame, conformed: DataFrame) -> DataFrame:
+    """Per conformed column: its ``non_null`` values, those ``lost`` on the way and, for integers, ``int_sum``.
+
+    ``source_nulls`` has the ``row_count`` and ``null_count`` of each column before the casts.
+    """
+    layout = dict(conformed.dtypes)
+    values = [quote(name) if layout[name] in INTEGER_TYPES else f"if({quote(name)} IS NULL, NULL, 0D)" for name in layout]
+    statistics = F.count("value").alias("non_null"), F.sum("value").alias("total")
+    after = per_column(cells(conformed, values, "double"), layout, *statistics).fillna(0, "non_null")
+    before = source_nulls.selectExpr("column_name", "row_count - null_count AS source_values")
+    return after.join(before, "column_name", "left").select(
+        "column_name",
+        "non_null",
+        (F.zeroifnull("source_values") - F.col("non_null")).alias("lost"),
+        F.when(F.col("data_type").isin(*INTEGER_TYPES), F.col("total")).alias("int_sum"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.casts import parse_sql
 from riskloom.functions.evaluation import evaluated_once
 from riskloom.functions.sql import array_sql, ddl, quote
-from riskloom.operators.columnwise import aggregate_cells, cells
+from riskloom.operators.columnwise import cells, per_column
 from riskloom.operators.pruning import is_sparse
 from riskloom.schema import KEY, Layout
 from riskloom.sources.csv_files import DIALECT
@@ -81,7 +81,7 @@ def infer_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Most fields repeat a few values, so each distinct text is classified only once.
     values = cells(whole, [_field_sql(name) for name in columns], "string").groupBy("column_no", "value").count()
     fits = [f"WHEN {parse_sql('value', kind)} IS NOT NULL THEN {rank}" for rank, kind in enumerate(_NARROW_TO_WIDE)]
-    summary = aggregate_cells(
+    summary = per_column(
         values,
         dict.fromkeys(columns, "string"),
         F.get(F.lit(list(_NARROW_TO_WIDE)), F.max(F.expr(f"CASE {' '.join(fits)} END"))).alias("fitting_type"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.evaluation import evaluated_once
 from riskloom.functions.sql import constant_sql, ddl, quote
-from riskloom.operators.columnwise import aggregate_cells, cells
+from riskloom.operators.columnwise import cells, per_column
 from riskloom.schema import KEY, Layout
 from riskloom.sources.topics import MESSAGE_LAYOUT, POSITION_LAYOUT
 
@@ -109,7 +109,7 @@ def field_quality(messages: DataFrame, fields: Layout) -> DataFrame:
     ]
     counts = {"valid_count": F.col("value"), "empty_count": F.col("value").isNull(), "mistyped_count": ~F.col("value")}
     statistics = [F.count_if(condition).alias(name) for name, condition in counts.items()]
-    summary = aggregate_cells(cells(compared, is_valid, "boolean"), fields, *statistics)
+    summary = per_column(cells(compared, is_valid, "boolean"), fields, *statistics)
     return summary.select("column_name", *counts).fillna(0)
 
 

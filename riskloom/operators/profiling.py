@@ -7,33 +7,28 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.missing import nan_as_null_sql
 from riskloom.functions.sql import quote
-from riskloom.operators.columnwise import aggregate_bands, aggregate_cells, cells
+from riskloom.operators.columnwise import cells, partial_sketches, per_column
 from riskloom.schema import FLOAT_TYPES, numeric_features
 
 # Sketch sizes: distinct counts are off by about 1.6%, and quantile ranks by about 0.15% at most.
 _HLL_LOG_BUCKETS = 12
 _KLL_SIZE = 2000
-_SKETCH_SHARDS = 1024
-
-_NULL_STATISTICS = {
-    "row_count": lambda name, data_type: "count(*)",
-    "null_count": lambda name, data_type: f"count(*) - count({quote(name)})",
-}
-
-
-def null_counts(rows: DataFrame) -> DataFrame:
-    """``row_count`` and ``null_count`` for each column. NaN and the empty text are not null."""
-    return aggregate_bands(rows, dict(rows.dtypes), _NULL_STATISTICS)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """:func:`null_counts` with each column's ``nan_count`` and its ``null_share``."""
+    """Each column's ``row_count``, ``null_count``, ``nan_count`` and ``null_share``.
 
-    def nan_count(name: str, data_type: str) -> str:
-        return f"count_if(isnan({quote(name)}))" if data_type in FLOAT_TYPES else "0L"
-
-    counts = aggregate_bands(rows, dict(rows.dtypes), _NULL_STATISTICS | {"nan_count": nan_count})
-    return counts.withColumn("null_share", F.try_divide("null_count", "row_count"))
+    NaN and the empty text are not null.
+    """
+    layout = dict(rows.dtypes)
+    values = [quote(name) if layout[name] in FLOAT_TYPES else f"if({quote(name)} IS NULL, NULL, 0D)" for name in layout]
+    counts = {
+        "row_count": F.count("*"),
+        "null_count": F.count_if(F.isnull("value")),
+        "nan_count": F.count_if(F.isnan("value")),
+    }
+    profile = per_column(cells(rows, values, "double"), layout, *[count.alias(name) for name, count in counts.items()])
+    return profile.fillna(0, list(counts)).withColumn("null_share", F.try_divide("null_count", "row_count"))
 
 
 def summarize_numbers(rows: DataFrame) -> DataFrame:
@@ -43,9 +38,9 @@ def summarize_numbers(rows: DataFrame) -> DataFrame:
     deviation exactly 0, so that rounding cannot make a constant column look varied.
     """
     layout = numeric_features(dict(rows.dtypes))
-    values = cells(rows, [f"double({quote(name)})" for name in layout], "double")
+    values = cells(rows, [f"CAST({quote(name)} AS DOUBLE)" for name in layout], "double")
     constant = F.min("value") == F.max("value")
-    summary = aggregate_cells(
+    summary = per_column(
         values.withColumn("value", F.nanvl("value", F.lit(None))),
         layout,
         F.count("*").alias("row_count"),
@@ -58,33 +53,27 @@ def summarize_numbers(rows: DataFrame) -> DataFrame:
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """Each column's exact ``value_count`` and a HyperLogLog ``distinct_estimate``, without null and NaN."""
-
-    def sketch(name: str, data_type: str) -> str:
-        hashed = f"if({nan_as_null_sql(name, data_type)} IS NULL, NULL, xxhash64({quote(name)}))"
-        return f"hll_sketch_agg({hashed}, {_HLL_LOG_BUCKETS})"
-
-    statistics = {"value_count": lambda *column: f"count({nan_as_null_sql(*column)})", "sketch": sketch}
-    shards = aggregate_bands(rows, dict(rows.dtypes), statistics, _SKETCH_SHARDS)
-    return shards.groupBy("column_name", "data_type").agg(
-        F.sum("value_count").alias("value_count"),
+    layout = dict(rows.dtypes)
+    hashes = [f"if({nan_as_null_sql(name, layout[name])} IS NULL, NULL, xxhash64({quote(name)}))" for name in layout]
+    parts = partial_sketches(rows, hashes, values_seen="count({})", sketch=f"hll_sketch_agg({{}}, {_HLL_LOG_BUCKETS})")
+    return per_column(
+        parts,
+        layout,
+        F.sum("values_seen").alias("value_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
-    )
+    ).fillna(0)
 
 
 def estimate_quantiles(rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """A ``quantile_value`` per numeric feature and ``percent``, from one KLL sketch per column."""
+    layout = numeric_features(dict(rows.dtypes))
+    values = [f"CAST({nan_as_null_sql(*column)} AS DOUBLE)" for column in layout.items()]
+    parts = partial_sketches(rows, values, sketch=f"kll_sketch_agg_double({{}}, {_KLL_SIZE})")
+    merged = per_column(parts, layout, F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
 
-    def sketch(name: str, data_type: str) -> str:
-        return f"kll_sketch_agg_double(double({nan_as_null_sql(name, data_type)}), {_KLL_SIZE})"
-
-    shards = aggregate_bands(rows, numeric_features(dict(rows.dtypes)), {"sketch": sketch}, _SKETCH_SHARDS)
-    merged = shards.groupBy("column_name").agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
-    value_count = F.kll_sketch_get_n_double("sketch")
-    ranks = F.lit([percent / 100 for percent in percents])
-    points = F.arrays_zip(
-        F.lit(list(percents)).alias("percent"),
-        F.when(value_count > 0, F.kll_sketch_get_quantile_double("sketch", ranks)).otherwise(F.array()).alias("value"),
-    )
+    value_count = F.zeroifnull(F.kll_sketch_get_n_double("sketch"))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    points = F.arrays_zip(F.lit(list(percents)), F.when(value_count > 0, quantiles).otherwise(F.array()))
     return merged.select(
         "column_name", value_count.alias("value_count"), F.inline(points).alias("percent", "quantile_value")
     )

@@ -1,9 +1,8 @@
-"""Removal of columns that are too empty to learn from."""
+"""Finding the columns that are too empty to learn from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.profiling import null_counts
 from riskloom.schema import KEY, LABEL
 
 MAX_NULL_SHARE = 0.9
@@ -14,11 +13,7 @@ def is_sparse(max_null_share: float = MAX_NULL_SHARE) -> Column:
     return F.coalesce(F.try_divide("null_count", "row_count") > max_null_share, F.lit(False))
 
 
-def sparse_columns(rows: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> list[str]:
-    """The names of the too-empty columns in table order. Key and label are never among them."""
-    sparse = null_counts(rows).where(is_sparse(max_null_share) & ~F.col("column_name").isin(KEY, LABEL))
+def sparse_columns(profile: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> list[str]:
+    """The too-empty columns of a table, in its order, given its null counts. Key and label always stay."""
+    sparse = profile.where(is_sparse(max_null_share) & ~F.col("column_name").isin(KEY, LABEL))
     return [name for _, name in sorted(sparse.select("column_no", "column_name").collect())]
-
-
-def without_sparse_columns(rows: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
-    return rows.drop(*sparse_columns(rows, max_null_share))

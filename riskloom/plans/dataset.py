@@ -26,6 +26,13 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return table_path(self.folder, name)
+
+    def training_paths(self) -> list[str]:
+        """Where the training transactions and identity rows lie."""
+        return [self.path(name) for name in TRAINING_INPUTS]
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
@@ -54,7 +61,7 @@ class Dataset:
 
     def topic(self) -> FolderTopic:
         """The same archive as a topic, streamed in place from its start."""
-        return FolderTopic.from_archive(self.spark, table_path(self.folder, "payment_messages"))
+        return FolderTopic.from_archive(self.spark, self.path("payment_messages"))
 
     def history(self) -> DataFrame:
         """The predictions that earlier models stored."""

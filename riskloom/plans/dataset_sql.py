@@ -109,10 +109,10 @@ payments AS MATERIALIZED (
 
 MESSAGES = """messages AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, *,
-        TRY(if(json_type(decode(msg_value)) = 'OBJECT', decode(msg_value), NULL)) AS body,
+        if(json_valid(decoded) AND regexp_matches(decoded, '^[[:space:]]*[{]'), decoded, NULL) AS body,
         if(json_type(body, '$.transactionid') IN ('BIGINT', 'UBIGINT'),
             TRY_CAST(body ->> 'transactionid' AS BIGINT), NULL) AS transactionid
-    FROM payment_messages
+    FROM (SELECT *, TRY(decode(msg_value)) AS decoded FROM payment_messages)
 )"""
 
 EVENT_PAYMENTS = f"""{MESSAGES},

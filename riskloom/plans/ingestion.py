@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.missing import filled_fields
 from riskloom.jobs.ingest import inspect_feed, load_feed, merge_feeds
-from riskloom.model.training import prune_inputs
+from riskloom.model.training import pruned_inputs
 from riskloom.operators.columnwise import union_all
 from riskloom.operators.conforming import conform, conversion_losses
 from riskloom.operators.csv_lines import audit_files
@@ -16,9 +16,10 @@ from riskloom.plans.dataset import Dataset
 from riskloom.runtime import new_folder, run_together, spread
 from riskloom.schema import FEED_LAYOUTS, KEY, LABEL, MERGED_LAYOUT, TRANSACTION_LAYOUT
 from riskloom.sources.csv_files import unpack_feed, write_csv
+from riskloom.sources.footers import stored_null_counts
 from riskloom.sources.manifests import FINAL_STAGE, RAW_STAGE, manifest_entries, read_manifest, write_manifests
 from riskloom.sources.sinks import FolderTable
-from riskloom.sources.tables import small_table, write_table
+from riskloom.sources.tables import small_table, write_wide_table
 
 
 def inspect_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     path = unpack_feed(Dataset(spark, data_dir).csv_lines(), "transaction", folder)
     typed = load_feed(spark, path, FolderTable(spark, f"{folder}/rejects"), TRANSACTION_LAYOUT)
     shown = "file_name", KEY, LABEL, "transactiondt", "transactionamt", "card1", "addr1", "p_emaildomain"
-    return write_table(typed, folder, "transactions").select(*shown, filled_fields(TRANSACTION_LAYOUT))
+    return write_wide_table(typed, folder, "transactions").select(*shown, filled_fields(TRANSACTION_LAYOUT))
 
 
 def merge_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +63,15 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     source, entries = data.table("train_transaction"), manifest_entries(data.table("schema_manifest"))
     layout = {name: spark_type for name, _, spark_type in entries}
-    conformed = write_table(conform(spread(source), layout), new_folder(spark, "conform"), "transactions")
-    losses = conversion_losses(source, conformed).select("column_name", "non_null", "lost", "int_sum")
+    conformed = write_wide_table(conform(spread(source), layout), new_folder(spark, "conform"), "transactions")
+    losses = conversion_losses(stored_null_counts(spark, data.path("train_transaction")), conformed)
     return small_table(spark, entries, "column_name string, column_no int, spark_type string").join(losses, "column_name")
 
 
 def export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the manifests of the event schema and the prediction table, and list what they hold."""
     folder = new_folder(spark, "manifests")
-    training_table = attach_identity(*prune_inputs(*Dataset(spark, data_dir).inputs("train")))
+    training_table = attach_identity(*pruned_inputs(spark, *Dataset(spark, data_dir).training_paths()))
     write_manifests(spark, dict(training_table.dtypes), folder)
     entries = [
         (stage, name, data_type, number)

@@ -10,7 +10,7 @@ from riskloom.operators.validation import delivery_differences
 from riskloom.plans.dataset import Dataset
 from riskloom.runtime import new_folder, run_together, spread
 from riskloom.schema import KEY
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import write_table, write_wide_table
 from riskloom.sources.topics import FolderTopic
 
 
@@ -39,7 +39,7 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events, _ = run_together(
         spark,
         [
-            lambda: write_table(events_of(messages, fields), folder, "events"),
+            lambda: write_wide_table(events_of(messages, fields), folder, "events"),
             lambda: write_table(rejects_of(messages), folder, "rejects"),
         ],
     )

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.missing import filled_fields
 from riskloom.jobs.prepare import prepare_table
-from riskloom.model.training import prune_inputs
+from riskloom.model.training import pruned_inputs
 from riskloom.operators.categories import MAX_CATEGORIES, count_categories, rank_categories, with_category_codes
 from riskloom.operators.columnwise import union_all
 from riskloom.operators.imputation import collect_fills, fill_numbers, fill_texts, mean_fills
 from riskloom.operators.joins import attach_identity
 from riskloom.operators.labels import balance, class_weight, count_classes, is_fraud, labelled
-from riskloom.operators.profiling import null_counts
 from riskloom.operators.pruning import MAX_NULL_SHARE, sparse_columns
 from riskloom.operators.sampling import SAMPLE_SALT, SPLIT_SALT, TRAIN_SHARE, in_training, sample, with_split
 from riskloom.operators.vectors import with_vector
@@ -23,7 +22,8 @@ from riskloom.plans.dataset import TRAINING_INPUTS, Dataset
 from riskloom.runtime import checkpointed, new_folder, run_together, spread
 from riskloom.schema import KEY, LABEL, feature_layout, text_features
 from riskloom.sources.files import Folder
-from riskloom.sources.tables import small_table, write_table
+from riskloom.sources.footers import stored_null_counts
+from riskloom.sources.tables import small_table, write_table, write_wide_table
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +38,13 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, max_null_share: floa
     data, folder = Dataset(spark, data_dir), new_folder(spark, "pruned")
 
     def prune(name: str) -> DataFrame:
-        rows = data.table(name)
-        dropped = sparse_columns(rows, max_null_share)
+        null_counts = stored_null_counts(spark, data.path(name))
+        dropped = sparse_columns(null_counts, max_null_share)
         log.info("Dropped from %s: %s", name, ", ".join(dropped) or "nothing")
         Folder(spark, folder).write_json(f"{name}_dropped.json", dropped)
-        kept = null_counts(write_table(spread(rows.drop(*dropped)), folder, name))
+        pruned = write_wide_table(spread(data.table(name).drop(*dropped)), folder, name)
+        places = small_table(spark, enumerate(pruned.columns), "column_no int, column_name string")
+        kept = places.join(null_counts.drop("column_no"), "column_name")
         return kept.selectExpr(f"'{name}' AS table_name", "column_name", "column_no", "row_count - null_count AS non_null")
 
     return union_all(run_together(spark, [partial(prune, name) for name in TRAINING_INPUTS]))
@@ -50,14 +52,14 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, max_null_share: floa
 
 def join_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training payments with their device and session facts, and show the main columns."""
-    joined = write_table(Dataset(spark, data_dir).joined("train"), new_folder(spark, "joined"), "train_joined")
+    joined = write_wide_table(Dataset(spark, data_dir).joined("train"), new_folder(spark, "joined"), "train_joined")
     shown = KEY, LABEL, "transactionamt", "productcd", "card1", "id_01", "devicetype", "deviceinfo"
     return joined.select(*shown, filled_fields(joined.columns))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that survive pruning, with their kind and their slot in the feature vector."""
-    transactions, identities = prune_inputs(*Dataset(spark, data_dir).inputs("train"))
+    transactions, identities = pruned_inputs(spark, *Dataset(spark, data_dir).training_paths())
     origin = {name: table for table, rows in zip(TRAINING_INPUTS, (transactions, identities)) for name in rows.columns}
     features = [
         (name, origin[name], "categorical" if data_type == "string" else "numeric", slot)
@@ -75,14 +77,14 @@ def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the joined training rows with means for their missing numbers, and those means for scoring."""
     joined, folder = Dataset(spark, data_dir).joined("train"), new_folder(spark, "filled-numbers")
     fills = collect_fills(write_table(mean_fills(joined), folder, "fills"))
-    filled = write_table(fill_numbers(joined, fills), folder, "filled")
+    filled = write_wide_table(fill_numbers(joined, fills), folder, "filled")
     return filled.select(KEY, LABEL, "transactiondt", "transactionamt", "card1", "dist1", "v1", "id_02", "replaced_fields")
 
 
 def impute_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the joined training rows with ``UNKNOWN`` for their missing texts."""
     joined = Dataset(spark, data_dir).joined("train")
-    filled = write_table(fill_texts(joined), new_folder(spark, "filled-texts"), "filled")
+    filled = write_wide_table(fill_texts(joined), new_folder(spark, "filled-texts"), "filled")
     return filled.select(KEY, "card4", "p_emaildomain", "m1", "id_15", "deviceinfo", "replaced_fields")
 
 
@@ -152,4 +154,4 @@ def assemble_features(spark: SparkSession, data_dir: str, columns: Sequence[str]
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready table of split, label, class weight and full feature vector."""
-    return prepare_table(*Dataset(spark, data_dir).inputs("train"), new_folder(spark, "prepared"))
+    return prepare_table(spark, *Dataset(spark, data_dir).training_paths(), new_folder(spark, "prepared"))

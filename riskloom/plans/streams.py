@@ -137,7 +137,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str, restart_time: str = RE
     replay.deliver(1)
     run.score(replay, data.model(), {"model_tag": "saved"})
 
-    fit_and_save(modelling_rows(*data.inputs("train")), f"{run.folder}/model")
+    fit_and_save(modelling_rows(spark, *data.training_paths()), f"{run.folder}/model")
     replay.deliver(2)
     run.score(replay, FraudModel.load(spark, f"{run.folder}/model"), {"model_tag": "new"})
     return run.table.read().selectExpr("msg_partition", "msg_offset", KEY, "model_tag", "prediction", _P_FRAUD)
@@ -200,7 +200,7 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, _ = run_together(
         spark,
         [
-            lambda: fit_and_save(modelling_rows(*data.inputs("train")), model_folder),
+            lambda: fit_and_save(modelling_rows(spark, *data.training_paths()), model_folder),
             lambda: publish_payments(spark, payments, topic),
         ],
     )

@@ -1,5 +1,6 @@
-"""A Spark session for one machine. On a cluster, bring your own from ``spark-submit``."""
+"""Spark sessions for the command line and for tests. The library itself works with any session."""
 
+import os
 import tempfile
 from collections.abc import Mapping
 
@@ -20,3 +21,10 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("riskloom")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The running session, else the one that ``spark-submit`` has configured, else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session(os.cpu_count() or 1)

@@ -19,12 +19,14 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# No line holds a line break, so with it as the separator each line is one untouched field,
-# while Spark still takes care of the header at the top of every file.
+# No line holds a line break, so with it as separator and comment mark each line is one untouched
+# field, while Spark still takes care of the header at the top of every file.
 _WHOLE_LINES = {
     "header": "true",
     "sep": "\n",
+    "comment": "\n",
     "quote": "",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -97,7 +99,8 @@ def unpack_feed(archive: DataFrame, feed: str, folder: str) -> str:
         declared = ddl({",".join(FEED_LAYOUTS[feed]): "string"})
         small_table(archive.sparkSession, [], declared).write.options(**_WHOLE_LINES).csv(path)
         return path
-    lines = spread(archive).where(in_feed & ~is_header)
-    lines = lines.select("file_name", F.col("line_text").alias(headers[0].line_text))
+    # The header's own row stays as a blank line, so that a file with nothing else still appears.
+    text = F.when(is_header, "").otherwise(F.col("line_text")).alias(headers[0].line_text)
+    lines = spread(archive).where(in_feed).select("file_name", text)
     lines.write.options(**_WHOLE_LINES).partitionBy("file_name").csv(path)
     return path

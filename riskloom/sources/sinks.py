@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import ddl, quote
 from riskloom.schema import KEY, Layout
 from riskloom.sources.files import Folder
+from riskloom.sources.tables import WIDE_FORMAT
 
 LOAD_ID = "load_id"
 
@@ -48,7 +49,7 @@ class AppendTable(ABC):
 
 
 class FolderTable(AppendTable):
-    """A Parquet folder with one subfolder per load. It needs no catalog."""
+    """A folder of ORC files with one subfolder per load. It needs no catalog."""
 
     _LAYOUT_FILE = "_layout.json"
 
@@ -64,11 +65,11 @@ class FolderTable(AppendTable):
         return self._folder.read_json(self._LAYOUT_FILE)
 
     def read(self) -> DataFrame:
-        stored = self._spark.read.schema(ddl(self.layout() | {LOAD_ID: "string"})).parquet(self._folder.path)
-        return stored.drop(LOAD_ID)
+        schema = ddl(self.layout() | {LOAD_ID: "string"})
+        return self._spark.read.load(self._folder.path, WIDE_FORMAT, schema).drop(LOAD_ID)
 
     def _store(self, rows: DataFrame, load_id: str) -> None:
-        rows.write.parquet(f"{self._folder.path}/{LOAD_ID}={load_id}", mode="overwrite")
+        rows.write.save(f"{self._folder.path}/{LOAD_ID}={load_id}", WIDE_FORMAT, mode="overwrite")
 
 
 def _literal(text: str) -> str:
@@ -91,7 +92,7 @@ def register_parquet(spark: SparkSession, table_name: str, path: str, namespace_
 
 
 class CatalogTable(AppendTable):
-    """A Parquet table named ``[catalog.]namespace.table``, with one partition per load."""
+    """An ORC table named ``[catalog.]namespace.table``, with one partition per load."""
 
     def __init__(self, spark: SparkSession, name: str, namespace_location: str | None = None):
         self._spark = spark
@@ -99,7 +100,7 @@ class CatalogTable(AppendTable):
         self._namespace_location = namespace_location
 
     def _storage_clause(self) -> str:
-        return f"USING parquet PARTITIONED BY ({LOAD_ID})"
+        return f"USING {WIDE_FORMAT} PARTITIONED BY ({LOAD_ID})"
 
     def create_if_missing(self, layout: Layout) -> None:
         create_namespace(self._spark, self.name, self._namespace_location)

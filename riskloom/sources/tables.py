@@ -1,4 +1,4 @@
-"""Parquet tables, and the small tables that describe models and columns."""
+"""Tables stored as files, and the small tables that describe models and columns."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Spark writes hundreds of columns several times faster as ORC than as Parquet.
+WIDE_FORMAT = "orc"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -23,6 +26,13 @@ def write_table(rows: DataFrame, folder: str, name: str, mode: str = "error") ->
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
+def write_wide_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like :func:`write_table`, in the format for tables with hundreds of columns."""
+    path = f"{folder.rstrip('/')}/{name}.{WIDE_FORMAT}"
+    rows.write.save(path, WIDE_FORMAT)
+    return rows.sparkSession.read.load(path, WIDE_FORMAT, rows.schema)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -1,26 +1,12 @@
 """A stream that is ready to run, as often as needed."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+from riskloom.runtime import session_settings
 
 
 @dataclass(frozen=True)
@@ -36,7 +22,7 @@ class StreamJob:
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def _start(self, **trigger) -> StreamingQuery:
-        with _session_settings(self.spark, self.settings):
+        with session_settings(self.spark, self.settings):
             return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def start(self, interval: str = "0 seconds") -> StreamingQuery:
