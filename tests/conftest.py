@@ -4,24 +4,40 @@ from pathlib import Path
 import pytest
 
 from riskloom.session import local_session
+from riskloom.sources.tables import small_table
+from tests.roughen import roughen
 from tests.support import open_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    # A zone with daylight saving shows up any time that is wrongly read as local.
+    session = local_session(settings={"spark.sql.session.timeZone": "Europe/Berlin"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a DataFrame from a schema string and rows."""
+    return lambda schema, *rows: small_table(spark, rows, schema)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def tiny_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    roughen(data_root / "sf0.01", folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,20 @@
 """Helpers that compare results and build small inputs."""
 
+import io
 import math
 import tempfile
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from riskloom.model.encoder import Encoder, Feature
+from riskloom.model.fraud_model import FraudModel
+from riskloom.model.trees import Ensemble, Node
+
 NAN, INF = math.nan, math.inf
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "DOUBLE[]": "array<double>"}
@@ -52,3 +59,45 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
     assert result.dtypes == list(zip(relation.columns, types))
     assert_rows(result, relation.fetchall())
+
+
+def brute_force_pr_auc(cases: Iterable[tuple[float, float]]) -> float | None:
+    """The trapezoid area under precision over recall of ``(score, label)`` pairs, point by point."""
+    cases = list(cases)
+    frauds = sum(label for _, label in cases)
+    if not frauds:
+        return None
+    points = []
+    for threshold in sorted({score for score, _ in cases}, reverse=True):
+        flagged = [label for score, label in cases if score >= threshold]
+        points.append((sum(flagged) / frauds, sum(flagged) / len(flagged)))
+    curve = [(0.0, points[0][1]), *points]
+    return sum((right[0] - left[0]) * (left[1] + right[1]) / 2 for left, right in pairwise(curve))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def toy_model() -> FraudModel:
+    """Large amounts are suspicious, and so is any device but a known phone. No tree tests ``card1``."""
+    features = (
+        Feature("transactionamt", "double", 50.0),
+        Feature("card1", "bigint", 7.0),
+        Feature("deviceinfo", "string", categories=("phone", "UNKNOWN")),
+    )
+    nodes = [
+        Node("0:", 0, 1.0, "numeric", "transactionamt", threshold=100.0),
+        Node("0:L", 0, 1.0, node_value=-1.0),
+        Node("0:R", 0, 1.0, node_value=1.0),
+        Node("1:", 1, 0.1, "category", "deviceinfo", left_codes=(0,)),
+        Node("1:L", 1, 0.1, node_value=-2.0),
+        Node("1:R", 1, 0.1, node_value=3.0),
+    ]
+    return FraudModel(Encoder(features), Ensemble(nodes))
+
+
+def p_fraud(margin: float) -> float:
+    return 1 / (1 + math.exp(-2 * margin))
