@@ -8,6 +8,8 @@ from riskloom.schema import FLOAT_TYPES, INTEGER_TYPES, is_numeric
 _INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 _NUMBER_TEXT = r"^ *(?:[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Infinity|inf)|NaN) *$"
 
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+
 # Texts that stand for true and false, in lower case.
 _TRUE_TEXTS = ("t", "true", "y", "yes", "1")
 _FALSE_TEXTS = ("f", "false", "n", "no", "0")
@@ -27,16 +29,14 @@ def parse_sql(text: str, data_type: str) -> str:
 
 
 def convert_sql(value: str, source_type: str, target_type: str) -> str:
-    """Convert an expression between types. Numbers become integers by truncation toward zero."""
+    """Convert an expression that is no text. Numbers become integers by truncation toward zero."""
     if source_type == target_type:
         return value
-    if source_type == "string":
-        return parse_sql(value, target_type)
     converted = f"try_cast({value} AS {target_type})"
     if (source_type, target_type) == ("double", "float"):
         overflows = f"abs({converted}) = float('inf') AND abs({value}) < double('inf')"
         return f"if({overflows}, NULL, {converted})"
-    if source_type in FLOAT_TYPES and target_type == "bigint":
-        # Spark's own range check lets 2^63 through, as the largest bigint rounds up to it.
-        return f"if({value} < {2**63}D, {converted}, NULL)"
+    if source_type in FLOAT_TYPES and target_type in INTEGER_TYPES:
+        # Spark's own range check costs an exception for every NaN, and lets 2^63 through.
+        return f"if({value} < {2 ** (_INTEGER_BITS[target_type] - 1)}D, {converted}, NULL)"
     return converted

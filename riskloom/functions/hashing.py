@@ -12,13 +12,17 @@ from riskloom.schema import KEY
 MESSAGE_KEY_COUNT = 11
 
 
-def key_hash(salt: str, key: str = KEY) -> Column:
-    """An integer in [0, 2^32): the first eight hex digits of the MD5 of ``salt:key``."""
-    digest = F.md5(F.concat(F.lit(f"{salt}:"), F.col(key).cast("string")))
+def key_hash(salt: str, key: str | None = KEY) -> Column:
+    """An integer in [0, 2^32): the first eight hex digits of the MD5 of ``salt:key``.
+
+    In a table without a key column, the whole row serves as one.
+    """
+    text = F.col(key).cast("string") if key else F.to_json(F.struct("*"))
+    digest = F.md5(F.concat(F.lit(f"{salt}:"), text))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
-def key_draw(salt: str, key: str = KEY) -> Column:
+def key_draw(salt: str, key: str | None = KEY) -> Column:
     """A uniform draw in [0, 1). Different salts give independent draws."""
     return key_hash(salt, key) / float(2**32)
 

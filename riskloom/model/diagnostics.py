@@ -21,12 +21,9 @@ _SMALLEST_REASON = 0.000001
 
 def loss_by_tree_count(model: FraudModel, rows: DataFrame, fraud_weight: float = 1.0) -> DataFrame:
     """For the first 1, 2, ... ``trees``: the weighted mean ``log_loss`` and the alerts on labelled rows."""
-    stages = F.sequence(F.lit(1), F.lit(len(model.trees.roots)))
     outputs = model.tree_inputs(rows, "label").select("label", model.trees.outputs().alias("outputs"))
-    margins = outputs.select(
-        "label", F.transform(stages, lambda trees: add_up(F.slice("outputs", 1, trees))).alias("margins")
-    )
-    staged = margins.select("label", F.posexplode_outer("margins").alias("stage", "margin"))
+    so_far = add_up(F.slice("outputs", 1, F.col("stage") + 1)).alias("margin")
+    staged = outputs.select("*", F.posexplode_outer("outputs").alias("stage", "output")).select("label", "stage", so_far)
     every_stage = rows.sparkSession.range(len(model.trees.roots), numPartitions=1).toDF("stage")
 
     margin = F.col("margin")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scores import fraud_probability, prediction
 from riskloom.model.encoder import Encoder
-from riskloom.model.trees import Ensemble, add_up
+from riskloom.model.trees import Ensemble
 from riskloom.runtime import run_together
 from riskloom.schema import Layout
 from riskloom.sources.files import Folder
@@ -68,7 +68,7 @@ class FraudModel:
         return self.trimmed().encoder.encode(rows, *keep)
 
     def _with_scores(self, encoded: DataFrame, *dropped: str) -> DataFrame:
-        with_margin = encoded.withColumn("margin", add_up(self.trees.outputs()))
+        with_margin = encoded.withColumn("margin", self.trees.margin())
         p_fraud = fraud_probability(F.col("margin"))
         scores = {"p_fraud": p_fraud, "prediction": prediction(p_fraud), "probability": F.array(1.0 - p_fraud, p_fraud)}
         return with_margin.drop(*dropped).withColumns(scores)

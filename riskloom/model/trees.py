@@ -37,6 +37,10 @@ class Node(NamedTuple):
     def is_leaf(self) -> bool:
         return self.node_kind == "leaf"
 
+    @property
+    def output(self) -> float:
+        return self.tree_weight * self.node_value
+
     def goes_left_sql(self) -> str:
         value = quote(self.column_name)
         if self.node_kind == "numeric":
@@ -83,27 +87,35 @@ class Ensemble:
         left, right = (self._walk_sql(self._by_path[node.node_path + side], at_leaf) for side in "LR")
         return f"if({node.goes_left_sql()}, {left}, {right})"
 
-    def _per_tree(self, at_leaf: Callable[[Node], str]) -> Column:
-        # Inside a higher-order function Spark walks the trees instead of generating Java for them,
-        # which for a model of any real size would outgrow the JVM's limit on one method.
-        return F.expr(f"transform({array_sql(self._walk_sql(root, at_leaf) for root in self.roots)}, tree -> tree)")
+    def _per_tree(self, at_leaf: Callable[[Node], str]) -> list[str]:
+        first, *others = (self._walk_sql(root, at_leaf) for root in self.roots)
+        # Whole-stage code generation would put all trees in one Java method, too long for the JVM
+        # to compile. A higher-order function opts the projection out, and it gets short methods.
+        return [f"transform(array({first}), tree -> tree)[0]", *others]
+
+    def _outputs_sql(self) -> list[str]:
+        return self._per_tree(lambda leaf: double_sql(leaf.output))
+
+    def margin(self) -> Column:
+        """The sum of the trees' outputs. Its order is fixed, so rows that reach the same leaves tie exactly."""
+        return F.expr(" + ".join(self._outputs_sql()))
 
     def outputs(self) -> Column:
         """Each tree's weighted output for a row, in tree order."""
-        return self._per_tree(lambda leaf: double_sql(leaf.tree_weight * leaf.node_value))
+        return F.expr(array_sql(self._outputs_sql()))
 
     def reached_leaves(self) -> Column:
         """For each tree, the place in :attr:`leaves` of the leaf that a row reaches."""
         places = {leaf.node_path: place for place, leaf in enumerate(self.leaves)}
-        return self._per_tree(lambda leaf: str(places[leaf.node_path]))
+        return F.expr(array_sql(self._per_tree(lambda leaf: str(places[leaf.node_path]))))
 
 
 def add_up(outputs: Column) -> Column:
-    """The margin of tree outputs. The order is fixed, so rows that reach the same leaves tie exactly."""
+    """The margin of an array of tree outputs."""
     return F.aggregate(outputs, F.lit(0.0), lambda margin, output: margin + output)
 
 
 def margin_of(reached: Column, leaves: Sequence[Node]) -> Column:
     """The margin of a row, from the places in ``leaves`` that it reached."""
-    outputs = F.expr(constant_sql([leaf.tree_weight * leaf.node_value for leaf in leaves], "array<double>"))
+    outputs = F.expr(constant_sql([leaf.output for leaf in leaves], "array<double>"))
     return F.aggregate(reached, F.lit(0.0), lambda margin, place: margin + outputs[place])

@@ -1,10 +1,12 @@
 """Casting and ordering a table to a given layout."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.casts import convert_sql
-from riskloom.functions.sql import quote
+from riskloom.functions.casts import convert_sql, parse_sql
+from riskloom.functions.sql import array_sql, quote
 from riskloom.operators.columnwise import cells, per_column
 from riskloom.schema import INTEGER_TYPES, Layout
 
@@ -12,13 +14,23 @@ from riskloom.schema import INTEGER_TYPES, Layout
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the columns of ``layout``. Absent columns and values that do not convert are null."""
     source_types = dict(rows.dtypes)
-
-    def value(name: str) -> str:
+    values: dict[str, str] = {}
+    texts_to_parse: dict[str, list[str]] = defaultdict(list)
+    for name, data_type in layout.items():
         if name not in source_types:
-            return f"CAST(NULL AS {layout[name]})"
-        return convert_sql(quote(name), source_types[name], layout[name])
-
-    return rows.selectExpr(*[f"{value(name)} AS {quote(name)}" for name in layout])
+            values[name] = f"CAST(NULL AS {data_type})"
+        elif source_types[name] == "string" and data_type != "string":
+            values[name] = f"{quote(f'_as_{data_type}')}[{len(texts_to_parse[data_type])}]"
+            texts_to_parse[data_type].append(quote(name))
+        else:
+            values[name] = convert_sql(quote(name), source_types[name], data_type)
+
+    # One loop per type gets hot and compiled far sooner than a copy of the parser for each column.
+    parsed = [
+        f"transform({array_sql(texts)}, text -> {parse_sql('text', data_type)}) AS {quote(f'_as_{data_type}')}"
+        for data_type, texts in texts_to_parse.items()
+    ]
+    return rows.selectExpr("*", *parsed).selectExpr(*[f"{value} AS {quote(name)}" for name, value in values.items()])
 
 
 def conversion_losses(source_nulls: DataFrame, conformed: DataFrame) -> DataFrame:

@@ -21,19 +21,17 @@ REJECT_LAYOUT: Layout = MESSAGE_LAYOUT | {"reason": "string"}
 _FLAW = "_flaw"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FLAW}
 
-# Both patterns continue from the previous match and step over whole strings, so they leave the
-# inside of strings alone. Possessive quantifiers keep them linear on texts of any length.
+# A quote that follows a letter or digit can only close a string, so this NaN is a member's value.
+_NAN_AFTER_NAME = r'NaN(?<=\w": ?NaN)'
+_ONLY_CLOSING_BRACE_IS_LAST = r"^(?>[^}]*)}[ \t\r\n]*\z"
+
+# The next two patterns continue from the previous match and step over whole strings, so they leave
+# the inside of strings alone. Possessive quantifiers keep them linear on texts of any length.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _UP_TO_BARE_NAN = rf'\G([^"N]*+(?:{_STRING}[^"N]*+)*+)NaN'
 _UP_TO_MEMBER_NAME = rf'\G([^"]*+(?:{_STRING}(?!\s*+:)[^"]*+)*+)({_STRING}\s*+:)'
 
 
-def _json_text(value: Column) -> Column:
-    """The value as standard JSON, or null if it is not UTF-8."""
-    text = F.rtrim(F.try_validate_utf8(value.cast("string")), F.lit(" \t\r\n"))
-    return F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
-
-
 def _read(text: Column, layout: Layout) -> Column:
     return F.from_json(text, ddl(layout | {_FLAW: "string"}), _STRICT_JSON)
 
@@ -61,8 +59,8 @@ def parse_messages(messages: DataFrame, fields: Layout) -> DataFrame:
     once; only the others get a closer look. Ask for just the fields you need: the rest are skipped.
     """
     layout = fields | {KEY: "bigint"}
-    text, attempt = F.col("json_text"), F.col("attempt")
-    is_plain = attempt[_FLAW].isNull() & (F.instr(text, "}") == F.length(text))
+    decoded = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    text, attempt, is_plain = F.col("json_text"), F.col("attempt"), F.col("is_plain")
     event = F.when(is_plain, attempt).when(_is_one_object(text), _read(_with_repeats_cleared(text), layout))
     reason = (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
@@ -70,11 +68,13 @@ def parse_messages(messages: DataFrame, fields: Layout) -> DataFrame:
         .when(F.col("event")[KEY].isNull(), "no_key")
     )
     return (
-        messages.withColumn("json_text", _json_text(F.col("msg_value")))
+        messages.withColumn("json_text", F.regexp_replace(decoded, _NAN_AFTER_NAME, "null"))
         .withColumn("attempt", _read(text, layout))
+        .withColumn("is_plain", attempt[_FLAW].isNull() & text.rlike(_ONLY_CLOSING_BRACE_IS_LAST))
+        .withColumn("json_text", F.when(is_plain, text).otherwise(F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")))
         .withColumn("event", evaluated_once(event))
         .withColumn("reason", reason)
-        .drop("attempt")
+        .drop("attempt", "is_plain")
     )
 
 

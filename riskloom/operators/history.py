@@ -87,3 +87,16 @@ def risk_per_card(history: DataFrame, transactions: DataFrame) -> DataFrame:
             F.max("p_fraud").alias("max_score"),
         )
     )
+
+
+def totals_per_partition(predictions: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What a scoring stream has stored from each topic partition, to hold against the topic after a failure."""
+    scores = predictions.select("msg_partition", "msg_offset", stored_score().alias("p_fraud"))
+    stored = scores.unionByName(rejects.select("msg_partition", "msg_offset", "reason"), allowMissingColumns=True)
+    return stored.groupBy("msg_partition").agg(
+        F.count_if(F.isnull("reason")).alias("stored_rows"),
+        F.count("reason").alias("rejected_rows"),
+        F.count_if(is_alert(F.col("p_fraud"))).alias("alerts"),
+        F.zeroifnull(F.sum("p_fraud")).alias("p_fraud_sum"),
+        F.max("msg_offset").alias("last_offset"),
+    )

@@ -36,12 +36,13 @@ def to_messages(rows: DataFrame, key: str = KEY) -> DataFrame:
 
 def describe_messages(messages: DataFrame, fields: Layout) -> DataFrame:
     """What published messages hold: their key as text, the given fields, ``field_count`` and ``null_fields``."""
-    members = F.from_json(F.col("msg_value").cast("string"), "map<string, string>")
+    members = F.from_json(F.col("msg_value").cast("string"), "map<string, variant>")
+    nulls = F.filter(F.map_values("members"), lambda member: member.isNull() | F.is_variant_null(member))
     return messages.select("msg_key", members.alias("members")).select(
         F.col("msg_key").cast("string"),
         *[F.try_element_at("members", F.lit(name)).cast(kind).alias(name) for name, kind in fields.items()],
         F.size("members").alias("field_count"),
-        (F.size("members") - F.size(F.array_compact(F.map_values("members")))).alias("null_fields"),
+        F.size(nulls).alias("null_fields"),
     )
 
 

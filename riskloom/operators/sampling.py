@@ -11,23 +11,23 @@ SPLIT_SALT = "42"
 SAMPLE_SALT = "sample"
 
 
-def in_sample(fraction: float, salt: str = SAMPLE_SALT, key: str = KEY) -> Column:
+def in_sample(fraction: float, salt: str = SAMPLE_SALT, key: str | None = KEY) -> Column:
     """Whether a row is drawn. Rows with one key go together, and a larger sample contains a smaller."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"A share of the rows must lie between 0 and 1, not {fraction}.")
     return key_draw(salt, key) < fraction
 
 
-def in_training(share: float = TRAIN_SHARE, salt: str = SPLIT_SALT, key: str = KEY) -> Column:
+def in_training(share: float = TRAIN_SHARE, salt: str = SPLIT_SALT, key: str | None = KEY) -> Column:
     """Whether a row trains. Copies of a payment cannot leak to the held-out side."""
     return in_sample(share, salt, key)
 
 
-def sample(rows: DataFrame, fraction: float, salt: str = SAMPLE_SALT, key: str = KEY) -> DataFrame:
+def sample(rows: DataFrame, fraction: float, salt: str = SAMPLE_SALT, key: str | None = KEY) -> DataFrame:
     """A sample without replacement."""
     return rows.where(in_sample(fraction, salt, key))
 
 
-def with_split(rows: DataFrame, share: float = TRAIN_SHARE, salt: str = SPLIT_SALT, key: str = KEY) -> DataFrame:
+def with_split(rows: DataFrame, share: float = TRAIN_SHARE, salt: str = SPLIT_SALT, key: str | None = KEY) -> DataFrame:
     """Add an unstratified ``split`` of ``train`` or ``test``."""
     return rows.withColumn("split", F.when(in_training(share, salt, key), "train").otherwise("test"))

@@ -14,15 +14,16 @@ from riskloom.jobs.publish import publish_payments
 from riskloom.jobs.train import fit_and_save
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.training import modelling_rows
+from riskloom.operators.joins import hot_keys
 from riskloom.operators.messages import describe_messages, without_non_finite
 from riskloom.plans.dataset import Dataset
 from riskloom.runtime import estimated_bytes, new_folder, run_together
 from riskloom.schema import KEY, text_features
 from riskloom.sources.replay import Replay, replay_by_day, replay_by_offset
-from riskloom.sources.sinks import CatalogTable, FolderTable
+from riskloom.sources.sinks import CatalogTable, DatabaseTable, FolderTable, create_namespace
+from riskloom.sources.tables import WIDE_FORMAT
 from riskloom.sources.topics import FolderTopic
 from riskloom.streaming.alerts import hourly_alert_stream, hourly_table
-from riskloom.streaming.job import StreamJob
 from riskloom.streaming.landing import landing_stream, quarantine_stream
 from riskloom.streaming.pairing import pairing_stream, read_row_stream
 from riskloom.streaming.preprocessing import encoding_stream
@@ -68,11 +69,8 @@ class _Run:
         scoring_stream(self.spark, FolderTopic(replay.inbox), model, *destinations, store_features=False, tags=tags).drain()
 
 
-def _play(replay: Replay, job: StreamJob) -> None:
-    """Make every delivery a micro-batch of its own."""
-    for delivery_no in replay.pending():
-        replay.deliver(delivery_no)
-        job.drain()
+def _new_table_name() -> str:
+    return f"riskloom_{uuid.uuid4().hex}.predictions"
 
 
 def _before_and_after(messages: DataFrame, restart_time: str) -> Replay:
@@ -105,8 +103,8 @@ def preprocess_microbatch_refit(spark: SparkSession, data_dir: str) -> DataFrame
     """Code the text fields of each day's micro-batch by their ranks on that day alone."""
     data, run = Dataset(spark, data_dir), _Run.new(spark)
     replay, encoder = replay_by_day(data.messages()), data.encoder()
-    topic = FolderTopic(replay.inbox)
-    _play(replay, encoding_stream(spark, topic, encoder, run.table, run.rejects, run.progress, refit=True))
+    whole_days = FolderTopic(replay.inbox, bytes_per_core=None)
+    encoding_stream(spark, whole_days, encoder, run.table, run.rejects, run.progress, refit=True).follow(replay.arrivals())
     code_sum = f"{' + '.join(map(quote, text_features(encoder.layout)))} AS code_sum"
     shown = KEY, "productcd", "id_31", "deviceinfo"
     return run.table.read().selectExpr("msg_partition", "msg_offset", "date(msg_time) AS batch_date", *shown, code_sum)
@@ -115,7 +113,7 @@ def preprocess_microbatch_refit(spark: SparkSession, data_dir: str) -> DataFrame
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the message stream with the saved model into a catalog table that keeps the encoded features."""
     data, run = Dataset(spark, data_dir), _Run.new(spark)
-    table = CatalogTable(spark, f"riskloom_{uuid.uuid4().hex}.predictions", run.output)
+    table = CatalogTable(spark, _new_table_name(), run.output)
     scoring_stream(spark, data.topic(), data.model(), table, run.rejects, run.progress).drain()
     return table.read().selectExpr(KEY, "prediction", _P_FRAUD, "transactionamt", "deviceinfo")
 
@@ -130,6 +128,21 @@ def score_stream_restart(spark: SparkSession, data_dir: str, restart_time: str =
     return run.table.read().selectExpr("msg_partition", "msg_offset", KEY, "run_no", "prediction", _P_FRAUD)
 
 
+def score_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the live service: start at the end of a topic, score what then arrives, and stop when told.
+
+    The archive plays the broker and the session's catalog the database. ``riskloom serve`` runs
+    the same job against real ones.
+    """
+    data, run = Dataset(spark, data_dir), _Run.new(spark)
+    replay = replay_by_offset(data.messages(), _MICRO_BATCHES)
+    table = DatabaseTable(spark, _new_table_name(), WIDE_FORMAT)
+    create_namespace(spark, table.name, run.output)
+    topic = FolderTopic(replay.inbox, start="latest")
+    scoring_stream(spark, topic, data.model(), table, run.rejects, run.progress).follow(replay.arrivals())
+    return table.read().selectExpr("msg_partition", "msg_offset", KEY, "prediction", _P_FRAUD)
+
+
 def stream_model_swap(spark: SparkSession, data_dir: str, restart_time: str = RESTART_TIME) -> DataFrame:
     """Roll a newly trained model into the scoring stream across a restart, rescoring nothing."""
     data, run = Dataset(spark, data_dir), _Run.new(spark)
@@ -147,7 +160,8 @@ def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current prediction per payment while resent, corrected and late messages stream in."""
     data, run = Dataset(spark, data_dir), _Run.new(spark)
     replay = replay_by_offset(data.messages(), _MICRO_BATCHES)
-    _play(replay, upsert_stream(spark, FolderTopic(replay.inbox), data.model(), run.output, run.rejects, run.progress))
+    job = upsert_stream(spark, FolderTopic(replay.inbox), data.model(), run.output, run.rejects, run.progress)
+    job.follow(replay.arrivals())
     return current_prediction_table(spark, run.output).read()
 
 
@@ -155,7 +169,8 @@ def stream_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, alerts and flagged money per hour of the scored stream, however late a message comes."""
     data, run = Dataset(spark, data_dir), _Run.new(spark)
     replay = replay_by_offset(data.messages(), _MICRO_BATCHES)
-    _play(replay, hourly_alert_stream(spark, FolderTopic(replay.inbox), data.model(), run.output, run.progress))
+    job = hourly_alert_stream(spark, FolderTopic(replay.inbox), data.model(), run.output, run.progress)
+    job.follow(replay.arrivals())
     return hourly_table(spark, run.output).read()
 
 
@@ -167,12 +182,24 @@ def stream_merge_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run, inputs = _Run.new(spark), Dataset(spark, data_dir).inputs("test")
     halves = [F.pmod(F.xxhash64(KEY, F.lit(side)), F.lit(2)) for side in range(len(inputs))]
-    replays = run_together(spark, [partial(Replay, rows, half) for rows, half in zip(inputs, halves)])
-    streams = [read_row_stream(spark, replay.inbox, dict(rows.dtypes)) for replay, rows in zip(replays, inputs)]
-
     by_size = sum(map(estimated_bytes, inputs)) // _INPUT_BYTES_PER_STATE_PARTITION
+    partitions = max(by_size, spark.sparkContext.defaultParallelism)
+    *replays, hot_transactions, hot_identities = run_together(
+        spark,
+        [partial(Replay, rows, half) for rows, half in zip(inputs, halves)]
+        + [partial(hot_keys, rows, partitions) for rows in inputs],
+    )
+
+    streams = [read_row_stream(spark, replay.inbox, dict(rows.dtypes)) for replay, rows in zip(replays, inputs)]
     topic = FolderTopic(run.output)
-    job = pairing_stream(*streams, topic, run.progress, state_partitions=max(by_size, spark.sparkContext.defaultParallelism))
+    job = pairing_stream(
+        *streams,
+        topic,
+        run.progress,
+        state_partitions=partitions,
+        hot_transaction_keys=hot_transactions,
+        hot_identity_keys=hot_identities,
+    )
     for delivery_no in (0, 1):
         for replay in replays:
             replay.deliver(delivery_no)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 _MIN_TASK_BYTES = 32 * 1024
-_WELL_SPLIT_BYTES_PER_CORE = 8 * 1024 * 1024
+_WELL_SPLIT_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,9 +72,10 @@ def tasks_for_small_input(rows: DataFrame) -> int | None:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    if not _MIN_TASK_BYTES < size < cores * _WELL_SPLIT_BYTES_PER_CORE:
+    if size >= cores * _WELL_SPLIT_BYTES_PER_CORE:
         return None
-    return min(cores, math.ceil(size / _MIN_TASK_BYTES))
+    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
+    return tasks if tasks >= 2 * max(1, len(rows.inputFiles())) else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     defaults = {
         "spark.driver.memory": memory,
         "spark.checkpoint.dir": f"{folder}/shared",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,12 @@ class Folder:
         self.write_json(draft, value)
         self.rename(draft, name)
 
+    def remember(self, name: str, first_value: Callable[[], Any]) -> Any:
+        """The JSON value stored under ``name``, which the first call computes and commits."""
+        if not self.has(name):
+            self.commit_json(name, first_value())
+        return self.read_json(name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file or subfolder, never over an existing one."""
         if self.has(new_name):

@@ -1,5 +1,7 @@
 """Feed stored rows to a stream in deliveries, to reprocess history or rehearse a restart."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from riskloom.sources.files import Folder
 class Replay:
     """A copy of ``rows`` cut into numbered deliveries, which appear in ``inbox`` one at a time.
 
-    The copy is written once, by all cores. Making a delivery only renames its folder.
+    The copy is written once, by all cores. Making a delivery only renames its folder, so a running
+    stream sees it whole on any file system that renames atomically.
     """
 
     def __init__(self, rows: DataFrame, delivery_no: Column):
@@ -29,6 +32,12 @@ class Replay:
         if self._folder.has(f"delivery={delivery_no}"):
             self._folder.rename(f"delivery={delivery_no}", f"inbox/{delivery_no}")
 
+    def arrivals(self) -> Iterator[int]:
+        """Make the pending deliveries one by one, as they are asked for."""
+        for delivery_no in self.pending():
+            self.deliver(delivery_no)
+            yield delivery_no
+
 
 def replay_by_offset(messages: DataFrame, deliveries: int) -> Replay:
     """Cut archived messages into equal offset ranges, which keeps each partition's order of arrival."""

@@ -58,8 +58,7 @@ class FolderTable(AppendTable):
         self._folder = Folder(spark, path)
 
     def create_if_missing(self, layout: Layout) -> None:
-        if not self._folder.has(self._LAYOUT_FILE):
-            self._folder.commit_json(self._LAYOUT_FILE, layout)
+        self._folder.remember(self._LAYOUT_FILE, lambda: layout)
 
     def layout(self) -> Layout:
         return self._folder.read_json(self._LAYOUT_FILE)

@@ -24,6 +24,10 @@ MESSAGE_LAYOUT: Layout = POSITION_LAYOUT | {"msg_key": "binary", "msg_value": "b
 
 SEND_RETRIES = 3
 
+# A backlog is worked off in micro-batches that the executors can cache.
+_BATCH_MESSAGES_PER_CORE = 100_000
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 class Topic(Protocol):
     """What the jobs need from a topic. They publish binary ``msg_key`` and ``msg_value`` columns."""
@@ -47,7 +51,7 @@ class KafkaTopic:
     """A topic on a Kafka broker. Needs the ``spark-sql-kafka`` package on the cluster.
 
     ``start`` applies to a job's first run only; later runs resume from its checkpoint.
-    ``options`` go to the connector as they are, for example ``maxOffsetsPerTrigger``.
+    ``options`` go to the connector as they are, and win over the defaults.
     """
 
     servers: str
@@ -55,14 +59,15 @@ class KafkaTopic:
     start: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_options(self, tasks: int) -> dict[str, str]:
+    def read_options(self, cores: int) -> dict[str, str]:
         """Read committed messages only, in enough offset ranges that a hot partition is shared out."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
             "subscribe": self.name,
             "startingOffsets": self.start,
-            "minPartitions": str(tasks),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE),
             **self.options,
         }
 
@@ -101,12 +106,15 @@ class FolderTopic:
     """Parquet files in ``MESSAGE_LAYOUT``, to replay an archived topic or to work without a broker.
 
     Only a broker hands out partitions and offsets, so messages published here have none. One
-    folder takes either batch publishers or one stream publisher. ``tasks`` deals each micro-batch
-    out to that many tasks, which pays off only where there are fewer files than cores.
+    folder takes either batch publishers or one stream publisher.
+
+    A micro-batch holds ``files_per_batch`` files, or else ``bytes_per_core``, or else all that has
+    arrived. ``tasks`` deals it out to that many tasks, which pays off only with fewer files than cores.
     """
 
     path: str
     start: str = "earliest"
+    bytes_per_core: int | None = _BATCH_BYTES_PER_CORE
     files_per_batch: int | None = None
     tasks: int | None = None
 
@@ -133,6 +141,8 @@ class FolderTopic:
         reader = spark.readStream.schema(ddl(MESSAGE_LAYOUT)).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif self.bytes_per_core:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_core * spark.sparkContext.defaultParallelism)
         messages = reader.parquet(self.path)
         if self.start == "latest":
             messages = self._after_first_subscription(messages, Folder(spark, checkpoint))
@@ -140,10 +150,11 @@ class FolderTopic:
 
     def _after_first_subscription(self, messages: DataFrame, checkpoint: Folder) -> DataFrame:
         written = F.unix_micros("_metadata.file_modification_time")
-        if not checkpoint.has("topic_start.json"):
-            newest = self.read(messages.sparkSession).select(F.max(written)).first()[0]
-            checkpoint.commit_json("topic_start.json", newest or 0)
-        return messages.where(written > checkpoint.read_json("topic_start.json"))
+
+        def newest() -> int:
+            return self.read(messages.sparkSession).select(F.max(written)).first()[0] or 0
+
+        return messages.where(written > checkpoint.remember("topic_start.json", newest))
 
     @staticmethod
     def _stamped(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """A stream that is ready to run, as often as needed."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -36,3 +36,12 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def follow(self, arrivals: Iterable) -> None:
+        """Run while ``arrivals`` is iterated, catching up after each step before the next is taken."""
+        query = self.start()
+        try:
+            for _ in arrivals:
+                query.processAllAvailable()
+        finally:
+            query.stop()

@@ -1,11 +1,14 @@
 """Merging transaction and identity rows as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import ddl
 from riskloom.operators.messages import to_messages
 from riskloom.schema import KEY, Layout
+from riskloom.sources.files import Folder
 from riskloom.sources.topics import Topic
 from riskloom.streaming.job import StreamJob
 
@@ -17,12 +20,23 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SALTS_PER_PARTITION = 8
+
 
 def read_row_stream(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The Parquet files that appear under ``path``, as a stream with a declared schema."""
     return spark.readStream.schema(ddl(layout)).parquet(path, recursiveFileLookup=True)
 
 
+def _salted(rows: DataFrame, side: str, salt_counts: dict[str, Column]) -> DataFrame:
+    """Deal rows over their own side's salts by their place in their file, and copy them to the other's."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    for salt, count in salt_counts.items():
+        values = F.pmod(place, count).cast("int") if salt == side else F.explode(F.sequence(F.lit(0), count - 1))
+        rows = rows.withColumn(salt, values)
+    return rows
+
+
 def pairing_stream(
     transactions: DataFrame,
     identities: DataFrame,
@@ -30,17 +44,23 @@ def pairing_stream(
     checkpoint: str,
     *,
     state_partitions: int,
-    salts: int = 8,
+    hot_transaction_keys: Sequence[int] = (),
+    hot_identity_keys: Sequence[int] = (),
 ) -> StreamJob:
     """Publish each pair of rows from two :func:`read_row_stream` inputs that share a key, once.
 
-    Either side may come first by any span. Streams get no adaptive skew handling, so a key's
-    transactions are dealt over ``salts`` partitions by their place in their file, and its narrow
-    identity rows go to all of them. Both numbers are fixed for the life of the checkpoint.
+    Either side may come first by any span. Streams get no adaptive skew handling, so the rows of
+    the keys named as hot are salted over all partitions. The options decide where waiting rows
+    lie, so those of the first run stay in force for the life of the checkpoint.
     """
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = transactions.withColumn("_salt", F.pmod(place, F.lit(salts)).cast("int"))
-    copied = identities.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    pairs = dealt.join(copied, [KEY, "_salt"]).drop("_salt")
-    settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(state_partitions)}
-    return StreamJob(transactions.sparkSession, topic.stream_writer(to_messages(pairs)), checkpoint, settings)
+    spark = transactions.sparkSession
+    hot_keys = {"_transaction_salt": list(hot_transaction_keys), "_identity_salt": list(hot_identity_keys)}
+    partitions, hot_keys = Folder(spark, checkpoint).remember("salting.json", lambda: (state_partitions, hot_keys))
+    salt_counts = {
+        salt: F.when(F.col(KEY).isin(keys), partitions * _SALTS_PER_PARTITION).otherwise(1)
+        for salt, keys in hot_keys.items()
+    }
+    left, right = (_salted(rows, side, salt_counts) for rows, side in zip((transactions, identities), salt_counts))
+    pairs = left.join(right, [KEY, *salt_counts]).drop(*salt_counts)
+    settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
+    return StreamJob(spark, topic.stream_writer(to_messages(pairs)), checkpoint, settings)

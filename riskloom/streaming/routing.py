@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.events import REJECT_LAYOUT, flatten, holds_event, parse_messages
-from riskloom.runtime import cached
+from riskloom.runtime import cached, run_together
 from riskloom.schema import Layout
 from riskloom.sources.files import Folder
 from riskloom.sources.sinks import AppendTable
@@ -20,13 +20,6 @@ log = logging.getLogger(__name__)
 EventHandler = Callable[[DataFrame, str], None]
 
 
-def _stream_id(checkpoint: Folder) -> str:
-    """An id that lasts as long as the checkpoint. Batch numbers alone start again with each new one."""
-    if not checkpoint.has("stream_id.json"):
-        checkpoint.commit_json("stream_id.json", uuid.uuid4().hex)
-    return checkpoint.read_json("stream_id.json")
-
-
 def route_events(
     spark: SparkSession, topic: Topic, fields: Layout, handle: EventHandler, rejects: AppendTable, checkpoint: str
 ) -> StreamJob:
@@ -36,7 +29,8 @@ def route_events(
     event go to ``rejects`` with their raw key and value. Any error stops the stream.
     """
     rejects.create_if_missing(REJECT_LAYOUT)
-    stream_id = _stream_id(Folder(spark, checkpoint))
+    # Batch numbers start again with every checkpoint, so alone they would not name a load.
+    stream_id = Folder(spark, checkpoint).remember("stream_id.json", lambda: uuid.uuid4().hex)
     raw_if_rejected = [F.when(~holds_event(), F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
     parsed = parse_messages(topic.subscribe(spark, checkpoint), fields)
     parsed = parsed.select(*POSITION_LAYOUT, "reason", "event", *raw_if_rejected)
@@ -45,10 +39,12 @@ def route_events(
         load_id = f"{stream_id}-{batch_no}"
         with cached(batch):
             accepted, rejected = batch.agg(F.count_if(holds_event()), F.count("reason")).first()
+            writes = []
             if accepted:
-                handle(flatten(batch.where(holds_event()), *POSITION_LAYOUT), load_id)
+                writes.append(lambda: handle(flatten(batch.where(holds_event()), *POSITION_LAYOUT), load_id))
             if rejected:
-                rejects.append(batch.where(~holds_event()), load_id)
+                writes.append(lambda: rejects.append(batch.where(~holds_event()), load_id))
+            run_together(spark, writes)
         log.info("Micro-batch %d: %d events, %d rejected messages.", batch_no, accepted, rejected)
 
     return StreamJob(spark, parsed.writeStream.foreachBatch(route), checkpoint)

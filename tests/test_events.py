@@ -118,7 +118,7 @@ def test_damaged_messages_are_judged_as_a_strict_json_parser_judges_them(message
 
 def test_filters_on_events_do_not_parse_a_message_again(spark, tiny_dir):
     events = events_of(spark.read.parquet(f"{tiny_dir}/payment_messages.parquet"), FIELDS)
-    assert physical_plan(events.where("amount > 1 AND note = 'x'")).count("NaN") == 1
+    assert physical_plan(events.where("amount > 1 AND note = 'x'")).count("tryValidateUTF8String") == 1
 
 
 def test_field_quality_tells_empty_from_mistyped(messages):

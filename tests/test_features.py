@@ -128,5 +128,6 @@ def test_splits_and_samples_depend_on_the_key_alone(spark):
     assert_rows(with_split(rows, 0.3, "s"), [(key, "train" if draw("s", key) < 0.3 else "test") for key in keys])
     assert_rows(sample(rows, 0.1), [(key,) for key in keys if draw("sample", key) < 0.1])
     assert sample(rows, 1.0).count() == len(keys)
+    assert_rows(sample(rows.toDF("a"), 0.1, key=None), [(a,) for a in keys if draw("sample", f'{{"a":{a}}}') < 0.1])
     with pytest.raises(ValueError, match="between 0 and 1"):
         sample(rows, 20)

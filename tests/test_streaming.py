@@ -168,10 +168,11 @@ def test_rows_wait_for_their_partner_across_restarts_and_each_pair_is_published_
         {"amounts": [(1, 10)] * 20 + [(3, 30)], "devices": [(2, 200), (1, 100)]},
         {"amounts": [(2, 20)], "devices": [(1, 101), (4, 400)]},
     ]
-    for delivery in deliveries:
+    first_run = {"state_partitions": 2, "hot_transaction_keys": [1, 2], "hot_identity_keys": [1]}
+    for delivery, options in zip(deliveries, [first_run, {"state_partitions": 3}]):
         for side, rows in delivery.items():
             table(ddl(layouts[side]), *rows).coalesce(1).write.parquet(str(tmp_path / side), "append")
         streams = [read_row_stream(spark, str(tmp_path / side), layout) for side, layout in layouts.items()]
-        pairing_stream(*streams, topic, progress, state_partitions=2).drain()
+        pairing_stream(*streams, topic, progress, **options).drain()
     pairs = [json.loads(row.msg_value).values() for row in topic.read(spark).collect()]
     assert_rows(pairs, [(1, 10, 100)] * 20 + [(1, 10, 101)] * 20 + [(2, 20, 200)])
