@@ -8,13 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.ingest import inspect_feed, merge_feeds
+from riskloom.jobs.ingest import inspect_feed, merge_feeds, read_typed_csv
 from riskloom.jobs.predictions import append_predictions
 from riskloom.jobs.publish import publish_payments
 from riskloom.jobs.train import train_model
 from riskloom.model.boosting import Boosting
 from riskloom.model.fraud_model import FraudModel
-from riskloom.model.training import load_source
 from riskloom.operators.joins import attach_identity
 from riskloom.plans import (
     evaluation,
@@ -31,6 +30,7 @@ from riskloom.schema import KEY
 from riskloom.session import job_session
 from riskloom.sources.manifests import MAX_COLUMNS
 from riskloom.sources.sinks import AppendTable, CatalogTable, DatabaseTable, FolderTable
+from riskloom.sources.tables import is_table_path
 from riskloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.landing import landing_stream
@@ -98,7 +98,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score CSV or Parquet inputs with a saved model and append the predictions."""
     model = FraudModel.load(spark, args.model)
-    payments = attach_identity(load_source(spark, args.transactions), load_source(spark, args.identities))
+    inputs = [
+        spark.read.parquet(path) if is_table_path(path) else read_typed_csv(spark, path, model.input_layout)
+        for path in (args.transactions, args.identities)
+    ]
+    payments = attach_identity(*inputs)
     append_predictions(model.score_with_features(payments, KEY), model, _predictions(spark, args), args.load_id)
 
 

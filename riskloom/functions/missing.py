@@ -13,6 +13,11 @@ def nan_as_null_sql(name: str, data_type: str) -> str:
     return f"nanvl({quote(name)}, NULL)" if data_type in FLOAT_TYPES else quote(name)
 
 
+def presence_sql(name: str) -> str:
+    """A double that is null exactly where the column is, so that columns of any type can be counted alike."""
+    return f"if({quote(name)} IS NULL, NULL, 0D)"
+
+
 def finite_or_null_sql(name: str, data_type: str) -> str:
     """The column with null for NaN and the infinities; Spark orders NaN above infinity."""
     column = quote(name)

@@ -8,7 +8,7 @@ from riskloom.operators.conforming import conform
 from riskloom.operators.csv_lines import accepted_rows, infer_columns, rejected_lines, split_lines
 from riskloom.runtime import run_together
 from riskloom.schema import KEY, Layout
-from riskloom.sources.csv_files import read_lines, write_csv
+from riskloom.sources.csv_files import read_csv, read_lines, write_csv
 from riskloom.sources.sinks import AppendTable, FolderTable
 
 
@@ -18,6 +18,15 @@ def inspect_feed(spark: SparkSession, path: str) -> DataFrame:
     return infer_columns(lines, columns)
 
 
+def read_typed_csv(spark: SparkSession, path: str, known_types: Layout) -> DataFrame:
+    """Sound CSV files with the known columns in their types, in any order, and the others as text.
+
+    Inference would let a single ``n/a`` turn a number column into text; here that value is null.
+    """
+    texts = read_csv(spark, path, infer_types=False)
+    return conform(texts, {name: known_types.get(name, "string") for name in texts.columns})
+
+
 def load_feed(
     spark: SparkSession, path: str, rejects: AppendTable, layout: Layout | None = None, key: str = KEY
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from riskloom.model.fraud_model import FraudModel
 from riskloom.operators.history import current_predictions
-from riskloom.operators.joins import attach_identity
+from riskloom.operators.joins import attach_identity, splittable
 from riskloom.operators.merging import fill_score_gaps, keep_existing
-from riskloom.runtime import checkpointed
+from riskloom.runtime import checkpointed, spread
 from riskloom.schema import KEY
 from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.manifests import prediction_layout
@@ -36,6 +36,7 @@ def backfill_scores(transactions: DataFrame, identities: DataFrame, model: Fraud
 
     Only those take part in the merge, so buckets without gaps are not rewritten.
     """
-    scores = model.score(attach_identity(transactions, identities), KEY).groupBy(KEY).agg(F.max("p_fraud").alias("p_fraud"))
+    scored = model.score(attach_identity(spread(transactions), identities), KEY).select(KEY, "p_fraud")
+    scores = splittable(scored).groupBy(KEY).agg(F.max("p_fraud").alias("p_fraud"))
     gaps = scores.join(table.read().where(F.col("p_fraud").isNotNull()), KEY, "left_anti")
     table.merge(checkpointed(gaps), fill_score_gaps)

@@ -19,21 +19,24 @@ def prepare_table(spark: SparkSession, transactions: Source, identities: Source,
 
     The tables ``fills``, ``vocabulary`` and ``slots`` beside it say how the vectors were made.
     Everything is learned from the training rows alone, and vocabularies may be of any size.
+    If no training row is a fraud, the held-out frauds have no weight.
     """
     rows = modelling_rows(spark, transactions, identities)
     training = rows.where(in_training())
     features = feature_layout(dict(rows.dtypes))
     slots = small_table(spark, enumerate(features), "slot int, column_name string").coalesce(1)
+    categories = count_categories(training, null_as_unknown=True)
     (counts,), fills, vocabulary, _ = run_together(
         spark,
         [
             lambda: count_classes(training, F.lit(True)),
             lambda: write_table(mean_fills(training), folder, "fills"),
-            lambda: write_table(rank_categories(count_categories(training, null_as_unknown=True)), folder, "vocabulary"),
+            lambda: write_table(rank_categories(categories), folder, "vocabulary"),
             lambda: write_table(slots, folder, "slots"),
         ],
     )
     filled = fill_texts(fill_numbers(rows, collect_fills(fills)).drop("replaced_fields"))
     vectors = with_vector(with_category_codes(filled, vocabulary, list(text_features(features))), list(features))
-    weighted = vectors.select(KEY, "label", class_weight(counts.fraud_weight), "features")
-    return write_table(with_split(weighted).select(KEY, "split", "label", "class_weight", "features"), folder, "prepared")
+    weight = class_weight(counts.fraud_weight if counts.frauds else None)
+    prepared = with_split(vectors).select(KEY, "split", "label", weight, "features")
+    return write_table(prepared, folder, "prepared")

@@ -2,20 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.conforming import conform
+from riskloom.jobs.ingest import read_typed_csv
 from riskloom.operators.messages import to_messages
-from riskloom.schema import KEY, MERGED_LAYOUT
-from riskloom.sources.csv_files import read_csv
+from riskloom.schema import KEY, MERGED_LAYOUT, Layout
 from riskloom.sources.topics import Topic
 
 
-def _read_merged_csv(spark: SparkSession, path: str) -> DataFrame:
-    # With inferred types, a single "n/a" would turn a whole number column into JSON strings.
-    texts = read_csv(spark, path, infer_types=False)
-    return conform(texts, {name: MERGED_LAYOUT.get(name, "string") for name in texts.columns})
-
-
-def publish_payments(spark: SparkSession, merged: DataFrame | str, topic: Topic, key: str = KEY) -> None:
+def publish_payments(
+    spark: SparkSession, merged: DataFrame | str, topic: Topic, key: str = KEY, csv_types: Layout = MERGED_LAYOUT
+) -> None:
     """Publish every row of a table, or of the CSV files at a path, as one keyed JSON message."""
-    rows = _read_merged_csv(spark, merged) if isinstance(merged, str) else merged
+    rows = read_typed_csv(spark, merged, csv_types) if isinstance(merged, str) else merged
     topic.publish(to_messages(rows, key))

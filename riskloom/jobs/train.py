@@ -68,7 +68,8 @@ def train_model(
     scored = model.score(rows.where(~in_training()), KEY, "label")
     held_out = checkpointed(scored.selectExpr(f"bigint({KEY}) AS {KEY}", "label", "prediction", "p_fraud"))
 
-    splits, quality = run_together(spark, [balance(with_split(rows), "split").collect, judge_scores(held_out, []).first])
+    per_split = balance(with_split(rows), "split")
+    splits, quality = run_together(spark, [per_split.collect, lambda: judge_scores(held_out, []).first()])
     report = {"class_balance": [split.asDict() for split in sorted(splits)], "held_out_pr_auc": quality.pr_auc}
     Folder(spark, model_folder).write_json("report.json", report)
     log.info("Saved the model to %s: %s", model_folder, report)

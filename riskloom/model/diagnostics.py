@@ -23,13 +23,14 @@ def loss_by_tree_count(model: FraudModel, rows: DataFrame, fraud_weight: float =
     """For the first 1, 2, ... ``trees``: the weighted mean ``log_loss`` and the alerts on labelled rows."""
     outputs = model.tree_inputs(rows, "label").select("label", model.trees.outputs().alias("outputs"))
     so_far = add_up(F.slice("outputs", 1, F.col("stage") + 1)).alias("margin")
-    staged = outputs.select("*", F.posexplode_outer("outputs").alias("stage", "output")).select("label", "stage", so_far)
+    staged = outputs.select("*", F.posexplode_outer("outputs").alias("stage", "output"))
     every_stage = rows.sparkSession.range(len(model.trees.roots), numPartitions=1).toDF("stage")
 
     margin = F.col("margin")
     weight = F.when(margin.isNotNull(), class_weight(fraud_weight))
     return (
-        staged.unionByName(every_stage, allowMissingColumns=True)
+        staged.select("label", "stage", so_far)
+        .unionByName(every_stage, allowMissingColumns=True)
         .groupBy((F.col("stage") + 1).cast("int").alias("trees"))
         .agg(
             F.count(margin).alias("row_count"),

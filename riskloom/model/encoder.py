@@ -68,15 +68,15 @@ class Encoder:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoder":
         rows = collect_at_most(read_table(spark, folder, FEATURES_TABLE, _FEATURES_SCHEMA), MAX_COLUMNS, "features")
-        rows.sort(key=lambda row: row.slot)
-        return cls(tuple(Feature(row.column_name, row.data_type, row.fill_value, tuple(row.categories)) for row in rows))
+        by_slot = sorted(rows, key=lambda row: row.slot)
+        return cls(tuple(Feature(name, kind, fill, tuple(categories)) for name, _, kind, fill, categories in by_slot))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         rows = [
             (feature.name, slot, feature.data_type, feature.fill_value, feature.categories)
             for slot, feature in enumerate(self.features)
         ]
-        write_table(small_table(spark, rows, _FEATURES_SCHEMA).coalesce(1), folder, FEATURES_TABLE, "overwrite")
+        write_table(small_table(spark, rows, _FEATURES_SCHEMA).coalesce(1), folder, FEATURES_TABLE)
 
     @property
     def layout(self) -> Layout:
@@ -94,7 +94,8 @@ class Encoder:
     def encode(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` SQL expressions, then every feature as a double under its own name."""
         self.require_columns(rows)
-        return rows.selectExpr(*keep, *[f"{feature.encoded_sql()} AS {quote(feature.name)}" for feature in self.features])
+        encoded = [f"{feature.encoded_sql()} AS {quote(feature.name)}" for feature in self.features]
+        return rows.selectExpr(*keep, *encoded)
 
     def vectorize(self, rows: DataFrame, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns, then ``features``: the encoded values as one array with named slots."""

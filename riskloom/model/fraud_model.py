@@ -1,9 +1,9 @@
 """A complete model: it scores raw rows, and is saved and loaded as one folder."""
 
-import hashlib
-import json
+import uuid
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass, field, replace
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,9 @@ from riskloom.model.encoder import Encoder
 from riskloom.model.trees import Ensemble
 from riskloom.runtime import run_together
 from riskloom.schema import Layout
-from riskloom.sources.files import Folder
+from riskloom.sources.files import VersionLog
 from riskloom.sources.manifests import event_layout
 
-_DESCRIPTION_FILE = "model.json"
-
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -30,28 +28,22 @@ class FraudModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
-        """Load the ``model_features`` and ``model_nodes`` tables of a folder, or raise."""
-        model = cls(*run_together(spark, [lambda: Encoder.load(spark, folder), lambda: Ensemble.load(spark, folder)]))
-        files = Folder(spark, folder)
-        if not files.has(_DESCRIPTION_FILE):
-            return model
-        description = files.read_json(_DESCRIPTION_FILE)
-        if description["fingerprint"] != model.fingerprint():
-            raise ValueError(f"The model in {folder} is incomplete: its tables are not those that were saved together.")
-        return replace(model, settings=description["settings"])
+        """Load the model last saved to a folder, or the ``model_features`` and ``model_nodes`` tables in it."""
+        _, saved = VersionLog(spark, f"{folder}/versions").latest()
+        tables = f"{folder}/{saved['tables']}" if saved else folder
+        encoder, trees = run_together(spark, [partial(part.load, spark, tables) for part in (Encoder, Ensemble)])
+        return cls(encoder, trees, saved["settings"] if saved else {})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save trees, fills, codes, feature order and input schema in place of an earlier model.
+        """Save trees, fills, codes, feature order and input schema together, in place of an earlier model.
 
-        The fingerprint goes first, so a save that breaks off cannot pass for a whole model.
+        The tables go to a new subfolder that one commit puts in force. So a stream that starts
+        meanwhile, or after a save broke off, loads the earlier model whole.
         """
-        description = {"fingerprint": self.fingerprint(), "settings": self.settings, "input_schema": self.input_layout}
-        Folder(spark, folder).write_json(_DESCRIPTION_FILE, description)
-        run_together(spark, [lambda: self.encoder.save(spark, folder), lambda: self.trees.save(spark, folder)])
-
-    def fingerprint(self) -> str:
-        content = [[astuple(feature) for feature in self.encoder.features], self.trees.nodes]
-        return hashlib.sha256(json.dumps(content).encode()).hexdigest()
+        tables = f"tables-{uuid.uuid4().hex}"
+        run_together(spark, [partial(part.save, spark, f"{folder}/{tables}") for part in (self.encoder, self.trees)])
+        saved = {"tables": tables, "settings": self.settings, "input_schema": self.input_layout}
+        VersionLog(spark, f"{folder}/versions").add(saved)
 
     @property
     def input_layout(self) -> Layout:

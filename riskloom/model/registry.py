@@ -17,5 +17,4 @@ class ModelRegistry:
         return record["model"] if record else None
 
     def put_in_service(self, model_folder: str, reason: str) -> None:
-        version, _ = self._versions.latest()
-        self._versions.commit(version + 1, {"model": model_folder, "reason": reason})
+        self._versions.add({"model": model_folder, "reason": reason})

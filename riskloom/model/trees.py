@@ -66,7 +66,7 @@ class Ensemble:
         return cls(Node(*row)._replace(left_codes=tuple(row.left_codes)) for row in rows)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_table(small_table(spark, self.nodes, _NODES_SCHEMA).coalesce(1), folder, NODES_TABLE, "overwrite")
+        write_table(small_table(spark, self.nodes, _NODES_SCHEMA).coalesce(1), folder, NODES_TABLE)
 
     @property
     def tested_features(self) -> set[str]:

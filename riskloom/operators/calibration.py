@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scores import softplus
 from riskloom.operators.curves import score_points
+from riskloom.operators.joins import splittable
 from riskloom.runtime import checkpointed
 
 _SCORE_LIMITS = (0.000001, 0.999999)
@@ -41,7 +42,11 @@ def _first_guess(points: DataFrame) -> DataFrame:
 
 
 def _newton_step(points: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Improve every group's guess in one pass. A step that raised the loss is halved instead."""
+    """Improve every group's guess in one pass. A step that raised the loss is halved instead.
+
+    A guess is the line ``slope * (x - centre) + level``; centring keeps the equations well
+    conditioned. The sums ``r*`` are the gradient of the log-likelihood and ``c*`` its curvature.
+    """
     x, cases, frauds = F.col("x") - F.col("centre"), F.col("point_cases"), F.col("point_frauds")
     z = F.col("slope") * x + F.col("level")
     p = 1.0 / (1.0 + F.exp(-z))
@@ -55,12 +60,15 @@ def _newton_step(points: DataFrame, guesses: DataFrame) -> DataFrame:
         "cxx": curvature * x * x,
     }
     carried = [F.first(name).alias(name) for name in guesses.columns if name != "group"]
-    measured = points.join(guesses, "group").groupBy("group")
+    measured = splittable(points.join(guesses, "group"), "group").groupBy("group")
     measured = measured.agg(*carried, *[F.sum(term).alias(name) for name, term in sums.items()])
 
     loss, r, rx, c, cx, cxx = map(F.col, sums)
     determinant = c * cxx - cx * cx
-    newton = {"slope": F.try_divide(c * rx - cx * r, determinant), "level": F.try_divide(cxx * r - cx * rx, determinant)}
+    newton = {
+        "slope": F.try_divide(c * rx - cx * r, determinant),
+        "level": F.try_divide(cxx * r - cx * rx, determinant),
+    }
     accepted = (loss <= F.col("best_loss") * (1 + 1e-10)) & (determinant > 0)
     changes, unsettled = {"best_loss": F.when(accepted, loss).otherwise(F.col("best_loss"))}, ~accepted
     for name, step in newton.items():
@@ -80,10 +88,13 @@ def fit_calibration(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     distinct_scores = score_points(cases, by).select(F.struct(*by), log_odds(F.col("p_fraud")), "cases", "frauds")
     points = checkpointed(distinct_scores.toDF("group", "x", "point_cases", "point_frauds"))
     guesses = checkpointed(_first_guess(points))
+    few_groups = guesses.count() <= _BROADCAST_GROUPS
     for _ in range(_MAX_STEPS):
-        groups, moving = guesses.agg(F.count("*"), F.count_if("moving")).first()
-        if not moving:
+        if few_groups:
+            guesses = cases.sparkSession.createDataFrame(_newton_step(points, F.broadcast(guesses)).toArrow())
+        else:
+            guesses = checkpointed(_newton_step(points, guesses))
+        if guesses.where("moving").isEmpty():
             intercept = F.col("level") - F.col("slope") * F.col("centre")
             return guesses.select("group.*", "cases", "frauds", "slope", intercept.alias("intercept"))
-        guesses = checkpointed(_newton_step(points, F.broadcast(guesses) if groups <= _BROADCAST_GROUPS else guesses))
     raise ArithmeticError(f"The calibration did not settle within {_MAX_STEPS} steps.")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.casts import convert_sql, parse_sql
+from riskloom.functions.missing import presence_sql
 from riskloom.functions.sql import array_sql, quote
 from riskloom.operators.columnwise import cells, per_column
 from riskloom.schema import INTEGER_TYPES, Layout
@@ -39,7 +40,7 @@ def conversion_losses(source_nulls: DataFrame, conformed: DataFrame) -> DataFram
     ``source_nulls`` has the ``row_count`` and ``null_count`` of each column before the casts.
     """
     layout = dict(conformed.dtypes)
-    values = [quote(name) if layout[name] in INTEGER_TYPES else f"if({quote(name)} IS NULL, NULL, 0D)" for name in layout]
+    values = [quote(name) if layout[name] in INTEGER_TYPES else presence_sql(name) for name in layout]
     statistics = F.count("value").alias("non_null"), F.sum("value").alias("total")
     after = per_column(cells(conformed, values, "double"), layout, *statistics).fillna(0, "non_null")
     before = source_nulls.selectExpr("column_name", "row_count - null_count AS source_values")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import is_alert, prediction, stored_score
+from riskloom.operators.joins import splittable
 from riskloom.operators.labels import labelled
 from riskloom.schema import KEY
 
@@ -77,7 +78,7 @@ def risk_per_card(history: DataFrame, transactions: DataFrame) -> DataFrame:
     scores = history.groupBy(KEY).agg(F.max(stored_score()).alias("p_fraud"))
     alert = is_alert(F.col("p_fraud"))
     return (
-        payments.join(scores, KEY, "left")
+        payments.join(splittable(scores), KEY, "left")
         .groupBy("card1")
         .agg(
             F.count("*").alias("payments"),

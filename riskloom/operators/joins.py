@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.evaluation import evaluated_once
 from riskloom.functions.missing import filled_text_sql
 from riskloom.operators.columnwise import union_all
 from riskloom.schema import KEY, LABEL
@@ -17,6 +18,15 @@ def attach_identity(transactions: DataFrame, identities: DataFrame, key: str = K
     return transactions.join(identities, key, "inner")
 
 
+def splittable(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by ``key``.
+
+    Adaptive execution splits a join's hot key only if no aggregation next to the join shares its
+    shuffle. Between the two, this buys that freedom for one more shuffle of aggregated rows.
+    """
+    return rows.withColumn(key, evaluated_once(F.col(key)))
+
+
 def rows_per_key(**tables: DataFrame) -> DataFrame:
     """For each key, a column per named table with its number of rows there.
 

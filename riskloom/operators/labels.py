@@ -68,5 +68,5 @@ def count_classes(rows: DataFrame, *subsets: Column) -> list[ClassCounts]:
     return [ClassCounts(*pair) for pair in rows.agg(*counts).first()] if subsets else []
 
 
-def class_weight(fraud_weight: float) -> Column:
+def class_weight(fraud_weight: float | None) -> Column:
     return F.when(is_fraud(), fraud_weight).otherwise(1.0).alias("class_weight")

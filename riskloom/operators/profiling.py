@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.missing import nan_as_null_sql
+from riskloom.functions.missing import nan_as_null_sql, presence_sql
 from riskloom.functions.sql import quote
 from riskloom.operators.columnwise import cells, partial_sketches, per_column
 from riskloom.schema import FLOAT_TYPES, numeric_features
@@ -21,7 +21,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     NaN and the empty text are not null.
     """
     layout = dict(rows.dtypes)
-    values = [quote(name) if layout[name] in FLOAT_TYPES else f"if({quote(name)} IS NULL, NULL, 0D)" for name in layout]
+    values = [quote(name) if layout[name] in FLOAT_TYPES else presence_sql(name) for name in layout]
     counts = {
         "row_count": F.count("*"),
         "null_count": F.count_if(F.isnull("value")),

@@ -16,7 +16,8 @@ def _areas(groups: str) -> str:
         sum(sum(isfraud)) OVER so_far / nullif(sum(sum(isfraud)) OVER (PARTITION BY {groups}), 0) AS recall
     FROM cases GROUP BY {groups}, score WINDOW so_far AS (PARTITION BY {groups} ORDER BY score DESC)
 ), strips AS (
-    SELECT {groups}, (recall - lag(recall, 1, 0) OVER curve) * (hit_rate + lag(hit_rate, 1, hit_rate) OVER curve) AS strip
+    SELECT {groups},
+        (recall - lag(recall, 1, 0) OVER curve) * (hit_rate + lag(hit_rate, 1, hit_rate) OVER curve) AS strip
     FROM points WINDOW curve AS (PARTITION BY {groups} ORDER BY score DESC)
 ), areas AS (SELECT {groups}, sum(strip) / 2 AS pr_auc FROM strips GROUP BY ALL)"""
 
@@ -68,7 +69,7 @@ STAGED_MODEL_LOSS = query(
     FROM reached JOIN payments USING (row_id)
 )""",
     select="""
-SELECT trees, count(*) AS row_count, avg(ln(1 + exp(-2 * (2 * isfraud - 1) * margin))) AS log_loss,
+SELECT trees, count(margin) AS row_count, avg(ln(1 + exp(-2 * (2 * isfraud - 1) * margin))) AS log_loss,
     count(*) FILTER (margin > 0) AS flagged, count(*) FILTER (margin > 0 AND isfraud = 1) AS true_positives
-FROM staged GROUP BY trees""",
+FROM (SELECT DISTINCT tree_no + 1 AS trees FROM model_nodes) LEFT JOIN staged USING (trees) GROUP BY trees""",
 )

@@ -24,9 +24,12 @@ from riskloom.sources.tables import small_table, write_wide_table
 
 def inspect_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at a CSV delivery: each feed's inferred types, its shape and its too-sparse columns."""
-    feeds = Dataset(spark, data_dir).csv_feeds()
+    data = Dataset(spark, data_dir)
+    feeds = data.csv_feeds()
     reports = run_together(spark, [partial(inspect_feed, spark, path) for path in feeds.values()])
-    return union_all(report.select(F.lit(feed).alias("feed"), "*") for feed, report in zip(feeds, reports))
+    columns = union_all(report.withColumn("feed", F.lit(feed)) for feed, report in zip(feeds, reports))
+    delivered = data.csv_lines().where(F.col("line_no") == 0).select("feed").distinct()
+    return columns.join(delivered, "feed")
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,8 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = {name: spark_type for name, _, spark_type in entries}
     conformed = write_wide_table(conform(spread(source), layout), new_folder(spark, "conform"), "transactions")
     losses = conversion_losses(stored_null_counts(spark, data.path("train_transaction")), conformed)
-    return small_table(spark, entries, "column_name string, column_no int, spark_type string").join(losses, "column_name")
+    targets = small_table(spark, entries, "column_name string, column_no int, spark_type string")
+    return targets.join(losses, "column_name")
 
 
 def export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

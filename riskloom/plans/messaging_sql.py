@@ -7,7 +7,8 @@ _MESSAGE_KEY = f"({key_hash('key')} % 11)::VARCHAR AS msg_key"
 PUBLISHED = f"""{TEST_PAYMENTS},
 published AS (
     SELECT {_MESSAGE_KEY}, transactionid, transactiondt,
-        if(isfinite(transactionamt), transactionamt, NULL) AS transactionamt, card1, deviceinfo, field_count, null_fields
+        if(isfinite(transactionamt), transactionamt, NULL) AS transactionamt,
+        card1, deviceinfo, field_count, null_fields
     FROM payments JOIN (
         SELECT row_id, count(*)::INT AS field_count,
             (count(*) - count(value) FILTER (data_type = 'string' OR isfinite(number)))::INT AS null_fields

@@ -4,7 +4,9 @@ from riskloom.plans.dataset_sql import ALL_PAYMENTS, ENCODED, HISTORY, SCORED, T
 
 DAILY_ALERTS = query(
     HISTORY,
-    "best AS (SELECT score_date, model_tag, transactionid, count(*) AS n, max(score) AS score FROM history GROUP BY ALL)",
+    """best AS (
+    SELECT score_date, model_tag, transactionid, count(*) AS n, max(score) AS score FROM history GROUP BY ALL
+)""",
     select="""
 SELECT score_date, model_tag, sum(n)::BIGINT AS stored_rows, count(score) AS scored,
     count(*) FILTER (score IS NULL) AS failed, count(*) FILTER (score > 0.5) AS alerts,

@@ -12,7 +12,9 @@ current_rows AS (
 )"""
 
 SCORE_BATCH = query(
-    TEST_PAYMENTS, SCORED, select="SELECT transactionid, margin, 1 - p_fraud AS p_normal, p_fraud, prediction FROM scored"
+    TEST_PAYMENTS,
+    SCORED,
+    select="SELECT transactionid, margin, 1 - p_fraud AS p_normal, p_fraud, prediction FROM scored",
 )
 
 EXPLAIN_ALERTS = query(

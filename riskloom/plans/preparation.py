@@ -44,8 +44,8 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, max_null_share: floa
         Folder(spark, folder).write_json(f"{name}_dropped.json", dropped)
         pruned = write_wide_table(spread(data.table(name).drop(*dropped)), folder, name)
         places = small_table(spark, enumerate(pruned.columns), "column_no int, column_name string")
-        kept = places.join(null_counts.drop("column_no"), "column_name")
-        return kept.selectExpr(f"'{name}' AS table_name", "column_name", "column_no", "row_count - null_count AS non_null")
+        filled = null_counts.selectExpr("column_name", "row_count - null_count AS non_null")
+        return places.join(filled, "column_name").select(F.lit(name).alias("table_name"), "*")
 
     return union_all(run_together(spark, [partial(prune, name) for name in TRAINING_INPUTS]))
 
@@ -78,7 +78,8 @@ def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     joined, folder = Dataset(spark, data_dir).joined("train"), new_folder(spark, "filled-numbers")
     fills = collect_fills(write_table(mean_fills(joined), folder, "fills"))
     filled = write_wide_table(fill_numbers(joined, fills), folder, "filled")
-    return filled.select(KEY, LABEL, "transactiondt", "transactionamt", "card1", "dist1", "v1", "id_02", "replaced_fields")
+    shown = KEY, LABEL, "transactiondt", "transactionamt", "card1", "dist1", "v1", "id_02"
+    return filled.select(*shown, "replaced_fields")
 
 
 def impute_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,9 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def train_test_split(spark: SparkSession, data_dir: str, share: float = TRAIN_SHARE, salt: str = SPLIT_SALT) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, share: float = TRAIN_SHARE, salt: str = SPLIT_SALT
+) -> DataFrame:
     """Each training-period payment with its side of the split, which is the same on every run."""
     return with_split(Dataset(spark, data_dir).table("train_transaction").select(KEY, LABEL), share, salt)
 

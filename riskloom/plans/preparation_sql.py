@@ -21,7 +21,8 @@ def _means(cells: str) -> str:
     return f"""means AS (
     SELECT column_name, count(number) AS value_count, avg(number) AS mean_value,
         coalesce(if(data_type = 'double', mean_value, trunc(mean_value)), -1) AS fill_value
-    FROM {cells} WHERE {_IS_NUMERIC_FEATURE} GROUP BY column_name, data_type
+    FROM types LEFT JOIN {cells} USING (column_name, data_type)
+    WHERE {_IS_NUMERIC_FEATURE} GROUP BY column_name, data_type
 )"""
 
 

@@ -30,7 +30,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, nulls and NaNs of every column of the raw inputs."""
     profile = _per_table(Dataset(spark, data_dir), RAW_INPUTS, profile_columns)
-    return profile.select("table_name", "column_name", "data_type", "row_count", "null_count", "null_share", "nan_count")
+    counts = "row_count", "null_count", "null_share", "nan_count"
+    return profile.select("table_name", "column_name", "data_type", *counts)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

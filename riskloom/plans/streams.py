@@ -34,6 +34,7 @@ RESTART_TIME = "2024-04-01 00:00:00"
 _MICRO_BATCHES = 3
 _INPUT_BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
 _P_FRAUD = "probability[1] AS p_fraud"
+_VALUE_BYTES = "octet_length(msg_value) AS value_bytes"
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,8 @@ class _Run:
 
     def score(self, replay: Replay, model: FraudModel, tags: Mapping[str, str | int]) -> None:
         """Start the scoring stream anew, let it handle what has been delivered, and stop it."""
-        destinations = self.table, self.rejects, self.progress
-        scoring_stream(self.spark, FolderTopic(replay.inbox), model, *destinations, store_features=False, tags=tags).drain()
+        topic, destinations = FolderTopic(replay.inbox), (self.table, self.rejects, self.progress)
+        scoring_stream(self.spark, topic, model, *destinations, store_features=False, tags=tags).drain()
 
 
 def _new_table_name() -> str:
@@ -81,7 +82,7 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every raw message of the topic unchanged, and list each with a digest of its bytes."""
     run = _Run.new(spark)
     landing_stream(spark, Dataset(spark, data_dir).topic(), run.output, run.progress).drain()
-    digests = "hex(msg_key) AS key_hex", "octet_length(msg_value) AS value_bytes", "md5(msg_value) AS value_md5"
+    digests = "hex(msg_key) AS key_hex", _VALUE_BYTES, "md5(msg_value) AS value_md5"
     return FolderTopic(run.output).read(spark).selectExpr("msg_partition", "msg_offset", "msg_time", *digests)
 
 
@@ -89,7 +90,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the messages that cannot be scored in a reject table, and list each with its reason."""
     run = _Run.new(spark)
     quarantine_stream(spark, Dataset(spark, data_dir).topic(), run.rejects, run.progress).drain()
-    return run.rejects.read().selectExpr("msg_partition", "msg_offset", "reason", "octet_length(msg_value) AS value_bytes")
+    return run.rejects.read().selectExpr("msg_partition", "msg_offset", "reason", _VALUE_BYTES)
 
 
 def preprocess_microbatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def preprocess_microbatch_refit(spark: SparkSession, data_dir: str) -> DataFrame
     data, run = Dataset(spark, data_dir), _Run.new(spark)
     replay, encoder = replay_by_day(data.messages()), data.encoder()
     whole_days = FolderTopic(replay.inbox, bytes_per_core=None)
-    encoding_stream(spark, whole_days, encoder, run.table, run.rejects, run.progress, refit=True).follow(replay.arrivals())
+    job = encoding_stream(spark, whole_days, encoder, run.table, run.rejects, run.progress, refit=True)
+    job.follow(replay.arrivals())
     code_sum = f"{' + '.join(map(quote, text_features(encoder.layout)))} AS code_sum"
     shown = KEY, "productcd", "id_31", "deviceinfo"
     return run.table.read().selectExpr("msg_partition", "msg_offset", "date(msg_time) AS batch_date", *shown, code_sum)

@@ -91,4 +91,6 @@ STREAM_MERGE_PUBLISH = query(
     PUBLISHED, select="SELECT transactionid, transactiondt, transactionamt, deviceinfo, null_fields FROM published"
 )
 
-REPLAY_FILES_TO_PREDICTIONS = query(CSV_PAYMENTS, SCORED, select="SELECT transactionid, prediction, p_fraud FROM scored")
+REPLAY_FILES_TO_PREDICTIONS = query(
+    CSV_PAYMENTS, SCORED, select="SELECT transactionid, prediction, p_fraud FROM scored"
+)

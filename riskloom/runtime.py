@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,23 @@ _MIN_TASK_BYTES = 32 * 1024
 _WELL_SPLIT_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
+def _default_folder(spark: SparkSession) -> str:
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="riskloom-")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlparse(warehouse).scheme in ("", "file"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{warehouse}/_riskloom"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
 
-    A session on one machine gets a temporary folder if the setting is absent. On a cluster
-    that would scatter files over local disks, so there it is an error.
+    Without that setting, a session on one machine gets a temporary folder and a cluster uses its
+    warehouse. Local disks cannot serve a cluster, so a warehouse on them is an error.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _default_folder(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

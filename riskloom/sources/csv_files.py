@@ -9,6 +9,7 @@ from riskloom.functions.missing import nan_as_null_sql
 from riskloom.functions.sql import ddl, quote
 from riskloom.runtime import spread
 from riskloom.schema import FEED_LAYOUTS, Layout
+from riskloom.sources.files import Folder
 from riskloom.sources.tables import collect_at_most, small_table
 
 DIALECT = {
@@ -33,6 +34,7 @@ _WHOLE_LINES = {
 
 # A file whose fields may span lines cannot be split, so exported files are kept task-sized.
 _ROWS_PER_FILE = 250_000
+_EXPORT_FILES = "{part-*.csv,_SUCCESS,_temporary,.*.crc}"
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, infer_types: bool = True) -> DataFrame:
@@ -56,7 +58,10 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Export ``rows`` as UTF-8 CSV, in place of earlier output, and return what the files hold.
 
     Null, NaN and the empty text become empty fields; every other value reads back unchanged.
+    A path that holds anything but an earlier export is refused, so a slip cannot wipe other data.
     """
+    if not Folder(rows.sparkSession, path).holds_only(_EXPORT_FILES):
+        raise FileExistsError(f"{path} holds something other than an earlier CSV export.")
     layout = dict(rows.dtypes)
     options = {**DIALECT, "header": "true", "lineSep": "\n"}
     blanked = rows.selectExpr(*[f"{nan_as_null_sql(name, kind)} AS {quote(name)}" for name, kind in layout.items()])

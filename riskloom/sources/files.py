@@ -32,6 +32,10 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._fs.globStatus(self._child(pattern)) or [])
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether the path is free, or a folder in which every entry matches the pattern."""
+        return not self._fs.isFile(self._hadoop_path(self.path)) and self.count("*") == self.count(pattern)
+
     def names(self, pattern: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or [])
 
@@ -89,3 +93,8 @@ class VersionLog:
     def commit(self, version: int, record: Any) -> None:
         """Put ``record`` in force. Fails if another writer has taken that number."""
         self._folder.commit_json(f"v{version}.json", record)
+
+    def add(self, record: Any) -> None:
+        """Put in force a record that does not depend on the one before."""
+        version, _ = self.latest()
+        self.commit(version + 1, record)

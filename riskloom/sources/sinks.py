@@ -1,5 +1,6 @@
 """Append-only output tables whose loads can be repeated without doubling rows."""
 
+import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -40,6 +41,8 @@ class AppendTable(ABC):
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add a load. Appending it again under the same ``load_id`` leaves one copy."""
+        if load_id and not re.fullmatch(r"[\w-]+", load_id):
+            raise ValueError(f"A load id consists of letters, digits, '_' and '-', unlike {load_id!r}.")
         layout, present = self.layout(), set(rows.columns)
         values = {name: f"CAST({quote(name) if name in present else 'NULL'} AS {layout[name]})" for name in layout}
         if KEY in layout:
@@ -49,7 +52,7 @@ class AppendTable(ABC):
 
 
 class FolderTable(AppendTable):
-    """A folder of ORC files with one subfolder per load. It needs no catalog."""
+    """A folder of ORC files with one subfolder per load, which is never touched once it is complete."""
 
     _LAYOUT_FILE = "_layout.json"
 
@@ -68,7 +71,9 @@ class FolderTable(AppendTable):
         return self._spark.read.load(self._folder.path, WIDE_FORMAT, schema).drop(LOAD_ID)
 
     def _store(self, rows: DataFrame, load_id: str) -> None:
-        rows.write.save(f"{self._folder.path}/{LOAD_ID}={load_id}", WIDE_FORMAT, mode="overwrite")
+        load = f"{LOAD_ID}={load_id}"
+        if not self._folder.has(f"{load}/_SUCCESS"):
+            rows.write.save(f"{self._folder.path}/{load}", WIDE_FORMAT, mode="overwrite")
 
 
 def _literal(text: str) -> str:

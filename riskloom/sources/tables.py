@@ -15,14 +15,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_table_path(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """The table ``name`` of a data folder, stored as one Parquet file or a folder of them."""
     return spark.read.load(table_path(folder, name), "parquet", schema)
 
 
-def write_table(rows: DataFrame, folder: str, name: str, mode: str = "error") -> DataFrame:
-    """Store ``rows`` as the table ``name`` of a folder, and return what was stored."""
-    rows.write.parquet(table_path(folder, name), mode)
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` as a new table ``name`` of a folder, and return what was stored."""
+    rows.write.parquet(table_path(folder, name))
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 

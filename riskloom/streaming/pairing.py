@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import ddl
+from riskloom.functions.sql import ddl, quote
 from riskloom.operators.messages import to_messages
 from riskloom.schema import KEY, Layout
 from riskloom.sources.files import Folder
@@ -29,12 +29,18 @@ def read_row_stream(spark: SparkSession, path: str, layout: Layout) -> DataFrame
 
 
 def _salted(rows: DataFrame, side: str, salt_counts: dict[str, Column]) -> DataFrame:
-    """Deal rows over their own side's salts by their place in their file, and copy them to the other's."""
+    """Deal rows over their own side's salts by their place in their file, and copy them to the other's.
+
+    The other columns travel as one struct, which shuffle and state copy as a block of bytes.
+    """
+    (other_side,) = salt_counts.keys() - {side}
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    for salt, count in salt_counts.items():
-        values = F.pmod(place, count).cast("int") if salt == side else F.explode(F.sequence(F.lit(0), count - 1))
-        rows = rows.withColumn(salt, values)
-    return rows
+    packed = rows.select(
+        KEY,
+        F.pmod(place, salt_counts[side]).cast("int").alias(f"{side}_salt"),
+        F.expr(f"struct({', '.join(quote(name) for name in rows.columns if name != KEY)})").alias(side),
+    )
+    return packed.withColumn(f"{other_side}_salt", F.explode(F.sequence(F.lit(0), salt_counts[other_side] - 1)))
 
 
 def pairing_stream(
@@ -54,13 +60,13 @@ def pairing_stream(
     lie, so those of the first run stay in force for the life of the checkpoint.
     """
     spark = transactions.sparkSession
-    hot_keys = {"_transaction_salt": list(hot_transaction_keys), "_identity_salt": list(hot_identity_keys)}
+    hot_keys = {"transaction": list(hot_transaction_keys), "identity": list(hot_identity_keys)}
     partitions, hot_keys = Folder(spark, checkpoint).remember("salting.json", lambda: (state_partitions, hot_keys))
     salt_counts = {
         salt: F.when(F.col(KEY).isin(keys), partitions * _SALTS_PER_PARTITION).otherwise(1)
         for salt, keys in hot_keys.items()
     }
     left, right = (_salted(rows, side, salt_counts) for rows, side in zip((transactions, identities), salt_counts))
-    pairs = left.join(right, [KEY, *salt_counts]).drop(*salt_counts)
+    pairs = left.join(right, [KEY, "transaction_salt", "identity_salt"]).select(KEY, "transaction.*", "identity.*")
     settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
     return StreamJob(spark, topic.stream_writer(to_messages(pairs)), checkpoint, settings)

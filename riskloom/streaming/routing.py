@@ -17,6 +17,8 @@ from riskloom.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+_MIN_ROWS_PER_FILE = 1000
+
 EventHandler = Callable[[DataFrame, str], None]
 
 
@@ -39,11 +41,11 @@ def route_events(
         load_id = f"{stream_id}-{batch_no}"
         with cached(batch):
             accepted, rejected = batch.agg(F.count_if(holds_event()), F.count("reason")).first()
-            writes = []
+            rows, writes = batch.coalesce(1 + (accepted + rejected) // _MIN_ROWS_PER_FILE), []
             if accepted:
-                writes.append(lambda: handle(flatten(batch.where(holds_event()), *POSITION_LAYOUT), load_id))
+                writes.append(lambda: handle(flatten(rows.where(holds_event()), *POSITION_LAYOUT), load_id))
             if rejected:
-                writes.append(lambda: rejects.append(batch.where(~holds_event()), load_id))
+                writes.append(lambda: rejects.append(rows.where(~holds_event()), load_id))
             run_together(spark, writes)
         log.info("Micro-batch %d: %d events, %d rejected messages.", batch_no, accepted, rejected)
 

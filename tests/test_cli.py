@@ -13,7 +13,8 @@ def test_csv_files_go_through_training_merging_publishing_and_scoring(spark, tmp
 
     transactions = [f"{key},{int(key % 5 == 0)},{500 if key % 5 == 0 else key}.5" for key in range(60)]
     (tmp_path / "t.csv").write_text("\n".join(["TransactionID,isFraud,TransactionAmt", *transactions]))
-    (tmp_path / "i.csv").write_text("\n".join(["TransactionID,DeviceInfo", *[f'{key},"a,{key % 3}"' for key in range(50)]]))
+    identities = [f'{key},"a,{key % 3}"' for key in range(50)]
+    (tmp_path / "i.csv").write_text("\n".join(["TransactionID,DeviceInfo", *identities]))
 
     run("inspect", "t.csv")
     assert "|transactionamt|2        |double" in capsys.readouterr().out

@@ -48,6 +48,14 @@ def test_export_is_plain_csv_and_replaces_earlier_output(table, tmp_path):
     assert [file.read_text() for file in path.glob("*.csv")] == ['id,amount,note\n1,,\n2,,"a,""b"""\n']
 
 
+def test_export_refuses_to_replace_anything_but_an_earlier_export(table, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError):
+            write_csv(table("id int", (1,)), str(path))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("note", ['say "hi"', "two\nlines"])
 def test_sound_files_are_read_with_inferred_or_declared_types(spark, tmp_path, line_end, note):
@@ -81,7 +89,8 @@ def test_a_file_with_another_header_fails_the_load(spark, tmp_path):
 def test_audit_counts_each_line_under_its_first_fault(table):
     lines = [("t", "a.csv", number, line) for number, line in enumerate(LINES)] + [("t", "b.csv", 0, LINES[0])]
     assert_rows(
-        audit_files(table(ARCHIVE, *lines), LAYOUT), [("a.csv", "t", 10, 2, 2, 3, 2, 1), ("b.csv", "t", 0, 0, 0, 0, 0, 0)]
+        audit_files(table(ARCHIVE, *lines), LAYOUT),
+        [("a.csv", "t", 10, 2, 2, 3, 2, 1), ("b.csv", "t", 0, 0, 0, 0, 0, 0)],
     )
 
 

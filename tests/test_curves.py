@@ -56,10 +56,13 @@ def test_the_estimated_area_is_close_however_the_scores_are_spread(spark):
         "few_frauds": ("u", "u > 0.9998 AND v < 0.5"),
         "no_frauds": ("u", "false"),
     }
-    structs = ", ".join(f"named_struct('tag', '{k}', 'p_fraud', {s}, 'label', double({f}))" for k, (s, f) in shapes.items())
+    structs = ", ".join(
+        f"struct('{tag}' AS tag, {score} AS p_fraud, double({fraud}) AS label)"
+        for tag, (score, fraud) in shapes.items()
+    )
     cases = spark.range(60_000).selectExpr("rand(1) AS u", "rand(20) AS v").selectExpr(f"inline(array({structs}))")
-    exact = {row.tag: row for row in judge_scores(cases, ["tag"]).collect()}
-    expected = [(tag, row.cases, row.frauds, pytest.approx(row.pr_auc, abs=0.002)) for tag, row in sorted(exact.items())]
+    exact = sorted(judge_scores(cases, ["tag"]).collect())
+    expected = [(row.tag, row.cases, row.frauds, pytest.approx(row.pr_auc, abs=0.002)) for row in exact]
     assert sorted(estimate_pr_auc(cases, ["tag"]).collect()) == expected
 
 

@@ -72,7 +72,8 @@ def test_a_missing_or_mistyped_field_is_null_and_spares_the_others(messages):
 
 def test_long_texts_are_parsed_whole(messages):
     note = 'NaN "quoted" \\ ' * 200_000
-    assert outcomes(messages([json.dumps({"transactionid": 1, "note": note, "amount": NAN})])) == [(1, None, None, note)]
+    value = json.dumps({"transactionid": 1, "note": note, "amount": NAN, "nested": {"values": [NAN]}})
+    assert outcomes(messages([value])) == [(1, None, None, note)]
 
 
 def _brute_force(text):

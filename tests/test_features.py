@@ -38,7 +38,8 @@ def test_fills_are_means_truncated_for_integers_and_minus_one_without_values(tab
     filled = fill_numbers(rows, fills)
     assert filled.dtypes == [*rows.dtypes, ("replaced_fields", "int")]
     assert_rows(
-        filled, [(1, None, 1, -1, 1.0, -1.0, INF, 1), (2, 1, 2, -2, 1.5, -1.0, 1.0, 2), (None, 0, 1, -1, 2.0, -1.0, INF, 4)]
+        filled,
+        [(1, None, 1, -1, 1.0, -1.0, INF, 1), (2, 1, 2, -2, 1.5, -1.0, 1.0, 2), (None, 0, 1, -1, 2.0, -1.0, INF, 4)],
     )
 
 
@@ -58,7 +59,7 @@ def test_codes_follow_count_then_code_points_and_unseen_texts_come_last(table):
     assert collect_vocabularies(counts, ["a", "empty"]) == {"a": ranked, "empty": []}
     assert_rows(rank_categories(counts).select("code", "category"), enumerate(ranked))
 
-    new_rows = table("id int, a string, empty string", *[(n, text, text) for n, text in enumerate([*ranked, "Z", None])])
+    new_rows = table("id int, a string", *enumerate([*ranked, "Z", None])).withColumn("empty", F.col("a"))
     coded = with_category_codes(new_rows, counts, ["a", "empty"])
     assert_rows(coded, [(number, float(min(number, 7)), 0.0) for number in range(9)])
 

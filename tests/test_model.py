@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,6 +16,7 @@ from riskloom.model.diagnostics import alert_reasons, loss_by_tree_count
 from riskloom.model.encoder import Encoder
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.refitting import refit_leaves
+from riskloom.model.trees import Ensemble
 from riskloom.plans.dataset_sql import LABELLED_PAYMENTS, SCORED, query
 from riskloom.plans.predictions import score_batch
 from riskloom.plans.training import refit_leaf_values
@@ -53,7 +55,8 @@ def test_batch_scoring_reads_only_the_columns_that_the_trees_test(spark, tiny_di
 def test_trees_read_from_mllib_score_as_mllib_does(spark, table, tmp_path):
     rng = random.Random(4)
     raw = [(number, rng.choice([None, rng.gauss(0, 1)]), rng.choice([None, *"abcdefg"])) for number in range(600)]
-    labelled = [(*row, float(rng.random() < 0.1 + 0.4 * (row[2] in ("b", "f")) + 0.4 * ((row[1] or 0) > 0.5))) for row in raw]
+    risks = [0.1 + 0.4 * (kind in ("b", "f")) + 0.4 * ((x or 0) > 0.5) for _, x, kind in raw]
+    labelled = [(*row, float(rng.random() < risk)) for row, risk in zip(raw, risks)]
     rows = table("transactionid int, x double, kind string, label double", *labelled)
     encoder = Encoder.fit(rows.where("kind IS DISTINCT FROM 'g'"))
     arrays = encoder.vectorize(rows, "transactionid", "label")
@@ -76,13 +79,16 @@ def test_a_saved_model_replaces_an_earlier_one_and_loads_unchanged(spark, tiny_d
     assert (loaded.encoder, loaded.trees.nodes, loaded.settings) == (model.encoder, model.trees.nodes, {"trees": 2})
 
 
-def test_an_absent_or_half_saved_model_does_not_load(spark, tmp_path):
+def test_an_absent_model_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         FraudModel.load(spark, str(tmp_path))
+
+
+def test_a_save_that_breaks_off_leaves_the_earlier_model_whole(spark, tmp_path):
     toy_model().save(spark, str(tmp_path))
-    toy_model().trees.first(1).save(spark, str(tmp_path))
-    with pytest.raises(ValueError, match="incomplete"):
-        FraudModel.load(spark, str(tmp_path))
+    with patch.object(Ensemble, "save", side_effect=OSError("disk full")), pytest.raises(OSError, match="disk full"):
+        toy_model().trimmed().save(spark, str(tmp_path))
+    assert FraudModel.load(spark, str(tmp_path)).encoder == toy_model().encoder
 
 
 def test_reasons_are_the_features_that_raised_an_alerts_margin(table):

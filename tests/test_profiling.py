@@ -92,7 +92,11 @@ def test_a_constant_or_empty_feature_has_no_mean_shift(table):
     train, test = table(schema, (1, 0.1, NAN), (3, 0.1, None), (None, 0.1, None)), table(schema, (5, 0.2, 1.0))
     assert_rows(
         compare_numbers(train, test),
-        [("varied", 1 / 3, 0.0, 2.0, 5.0, 3.0), ("constant", 0.0, 0.0, 0.1, 0.2, None), ("empty", 1.0, 0.0, None, 1.0, None)],
+        [
+            ("varied", 1 / 3, 0.0, 2.0, 5.0, 3.0),
+            ("constant", 0.0, 0.0, 0.1, 0.2, None),
+            ("empty", 1.0, 0.0, None, 1.0, None),
+        ],
     )
 
 
@@ -135,7 +139,8 @@ def test_conforming_gives_null_for_whatever_does_not_convert(table):
     )
     conformed = conform(rows, {"b": "boolean", "a": "int", "c": "float", "d": "bigint", "absent": "timestamp"})
     assert conformed.columns == ["b", "a", "c", "d", "absent"]
-    assert_rows(conformed, [(True, -1, None, None, None), (False, None, NAN, -(2**63), None), (None, None, INF, 0, None)])
+    expected = [(True, -1, None, None, None), (False, None, NAN, -(2**63), None), (None, None, INF, 0, None)]
+    assert_rows(conformed, expected)
     assert_rows(
         conversion_losses(profile_columns(rows), conformed),
         [("b", 2, 1, None), ("a", 1, 2, -1.0), ("c", 2, 1, None), ("d", 2, 1, -(2.0**63)), ("absent", 0, 0, None)],
@@ -143,7 +148,8 @@ def test_conforming_gives_null_for_whatever_does_not_convert(table):
 
 
 def test_type_names_ignore_case_and_default_to_text():
-    assert [resolve_type(name) for name in ("Integer", "LONG", "bigint", "category")] == ["int", "bigint", "bigint", "string"]
+    expected = {"Integer": "int", "LONG": "bigint", "bigint": "bigint", "category": "string"}
+    assert {name: resolve_type(name) for name in expected} == expected
 
 
 def test_manifests_are_sorted_and_give_the_event_schema_and_the_prediction_table(spark, tmp_path):

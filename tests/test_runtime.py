@@ -22,7 +22,8 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", {}))
+        shared_folder(session_on("yarn", {"spark.sql.warehouse.dir": "file:/warehouse"}))
+    assert shared_folder(session_on("yarn", {"spark.sql.warehouse.dir": "hdfs://nn/w"})).startswith("hdfs://nn/w/")
     assert shared_folder(session_on("local[2]", {}))
 
 

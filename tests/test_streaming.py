@@ -143,7 +143,8 @@ def test_hourly_counts_survive_a_restart_and_take_in_events_years_late(spark, to
 
     send(payment(1, 200.0), b"ping", at=datetime(2024, 4, 1, 12, 59, 59))
     hourly_alert_stream(spark, topic, toy_model(), path, progress).drain()
-    assert_rows(hourly_table(spark, path).read(), [(NOON, 2, 2, p_fraud(0.8), 700.0), (later, 1, 0, p_fraud(-1.2), 0.0)])
+    hours = hourly_table(spark, path).read()
+    assert_rows(hours, [(NOON, 2, 2, p_fraud(0.8), 700.0), (later, 1, 0, p_fraud(-1.2), 0.0)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
@@ -162,7 +163,7 @@ def test_refitted_codes_depend_on_the_micro_batch_and_frozen_ones_do_not(spark,
 
 
 def test_rows_wait_for_their_partner_across_restarts_and_each_pair_is_published_once(spark, table, progress, tmp_path):
-    layouts = {"amounts": {"transactionid": "bigint", "amount": "int"}, "devices": {"transactionid": "bigint", "id": "int"}}
+    layouts = {side: {"transactionid": "bigint", side: "int"} for side in ("amounts", "devices")}
     topic = FolderTopic(str(tmp_path / "pairs"))
     deliveries = [
         {"amounts": [(1, 10)] * 20 + [(3, 30)], "devices": [(2, 200), (1, 100)]},

@@ -97,7 +97,7 @@ def test_a_model_is_promoted_only_if_it_is_better(spark, inputs, tmp_path):
     assert challenge_model_in_service(spark, *inputs, registry, better, QUICK).promoted
     assert not challenge_model_in_service(spark, *inputs, registry, stump, Boosting(trees=1, max_depth=0)).promoted
     assert registry.in_service() == better
-    assert FraudModel.load(spark, old).fingerprint() == toy_model().fingerprint()
+    assert FraudModel.load(spark, old).trees.nodes == toy_model().trees.nodes
     assert Path(stump, "model.json").exists()
     with pytest.raises(ValueError, match="folder of its own"):
         challenge_model_in_service(spark, *inputs, registry, f"file:{better}/")
@@ -106,7 +106,7 @@ def test_a_model_is_promoted_only_if_it_is_better(spark, inputs, tmp_path):
 def test_samples_and_weeks_that_lack_a_class_get_no_area(spark, inputs):
     rows = modelling_rows(spark, *inputs)
     curve, last_model = grow_training_set(rows, [0, 20], QUICK)
-    assert [(row.sample_rows > 0, row.test_pr_auc is not None) for row in curve.collect()] == [(False, False), (True, True)]
+    assert [(row.percent, row.test_pr_auc is not None) for row in curve.collect()] == [(0, False), (20, True)]
     assert "transactionamt" in last_model.trees.tested_features
     backtest = backtest_by_week(rows, boosting=QUICK).collect()
     assert [(row.week_no, row.pr_auc is not None) for row in backtest] == [(1, False), (2, True), (3, True)]
