@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs.ingest import inspect_feed, merge_feeds, read_typed_csv
 from riskloom.jobs.predictions import append_predictions
 from riskloom.jobs.publish import publish_payments
-from riskloom.jobs.train import train_model
+from riskloom.jobs.train import adopt_trees, challenge_model_in_service, train_model
 from riskloom.model.boosting import Boosting
 from riskloom.model.fraud_model import FraudModel
+from riskloom.model.registry import ModelRegistry
 from riskloom.operators.joins import attach_identity
 from riskloom.plans import (
     evaluation,
@@ -67,6 +68,10 @@ def _predictions(spark: SparkSession, args: argparse.Namespace) -> AppendTable:
     return CatalogTable(spark, args.predictions) if args.catalog else FolderTable(spark, args.predictions)
 
 
+def _model(spark: SparkSession, args: argparse.Namespace) -> FraudModel:
+    return FraudModel.load(spark, ModelRegistry(spark, args.model).in_service() if args.registry else args.model)
+
+
 def _run_stream(job: StreamJob, args: argparse.Namespace) -> None:
     if args.once:
         job.drain()
@@ -90,6 +95,24 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(train_model(spark, args.transactions, args.identities, args.model, boosting).report, indent=2))
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn bare MLlib trees into a complete model, given the inputs that they were trained on."""
+    adopt_trees(spark, args.trees, args.transactions, args.identities, args.model)
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a saved model into service, for a first start or a roll-back."""
+    FraudModel.load(spark, args.model)
+    ModelRegistry(spark, args.registry).put_in_service(args.model, "promoted by hand")
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a model, and put it into service if it beats the one that is."""
+    registry = ModelRegistry(spark, args.registry)
+    contest = challenge_model_in_service(spark, args.transactions, args.identities, registry, args.model)
+    print(json.dumps(contest._asdict(), indent=2))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each row of a merged CSV data set as a JSON message."""
     publish_payments(spark, args.merged, _topic(args))
@@ -97,7 +120,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score CSV or Parquet inputs with a saved model and append the predictions."""
-    model = FraudModel.load(spark, args.model)
+    model = _model(spark, args)
     inputs = [
         spark.read.parquet(path) if is_table_path(path) else read_typed_csv(spark, path, model.input_layout)
         for path in (args.transactions, args.identities)
@@ -108,7 +131,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a topic with a saved model and append the predictions, until stopped."""
-    model, rejects = FraudModel.load(spark, args.model), FolderTable(spark, args.rejects)
+    model, rejects = _model(spark, args), FolderTable(spark, args.rejects)
     destinations = _predictions(spark, args), rejects, args.checkpoint
     _run_stream(scoring_stream(spark, _topic(args), model, *destinations, preview=args.preview), args)
 
@@ -142,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     command("inspect", _inspect, "feed")
     merge = command("merge", _merge, "identities", "transactions", "output")
     train = command("train", _train, "transactions", "identities", "model")
+    command("adopt", _adopt, "trees", "transactions", "identities", "model")
+    command("promote", _promote, "model", "registry")
+    command("retrain", _retrain, "transactions", "identities", "model", "registry")
     publish = command("publish", _publish, "merged", "topic")
     score = command("score", _score, "model", "transactions", "identities", "predictions")
     serve = command("serve", _serve, "model", "topic", "predictions", "rejects", "checkpoint")
@@ -161,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--interval", default="0 seconds", help="the least time between micro-batches")
         sub.add_argument("--once", action="store_true", help="handle what has arrived, then stop")
     for sub in (score, serve):
+        sub.add_argument("--registry", action="store_true", help="model names a registry; use its model in service")
         sub.add_argument("--catalog", action="store_true", help="predictions names a catalog table, not a folder")
     score.add_argument("--load-id", help="a name for this load, under which it can be repeated safely")
     serve.add_argument("--database", metavar="PROVIDER", help="predictions names a table of this catalog plug-in")

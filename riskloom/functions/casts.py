@@ -10,6 +10,9 @@ _NUMBER_TEXT = r"^ *(?:[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
+# The smallest double that turns into infinity as a float.
+_FLOAT_OVERFLOW = 2.0**128 - 2.0**103
+
 # Texts that stand for true and false, in lower case.
 _TRUE_TEXTS = ("t", "true", "y", "yes", "1")
 _FALSE_TEXTS = ("f", "false", "n", "no", "0")
@@ -34,8 +37,8 @@ def convert_sql(value: str, source_type: str, target_type: str) -> str:
         return value
     converted = f"try_cast({value} AS {target_type})"
     if (source_type, target_type) == ("double", "float"):
-        overflows = f"abs({converted}) = float('inf') AND abs({value}) < double('inf')"
-        return f"if({overflows}, NULL, {converted})"
+        overflows = f"abs({value}) >= {_FLOAT_OVERFLOW}D AND abs({value}) < double('inf')"
+        return f"if({overflows}, NULL, CAST({value} AS FLOAT))"
     if source_type in FLOAT_TYPES and target_type in INTEGER_TYPES:
         # Spark's own range check costs an exception for every NaN, and lets 2^63 through.
         return f"if({value} < {2 ** (_INTEGER_BITS[target_type] - 1)}D, {converted}, NULL)"

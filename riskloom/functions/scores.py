@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ALERT_THRESHOLD = 0.5
+SCORE_BUCKETS = 10
 
 
 def fraud_probability(margin: Column) -> Column:
@@ -19,6 +20,11 @@ def prediction(p_fraud: Column) -> Column:
     return is_alert(p_fraud).cast("double")
 
 
+def score_bucket(p_fraud: Column) -> Column:
+    """The tenth of the score range, 0 to 9, in which a score lies."""
+    return F.least(F.floor(p_fraud * SCORE_BUCKETS), F.lit(SCORE_BUCKETS - 1)).cast("int")
+
+
 def label_sign(label: Column) -> Column:
     """1 for fraud and -1 for a normal payment."""
     return 2.0 * label - 1.0

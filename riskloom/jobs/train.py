@@ -6,11 +6,12 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.model.boosting import Boosting
+from riskloom.model.boosting import Boosting, read_mllib_trees
+from riskloom.model.encoder import Encoder
 from riskloom.model.experiments import pr_auc_of
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.registry import ModelRegistry
-from riskloom.model.training import Source, fit_model, load_source, modelling_rows
+from riskloom.model.training import Source, fit_model, load_source, modelling_rows, pruned_inputs
 from riskloom.operators.curves import judge_scores
 from riskloom.operators.joins import attach_identity
 from riskloom.operators.labels import balance, count_classes, labelled
@@ -76,6 +77,20 @@ def train_model(
     return TrainingRun(model, held_out, report)
 
 
+def adopt_trees(
+    spark: SparkSession, trees_folder: str, transactions: Source, identities: Source, model_folder: str
+) -> FraudModel:
+    """Make a complete model of an MLlib ``GBTClassificationModel`` that was saved without its preprocessing.
+
+    The trees must stem from these inputs, pruned, joined, filled and indexed as a whole, with the
+    numbers before the texts. The same fills, codes and feature order are then derived again.
+    """
+    encoder = Encoder.fit(attach_identity(*pruned_inputs(spark, transactions, identities)))
+    model = FraudModel(encoder, read_mllib_trees(spark, trees_folder, list(encoder.layout)))
+    model.save(spark, model_folder)
+    return model
+
+
 def challenge_model_in_service(
     spark: SparkSession,
     transactions: Source,
@@ -86,8 +101,6 @@ def challenge_model_in_service(
 ) -> Contest:
     """Train a model into ``model_folder`` and promote it only if its held-out area is strictly greater."""
     serving_folder = registry.in_service()
-    if serving_folder is None:
-        raise ValueError("No model is in service, so there is none to compare with.")
     if Folder(spark, serving_folder).uri() == Folder(spark, model_folder).uri():
         raise ValueError(f"{model_folder} holds the model in service; the new one needs a folder of its own.")
     serving = FraudModel.load(spark, serving_folder)

@@ -9,12 +9,15 @@ class ModelRegistry:
     """Points at one model folder. Every change is kept, and no model is ever touched."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._path = path
         self._versions = VersionLog(spark, path)
 
-    def in_service(self) -> str | None:
-        """The folder of the model in service, if there is one."""
+    def in_service(self) -> str:
+        """The folder of the model in service."""
         _, record = self._versions.latest()
-        return record["model"] if record else None
+        if record is None:
+            raise LookupError(f"The registry {self._path} has no model in service yet.")
+        return record["model"]
 
     def put_in_service(self, model_folder: str, reason: str) -> None:
         self._versions.add({"model": model_folder, "reason": reason})

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.scores import softplus
+from riskloom.functions.scores import score_bucket, softplus
 from riskloom.operators.curves import score_points
 from riskloom.operators.joins import splittable
-from riskloom.runtime import checkpointed
+from riskloom.runtime import broadcast_if_few, checkpointed
 
 _SCORE_LIMITS = (0.000001, 0.999999)
 _TOLERANCE = 1e-7
@@ -16,7 +16,7 @@ _MAX_STEPS = 200
 _BROADCAST_GROUPS = 100_000
 
 
-def log_odds(score: Column) -> Column:
+def _log_odds(score: Column) -> Column:
     lowest, highest = map(F.lit, _SCORE_LIMITS)
     limited = F.least(F.greatest(score, lowest), highest)
     return F.log(limited / (1.0 - limited))
@@ -85,7 +85,7 @@ def fit_calibration(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     Both are null where no single finite maximum exists. All groups are fitted together by Newton's
     method, each step being one aggregation over the distinct scores.
     """
-    distinct_scores = score_points(cases, by).select(F.struct(*by), log_odds(F.col("p_fraud")), "cases", "frauds")
+    distinct_scores = score_points(cases, by).select(F.struct(*by), _log_odds(F.col("p_fraud")), "cases", "frauds")
     points = checkpointed(distinct_scores.toDF("group", "x", "point_cases", "point_frauds"))
     guesses = checkpointed(_first_guess(points))
     few_groups = guesses.count() <= _BROADCAST_GROUPS
@@ -98,3 +98,18 @@ def fit_calibration(cases: DataFrame, by: Sequence[str]) -> DataFrame:
             intercept = F.col("level") - F.col("slope") * F.col("centre")
             return guesses.select("group.*", "cases", "frauds", "slope", intercept.alias("intercept"))
     raise ArithmeticError(f"The calibration did not settle within {_MAX_STEPS} steps.")
+
+
+def reliability(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and tenth of the score range: the observed ``fraud_rate`` against raw and calibrated scores."""
+    cases = checkpointed(cases)
+    curves = fit_calibration(cases, by).select(F.struct(*by).alias("group"), "slope", "intercept")
+    with_curve = cases.withColumn("group", F.struct(*by)).join(broadcast_if_few(curves, _BROADCAST_GROUPS), "group")
+    score = F.col("p_fraud")
+    calibrated = 1.0 / (1.0 + F.exp(-(F.col("slope") * _log_odds(score) + F.col("intercept"))))
+    return with_curve.groupBy(*by, score_bucket(score).alias("bucket")).agg(
+        F.count("*").alias("cases"),
+        F.avg("label").alias("fraud_rate"),
+        F.avg(score).alias("mean_score"),
+        F.avg(calibrated).alias("mean_calibrated"),
+    )

@@ -14,7 +14,7 @@ from riskloom.functions.sql import array_sql
 from riskloom.schema import Layout
 from riskloom.sources.tables import small_table
 
-_BAND_WIDTH = 24
+_BAND_WIDTH = 40
 _SHARDS = 1024
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.casts import convert_sql, parse_sql
-from riskloom.functions.missing import presence_sql
 from riskloom.functions.sql import array_sql, quote
 from riskloom.operators.columnwise import cells, per_column
 from riskloom.schema import INTEGER_TYPES, Layout
@@ -34,19 +33,16 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr("*", *parsed).selectExpr(*[f"{value} AS {quote(name)}" for name, value in values.items()])
 
 
-def conversion_losses(source_nulls: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Per conformed column: its ``non_null`` values, those ``lost`` on the way and, for integers, ``int_sum``.
-
-    ``source_nulls`` has the ``row_count`` and ``null_count`` of each column before the casts.
-    """
-    layout = dict(conformed.dtypes)
-    values = [quote(name) if layout[name] in INTEGER_TYPES else presence_sql(name) for name in layout]
-    statistics = F.count("value").alias("non_null"), F.sum("value").alias("total")
-    after = per_column(cells(conformed, values, "double"), layout, *statistics).fillna(0, "non_null")
-    before = source_nulls.selectExpr("column_name", "row_count - null_count AS source_values")
-    return after.join(before, "column_name", "left").select(
-        "column_name",
-        "non_null",
-        (F.zeroifnull("source_values") - F.col("non_null")).alias("lost"),
-        F.when(F.col("data_type").isin(*INTEGER_TYPES), F.col("total")).alias("int_sum"),
-    )
+def conversion_losses(nulls_before: DataFrame, nulls_after: DataFrame) -> DataFrame:
+    """Per conformed column, its ``non_null`` values and those ``lost``, given the null counts of both tables."""
+    before = nulls_before.selectExpr("column_name", "row_count - null_count AS source_values")
+    after = nulls_after.selectExpr("column_name", "row_count - null_count AS non_null")
+    compared = after.join(before, "column_name", "left")
+    return compared.selectExpr("column_name", "non_null", "zeroifnull(source_values) - non_null AS lost")
+
+
+def integer_sums(rows: DataFrame) -> DataFrame:
+    """The ``int_sum`` of each integer column, as a checksum. It is a double, so it cannot overflow."""
+    layout = {name: data_type for name, data_type in rows.dtypes if data_type in INTEGER_TYPES}
+    values = cells(rows, list(map(quote, layout)), "double")
+    return per_column(values, layout, F.sum("value").alias("int_sum")).select("column_name", "int_sum")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.scores import SCORE_BUCKETS, score_bucket
 from riskloom.operators.categories import count_categories
+from riskloom.operators.columnwise import union_all
 from riskloom.operators.profiling import summarize_numbers
 
-_SCORE_BUCKETS = 10
-
 
 def compare_numbers(train: DataFrame, test: DataFrame) -> DataFrame:
     """Per numeric feature, each period's missing share and mean, and the shift in training deviations."""
@@ -22,24 +22,45 @@ def compare_numbers(train: DataFrame, test: DataFrame) -> DataFrame:
     return both.select("column_name", "train_missing", "test_missing", "train_mean", "test_mean", shift)
 
 
+def compare_categories(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Per text feature, its categories in each period and the ``moved_share`` of its rows.
+
+    That is the share of rows that would have to change category for the periods to look alike:
+    the total variation distance, from 0 to 1. It is null if a period has no rows.
+    """
+    periods = {"train": train, "test": test}
+    counts = union_all(
+        count_categories(rows, null_as_unknown=True).withColumn("period", F.lit(name)) for name, rows in periods.items()
+    )
+    in_period = [F.sum(F.when(F.col("period") == name, F.col("row_count")).otherwise(0)) for name in periods]
+    totals = counts.groupBy("column_name").agg(*in_period).toDF("column_name", "train_total", "test_total")
+    categories = counts.groupBy("column_name", "category").agg(*in_period).toDF("column_name", "category", *periods)
+    gap = F.abs(F.try_divide("test", "test_total") - F.try_divide("train", "train_total"))
+    # The totals have one row per column.
+    per_feature = categories.join(F.broadcast(totals), "column_name").groupBy("column_name")
+    return per_feature.agg(
+        *[F.count_if(F.col(name) > 0).alias(f"{name}_categories") for name in periods],
+        (F.sum(gap) / 2).alias("moved_share"),
+    )
+
+
 def compare_scores(scored: DataFrame) -> DataFrame:
     """The spread of ``p_fraud`` over ten buckets in each ``period``, ``train`` and ``test``, and their ``psi``.
 
     Shares are smoothed by one row per bucket, so the population stability index is always finite.
     """
-    bucket = F.least(F.floor(F.col("p_fraud") * _SCORE_BUCKETS), F.lit(_SCORE_BUCKETS - 1))
-    every_bucket = scored.sparkSession.range(_SCORE_BUCKETS, numPartitions=1).select("id", F.lit(None))
-    rows = scored.select(bucket.alias("bucket"), "period").union(every_bucket)
+    every_bucket = scored.sparkSession.range(SCORE_BUCKETS, numPartitions=1).select("id", F.lit(None))
+    rows = scored.select(score_bucket(F.col("p_fraud")).alias("bucket"), "period").union(every_bucket)
     counts = rows.groupBy(F.col("bucket").cast("int").alias("bucket")).agg(
         *[F.count_if(F.col("period") == period).alias(f"{period}_rows") for period in ("train", "test")]
     )
-    all_buckets = Window.partitionBy()
+    ten_buckets = Window.partitionBy()
     shares = {
-        f"{period}_share": (F.col(f"{period}_rows") + 1) / (F.sum(f"{period}_rows").over(all_buckets) + _SCORE_BUCKETS)
+        f"{period}_share": (F.col(f"{period}_rows") + 1) / (F.sum(f"{period}_rows").over(ten_buckets) + SCORE_BUCKETS)
         for period in ("train", "test")
     }
     train, test = map(F.col, shares)
-    return counts.withColumns(shares).withColumn("psi", F.sum((test - train) * F.log(test / train)).over(all_buckets))
+    return counts.withColumns(shares).withColumn("psi", F.sum((test - train) * F.log(test / train)).over(ten_buckets))
 
 
 def new_categories(texts: DataFrame, known: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def rows_per_key(**tables: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, partitions: int, min_rows: int = 1000) -> list[int]:
     """The keys that alone would fill half of an evenly loaded partition: at most twice ``partitions`` of them."""
     limit = max(min_rows, rows.count() / (2 * partitions))
-    return sorted(key for key, _ in rows.groupBy(KEY).count().where(F.col("count") > limit).collect())
+    return sorted(key for key, _ in rows.groupBy(KEY).count().where(F.col("count") > limit).dropna().collect())
 
 
 def join_shape(transactions: DataFrame, identities: DataFrame) -> DataFrame:

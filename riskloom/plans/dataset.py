@@ -59,9 +59,9 @@ class Dataset:
         """The archive of the payment topic."""
         return self.table("payment_messages")
 
-    def topic(self) -> FolderTopic:
-        """The same archive as a topic, streamed in place from its start."""
-        return FolderTopic.from_archive(self.spark, self.path("payment_messages"))
+    def topic(self, batches: int = 1) -> FolderTopic:
+        """The same archive as a topic, streamed from its start in at least that many micro-batches."""
+        return FolderTopic.from_archive(self.spark, self.path("payment_messages"), batches)
 
     def history(self) -> DataFrame:
         """The predictions that earlier models stored."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.diagnostics import loss_by_tree_count, quality_by_segment
-from riskloom.operators.calibration import fit_calibration
+from riskloom.operators.calibration import fit_calibration, reliability
 from riskloom.operators.curves import estimate_pr_auc, judge_scores, sweep_thresholds
 from riskloom.operators.history import labelled_cases
 from riskloom.operators.labels import labelled
@@ -37,6 +37,11 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_calibration(_cases(spark, data_dir), _PER_MODEL)
 
 
+def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each earlier model's scores overstate the real fraud rate, and how well calibration mends that."""
+    return reliability(_cases(spark, data_dir), _PER_MODEL)
+
+
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the model in service: overall, by product and by device type."""
     data = Dataset(spark, data_dir)

@@ -9,7 +9,7 @@ from riskloom.functions.missing import filled_fields
 from riskloom.jobs.ingest import inspect_feed, load_feed, merge_feeds
 from riskloom.model.training import pruned_inputs
 from riskloom.operators.columnwise import union_all
-from riskloom.operators.conforming import conform, conversion_losses
+from riskloom.operators.conforming import conform, conversion_losses, integer_sums
 from riskloom.operators.csv_lines import audit_files
 from riskloom.operators.joins import attach_identity
 from riskloom.plans.dataset import Dataset
@@ -19,7 +19,7 @@ from riskloom.sources.csv_files import unpack_feed, write_csv
 from riskloom.sources.footers import stored_null_counts
 from riskloom.sources.manifests import FINAL_STAGE, RAW_STAGE, manifest_entries, read_manifest, write_manifests
 from riskloom.sources.sinks import FolderTable
-from riskloom.sources.tables import small_table, write_wide_table
+from riskloom.sources.tables import WIDE_FORMAT, small_table, table_path, write_wide_table
 
 
 def inspect_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     path = unpack_feed(Dataset(spark, data_dir).csv_lines(), "transaction", folder)
     typed = load_feed(spark, path, FolderTable(spark, f"{folder}/rejects"), TRANSACTION_LAYOUT)
     shown = "file_name", KEY, LABEL, "transactiondt", "transactionamt", "card1", "addr1", "p_emaildomain"
-    return write_wide_table(typed, folder, "transactions").select(*shown, filled_fields(TRANSACTION_LAYOUT))
+    stored = write_wide_table(typed.select("*", filled_fields(TRANSACTION_LAYOUT)), folder, "transactions")
+    return stored.select(*shown, "filled_fields")
 
 
 def merge_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +64,17 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training transactions in the manifest's layout, and report what each cast lost."""
-    data = Dataset(spark, data_dir)
-    source, entries = data.table("train_transaction"), manifest_entries(data.table("schema_manifest"))
-    layout = {name: spark_type for name, _, spark_type in entries}
-    conformed = write_wide_table(conform(spread(source), layout), new_folder(spark, "conform"), "transactions")
-    losses = conversion_losses(stored_null_counts(spark, data.path("train_transaction")), conformed)
-    targets = small_table(spark, entries, "column_name string, column_no int, spark_type string")
-    return targets.join(losses, "column_name")
+    data, folder, name = Dataset(spark, data_dir), new_folder(spark, "conform"), "train_transaction"
+    entries = manifest_entries(data.table("schema_manifest"))
+    layout = {column: spark_type for column, _, spark_type in entries}
+    conformed = write_wide_table(conform(spread(data.table(name)), layout), folder, name)
+    tables = [(data.path(name), "parquet"), (table_path(folder, name, WIDE_FORMAT), WIDE_FORMAT)]
+    null_counts = run_together(spark, [partial(stored_null_counts, spark, *table) for table in tables])
+    return (
+        small_table(spark, entries, "column_name string, column_no int, spark_type string")
+        .join(conversion_losses(*null_counts), "column_name")
+        .join(integer_sums(conformed), "column_name", "left")
+    )
 
 
 def export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,12 +39,12 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events, _ = run_together(
         spark,
         [
-            lambda: write_wide_table(events_of(messages, fields), folder, "events"),
+            lambda: write_wide_table(events_of(messages, fields).select("*", filled_fields(fields)), folder, "events"),
             lambda: write_table(rejects_of(messages), folder, "rejects"),
         ],
     )
     shown = KEY, "transactiondt", "transactionamt", "card1", "c1", "productcd", "deviceinfo"
-    return events.select("msg_partition", "msg_offset", *shown, filled_fields(fields))
+    return events.select("msg_partition", "msg_offset", *shown, "filled_fields")
 
 
 def event_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:

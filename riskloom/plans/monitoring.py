@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.encoder import FEATURES_TABLE
 from riskloom.operators.columnwise import union_all
-from riskloom.operators.drift import compare_numbers, compare_scores, new_categories
+from riskloom.operators.drift import compare_categories, compare_numbers, compare_scores, new_categories
 from riskloom.operators.history import alerts_per_day, risk_per_card, top_alerts_per_day
 from riskloom.plans.dataset import PERIODS, Dataset
 from riskloom.schema import KEY, text_features
@@ -40,6 +40,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_numbers(data.joined("train"), data.joined("test"))
 
 
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text feature in the training period against new payments, to see which mixes have shifted."""
+    data = Dataset(spark, data_dir)
+    return compare_categories(data.joined("train"), data.joined("test"))
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in new payments that the model in service has never seen."""
     data = Dataset(spark, data_dir)

@@ -66,6 +66,20 @@ LEFT JOIN (FROM periods WHERE period = 'test') test USING (column_name)
 WHERE data_type <> 'string' AND column_name NOT IN ('transactionid', 'isfraud')""",
 )
 
+CATEGORY_DRIFT = query(
+    ALL_PAYMENTS,
+    """shares AS (
+    SELECT column_name, coalesce(value, 'UNKNOWN') AS category,
+        count(*) FILTER (period = 'train') / (SELECT nullif(count(*), 0) FROM payments WHERE period = 'train') AS train,
+        count(*) FILTER (period = 'test') / (SELECT nullif(count(*), 0) FROM payments WHERE period = 'test') AS test
+    FROM cells JOIN payments USING (row_id) WHERE data_type = 'string' GROUP BY column_name, category
+)""",
+    select="""
+SELECT column_name, count(*) FILTER (train > 0) AS train_categories, count(*) FILTER (test > 0) AS test_categories,
+    sum(abs(test - train)) / 2 AS moved_share
+FROM shares GROUP BY column_name""",
+)
+
 UNSEEN_CATEGORIES = query(
     TEST_PAYMENTS,
     ENCODED,

@@ -52,9 +52,10 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, max_null_share: floa
 
 def join_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training payments with their device and session facts, and show the main columns."""
-    joined = write_wide_table(Dataset(spark, data_dir).joined("train"), new_folder(spark, "joined"), "train_joined")
+    joined, folder = Dataset(spark, data_dir).joined("train"), new_folder(spark, "joined")
+    stored = write_wide_table(joined.select("*", filled_fields(joined.columns)), folder, "train_joined")
     shown = KEY, LABEL, "transactionamt", "productcd", "card1", "id_01", "devicetype", "deviceinfo"
-    return joined.select(*shown, filled_fields(joined.columns))
+    return stored.select(*shown, "filled_fields")
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the joined training rows with means for their missing numbers, and those means for scoring."""
-    joined, folder = Dataset(spark, data_dir).joined("train"), new_folder(spark, "filled-numbers")
+    joined, folder = checkpointed(Dataset(spark, data_dir).joined("train")), new_folder(spark, "filled-numbers")
     fills = collect_fills(write_table(mean_fills(joined), folder, "fills"))
     filled = write_wide_table(fill_numbers(joined, fills), folder, "filled")
     shown = KEY, LABEL, "transactiondt", "transactionamt", "card1", "dist1", "v1", "id_02"

@@ -161,34 +161,30 @@ def stream_model_swap(spark: SparkSession, data_dir: str, restart_time: str = RE
 def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current prediction per payment while resent, corrected and late messages stream in."""
     data, run = Dataset(spark, data_dir), _Run.new(spark)
-    replay = replay_by_offset(data.messages(), _MICRO_BATCHES)
-    job = upsert_stream(spark, FolderTopic(replay.inbox), data.model(), run.output, run.rejects, run.progress)
-    job.follow(replay.arrivals())
+    upsert_stream(spark, data.topic(_MICRO_BATCHES), data.model(), run.output, run.rejects, run.progress).drain()
     return current_prediction_table(spark, run.output).read()
 
 
 def stream_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, alerts and flagged money per hour of the scored stream, however late a message comes."""
     data, run = Dataset(spark, data_dir), _Run.new(spark)
-    replay = replay_by_offset(data.messages(), _MICRO_BATCHES)
-    job = hourly_alert_stream(spark, FolderTopic(replay.inbox), data.model(), run.output, run.progress)
-    job.follow(replay.arrivals())
+    hourly_alert_stream(spark, data.topic(_MICRO_BATCHES), data.model(), run.output, run.progress).drain()
     return hourly_table(spark, run.output).read()
 
 
 def stream_merge_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the new transaction and identity rows as they arrive, publish the pairs and describe the messages.
 
-    Each input comes in two deliveries that are cut independently, with a restart between them, so
-    either side of a pair may have to wait for the other.
+    The inputs are cut into deliveries independently, so either side of a pair may have to wait for
+    the other, and the job is restarted after the first.
     """
     run, inputs = _Run.new(spark), Dataset(spark, data_dir).inputs("test")
-    halves = [F.pmod(F.xxhash64(KEY, F.lit(side)), F.lit(2)) for side in range(len(inputs))]
+    cuts = [F.pmod(F.xxhash64(KEY, F.lit(side)), F.lit(_MICRO_BATCHES)) for side in range(len(inputs))]
     by_size = sum(map(estimated_bytes, inputs)) // _INPUT_BYTES_PER_STATE_PARTITION
     partitions = max(by_size, spark.sparkContext.defaultParallelism)
     *replays, hot_transactions, hot_identities = run_together(
         spark,
-        [partial(Replay, rows, half) for rows, half in zip(inputs, halves)]
+        [partial(Replay, rows, cut) for rows, cut in zip(inputs, cuts)]
         + [partial(hot_keys, rows, partitions) for rows in inputs],
     )
 
@@ -202,10 +198,14 @@ def stream_merge_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         hot_transaction_keys=hot_transactions,
         hot_identity_keys=hot_identities,
     )
-    for delivery_no in (0, 1):
+
+    def deliver(delivery_no: int) -> None:
         for replay in replays:
             replay.deliver(delivery_no)
-        job.drain()
+
+    deliver(0)
+    job.drain()
+    job.follow(map(deliver, range(1, _MICRO_BATCHES)))
     shown = {KEY: "bigint", "transactiondt": "int", "transactionamt": "double", "deviceinfo": "string"}
     return describe_messages(topic.read(spark), shown).select(*shown, "null_fields")
 
@@ -233,8 +233,8 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: publish_payments(spark, payments, topic),
         ],
     )
-    saved = FraudModel.load(spark, model_folder)
-    scoring_stream(spark, topic.in_batches(spark, 2), saved, run.table, run.rejects, run.progress).drain()
+    saved, published = FraudModel.load(spark, model_folder), FolderTopic.from_archive(spark, topic.path, batches=2)
+    scoring_stream(spark, published, saved, run.table, run.rejects, run.progress).drain()
 
     digest = f"xxhash64({', '.join(map(quote, fitted.input_layout))}) AS digest"
     streamed = run.table.read().selectExpr(KEY, digest, "prediction", _P_FRAUD)

@@ -11,11 +11,13 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 _MIN_TASK_BYTES = 32 * 1024
-_WELL_SPLIT_BYTES_PER_CORE = 4 * 1024 * 1024
+_SINGLE_SPLIT_BYTES = 8 * 1024 * 1024
+_WELL_SPLIT_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def _default_folder(spark: SparkSession) -> str:
@@ -80,8 +82,13 @@ def tasks_for_small_input(rows: DataFrame) -> int | None:
     size = estimated_bytes(rows)
     if size >= cores * _WELL_SPLIT_BYTES_PER_CORE:
         return None
+    if size <= _SINGLE_SPLIT_BYTES:
+        busy_splits = len(rows.inputFiles())
+    else:
+        # A split gets rows only if a row group falls into it. Finding out reads no column.
+        busy_splits = rows.select(F.spark_partition_id()).distinct().count()
     tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
-    return tasks if tasks >= 2 * max(1, len(rows.inputFiles())) else None
+    return tasks if tasks >= 2 * max(1, busy_splits) else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

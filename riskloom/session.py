@@ -16,6 +16,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.parquet.columnarReaderBatchSize": "500",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

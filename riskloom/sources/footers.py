@@ -1,4 +1,4 @@
-"""Null counts of a Parquet table from its footers, without reading its rows."""
+"""Null counts of a Parquet or ORC table from its footers, without reading its rows."""
 
 import logging
 
@@ -12,24 +12,25 @@ from riskloom.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# Spark's newer Parquet reader answers counts from footers. That leaves one row per file, for
+# Spark's newer file readers answer counts from footers. That leaves one row per file, for
 # which neither replanning nor generating code for hundreds of sums pays off.
 _FOOTERS_ONLY = {
     "spark.sql.sources.useV1SourceList": "",
     "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.orc.aggregatePushdown": "true",
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
 }
 
 
-def stored_null_counts(spark: SparkSession, path: str) -> DataFrame:
+def stored_null_counts(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """``column_no``, ``column_name``, ``row_count`` and ``null_count`` for each column of the table at ``path``.
 
     Files that were written without statistics make this fall back on a scan.
     """
 
     def count(session: SparkSession) -> DataFrame:
-        rows = session.read.parquet(path)
+        rows = session.read.load(path, file_format)
         row_count, *filled = rows.selectExpr("count(*)", *[f"count({quote(name)})" for name in rows.columns]).first()
         counts = [(number, name, row_count, row_count - filled[number]) for number, name in enumerate(rows.columns)]
         return small_table(spark, counts, "column_no int, column_name string, row_count bigint, null_count bigint")

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 WIDE_FORMAT = "orc"
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}.{file_format}"
 
 
 def is_table_path(path: str) -> bool:
@@ -32,7 +32,7 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_wide_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Like :func:`write_table`, in the format for tables with hundreds of columns."""
-    path = f"{folder.rstrip('/')}/{name}.{WIDE_FORMAT}"
+    path = table_path(folder, name, WIDE_FORMAT)
     rows.write.save(path, WIDE_FORMAT)
     return rows.sparkSession.read.load(path, WIDE_FORMAT, rows.schema)
 

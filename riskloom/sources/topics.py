@@ -1,7 +1,6 @@
 """Message topics: a Kafka topic, or a folder of Parquet files that plays its part."""
 
 import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.sql import ddl
-from riskloom.runtime import tasks_for_small_input
+from riskloom.runtime import estimated_bytes, new_folder, tasks_for_small_input
 from riskloom.schema import Layout
 from riskloom.sources.files import Folder
 
@@ -123,15 +122,21 @@ class FolderTopic:
             raise ValueError(f"A folder topic starts at 'earliest' or 'latest', not {self.start!r}.")
 
     @classmethod
-    def from_archive(cls, spark: SparkSession, path: str) -> "FolderTopic":
-        """Stream an existing message table in place, be it one file or a folder."""
+    def from_archive(cls, spark: SparkSession, path: str, batches: int = 1) -> "FolderTopic":
+        """Stream an existing message table, be it one file or a folder, in at least that many micro-batches.
+
+        It is read in place, unless it has too few files to share out; then a copy is cut by offset.
+        """
+        archive, cores = cls(path).read(spark), spark.sparkContext.defaultParallelism
+        files = Folder(spark, path).count("*.parquet")
+        if batches > 1 and files < batches:
+            copy = new_folder(spark, "archive")
+            archive.repartitionByRange(batches * cores, "msg_offset", "msg_partition").write.parquet(copy)
+            return cls(copy, files_per_batch=max(1, Folder(spark, copy).count("*.parquet") // batches))
         # A file stream takes a folder or a pattern, so the name is given as a pattern for itself.
-        return cls(f"{path[:-1]}[{path[-1]}]", tasks=tasks_for_small_input(cls(path).read(spark)))
-
-    def in_batches(self, spark: SparkSession, batches: int) -> "FolderTopic":
-        """This topic, with the files published so far shared among about that many micro-batches."""
-        files = Folder(spark, self.path).count("*.parquet")
-        return replace(self, files_per_batch=max(1, math.ceil(files / batches)))
+        in_place = cls(f"{path[:-1]}[{path[-1]}]", tasks=tasks_for_small_input(archive))
+        is_cut_by_size = estimated_bytes(archive) > batches * cores * _BATCH_BYTES_PER_CORE
+        return in_place if batches == 1 or is_cut_by_size else replace(in_place, files_per_batch=files // batches)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""

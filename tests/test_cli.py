@@ -23,7 +23,8 @@ def test_csv_files_go_through_training_merging_publishing_and_scoring(spark, tmp
     run("merge", "i.csv", "t.csv", "merged")
     run("publish", "merged", "topic")
     run("land", "topic", "archive", "landing-progress", options=["--once"])
-    run("serve", "model", "archive", "streamed", "rejects", "progress", options=["--once"])
+    run("promote", "model", "registry")
+    run("serve", "registry", "archive", "streamed", "rejects", "progress", options=["--once", "--registry"])
     run("score", "model", "t.csv", "i.csv", "direct")
 
     streamed, direct = (FolderTable(spark, str(tmp_path / name)).read() for name in ("streamed", "direct"))

@@ -8,11 +8,12 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from riskloom.operators.calibration import fit_calibration
+from riskloom.operators import calibration
+from riskloom.operators.calibration import fit_calibration, reliability
 from riskloom.operators.curves import estimate_pr_auc, judge_scores, sweep_thresholds
 from riskloom.operators.running import with_running_totals
 from riskloom.plans.dataset_sql import query
-from riskloom.plans.evaluation import calibrate_scores, pr_auc_binned
+from riskloom.plans.evaluation import calibrate_scores, pr_auc_binned, score_reliability
 from riskloom.plans.evaluation_sql import CASES, PR_AUC
 from riskloom.runtime import session_settings
 from tests.support import assert_rows, brute_force_pr_auc
@@ -112,3 +113,19 @@ def test_the_calibration_query_reaches_each_models_maximum(spark, data_dir, duck
     for tag in ("r1", "r2"):
         pairs = duck.sql(query(CASES, select=f"SELECT score, isfraud FROM cases WHERE model_tag = '{tag}'")).fetchall()
         assert_at_maximum(fits[tag], pairs)
+
+
+@pytest.mark.parametrize("broadcast_groups", [100, 0])
+def test_with_two_scores_calibration_reproduces_their_fraud_rates(table, monkeypatch, broadcast_groups):
+    monkeypatch.setattr(calibration, "_BROADCAST_GROUPS", broadcast_groups)
+    cases = [("a", 0.25, 1.0), *[("a", 0.25, 0.0)] * 9, ("a", 1.0, 1.0), ("a", 1.0, 0.0), (None, 0.5, 0.0)]
+    expected = [("a", 2, 10, 0.1, 0.25, 0.1), ("a", 9, 2, 0.5, 1.0, 0.5), (None, 5, 1, 0.0, 0.5, None)]
+    assert_rows(reliability(table(CASE, *cases), ["tag"]), expected)
+
+
+def test_calibrated_scores_add_up_to_the_frauds_where_raw_ones_overstate_them(spark, data_dir, duck):
+    frauds = {tag: count for tag, _, count, _ in duck.sql(PR_AUC).fetchall()}
+    buckets = score_reliability(spark, data_dir).where("model_tag = 'r2'").collect()
+    assert sum(row.cases * row.fraud_rate for row in buckets) == pytest.approx(frauds["r2"])
+    assert sum(row.cases * row.mean_calibrated for row in buckets) == pytest.approx(frauds["r2"])
+    assert sum(row.cases * row.mean_score for row in buckets) > frauds["r2"]

@@ -9,17 +9,24 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
+from riskloom.jobs.train import adopt_trees
 from riskloom.model.boosting import read_mllib_trees
 from riskloom.model.diagnostics import alert_reasons, loss_by_tree_count
 from riskloom.model.encoder import Encoder
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.refitting import refit_leaves
+from riskloom.model.training import pruned_inputs
 from riskloom.model.trees import Ensemble
+from riskloom.operators.joins import attach_identity
+from riskloom.plans.dataset import Dataset
 from riskloom.plans.dataset_sql import LABELLED_PAYMENTS, SCORED, query
 from riskloom.plans.predictions import score_batch
 from riskloom.plans.training import refit_leaf_values
+from riskloom.schema import numeric_features, text_features
 from tests.support import INF, NAN, assert_rows, p_fraud, physical_plan, toy_model
 
 PAYMENT = "transactionid bigint, deviceinfo string, card1 bigint, transactionamt double"
@@ -71,6 +78,27 @@ def test_trees_read_from_mllib_score_as_mllib_does(spark, table, tmp_path):
     assert_rows(model.score(rows, "transactionid").drop("margin", "p_fraud"), expected.collect())
 
 
+def test_adopted_trees_score_as_they_did_behind_mllibs_own_indexer_and_assembler(spark, tiny_dir, tmp_path):
+    transactions, identities = (rows.replace(NAN, None) for rows in Dataset(spark, tiny_dir).inputs("train"))
+    transactions = transactions.select(transactions.columns[:40])
+    joined = attach_identity(*pruned_inputs(spark, transactions, identities))
+    numbers, texts = list(numeric_features(dict(joined.dtypes))), list(text_features(dict(joined.dtypes)))
+    means = joined.agg(*[F.coalesce(F.avg(name), F.lit(-1.0)).alias(name) for name in numbers]).first()
+    filled = joined.fillna(means.asDict()).fillna("UNKNOWN")
+    codes = [f"{name}_code" for name in texts]
+    indexed = StringIndexer(inputCols=texts, outputCols=codes, handleInvalid="keep").fit(filled).transform(filled)
+    vectors = VectorAssembler(inputCols=numbers + codes, outputCol="features").transform(indexed)
+    fitted = GBTClassifier(labelCol="isfraud", maxIter=3, maxBins=2000).fit(vectors.where("isfraud IN (0, 1)"))
+    fitted.save(str(tmp_path / "trees"))
+
+    model = adopt_trees(spark, str(tmp_path / "trees"), transactions, identities, str(tmp_path / "model"))
+    assert_rows(model.encoder.vectorize(joined), vectors.select(vector_to_array("features")).collect())
+    expected = fitted.transform(vectors).select("transactionid", vector_to_array("probability"))
+    assert_rows(model.score(joined, "transactionid").select("transactionid", "probability"), expected.collect())
+    with pytest.raises(ValueError, match="features, not 1"):
+        read_mllib_trees(spark, str(tmp_path / "trees"), ["transactionamt"])
+
+
 def test_a_saved_model_replaces_an_earlier_one_and_loads_unchanged(spark, tiny_dir, tmp_path):
     FraudModel.load(spark, tiny_dir).save(spark, str(tmp_path))
     model = replace(toy_model(), settings={"trees": 2})

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.operators.conforming import conform, conversion_losses
+from riskloom.operators.conforming import conform, conversion_losses, integer_sums
 from riskloom.operators.drift import compare_numbers
 from riskloom.operators.joins import join_shape
 from riskloom.operators.profiling import estimate_cardinality, estimate_quantiles, profile_columns
@@ -142,9 +142,11 @@ def test_conforming_gives_null_for_whatever_does_not_convert(table):
     expected = [(True, -1, None, None, None), (False, None, NAN, -(2**63), None), (None, None, INF, 0, None)]
     assert_rows(conformed, expected)
     assert_rows(
-        conversion_losses(profile_columns(rows), conformed),
-        [("b", 2, 1, None), ("a", 1, 2, -1.0), ("c", 2, 1, None), ("d", 2, 1, -(2.0**63)), ("absent", 0, 0, None)],
+        conversion_losses(profile_columns(rows), profile_columns(conformed)),
+        [("b", 2, 1), ("a", 1, 2), ("c", 2, 1), ("d", 2, 1), ("absent", 0, 0)],
     )
+    assert_rows(integer_sums(conformed), [("a", -1.0), ("d", -(2.0**63))])
+    assert_rows(integer_sums(conformed.select("b")), [])
 
 
 def test_type_names_ignore_case_and_default_to_text():

@@ -177,3 +177,15 @@ def test_rows_wait_for_their_partner_across_restarts_and_each_pair_is_published_
         pairing_stream(*streams, topic, progress, **options).drain()
     pairs = [json.loads(row.msg_value).values() for row in topic.read(spark).collect()]
     assert_rows(pairs, [(1, 10, 100)] * 20 + [(1, 10, 101)] * 20 + [(2, 20, 200)])
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_an_archive_of_any_number_of_files_streams_in_several_micro_batches(
+    spark, topic, send, output, rejects, progress, tmp_path, files
+):
+    for first in range(files):
+        send(*map(payment, range(first, 35, files)))
+    archive = FolderTopic.from_archive(spark, topic.path, batches=3)
+    scoring_stream(spark, archive, toy_model(), output, rejects, progress).drain()
+    assert keys(output) == list(range(35))
+    assert len(list((tmp_path / "output").glob("load_id=*"))) >= 3

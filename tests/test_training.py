@@ -3,7 +3,6 @@
 import json
 import math
 import random
-from pathlib import Path
 
 import pytest
 
@@ -98,7 +97,7 @@ def test_a_model_is_promoted_only_if_it_is_better(spark, inputs, tmp_path):
     assert not challenge_model_in_service(spark, *inputs, registry, stump, Boosting(trees=1, max_depth=0)).promoted
     assert registry.in_service() == better
     assert FraudModel.load(spark, old).trees.nodes == toy_model().trees.nodes
-    assert Path(stump, "model.json").exists()
+    assert FraudModel.load(spark, stump).settings["max_depth"] == 0
     with pytest.raises(ValueError, match="folder of its own"):
         challenge_model_in_service(spark, *inputs, registry, f"file:{better}/")
 
