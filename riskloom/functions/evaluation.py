@@ -1,4 +1,6 @@
-"""Control over how often an expression is evaluated."""
+"""Control over how Spark evaluates costly or bulky expressions."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,15 @@ def evaluated_once(costly: Column) -> Column:
     expression, which would parse every record again. No filter moves below a generator's output.
     """
     return F.explode_outer(F.array(costly))
+
+
+def in_short_methods_sql(expressions: Iterable[str]) -> list[str]:
+    """The same expressions, for a projection that is too bulky for whole-stage code generation.
+
+    That would put them all in one Java method, which the JVM would only interpret, or refuse. One
+    higher-order function opts the projection out, and its code is generated in short methods.
+    """
+    return [
+        expression if place else f"transform(array({expression}), same -> same)[0]"
+        for place, expression in enumerate(expressions)
+    ]

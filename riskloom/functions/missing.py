@@ -1,5 +1,6 @@
 """Null, NaN and infinite values."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,10 +19,9 @@ def presence_sql(name: str) -> str:
     return f"if({quote(name)} IS NULL, NULL, 0D)"
 
 
-def finite_or_null_sql(name: str, data_type: str) -> str:
-    """The column with null for NaN and the infinities; Spark orders NaN above infinity."""
-    column = quote(name)
-    return f"if(abs({column}) < double('inf'), {column}, NULL)" if data_type in FLOAT_TYPES else column
+def finite_or_null_sql(name: str) -> str:
+    """A floating-point column with null for NaN and the infinities; Spark orders NaN above infinity."""
+    return f"if(abs({quote(name)}) < {double_sql(math.inf)}, {quote(name)}, NULL)"
 
 
 def filled_number_sql(name: str, fill_value: float) -> str:

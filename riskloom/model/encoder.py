@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.evaluation import in_short_methods_sql
 from riskloom.functions.missing import filled_number_sql, filled_text_sql
 from riskloom.functions.sql import array_sql, count_true_sql, quote
 from riskloom.operators.categories import MAX_CATEGORIES, code_sql, collect_vocabularies, count_categories
@@ -91,16 +92,19 @@ class Encoder:
         if absent:
             raise ValueError(f"The input lacks the model's feature {', '.join(sorted(absent))}.")
 
+    def _values_sql(self) -> list[str]:
+        return in_short_methods_sql(feature.encoded_sql() for feature in self.features)
+
     def encode(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` SQL expressions, then every feature as a double under its own name."""
         self.require_columns(rows)
-        encoded = [f"{feature.encoded_sql()} AS {quote(feature.name)}" for feature in self.features]
+        encoded = [f"{value} AS {quote(name)}" for name, value in zip(self.layout, self._values_sql())]
         return rows.selectExpr(*keep, *encoded)
 
     def vectorize(self, rows: DataFrame, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns, then ``features``: the encoded values as one array with named slots."""
         self.require_columns(rows)
-        vector = F.expr(array_sql(feature.encoded_sql() for feature in self.features))
+        vector = F.expr(array_sql(self._values_sql()))
         return rows.select(*keep, vector.alias("features", metadata=slot_metadata(list(self.layout), self.code_counts)))
 
     @property

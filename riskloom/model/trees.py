@@ -1,11 +1,13 @@
 """Boosted trees as a table of nodes, and as SQL over encoded feature columns."""
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.evaluation import in_short_methods_sql
 from riskloom.functions.sql import array_sql, constant_sql, double_sql, quote
 from riskloom.sources.tables import collect_at_most, read_table, small_table, write_table
 
@@ -88,17 +90,15 @@ class Ensemble:
         return f"if({node.goes_left_sql()}, {left}, {right})"
 
     def _per_tree(self, at_leaf: Callable[[Node], str]) -> list[str]:
-        first, *others = (self._walk_sql(root, at_leaf) for root in self.roots)
-        # Whole-stage code generation would put all trees in one Java method, too long for the JVM
-        # to compile. A higher-order function opts the projection out, and it gets short methods.
-        return [f"transform(array({first}), tree -> tree)[0]", *others]
+        return in_short_methods_sql(self._walk_sql(root, at_leaf) for root in self.roots)
 
     def _outputs_sql(self) -> list[str]:
         return self._per_tree(lambda leaf: double_sql(leaf.output))
 
     def margin(self) -> Column:
         """The sum of the trees' outputs. Its order is fixed, so rows that reach the same leaves tie exactly."""
-        return F.expr(" + ".join(self._outputs_sql()))
+        # Adding in runs keeps the expression shallow enough to analyse for a model of any size.
+        return F.expr(" + ".join(f"({' + '.join(run)})" for run in batched(self._outputs_sql(), 32)))
 
     def outputs(self) -> Column:
         """Each tree's weighted output for a row, in tree order."""

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.evaluation import in_short_methods_sql
 from riskloom.functions.missing import filled_text_sql
 from riskloom.functions.sql import constant_sql, quote
 from riskloom.operators.columnwise import cells
@@ -59,7 +60,8 @@ def code_sql(text: str, categories: Sequence[str]) -> str:
 
 
 def _with_inline_codes(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
-    coded = {name: f"{code_sql(quote(name), known)} AS {quote(name)}" for name, known in vocabularies.items()}
+    codes = in_short_methods_sql(code_sql(quote(name), known) for name, known in vocabularies.items())
+    coded = {name: f"{code} AS {quote(name)}" for name, code in zip(vocabularies, codes)}
     return rows.selectExpr(*[coded.get(name, quote(name)) for name in rows.columns])
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.evaluation import evaluated_once
 from riskloom.functions.sql import constant_sql, ddl, quote
 from riskloom.operators.columnwise import cells, per_column
-from riskloom.schema import KEY, Layout
-from riskloom.sources.topics import MESSAGE_LAYOUT, POSITION_LAYOUT
+from riskloom.schema import KEY, MESSAGE_LAYOUT, POSITION_LAYOUT, Layout
 
 REJECT_LAYOUT: Layout = MESSAGE_LAYOUT | {"reason": "string"}
 

@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.evaluation import in_short_methods_sql
 from riskloom.functions.hashing import message_key
 from riskloom.functions.missing import finite_or_null_sql
 from riskloom.functions.sql import count_true_sql, quote
-from riskloom.schema import KEY, Layout
+from riskloom.schema import FLOAT_TYPES, KEY, Layout
 
 
 def without_non_finite(rows: DataFrame) -> DataFrame:
     """The rows as JSON can carry them: with null for NaN and the infinities."""
-    return rows.selectExpr(*[f"{finite_or_null_sql(name, kind)} AS {quote(name)}" for name, kind in rows.dtypes])
+    floats = [name for name, data_type in rows.dtypes if data_type in FLOAT_TYPES]
+    finite = dict(zip(floats, in_short_methods_sql(map(finite_or_null_sql, floats))))
+    return rows.selectExpr(*[f"{finite.get(name, quote(name))} AS {quote(name)}" for name in rows.columns])
 
 
 def _payload() -> Column:

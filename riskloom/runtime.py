@@ -1,5 +1,6 @@
 """How jobs use the cluster: the shared working folder, lineage cuts and parallelism."""
 
+import logging
 import math
 import tempfile
 import uuid
@@ -13,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 _MIN_TASK_BYTES = 32 * 1024
@@ -44,7 +47,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

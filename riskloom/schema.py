@@ -1,4 +1,4 @@
-"""Column roles, and the declared layouts of the two raw inputs.
+"""Column roles, and the declared layouts of the raw inputs and of messages.
 
 A *layout* maps column names to Spark type names, in column order: ``dict(rows.dtypes)``.
 A column's role follows from its type alone, so nothing else in the library lists features.
@@ -74,3 +74,7 @@ IDENTITY_LAYOUT: Layout = {
 
 MERGED_LAYOUT: Layout = IDENTITY_LAYOUT | TRANSACTION_LAYOUT
 FEED_LAYOUTS: dict[str, Layout] = {"transaction": TRANSACTION_LAYOUT, "identity": IDENTITY_LAYOUT}
+
+# A raw message: where and when it entered the topic, and its bytes.
+POSITION_LAYOUT: Layout = {"msg_partition": "int", "msg_offset": "bigint", "msg_time": "timestamp_ntz"}
+MESSAGE_LAYOUT: Layout = POSITION_LAYOUT | {"msg_key": "binary", "msg_value": "binary"}

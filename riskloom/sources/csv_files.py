@@ -78,7 +78,7 @@ def read_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     first_line = spark.read.text(path).first()
     if first_line is None:
         raise ValueError(f"{path} holds no CSV header.")
-    header = first_line.value.removeprefix("﻿")
+    header = first_line.value.removeprefix("\N{BYTE ORDER MARK}")
     reader = spark.read.options(**_WHOLE_LINES, enforceSchema=False)
     lines = reader.csv(path, schema=ddl({header: "string"}))
     if "file_name" in lines.columns:

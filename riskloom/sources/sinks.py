@@ -149,6 +149,6 @@ class DatabaseTable(CatalogTable):
         if self._last_load in (None, load_id):
             rows.sparkSession.catalog.refreshTable(self.name)
             stored = rows.sparkSession.table(self.name).where(F.col(LOAD_ID) == load_id)
-            rows = rows.join(stored, ["msg_partition", "msg_offset"], "left_anti")
+            rows = rows.join(stored, ["msg_partition", "msg_offset"], "left_anti").sortWithinPartitions(KEY)
         self._last_load = load_id
         rows.withColumn(LOAD_ID, F.lit(load_id)).write.saveAsTable(self.name, format=self._provider, mode="append")

@@ -13,14 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.sql import ddl
 from riskloom.runtime import estimated_bytes, new_folder, tasks_for_small_input
-from riskloom.schema import Layout
+from riskloom.schema import MESSAGE_LAYOUT
 from riskloom.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-POSITION_LAYOUT: Layout = {"msg_partition": "int", "msg_offset": "bigint", "msg_time": "timestamp_ntz"}
-MESSAGE_LAYOUT: Layout = POSITION_LAYOUT | {"msg_key": "binary", "msg_value": "binary"}
-
 SEND_RETRIES = 3
 
 # A backlog is worked off in micro-batches that the executors can cache.

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.encoder import Encoder
 from riskloom.operators.categories import count_categories, with_category_codes
-from riskloom.schema import KEY, text_features
+from riskloom.schema import KEY, POSITION_LAYOUT, text_features
 from riskloom.sources.sinks import AppendTable
-from riskloom.sources.topics import POSITION_LAYOUT, Topic
+from riskloom.sources.topics import Topic
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.routing import route_events
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.events import REJECT_LAYOUT, flatten, holds_event, parse_messages
 from riskloom.runtime import cached, run_together
-from riskloom.schema import Layout
+from riskloom.schema import POSITION_LAYOUT, Layout
 from riskloom.sources.files import Folder
 from riskloom.sources.sinks import AppendTable
-from riskloom.sources.topics import POSITION_LAYOUT, Topic
+from riskloom.sources.topics import Topic
 from riskloom.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)

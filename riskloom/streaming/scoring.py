@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.model.fraud_model import FraudModel
 from riskloom.operators.merging import keep_greatest
-from riskloom.schema import KEY, Layout
+from riskloom.schema import KEY, POSITION_LAYOUT, Layout
 from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.manifests import prediction_layout
 from riskloom.sources.sinks import AppendTable
-from riskloom.sources.topics import POSITION_LAYOUT, Topic
+from riskloom.sources.topics import Topic
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.routing import route_events
 

@@ -11,8 +11,10 @@ from tests.support import open_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any time that is wrongly read as local.
-    session = local_session(settings={"spark.sql.session.timeZone": "Europe/Berlin"})
+    # A zone with daylight saving shows up any time that is wrongly read as local, and without the
+    # fallback a plan that is too bulky to compile fails instead of quietly running slower.
+    settings = {"spark.sql.session.timeZone": "Europe/Berlin", "spark.sql.codegen.fallback": "false"}
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -22,7 +22,7 @@ _ODD_VALUES = {
     "productcd": [None, "", "UNKNOWN", " gd"],
     "card1": [None, -1],
     "devicetype": [None, "", "all", "${env:HOME}"],
-    "deviceinfo": ['"NaN"', "a\r\nb", "it's {x}", "\U0001f4b3", "Ａ", "NaN, NaN"],
+    "deviceinfo": ['"NaN"', "a\r\nb", "it's {x}", "\U0001f4b3", "\uff21", "NaN, NaN"],
     "probability": [[], [0.5], [0.5, 0.5], [None, None], [-0.5, 1.5], [1.0, 0.0], [0.0, 1.0], [0.93, 0.07, 0.1]],
     "prediction": [None],
     "model_tag": ["R1", ""],

@@ -32,7 +32,7 @@ LINES = [
 
 def test_export_reads_back_without_damage(table, tmp_path):
     rng = random.Random(5)
-    pieces = ["a", ",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "é", "'", "NaN", "0042"]
+    pieces = ["a", ",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "e\u0301", "'", "NaN", "0042"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(1500)] + ["x" * 100_000]
     numbers = [0.1 + 0.2, 5e-324, 1e300, -INF]
     rows = [(number, text, rng.choice(numbers), rng.choice(texts)) for number, text in enumerate(texts)]

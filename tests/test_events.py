@@ -10,7 +10,7 @@ from riskloom.functions.sql import ddl
 from riskloom.operators.events import events_of, field_quality, parse_messages, unknown_fields
 from riskloom.operators.messages import describe_messages, to_messages, to_payloads
 from riskloom.plans.messaging import encode_json
-from riskloom.sources.topics import MESSAGE_LAYOUT
+from riskloom.schema import MESSAGE_LAYOUT
 from tests.support import INF, NAN, assert_rows, physical_plan
 
 FIELDS = {"amount": "double", "count": "int", "note": "string"}

@@ -53,9 +53,9 @@ def test_only_null_texts_are_filled(table):
 
 
 def test_codes_follow_count_then_code_points_and_unseen_texts_come_last(table):
-    texts = ["z", "z", "\U0001f4b3", "Ａ", "a", "B", "", "${env:HOME}'\\", None]
+    texts = ["z", "z", "\U0001f4b3", "\uff21", "a", "B", "", "${env:HOME}'\\", None]
     counts = count_categories(table("a string, empty string", *[(text, None) for text in texts]))
-    ranked = ["z", "", "${env:HOME}'\\", "B", "a", "Ａ", "\U0001f4b3"]
+    ranked = ["z", "", "${env:HOME}'\\", "B", "a", "\uff21", "\U0001f4b3"]
     assert collect_vocabularies(counts, ["a", "empty"]) == {"a": ranked, "empty": []}
     assert_rows(rank_categories(counts).select("code", "category"), enumerate(ranked))
 

@@ -45,6 +45,13 @@ def test_rows_are_filled_encoded_and_sent_down_the_trees(table):
     assert_rows(scored, expected)
 
 
+def test_a_model_with_a_thousand_trees_still_compiles(table):
+    stump = toy_model().trees.first(1).nodes
+    nodes = [node._replace(node_path=f"{n}{node.node_path[1:]}", tree_no=n) for n in range(1000) for node in stump]
+    rows = table(PAYMENT, (1, "phone", 1, 500.0)).repartition(2)
+    assert replace(toy_model(), trees=Ensemble(nodes)).score(rows).first().margin == 1000
+
+
 def test_scoring_names_an_absent_feature_even_if_no_tree_tests_it(table):
     rows = table(PAYMENT, (1, "phone", 1, 1.0)).drop("card1")
     with pytest.raises(ValueError, match="feature card1"):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.functions.sql import ddl
+from riskloom.schema import MESSAGE_LAYOUT
 from riskloom.sources.sinks import FolderTable
-from riskloom.sources.topics import MESSAGE_LAYOUT, FolderTopic
+from riskloom.sources.topics import FolderTopic
 from riskloom.streaming.alerts import hourly_alert_stream, hourly_table
 from riskloom.streaming.pairing import pairing_stream, read_row_stream
 from riskloom.streaming.preprocessing import encoding_stream
