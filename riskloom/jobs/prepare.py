@@ -1,7 +1,6 @@
 """Building a model-ready table, for training with other tools."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.model.training import Source, modelling_rows
 from riskloom.operators.categories import count_categories, rank_categories, with_category_codes
@@ -26,10 +25,10 @@ def prepare_table(spark: SparkSession, transactions: Source, identities: Source,
     features = feature_layout(dict(rows.dtypes))
     slots = small_table(spark, enumerate(features), "slot int, column_name string").coalesce(1)
     categories = count_categories(training, null_as_unknown=True)
-    (counts,), fills, vocabulary, _ = run_together(
+    counts, fills, vocabulary, _ = run_together(
         spark,
         [
-            lambda: count_classes(training, F.lit(True)),
+            lambda: count_classes(training),
             lambda: write_table(mean_fills(training), folder, "fills"),
             lambda: write_table(rank_categories(categories), folder, "vocabulary"),
             lambda: write_table(slots, folder, "slots"),

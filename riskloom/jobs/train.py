@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.boosting import Boosting, read_mllib_trees
 from riskloom.model.encoder import Encoder
-from riskloom.model.experiments import pr_auc_of
+from riskloom.model.experiments import pr_auc_of, scored_cases
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.registry import ModelRegistry
 from riskloom.model.training import Source, fit_model, load_source, modelling_rows, pruned_inputs
@@ -16,8 +16,7 @@ from riskloom.operators.curves import judge_scores
 from riskloom.operators.joins import attach_identity
 from riskloom.operators.labels import balance, count_classes, labelled
 from riskloom.operators.sampling import in_training, with_split
-from riskloom.runtime import checkpointed, run_together
-from riskloom.schema import KEY
+from riskloom.runtime import run_together
 from riskloom.sources.files import Folder
 from riskloom.sources.manifests import write_manifests
 
@@ -66,8 +65,7 @@ def train_model(
     rows = modelling_rows(spark, transactions, identities)
     fit_and_save(rows, model_folder, boosting)
     model = FraudModel.load(spark, model_folder)
-    scored = model.score(rows.where(~in_training()), KEY, "label")
-    held_out = checkpointed(scored.selectExpr(f"bigint({KEY}) AS {KEY}", "label", "prediction", "p_fraud"))
+    held_out = scored_cases(model, rows.where(~in_training()))
 
     per_split = balance(with_split(rows), "split")
     splits, quality = run_together(spark, [per_split.collect, lambda: judge_scores(held_out, []).first()])
@@ -104,14 +102,20 @@ def challenge_model_in_service(
     if Folder(spark, serving_folder).uri() == Folder(spark, model_folder).uri():
         raise ValueError(f"{model_folder} holds the model in service; the new one needs a folder of its own.")
     serving = FraudModel.load(spark, serving_folder)
-    rows = modelling_rows(spark, transactions, identities)
-    challenger = fit_and_save(rows, model_folder, boosting)
-
-    # The model in service may use columns that today's pruning drops, so it reads the plain join.
-    unpruned = labelled(attach_identity(load_source(spark, transactions), load_source(spark, identities)))
     held_out = ~in_training()
-    areas = pr_auc_of({"saved": (serving, unpruned.where(held_out)), "new": (challenger, rows.where(held_out))})
-    (counts,) = count_classes(rows, held_out)
+
+    def score_with_serving() -> DataFrame:
+        # It may use columns that today's pruning drops, so it reads the plain join.
+        joined = attach_identity(load_source(spark, transactions), load_source(spark, identities))
+        return scored_cases(serving, labelled(joined).where(held_out))
+
+    def score_with_challenger() -> DataFrame:
+        rows = modelling_rows(spark, transactions, identities)
+        return scored_cases(fit_and_save(rows, model_folder, boosting), rows.where(held_out))
+
+    saved, new = run_together(spark, [score_with_serving, score_with_challenger])
+    areas = pr_auc_of({"saved": saved, "new": new})
+    counts = count_classes(new)
     promoted = counts.frauds > 0 and areas["new"] > areas["saved"]
     if promoted:
         registry.put_in_service(model_folder, f"held-out area {areas['new']:.4f} against {areas['saved']:.4f}")

@@ -21,7 +21,7 @@ def refit_leaves(model: FraudModel, rows: DataFrame) -> tuple[FraudModel, dict[s
     """
     trees = model.trees
     routed = checkpointed(model.tree_inputs(rows, "label").select("label", trees.reached_leaves().alias("leaves")))
-    (counts,) = count_classes(routed, F.lit(True))
+    counts = count_classes(routed)
     weight = class_weight(counts.fraud_weight if counts.has_both_classes else 1.0)
     sign = label_sign(F.col("label"))
 

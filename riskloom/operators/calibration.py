@@ -11,7 +11,7 @@ from riskloom.operators.joins import splittable
 from riskloom.runtime import broadcast_if_few, checkpointed
 
 _SCORE_LIMITS = (0.000001, 0.999999)
-_TOLERANCE = 1e-7
+_NEGLIGIBLE_GAIN = 1e-14
 _MAX_STEPS = 200
 _BROADCAST_GROUPS = 100_000
 
@@ -70,13 +70,14 @@ def _newton_step(points: DataFrame, guesses: DataFrame) -> DataFrame:
         "level": F.try_divide(cxx * r - cx * rx, determinant),
     }
     accepted = (loss <= F.col("best_loss") * (1 + 1e-10)) & (determinant > 0)
-    changes, unsettled = {"best_loss": F.when(accepted, loss).otherwise(F.col("best_loss"))}, ~accepted
+    # The loss that a step promises to save does not depend on the scale of the scores.
+    settled = accepted & (rx * newton["slope"] + r * newton["level"] < _NEGLIGIBLE_GAIN)
+    changes = {"best_loss": F.when(accepted, loss).otherwise(F.col("best_loss")), "moving": F.col("moving") & ~settled}
     for name, step in newton.items():
         half_step = F.col(f"{name}_step") / 2
         changes[name] = F.col(name) + F.when(accepted, step).otherwise(-half_step)
         changes[f"{name}_step"] = F.when(accepted, step).otherwise(half_step)
-        unsettled |= F.abs(step) > _TOLERANCE * (1 + F.abs(name))
-    return measured.withColumns(changes | {"moving": F.col("moving") & unsettled}).select(guesses.columns)
+    return measured.withColumns(changes).select(guesses.columns)
 
 
 def fit_calibration(cases: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -62,11 +62,15 @@ class ClassCounts(NamedTuple):
         return (self.rows - self.frauds) / self.frauds
 
 
-def count_classes(rows: DataFrame, *subsets: Column) -> list[ClassCounts]:
+def count_subsets(rows: DataFrame, *subsets: Column) -> list[ClassCounts]:
     """The class counts of each subset of the labelled rows, all from one pass."""
     counts = [F.struct(F.count_if(subset), F.count_if(subset & is_fraud())) for subset in subsets]
     return [ClassCounts(*pair) for pair in rows.agg(*counts).first()] if subsets else []
 
 
+def count_classes(rows: DataFrame) -> ClassCounts:
+    return count_subsets(rows, F.lit(True))[0]
+
+
 def class_weight(fraud_weight: float | None) -> Column:
     return F.when(is_fraud(), fraud_weight).otherwise(1.0).alias("class_weight")

@@ -1,14 +1,13 @@
 """The tables of a data folder."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.encoder import Encoder
 from riskloom.model.fraud_model import FraudModel
 from riskloom.operators.joins import attach_identity
-from riskloom.runtime import new_folder, run_together, spread
+from riskloom.runtime import map_together, new_folder, spread
 from riskloom.schema import FEED_LAYOUTS
 from riskloom.sources.csv_files import unpack_feed
 from riskloom.sources.tables import read_table, table_path
@@ -52,8 +51,7 @@ class Dataset:
     def csv_feeds(self) -> dict[str, str]:
         """Unpack that archive into the shared folder, and return the path of each feed's files."""
         archive, folder = self.csv_lines(), new_folder(self.spark, "delivery")
-        paths = run_together(self.spark, [partial(unpack_feed, archive, feed, folder) for feed in FEED_LAYOUTS])
-        return dict(zip(FEED_LAYOUTS, paths))
+        return map_together(self.spark, lambda feed: unpack_feed(archive, feed, folder), FEED_LAYOUTS)
 
     def messages(self) -> DataFrame:
         """The archive of the payment topic."""

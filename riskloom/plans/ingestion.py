@@ -13,7 +13,7 @@ from riskloom.operators.conforming import conform, conversion_losses, integer_su
 from riskloom.operators.csv_lines import audit_files
 from riskloom.operators.joins import attach_identity
 from riskloom.plans.dataset import Dataset
-from riskloom.runtime import new_folder, run_together, spread
+from riskloom.runtime import map_together, new_folder, run_together, spread
 from riskloom.schema import FEED_LAYOUTS, KEY, LABEL, MERGED_LAYOUT, TRANSACTION_LAYOUT
 from riskloom.sources.csv_files import unpack_feed, write_csv
 from riskloom.sources.footers import stored_null_counts
@@ -26,8 +26,8 @@ def inspect_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at a CSV delivery: each feed's inferred types, its shape and its too-sparse columns."""
     data = Dataset(spark, data_dir)
     feeds = data.csv_feeds()
-    reports = run_together(spark, [partial(inspect_feed, spark, path) for path in feeds.values()])
-    columns = union_all(report.withColumn("feed", F.lit(feed)) for feed, report in zip(feeds, reports))
+    reports = map_together(spark, lambda feed: inspect_feed(spark, feeds[feed]), feeds)
+    columns = union_all(report.withColumn("feed", F.lit(feed)) for feed, report in reports.items())
     delivered = data.csv_lines().where(F.col("line_no") == 0).select("feed").distinct()
     return columns.join(delivered, "feed")
 

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from riskloom.operators.pruning import MAX_NULL_SHARE, sparse_columns
 from riskloom.operators.sampling import SAMPLE_SALT, SPLIT_SALT, TRAIN_SHARE, in_training, sample, with_split
 from riskloom.operators.vectors import with_vector
 from riskloom.plans.dataset import TRAINING_INPUTS, Dataset
-from riskloom.runtime import checkpointed, new_folder, run_together, spread
+from riskloom.runtime import checkpointed, map_together, new_folder, spread
 from riskloom.schema import KEY, LABEL, feature_layout, text_features
 from riskloom.sources.files import Folder
 from riskloom.sources.footers import stored_null_counts
@@ -47,7 +46,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, max_null_share: floa
         filled = null_counts.selectExpr("column_name", "row_count - null_count AS non_null")
         return places.join(filled, "column_name").select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(run_together(spark, [partial(prune, name) for name in TRAINING_INPUTS]))
+    return union_all(map_together(spark, prune, TRAINING_INPUTS).values())
 
 
 def join_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, weighted so that frauds count as much in total as normal payments."""
     rows = checkpointed(_joined_labels(Dataset(spark, data_dir)).where(in_training()))
-    (counts,) = count_classes(rows, F.lit(True))
+    counts = count_classes(rows)
     return rows.select("*", class_weight(counts.fraud_weight))
 
 

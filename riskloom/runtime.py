@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 _MIN_TASK_BYTES = 32 * 1024
@@ -123,3 +125,9 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def map_together(spark: SparkSession, step: Callable[[K], T], keys: Iterable[K]) -> dict[K, T]:
+    """Like :func:`run_together`, with one call of ``step`` for each key."""
+    keys = list(keys)
+    return dict(zip(keys, run_together(spark, [partial(step, key) for key in keys])))

@@ -88,7 +88,10 @@ class VersionLog:
     def latest(self) -> tuple[int, Any]:
         """The newest version number and its record; ``(0, None)`` before the first commit."""
         version = self._folder.count("v*.json")
-        return version, self._folder.read_json(f"v{version}.json") if version else None
+        return version, self.record(version) if version else None
+
+    def record(self, version: int) -> Any:
+        return self._folder.read_json(f"v{version}.json")
 
     def commit(self, version: int, record: Any) -> None:
         """Put ``record`` in force. Fails if another writer has taken that number."""

@@ -21,8 +21,9 @@ class KeyedTable:
     """Rows are filed in buckets, and a merge rewrites only the buckets that it touches.
 
     New files go to a new folder and count only once the list of current buckets is committed, so
-    readers and interrupted merges always find a whole table. ``neighbourhood`` is an integer SQL
-    expression over the key that is equal for rows which tend to change together.
+    readers and interrupted merges always find a whole table. The key is the layout's first column.
+    ``neighbourhood`` is an integer SQL expression over it that is equal for rows which tend to
+    change together.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, neighbourhood: str = NEIGHBOURING_PAYMENTS):
@@ -42,11 +43,22 @@ class KeyedTable:
         _, buckets = self._versions.latest()
         return self._read_buckets(buckets or {})
 
+    def superseded_folders(self) -> list[str]:
+        """The bucket folders that only earlier versions use, for a clean-up once their readers are done.
+
+        Age alone does not tell: a bucket that no merge touches stays current for ever.
+        """
+        latest, current = self._versions.latest()
+        earlier = {folder for version in range(1, latest) for folder in self._folders(self._versions.record(version))}
+        return sorted(earlier - set(self._folders(current or {})))
+
+    def _folders(self, buckets: dict[str, str]) -> list[str]:
+        return [f"{self._path}/data/{merge_id}/{bucket}" for bucket, merge_id in buckets.items()]
+
     def _read_buckets(self, buckets: dict[str, str]) -> DataFrame:
-        paths = [f"{self._path}/data/{merge_id}/{bucket}" for bucket, merge_id in buckets.items()]
-        if not paths:
+        if not buckets:
             return small_table(self._spark, [], ddl(self._layout))
-        return self._spark.read.schema(ddl(self._layout)).parquet(*paths)
+        return self._spark.read.schema(ddl(self._layout)).parquet(*self._folders(buckets))
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the touched buckets by ``combine(their rows, updates)``.

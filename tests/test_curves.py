@@ -93,6 +93,7 @@ def test_calibration_finds_the_maximum_or_says_that_there_is_none(table):
     groups = {
         "barely_overlapping": [(0.0, 0.0)] * 50 + [(0.5, 1.0), (0.5001, 0.0)] + [(1.0, 1.0)] * 50,
         "rare_outlier": [(0.1, 0.0)] * 2000 + [(0.1, 1.0), (0.99, 0.0)] + [(0.99, 1.0)] * 5,
+        "nearly_equal": [(0.5, 0.0), (0.5, 1.0), (0.5, 0.0)] + [(0.5 + 1e-9, float(n == 0)) for n in range(3)],
         "reversed": [(0.2, 1.0), (0.2, 1.0), (0.2, 0.0), (0.7, 1.0), (0.7, 0.0), (0.9, 0.0)],
     }
     without_maximum = {

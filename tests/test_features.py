@@ -111,7 +111,7 @@ def test_the_prepared_table_holds_the_vectors_that_a_model_would_see(spark, tiny
 
 def test_only_zero_and_one_are_labels(table):
     rows = labelled(table("isfraud int", (0,), (0,), (0,), (1,), (2,), (-1,), (None,)))
-    (counts,) = count_classes(rows, F.lit(True))
+    counts = count_classes(rows)
     assert (counts, counts.fraud_weight) == ((4, 1), 3.0)
 
 

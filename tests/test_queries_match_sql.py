@@ -2,9 +2,11 @@
 
 from importlib import import_module
 from importlib.util import find_spec
+from pkgutil import iter_modules
 
 import pytest
 
+from riskloom import plans
 from riskloom.cli import ready_made_queries
 from tests.support import assert_matches_sql, physical_plan
 
@@ -18,6 +20,17 @@ def _queries_with_sql():
             yield pytest.param(query, getattr(import_module(module), name.upper()), id=name)
 
 
+def test_no_sql_definition_goes_unchecked():
+    modules = [import_module(f"riskloom.plans.{name}") for _, name, _ in iter_modules(plans.__path__)]
+    statements = {
+        name.lower()
+        for module in modules
+        for name, value in vars(module).items()
+        if isinstance(value, str) and value.lstrip().startswith(("SELECT", "WITH"))
+    }
+    assert statements == {case.id for case in _queries_with_sql()}
+
+
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 def test_query_matches_its_sql(spark, data_dir, duck, query, sql):
     result = query(spark, data_dir)
