@@ -68,4 +68,5 @@ def merge_feeds(
 
     feeds = [partial(load, "identity", identity_path), partial(load, "transaction", transaction_path)]
     identities, transactions = run_together(spark, feeds)
+    # A probe for hot keys would parse both feeds once more, so they are left to adaptive execution.
     return write_csv(identities.join(transactions, key), output_path)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from riskloom.model.fraud_model import FraudModel
 from riskloom.operators.history import current_predictions
-from riskloom.operators.joins import attach_identity, splittable
+from riskloom.operators.joins import attach_identity
 from riskloom.operators.merging import fill_score_gaps, keep_existing
+from riskloom.operators.skew import splittable
 from riskloom.runtime import checkpointed, spread
 from riskloom.schema import KEY
 from riskloom.sources.keyed import KeyedTable

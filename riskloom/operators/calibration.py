@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scores import score_bucket, softplus
 from riskloom.operators.curves import score_points
-from riskloom.operators.joins import splittable
+from riskloom.operators.skew import splittable
 from riskloom.runtime import broadcast_if_few, checkpointed
 
 _SCORE_LIMITS = (0.000001, 0.999999)

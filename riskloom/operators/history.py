@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import is_alert, prediction, stored_score
-from riskloom.operators.joins import splittable
 from riskloom.operators.labels import labelled
+from riskloom.operators.skew import splittable
 from riskloom.schema import KEY
 
 

@@ -3,28 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.evaluation import evaluated_once
 from riskloom.functions.missing import filled_text_sql
 from riskloom.operators.columnwise import union_all
+from riskloom.operators.skew import balanced_join
 from riskloom.schema import KEY, LABEL
 
 
 def attach_identity(transactions: DataFrame, identities: DataFrame, key: str = KEY) -> DataFrame:
     """One row per matching pair: the key, the transaction columns, then the identity columns.
 
-    Both sides grow with the business, so there is no broadcast hint. Adaptive execution picks
-    the strategy from measured sizes and splits the partition of a key that repeats heavily.
+    Both sides grow with the business, so neither is marked for broadcast.
     """
-    return transactions.join(identities, key, "inner")
-
-
-def splittable(rows: DataFrame, key: str = KEY) -> DataFrame:
-    """The same rows, of which Spark no longer knows that they are partitioned by ``key``.
-
-    Adaptive execution splits a join's hot key only if no aggregation next to the join shares its
-    shuffle. Between the two, this buys that freedom for one more shuffle of aggregated rows.
-    """
-    return rows.withColumn(key, evaluated_once(F.col(key)))
+    return balanced_join(transactions, identities, key)
 
 
 def rows_per_key(**tables: DataFrame) -> DataFrame:
@@ -37,12 +27,6 @@ def rows_per_key(**tables: DataFrame) -> DataFrame:
     return tagged.groupBy(KEY).agg(*counts)
 
 
-def hot_keys(rows: DataFrame, partitions: int, min_rows: int = 1000) -> list[int]:
-    """The keys that alone would fill half of an evenly loaded partition: at most twice ``partitions`` of them."""
-    limit = max(min_rows, rows.count() / (2 * partitions))
-    return sorted(key for key, _ in rows.groupBy(KEY).count().where(F.col("count") > limit).dropna().collect())
-
-
 def join_shape(transactions: DataFrame, identities: DataFrame) -> DataFrame:
     """``row_count`` and ``column_count`` of the tables ``transaction``, ``identity`` and ``joined``."""
     left, right = len(transactions.columns), len(identities.columns)

@@ -11,7 +11,6 @@ from riskloom.model.training import pruned_inputs
 from riskloom.operators.columnwise import union_all
 from riskloom.operators.conforming import conform, conversion_losses, integer_sums
 from riskloom.operators.csv_lines import audit_files
-from riskloom.operators.joins import attach_identity
 from riskloom.plans.dataset import Dataset
 from riskloom.runtime import map_together, new_folder, run_together, spread
 from riskloom.schema import FEED_LAYOUTS, KEY, LABEL, MERGED_LAYOUT, TRANSACTION_LAYOUT
@@ -80,8 +79,8 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the manifests of the event schema and the prediction table, and list what they hold."""
     folder = new_folder(spark, "manifests")
-    training_table = attach_identity(*pruned_inputs(spark, *Dataset(spark, data_dir).training_paths()))
-    write_manifests(spark, dict(training_table.dtypes), folder)
+    transactions, identities = pruned_inputs(spark, *Dataset(spark, data_dir).training_paths())
+    write_manifests(spark, dict(transactions.dtypes + identities.dtypes), folder)
     entries = [
         (stage, name, data_type, number)
         for stage in (RAW_STAGE, FINAL_STAGE)

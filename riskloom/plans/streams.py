@@ -14,8 +14,8 @@ from riskloom.jobs.publish import publish_payments
 from riskloom.jobs.train import fit_and_save
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.training import modelling_rows
-from riskloom.operators.joins import hot_keys
 from riskloom.operators.messages import describe_messages, without_non_finite
+from riskloom.operators.skew import hot_keys
 from riskloom.plans.dataset import Dataset
 from riskloom.runtime import estimated_bytes, new_folder, run_together
 from riskloom.schema import KEY, text_features

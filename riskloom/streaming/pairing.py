@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import ddl, quote
 from riskloom.operators.messages import to_messages
+from riskloom.operators.skew import PLACE, salted_join
 from riskloom.schema import KEY, Layout
 from riskloom.sources.files import Folder
 from riskloom.sources.topics import Topic
@@ -20,27 +20,17 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SALTS_PER_PARTITION = 8
-
 
 def read_row_stream(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The Parquet files that appear under ``path``, as a stream with a declared schema."""
     return spark.readStream.schema(ddl(layout)).parquet(path, recursiveFileLookup=True)
 
 
-def _salted(rows: DataFrame, side: str, salt_counts: dict[str, Column]) -> DataFrame:
-    """Deal rows over their own side's salts by their place in their file, and copy them to the other's.
-
-    The other columns travel as one struct, which shuffle and state copy as a block of bytes.
-    """
-    (other_side,) = salt_counts.keys() - {side}
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    packed = rows.select(
-        KEY,
-        F.pmod(place, salt_counts[side]).cast("int").alias(f"{side}_salt"),
-        F.expr(f"struct({', '.join(quote(name) for name in rows.columns if name != KEY)})").alias(side),
-    )
-    return packed.withColumn(f"{other_side}_salt", F.explode(F.sequence(F.lit(0), salt_counts[other_side] - 1)))
+def _packed(rows: DataFrame, side: str) -> DataFrame:
+    """The key, the row's place in its file, and the rest as one struct that state copies as a block of bytes."""
+    others = ", ".join(quote(name) for name in rows.columns if name != KEY)
+    place = f"xxhash64(_metadata.file_path, _metadata.row_index) AS {PLACE}"
+    return rows.selectExpr(KEY, place, f"struct({others}) AS {side}")
 
 
 def pairing_stream(
@@ -55,18 +45,14 @@ def pairing_stream(
 ) -> StreamJob:
     """Publish each pair of rows from two :func:`read_row_stream` inputs that share a key, once.
 
-    Either side may come first by any span. Streams get no adaptive skew handling, so the rows of
+    Either side may come first by any span. A stream cannot be probed in advance, so the rows of
     the keys named as hot are salted over all partitions. The options decide where waiting rows
     lie, so those of the first run stay in force for the life of the checkpoint.
     """
     spark = transactions.sparkSession
-    hot_keys = {"transaction": list(hot_transaction_keys), "identity": list(hot_identity_keys)}
-    partitions, hot_keys = Folder(spark, checkpoint).remember("salting.json", lambda: (state_partitions, hot_keys))
-    salt_counts = {
-        salt: F.when(F.col(KEY).isin(keys), partitions * _SALTS_PER_PARTITION).otherwise(1)
-        for salt, keys in hot_keys.items()
-    }
-    left, right = (_salted(rows, side, salt_counts) for rows, side in zip((transactions, identities), salt_counts))
-    pairs = left.join(right, [KEY, "transaction_salt", "identity_salt"]).select(KEY, "transaction.*", "identity.*")
+    salting = state_partitions, [list(hot_transaction_keys), list(hot_identity_keys)]
+    partitions, hot = Folder(spark, checkpoint).remember("salting.json", lambda: salting)
+    sides = _packed(transactions, "payment"), _packed(identities, "device")
+    pairs = salted_join(sides, hot, partitions).select(KEY, "payment.*", "device.*")
     settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
     return StreamJob(spark, topic.stream_writer(to_messages(pairs)), checkpoint, settings)

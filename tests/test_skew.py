@@ -5,11 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import skew
 from riskloom.operators.drift import compare_categories, new_categories
 from riskloom.operators.history import risk_per_card, top_alerts_per_day
-from riskloom.operators.joins import attach_identity, hot_keys, splittable
+from riskloom.operators.joins import attach_identity
 from riskloom.runtime import session_settings
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan
 
 ROWS = 90_000
 
@@ -45,12 +46,30 @@ def executed_plan(rows):
     return physical_plan(rows)
 
 
-def test_the_identity_join_splits_a_hot_key_even_before_an_aggregation_by_key(transactions, history):
-    joined = attach_identity(transactions, history)
-    rows_per_task = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
-    assert rows_per_task.total() == ROWS
-    assert max(rows_per_task.values()) < ROWS / 6
-    assert "skew=true" in executed_plan(splittable(joined).groupBy("transactionid").agg(F.max("card1")))
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_the_identity_join_salts_a_hot_key_without_help_from_adaptive_execution(
+    spark, transactions, history, monkeypatch, hot_side
+):
+    monkeypatch.setattr(skew, "_HARMLESS_BYTES", 0)
+    left, right = (transactions, history) if hot_side == "left" else (history, transactions)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = attach_identity(left, right).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in joined).values()) < ROWS / 6
+    assert sorted(row[:-1] for row in joined) == sorted(left.join(right, "transactionid").collect())
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(table):
+    left, right = (
+        table(f"transactionid int, {name} int", *[(key, number) for key in (1, 2, 3, None) for number in range(9)])
+        for name in ("a", "b")
+    )
+    sides = [left.withColumn(skew.PLACE, F.col("a")), right.withColumn(skew.PLACE, -F.col("b"))]
+    assert_rows(skew.salted_join(sides, [[1, 2], [1]], partitions=1), left.join(right, "transactionid").collect())
+
+
+def test_adaptive_execution_can_split_a_join_before_an_aggregation_by_its_key(transactions, history):
+    joined = skew.splittable(transactions.join(history, "transactionid"))
+    assert "skew=true" in executed_plan(joined.groupBy("transactionid").agg(F.max("card1")))
 
 
 def test_the_card_summary_splits_a_key_that_stands_on_many_cards(transactions, history):
@@ -61,8 +80,10 @@ def test_a_busy_day_is_cut_to_its_top_alerts_before_the_shuffle(history):
     assert "Partial" in physical_plan(top_alerts_per_day(history, 20)).partition(") WindowGroupLimit")[2]
 
 
-def test_hot_keys_are_found_for_the_stream_join(transactions):
-    assert hot_keys(transactions, partitions=32) == [7]
+@pytest.mark.parametrize("partitions", [2, 32])
+def test_a_probe_finds_the_hot_keys_and_no_others(transactions, history, partitions):
+    found = [skew.hot_keys(rows, partitions) for rows in (transactions, history, history.limit(0))]
+    assert found == [[7], [], []]
 
 
 def test_category_reports_count_their_input_once(transactions, table):
