@@ -29,6 +29,7 @@ from riskloom.plans import (
 )
 from riskloom.schema import KEY
 from riskloom.session import job_session
+from riskloom.sources.csv_files import current_export
 from riskloom.sources.manifests import MAX_COLUMNS
 from riskloom.sources.sinks import AppendTable, CatalogTable, DatabaseTable, FolderTable
 from riskloom.sources.tables import is_table_path
@@ -85,8 +86,9 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Join an identity and a transaction CSV feed into one CSV data set."""
+    """Join an identity and a transaction CSV feed into one CSV data set, and print where its files are."""
     merge_feeds(spark, args.identities, args.transactions, args.output, args.join_column, args.rejects)
+    print(current_export(spark, args.output))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """CSV files with a header: comma separated, with quotes doubled and backslashes plain."""
 
 import csv
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from riskloom.functions.missing import nan_as_null_sql
 from riskloom.functions.sql import ddl, quote
 from riskloom.runtime import spread
 from riskloom.schema import FEED_LAYOUTS, Layout
-from riskloom.sources.files import Folder
+from riskloom.sources.files import Folder, VersionLog
 from riskloom.sources.tables import collect_at_most, small_table
 
 DIALECT = {
@@ -34,7 +35,14 @@ _WHOLE_LINES = {
 
 # A file whose fields may span lines cannot be split, so exported files are kept task-sized.
 _ROWS_PER_FILE = 250_000
-_EXPORT_FILES = "{part-*.csv,_SUCCESS,_temporary,.*.crc}"
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the files that :func:`write_csv` last wrote to ``path``; any other path is itself."""
+    if not Folder(spark, path).exists():
+        return path
+    _, export = VersionLog(spark, f"{path}/_versions").latest()
+    return f"{path.rstrip('/')}/{export}" if export else path
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, infer_types: bool = True) -> DataFrame:
@@ -43,6 +51,7 @@ def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, infer
     Files are split across tasks unless some field spans lines. A damaged line is an error here;
     :func:`riskloom.jobs.ingest.load_feed` is the reader that sets such lines aside.
     """
+    path = current_export(spark, path)
     lines = spark.read.text(path, lineSep="\n")
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST")
@@ -58,15 +67,15 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Export ``rows`` as UTF-8 CSV, in place of earlier output, and return what the files hold.
 
     Null, NaN and the empty text become empty fields; every other value reads back unchanged.
-    A path that holds anything but an earlier export is refused, so a slip cannot wipe other data.
+    The files go to a new subfolder that one commit makes the :func:`current_export`. Nothing is
+    deleted, and an export that breaks off leaves the earlier one in force.
     """
-    if not Folder(rows.sparkSession, path).holds_only(_EXPORT_FILES):
-        raise FileExistsError(f"{path} holds something other than an earlier CSV export.")
-    layout = dict(rows.dtypes)
+    spark, layout, export = rows.sparkSession, dict(rows.dtypes), f"export-{uuid.uuid4().hex}"
     options = {**DIALECT, "header": "true", "lineSep": "\n"}
     blanked = rows.selectExpr(*[f"{nan_as_null_sql(name, kind)} AS {quote(name)}" for name, kind in layout.items()])
-    blanked.write.options(**options, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="overwrite")
-    return rows.sparkSession.read.options(**options, multiLine=True).csv(path, schema=ddl(layout))
+    blanked.write.options(**options, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(f"{path}/{export}")
+    VersionLog(spark, f"{path}/_versions").add(export)
+    return spark.read.options(**options, multiLine=True).csv(f"{path}/{export}", schema=ddl(layout))
 
 
 def read_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
@@ -75,6 +84,7 @@ def read_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     Headers and blank lines are left out. A file with another header fails the job that reads it.
     A file that was stored in parts goes by the name of its ``file_name=...`` folder.
     """
+    path = current_export(spark, path)
     first_line = spark.read.text(path).first()
     if first_line is None:
         raise ValueError(f"{path} holds no CSV header.")

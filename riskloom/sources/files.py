@@ -26,16 +26,15 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path))
 
+    def exists(self) -> bool:
+        return self._fs.isDirectory(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def count(self, pattern: str) -> int:
         return len(self._fs.globStatus(self._child(pattern)) or [])
 
-    def holds_only(self, pattern: str) -> bool:
-        """Whether the path is free, or a folder in which every entry matches the pattern."""
-        return not self._fs.isFile(self._hadoop_path(self.path)) and self.count("*") == self.count(pattern)
-
     def names(self, pattern: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or [])
 

@@ -1,5 +1,6 @@
 """Append-only output tables whose loads can be repeated without doubling rows."""
 
+import json
 import re
 import uuid
 from abc import ABC, abstractmethod
@@ -51,8 +52,16 @@ class AppendTable(ABC):
         self._store(matched.sortWithinPartitions(KEY) if KEY in layout else matched, load_id or uuid.uuid4().hex)
 
 
+def _commit_load(rows: DataFrame, folder: Folder, load_id: str) -> None:
+    """Write a load under a hidden name and show it by one rename, unless an earlier attempt already did."""
+    load, attempt = f"{LOAD_ID}={load_id}", f"_attempt-{uuid.uuid4().hex}"
+    if not folder.has(load):
+        rows.write.save(f"{folder.path}/{attempt}", WIDE_FORMAT)
+        folder.rename(attempt, load)
+
+
 class FolderTable(AppendTable):
-    """A folder of ORC files with one subfolder per load, which is never touched once it is complete."""
+    """A folder of ORC files with one subfolder per load, which appears whole and is never touched again."""
 
     _LAYOUT_FILE = "_layout.json"
 
@@ -71,9 +80,7 @@ class FolderTable(AppendTable):
         return self._spark.read.load(self._folder.path, WIDE_FORMAT, schema).drop(LOAD_ID)
 
     def _store(self, rows: DataFrame, load_id: str) -> None:
-        load = f"{LOAD_ID}={load_id}"
-        if not self._folder.has(f"{load}/_SUCCESS"):
-            rows.write.save(f"{self._folder.path}/{load}", WIDE_FORMAT, mode="overwrite")
+        _commit_load(rows, self._folder, load_id)
 
 
 def _literal(text: str) -> str:
@@ -119,8 +126,9 @@ class CatalogTable(AppendTable):
         return self._spark.table(self.name).drop(LOAD_ID)
 
     def _store(self, rows: DataFrame, load_id: str) -> None:
-        statement = f"INSERT OVERWRITE {self.name} PARTITION ({LOAD_ID} = {_literal(load_id)}) SELECT * FROM {{load}}"
-        rows.sparkSession.sql(statement, load=rows)
+        (description,) = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()
+        _commit_load(rows, Folder(self._spark, json.loads(description)["location"]), load_id)
+        self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {_literal(load_id)})")
 
 
 class DatabaseTable(CatalogTable):

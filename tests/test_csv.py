@@ -2,14 +2,16 @@
 
 import csv
 import random
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from riskloom.jobs.ingest import inspect_feed, load_feed, merge_feeds
 from riskloom.operators.csv_lines import audit_files
 from riskloom.schema import IDENTITY_LAYOUT
-from riskloom.sources.csv_files import read_csv, read_lines, unpack_feed, write_csv
+from riskloom.sources.csv_files import current_export, read_csv, read_lines, unpack_feed, write_csv
 from riskloom.sources.sinks import FolderTable
 from tests.support import INF, NAN, assert_rows
 
@@ -40,19 +42,22 @@ def test_export_reads_back_without_damage(table, tmp_path):
     assert sorted(map(tuple, written.collect())) == rows
 
 
-def test_export_is_plain_csv_and_replaces_earlier_output(table, tmp_path):
+def test_export_is_plain_csv_and_replaces_earlier_output(spark, table, tmp_path):
     schema, path = "id int, amount double, note string", tmp_path / "out"
     write_csv(table(schema, (9, 9.0, "earlier")), str(path))
     written = write_csv(table(schema, (1, NAN, ""), (2, None, 'a,"b"')).coalesce(1), str(path))
     assert_rows(written, [(1, None, None), (2, None, 'a,"b"')])
-    assert [file.read_text() for file in path.glob("*.csv")] == ['id,amount,note\n1,,\n2,,"a,""b"""\n']
+    assert read_csv(spark, str(path)).count() == 2
+    files = Path(current_export(spark, str(path))).glob("*.csv")
+    assert [file.read_text() for file in files] == ['id,amount,note\n1,,\n2,,"a,""b"""\n']
 
 
-def test_export_refuses_to_replace_anything_but_an_earlier_export(table, tmp_path):
+def test_an_export_deletes_nothing_and_a_failed_one_leaves_the_earlier_in_force(spark, table, tmp_path):
     (tmp_path / "notes.csv").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.csv"):
-        with pytest.raises(FileExistsError):
-            write_csv(table("id int", (1,)), str(path))
+    write_csv(table("id int", (1,)), str(tmp_path))
+    with pytest.raises(PySparkException, match="disk full"):
+        write_csv(spark.range(2).selectExpr("if(id = 1, raise_error('disk full'), id) AS id"), str(tmp_path))
+    assert_rows(read_csv(spark, str(tmp_path)), [(1,)])
     assert (tmp_path / "notes.csv").read_text() == "keep me"
 
 
