@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -15,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.sources.files import Folder
+
 log = logging.getLogger(__name__)
 
 K = TypeVar("K")
@@ -54,6 +56,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, for tables that are needed only for the length of a block."""
+    return Folder(spark, shared_folder(spark)).scratch(purpose)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

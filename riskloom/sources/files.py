@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,13 +46,16 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._fs.create(self._child(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def read_json(self, name: str) -> Any:
         return json.loads(self.read_text(name))
 
@@ -77,6 +81,16 @@ class Folder:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
+    @contextmanager
+    def scratch(self, purpose: str) -> Iterator[str]:
+        """The path of a new, empty subfolder, which is removed again at the end of the block."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
 
 class VersionLog:
     """Numbered JSON records, of which the newest is in force. Older ones stay as history."""
