@@ -100,7 +100,9 @@ class PrefixFreeParse:
         neighbours = np.flatnonzero(~run_heads(self._rest_ranks(order)))
         first, second = order[neighbours - 1], order[neighbours]
         next_first, next_second = self._phrase_at[first] + 1, self._phrase_at[second] + 1
-        equal = self._starts[next_first] - first + self._common_bytes(next_first, next_second) >= self._depth
+        # Equal ranks already vouch for the rest of the phrase, which takes in the next one's trigger.
+        beyond = np.maximum(TRIGGER_BYTES, self._common_bytes(next_first, next_second))
+        equal = self._starts[next_first] - first + beyond >= self._depth
         is_repeated = np.zeros(len(self._data), bool)
         is_repeated[first[equal]] = is_repeated[second[equal]] = True
         return positions[is_repeated[positions]]
