@@ -15,15 +15,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import MAX_BROADCAST_ROWS, documents
+from riskloom.llm.corpus import documents
 from riskloom.llm.spans import maximal_spans, remove_spans
 from riskloom.llm.tasks import map_rows, scratch_tables, stored
-from riskloom.runtime import broadcast_if_few
 
 LINE = rb"[^\n]*+\n?"
 PARAGRAPH = rb"(?:[^\n]++|\n(?![ \t\r]*+\n))*+(?:[ \t\r]*+\n)*+"
 SENTENCE = rb"(?:[^\n.!?]++|[.!?](?! ))*+(?:[.!?] ++)?"
 
+_UNIT = "kind int, number int, start int, end int, words int, digest binary"
+
 
 @dataclass(frozen=True)
 class Unit:
@@ -55,21 +56,19 @@ def _units(kinds: Sequence[Unit], docs: Iterator[dict]) -> Iterator[tuple]:
 
 
 def repeated_units(docs: DataFrame, kinds: Sequence[Unit] = EVERY_LINE, rank_by: str | None = None) -> DataFrame:
-    """The units to remove: ``doc_id``, ``start`` and ``end`` in bytes, and the ``kept_doc_id`` and ``kept_start`` that stay."""
-    ranked = docs.select(
-        "doc_id", (F.col(rank_by) if rank_by else F.lit(0)).alias("rank"), F.col("text").cast("binary").alias("data")
-    )
-    schema = f"doc_id long, rank {dict(ranked.dtypes)['rank']}, kind int, number int, start int, end int, words int, digest binary"
+    """The units to remove: ``doc_id``, ``start`` and ``end`` in bytes, and the ``kept_doc_id`` and ``kept_start``."""
+    rank = F.col(rank_by) if rank_by else F.lit(0)
+    ranked = docs.select("doc_id", rank.alias("rank"), F.col("text").cast("binary").alias("data"))
+    schema = f"doc_id long, rank {dict(ranked.dtypes)['rank']}, {_UNIT}"
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
+        # Both lookups grow with the corpus. As stored tables, they leave adaptive execution free to split hot digests.
         units = store(map_rows(ranked, partial(_units, kinds), schema))
-        repeats = units.groupBy("digest").count().where("count > 1").select("digest")
-        copies = store(units.join(broadcast_if_few(repeats, MAX_BROADCAST_ROWS), "digest", "left_semi"))
+        repeats = store(units.groupBy("digest").count().where("count > 1").select("digest"))
+        copies = store(units.join(repeats.hint("merge"), "digest", "left_semi"))
+        earliest = F.expr("min(struct(rank IS NULL, rank, doc_id AS kept_doc_id, start AS kept_start)) AS earliest")
+        kept = copies.groupBy("digest").agg(earliest).select("digest", "earliest.kept_doc_id", "earliest.kept_start")
+        later = copies.join(store(kept).hint("merge"), "digest").where("doc_id != kept_doc_id OR start != kept_start")
 
-        earliest = F.min(F.struct(F.isnull("rank"), "rank", "doc_id", "start"))
-        kept = copies.groupBy("digest").agg(earliest["doc_id"].alias("kept_doc_id"), earliest["start"].alias("kept_start"))
-        later = copies.join(broadcast_if_few(kept, MAX_BROADCAST_ROWS), "digest").where(
-            "doc_id != kept_doc_id OR start != kept_start"
-        )
         stretch = F.col("number") - F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy("number"))
         long_enough = (
             later.withColumn("stretch", stretch)
