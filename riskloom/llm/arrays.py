@@ -51,6 +51,11 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def byte_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copies of some ranges of ``data``, which may overlap, as a binary array."""
+    return byte_strings(data[ranges(starts, lengths)], offsets_of(lengths))
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -108,7 +113,7 @@ def _block_starts(strings: pa.Array, block_bytes: int, allowed: np.ndarray) -> l
     return allowed[run_heads(offsets[allowed] // block_bytes)].tolist()
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int, keep_together: str | None = None) -> Batches:
+def blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int, keep_together: str = "") -> Batches:
     """Cut batches into blocks of about ``block_bytes`` in ``column``, which bounds a task's memory.
 
     A block ends only where the integer column ``keep_together``, if given, changes its value.

@@ -107,8 +107,8 @@ def _join_by_position(block: pa.Table, answers: pa.Table) -> pa.Table:
     numbers = np.concatenate([np.cumsum(steps) for steps in _unpack_all(answers["steps"], np.int64)])
     if block["n_words"].to_pylist() != [len(numbers)]:
         raise RuntimeError("The documents changed between two reads. Store them before encoding.")
-    counts = np.concatenate(_unpack_all(answers["counts"], np.int32))
-    word_ids = lists(np.concatenate(_unpack_all(answers["ids"], np.int32)), offsets_of(counts)).take(np.argsort(numbers))
+    values, counts = (np.concatenate(_unpack_all(answers[name], np.int32)) for name in ("ids", "counts"))
+    word_ids = lists(values, offsets_of(counts)).take(np.argsort(numbers))
     [row] = block.to_pylist()
     ids = ids_by_position(word_ids, unpacked(row["positions"], np.int32), unpacked(row["offsets"], np.int64))
     return pa.table({"doc_id": unpacked(row["doc_ids"], np.int64), "ids": ids})
@@ -125,7 +125,9 @@ def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     shards = shard_count(spark, total_bytes(docs), _TEXT_BYTES_PER_SHARD)
     ordered = docs.sortWithinPartitions("doc_id")
     words = map_batches(
-        ordered, partial(_words_by_shard, shards), "shard long, block binary, steps binary, words binary, lengths binary"
+        ordered,
+        partial(_words_by_shard, shards),
+        "shard long, block binary, steps binary, words binary, lengths binary",
     )
     word_ids = map_batches(
         words.repartitionById(shards, F.col("shard").cast("int")),
@@ -144,7 +146,7 @@ def _join_pieces(decoder, batches: Batches) -> Batches:
         starts = np.flatnonzero(run_heads(batch["row"].to_numpy()))
         known_before = offsets_of(batch["piece"].is_valid().to_numpy(False))
         pieces = lists(batch["piece"].drop_null(), known_before[[*starts, len(batch)]])
-        texts = pa.array(map(decoder.decode, pieces.to_pylist()), pa.string()) if decoder else pc.binary_join(pieces, " ")
+        texts = list(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
         yield pa.record_batch({"doc_id": batch["doc_id"].take(starts), "text": texts})
 
 

@@ -24,7 +24,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "neighbour")
-    return edges.join(onward, "neighbour", "left").select("node", F.coalesce("smallest", "neighbour").alias("neighbour"))
+    return edges.join(onward, "neighbour", "left").selectExpr("node", "coalesce(smallest, neighbour) AS neighbour")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

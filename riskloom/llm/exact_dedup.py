@@ -55,8 +55,9 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int =
 
 def _nominees(unsettled: DataFrame) -> DataFrame:
     """The documents that share length and fingerprint, each with its group's first document and size."""
-    groups = unsettled.groupBy("n_bytes", "fingerprint").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("size"))
-    return unsettled.join(broadcast_if_few(groups.where("size > 1"), MAX_BROADCAST_ROWS), ["n_bytes", "fingerprint"])
+    key = ["n_bytes", "fingerprint"]
+    groups = unsettled.groupBy(*key).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("size"))
+    return unsettled.join(broadcast_if_few(groups.where("size > 1"), MAX_BROADCAST_ROWS), key)
 
 
 def _impostors(docs: DataFrame, nominees: DataFrame, chunk_bytes: int, store: Store) -> DataFrame:
@@ -69,7 +70,8 @@ def _impostors(docs: DataFrame, nominees: DataFrame, chunk_bytes: int, store: St
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     originals = chunks.where("doc_id = keep_id").select("keep_id", "chunk_no", every_salt, F.col("data").alias("original"))
     copies = chunks.where("doc_id != keep_id").withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
-    return copies.join(originals, ["keep_id", "chunk_no", "salt"]).where("data != original").select("doc_id").distinct()
+    pairs = copies.join(originals, ["keep_id", "chunk_no", "salt"])
+    return pairs.where("data != original").select("doc_id").distinct()
 
 
 def find_copies(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MODULUS) -> DataFrame:

@@ -36,7 +36,7 @@ class HarmonicClasses:
 
     @cached_property
     def slots(self) -> list[int]:
-        """The slot lengths ``capacity // k``, ascending. Near ones are skipped, as each class leaves a sequence part empty."""
+        """The slot lengths ``capacity // k``, ascending and without near ones, as each class wastes half a sequence."""
         reciprocals = sorted({self.capacity // k for k in range(1, self.capacity + 1)})
         slots = [max(slot for slot in reciprocals if slot <= self.max_slack + 1)]
         for slot in reciprocals:
@@ -79,7 +79,7 @@ def cut_pieces(tokens: DataFrame, classes: HarmonicClasses) -> DataFrame:
 
 
 def place_pieces(pieces: DataFrame, sequences_per_lane: int) -> DataFrame:
-    """``doc_id``, ``start``, ``sequence_id`` and ``offset`` of each piece. Only a lane's last sequence can lack pieces."""
+    """``doc_id``, ``start``, ``sequence_id`` and ``offset`` of each piece. Only a lane's last sequence is short."""
     counts = sorted(pieces.groupBy("per_sequence").count().collect())
     lanes = [-(-count // (per_sequence * sequences_per_lane)) for per_sequence, count in counts]
     lanes_by_class = small_table(
@@ -120,10 +120,9 @@ def pack(
 
 
 def sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """Assemble packed pieces: ``sequence_id``, its ``pieces`` (``offset``, ``doc_id``), ``n_tokens`` and padded ``ids``."""
-    grouped = pieces.groupBy("sequence_id").agg(
-        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"), F.sum("length").alias("n_tokens")
-    )
+    """Assemble packed pieces: ``sequence_id``, where its ``pieces`` lie, ``n_tokens`` and the padded ``ids``."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    grouped = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     content = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return grouped.select(
         "sequence_id",

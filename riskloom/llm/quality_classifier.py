@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import pairwise
 from operator import eq
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -71,14 +72,16 @@ def _counts(text: str) -> list[tuple[int, int]]:
         (sum(line.endswith(_LINE_ENDS) for line in lines), len(lines)),
         (len(set(lines)), len(lines)),
     ]
-    return [(len(words), 0), (chars, len(words)), (len(words), len(lines)), *[(part, whole - part) for part, whole in shares]]
+    odds = [(part, whole - part) for part, whole in shares]
+    return [(len(words), 0), (chars, len(words)), (len(words), len(lines)), *odds]
 
 
 def _statistics(batches: Batches) -> Batches:
     for block in blocks(batches, "text", _BLOCK_BYTES):
         logarithms = np.log(np.array([_counts(text) for text in block["text"].to_pylist()]) + 0.5)
         values = (logarithms[..., 0] - logarithms[..., 1]).ravel()
-        yield pa.record_batch({"doc_id": block["doc_id"], "statistics": lists(values, np.arange(len(block) + 1) * len(STATISTICS))})
+        offsets = np.arange(len(block) + 1) * len(STATISTICS)
+        yield pa.record_batch({"doc_id": block["doc_id"], "statistics": lists(values, offsets)})
 
 
 def document_statistics(rows: DataFrame) -> DataFrame:
@@ -119,8 +122,9 @@ def _class_moments(examples: DataFrame) -> dict[int, _Moments]:
     values = [F.col("statistics")[place] for place in range(len(STATISTICS))]
     upper = np.triu_indices(len(values))
     products = [F.avg(values[row] * values[column]) for row, column in zip(*upper)]
+    classes = examples.groupBy("label").agg(F.count("*"), F.array(*map(F.avg, values)), F.array(*products))
     moments = {}
-    for label, count, mean, crossed in examples.groupBy("label").agg(F.count("*"), F.array(*map(F.avg, values)), F.array(*products)).collect():
+    for label, count, mean, crossed in classes.collect():
         second = np.zeros((len(values), len(values)))
         second[upper] = second.T[upper] = crossed
         moments[label] = _Moments(count, np.array(mean), second - np.outer(mean, mean))
@@ -136,7 +140,7 @@ class QualityModel:
     prior: float
 
     @classmethod
-    def fit(cls, statistics: DataFrame, labels: DataFrame, pooling: float = 0.05, shrinkage: float = 0.05) -> "QualityModel":
+    def fit(cls, statistics: DataFrame, labels: DataFrame, pooling: float = 0.05, shrinkage: float = 0.05) -> Self:
         """Learn from all documents whose ``quality`` in ``labels`` is 0 or 1.
 
         Each covariance is moved by ``pooling`` toward that of both classes, and then by
@@ -145,8 +149,8 @@ class QualityModel:
         examples of both classes, every document scores the smoothed share of good ones.
         """
         marks = pick_columns(labels, "doc_id", "quality").withColumn("quality", F.col("quality").try_cast("double"))
-        agreed = marks.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
-        moments = _class_moments(statistics.select("doc_id", "statistics").join(agreed, "doc_id"))
+        agreed = marks.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+        moments = _class_moments(statistics.select("doc_id", "statistics").join(agreed.where("label IN (0, 1)"), "doc_id"))
         n_poor, n_good = (moments[label].count if label in moments else 0 for label in (0, 1))
         prior = float(np.log((n_good + 1) / (n_poor + 1)))
         if not (n_poor and n_good):

@@ -95,11 +95,18 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     it is strewn with symbols and exclamation marks.
     """
     length = F.length(line).cast("long")
-    is_menu = let(_count_of(MENU_SEPARATORS, line), lambda n: (n >= 2) & (length <= (n + 1) * rules.max_menu_entry_chars))
+
+    def make_a_menu(separators: Column) -> Column:
+        return (separators >= 2) & (length / (separators + 1) <= rules.max_menu_entry_chars)
+
+    def are_too_many(marks: Column) -> Column:
+        return (marks > 3) & (100 * marks.cast("long") > length * rules.max_marks_percent)
+
+    is_menu = let(_count_of(MENU_SEPARATORS, line), make_a_menu)
     is_control = (length <= rules.max_navigation_chars) & line.rlike(rf"(?i)^\W*{_any_of(NAVIGATION_PHRASES)}\b")
     is_notice = (length <= rules.max_boilerplate_chars) & line.rlike(f"(?i){_any_of(BOILERPLATE_PHRASES)}")
     ends_sentence = line.rlike(rf"[{SENTENCE_ENDS}][{re.escape(CLOSING_MARKS)}]*+(?![!-~])")
-    is_strewn = let(_count_of(f"{SYMBOLS}!", line), lambda n: (n > 3) & (n.cast("long") * 100 > length * rules.max_marks_percent))
+    is_strewn = let(_count_of(f"{SYMBOLS}!", line), are_too_many)
     return (
         F.when(~_has_word(line), None)
         .when(is_menu | is_control, "navigation")
@@ -111,8 +118,11 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
 def _words_in_repeats(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs more than once."""
 
-    def has_equal_neighbour(ordered: Column, entry: Column, place: Column) -> Column:
-        return (entry["window"] == F.get(ordered, place - 1)["window"]) | (entry["window"] == F.get(ordered, place + 1)["window"])
+    def repeated(ordered: Column) -> Column:
+        def has_equal_neighbour(entry: Column, place: Column) -> Column:
+            return entry["window"].isin(*[F.get(ordered, place + step)["window"] for step in (-1, 1)])
+
+        return F.filter(ordered, has_equal_neighbour)
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, place: F.least(F.lit(width), start - F.get(starts, place - 1)))
@@ -120,11 +130,9 @@ def _words_in_repeats(words: Column, width: int) -> Column:
 
     def count(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        repeated = let(
-            F.sort_array(numbered), lambda ordered: F.filter(ordered, lambda entry, place: has_equal_neighbour(ordered, entry, place))
-        )
+        starts = F.sort_array(let(F.sort_array(numbered), repeated)["start"])
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+        return F.when(all_differ, 0).otherwise(let(starts, covered))
 
     starts = F.sequence(F.lit(0), F.size(words) - width)
     windows = F.transform(starts, lambda start: F.concat_ws(" ", *[words[start + ahead] for ahead in range(width)]))
@@ -133,7 +141,7 @@ def _words_in_repeats(words: Column, width: int) -> Column:
 
 def _measures(text: Column, words: Column, lines: Column, rules: QualityRules) -> Column:
     """The counts of the text as it came, and what cleaning makes of its ``lines``, each with its fault."""
-    worded = F.filter(lines["line"], _has_word)
+    worded, faults = F.filter(lines["line"], _has_word), lines["fault"]
     failed = F.filter(lines, lambda line: line["fault"].isNotNull())
     counts = {
         "n_words": F.size(words),
@@ -141,7 +149,7 @@ def _measures(text: Column, words: Column, lines: Column, rules: QualityRules) -
         "n_symbols": _count_of(SYMBOLS, text),
         "n_dup_lines": let(worded, lambda own: F.size(own) - F.size(F.array_distinct(own))),
         "n_repeat_words": _words_in_repeats(words, rules.repeat_window),
-        **{f"n_{fault}_lines": F.size(failed) - F.size(F.array_remove(failed["fault"], fault)) for fault in LINE_FAULTS},
+        **{f"n_{fault}_lines": F.size(lines) - F.size(F.array_remove(faults, fault)) for fault in LINE_FAULTS},
         "line_chars": F.length(text) - F.size(lines) + 1,
         "lost_chars": F.length(F.array_join(failed["line"], "")),
     }
@@ -161,15 +169,18 @@ def apply_quality_rules(rows: DataFrame, rules: QualityRules = QualityRules(), c
     :mod:`riskloom.llm.corpus`.
     """
     text = F.col("text")
-    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("line"), line_fault(line, rules).alias("fault")))
+    lines = F.transform(
+        F.split(text, "\n"), lambda line: F.struct(line.alias("line"), line_fault(line, rules).alias("fault"))
+    )
     measures = let(_words(text), lambda words: let(lines, lambda judged: _measures(text, words, judged, rules)))
     # Behind a generator the measures are computed once, and not again for each column and filter that uses them.
     measured = documents(rows, carry).withColumn("_measures", F.explode(F.array(measures)))
     names = measured.schema["_measures"].dataType.names
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    loses_too_much = 100 * F.col("lost_chars") > rules.max_lost_percent * F.col("line_chars")
     return (
         measured.withColumns({name: F.col("_measures")[name] for name in names})
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-        .withColumn("kept", ~F.col("base_failed") & (100 * F.col("lost_chars") <= rules.max_lost_percent * F.col("line_chars")))
+        .withColumn("kept", ~F.col("base_failed") & ~loses_too_much)
         .drop("_measures")
     )

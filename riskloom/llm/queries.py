@@ -77,8 +77,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids of all documents to seekable files, and report each document's place and checksum from those."""
-    folder = new_folder(spark, "tokens")
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path(WORD_TOKENIZER), END_ID)
+    rows, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
+    token_files.write_token_files(rows, folder, tokenizer_path(WORD_TOKENIZER), END_ID)
     stored_ids = token_files.read_token_files(spark, folder)
     return stored_ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -106,4 +106,4 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages that an earlier document holds, and return each text with the offsets of what it lost."""
     cleaned = line_dedup.remove_repeated_units(read_table(spark, data_dir, "documents"), line_dedup.PASSAGES)
-    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "spans", "text")
+    return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "spans", "text")

@@ -80,5 +80,6 @@ def shared_entries(docs: DataFrame, entries_of: Callable[[Batches], Iterable[Ent
     """
     shards = shard_count(docs.sparkSession, expected, ENTRIES_PER_SHARD)
     # Where entries go depends on the order of rows, which a task that runs again must therefore repeat.
-    dealt = map_batches(docs.sortWithinPartitions("doc_id"), partial(_deal, entries_of, shards), "shard long, entries binary")
+    in_order = docs.sortWithinPartitions("doc_id")
+    dealt = map_batches(in_order, partial(_deal, entries_of, shards), "shard long, entries binary")
     return dealt.groupBy("shard").applyInArrow(_keep_shared, "doc_id long, slot long, key long")

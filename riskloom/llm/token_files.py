@@ -9,7 +9,7 @@ little-endian 32-bit ids. It holds, in this order:
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -50,7 +50,7 @@ def _skippable_frame(magic: int, content: bytes) -> bytes:
     return _SKIPPABLE_HEADER.pack(magic, len(content)) + content
 
 
-def _write_file(folder_uri: str, docs: Iterator[tuple[int, bytes]], file_bytes: int, level: int) -> dict:
+def _write_file(folder_uri: str, file_bytes: int, level: int, docs: Iterator[tuple[int, bytes]]) -> dict:
     """Write documents to a new file until it is full, and describe it."""
     compressor, doc_ids, entries, written = zstandard.ZstdCompressor(level), [], [], 0
     name, file = filesets.create_file(folder_uri, ".tokens.zst")
@@ -70,11 +70,11 @@ def _write_file(folder_uri: str, docs: Iterator[tuple[int, bytes]], file_bytes:
     return dict(name=name, first_doc_id=doc_ids[0], last_doc_id=doc_ids[-1], n_docs=len(doc_ids), n_tokens=n_tokens)
 
 
-def _write_files(folder_uri: str, definition: Broadcast, end_id: int, file_bytes: int, level: int, batches: Batches) -> Batches:
+def _write_files(write: Callable[[Iterator], dict], definition: Broadcast, end_id: int, batches: Batches) -> Batches:
     tokens = token_batches(definition, end_id, batches)
     docs = chain.from_iterable(zip(batch["doc_id"].to_pylist(), batch["ids"].to_numpy(False)) for batch in tokens)
     for first in docs:
-        yield pa.RecordBatch.from_pylist([_write_file(folder_uri, chain([first], docs), file_bytes, level)])
+        yield pa.RecordBatch.from_pylist([write(chain([first], docs))])
 
 
 class TokenFile:
@@ -121,9 +121,8 @@ def write_token_files(
     gives a manifest without files. Null and repeated ids and other columns follow :mod:`riskloom.llm.corpus`.
     """
     spark = rows.sparkSession
-    write = partial(
-        _write_files, filesets.start_set(spark, folder), broadcast_definition(spark, tokenizer_file), end_id, file_bytes, level
-    )
+    write_file = partial(_write_file, filesets.start_set(spark, folder), file_bytes, level)
+    write = partial(_write_files, write_file, broadcast_definition(spark, tokenizer_file), end_id)
     ordered = documents(rows).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     with scratch_tables(spark, "token-files") as store:
         files = store(map_batches(ordered, write, _FILES))

@@ -95,7 +95,9 @@ def _record_head(record: dict, date: str, content_type: str) -> bytes:
     return _header("WARC/1.1", fields) + http
 
 
-def _write_files(folder_uri: str, date: str, content_type: str, file_bytes: int, rows: Iterator[dict]) -> Iterator[tuple]:
+def _write_files(
+    folder_uri: str, date: str, content_type: str, file_bytes: int, rows: Iterator[dict]
+) -> Iterator[tuple]:
     """Write records, each a header row and then its chunks, as a gzip member each."""
     records = (own for _, own in groupby(rows, itemgetter("record_id")))
     for first in records:
@@ -175,19 +177,19 @@ def _read_chunks(stream: BinaryIO, length: int, chunk_bytes: int) -> Iterator[by
 
 def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
     fields, _ = _read_fields(stream, _MAX_HEADER_BYTES)
-    length = int(fields["content-length"])
+    kind, length = fields["warc-type"], int(fields["content-length"])
     http, used = _read_fields(stream, length if fields.get("content-type", "").startswith("application/http") else 0)
     record_id, refers_to = (fields.get(name, "").strip("<>") or None for name in ("warc-record-id", "warc-refers-to"))
     algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
     declared = digest.upper() if algorithm.lower() == "sha1" and len(digest) == 32 else None
 
     for number, last, data, size, sha1, sha256 in _digested(_read_chunks(stream, length - used, chunk_bytes)):
-        if fields["warc-type"] == "revisit":
+        if kind == "revisit":
             stated = http.get("content-length", "")
             size, sha1, sha256 = int(stated) if stated.isdecimal() else None, declared, None
         elif last and declared not in (None, sha1):
             raise ValueError(f"The payload of record {record_id} does not match its digest.")
-        yield record_id, fields["warc-type"], fields.get("warc-target-uri"), refers_to, number, last, data, size, sha1, sha256
+        yield record_id, kind, fields.get("warc-target-uri"), refers_to, number, last, data, size, sha1, sha256
 
 
 def _read_files(chunk_bytes: int, files: Iterator[dict]) -> Iterator[tuple]:
