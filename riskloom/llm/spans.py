@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from riskloom.llm.expressions import let
 
 
-def maximal_spans(spans: DataFrame, owner: str = "doc_id") -> DataFrame:
-    """For each owner, the array of its ``spans`` in order, with those that overlap or touch made one."""
-    in_order = Window.partitionBy(owner).orderBy("start", "end")
+def maximal_spans(spans: DataFrame) -> DataFrame:
+    """For each document, the array of its ``spans`` in order, with those that overlap or touch made one."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_gap", F.col("start") > reach)
         .withColumn("gaps", F.count_if("after_gap").over(in_order))
-        .groupBy(owner, "gaps")
+        .groupBy("doc_id", "gaps")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy(owner)
+        .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
@@ -52,9 +52,10 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     of any character that was cut through. Columns of these names are replaced.
     """
     data, own = F.col("text").cast("binary"), F.coalesce("spans", F.array())
+    # Spans grow with the corpus, and compress so well that their files understate them. They are never broadcast.
     return (
         docs.drop("spans")
-        .join(spans, "doc_id", "left")
+        .join(spans.hint("merge"), "doc_id", "left")
         .withColumns(
             {
                 "text": let(data, lambda value: let(_widened(value, own), lambda wide: _without(value, wide))),
