@@ -12,7 +12,7 @@ equal, as what follows them does in the suffix array of the parse.
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from riskloom.llm.arrays import byte_strings, flat_bytes, in_long_runs, offsets_of, ranges, rolling_byte_hashes, run_heads
+from riskloom.llm.arrays import byte_ranges, flat_bytes, in_long_runs, rolling_byte_hashes, run_heads
 
 TRIGGER_BYTES = 4
 TRIGGER_MODULUS = 16
@@ -66,7 +66,7 @@ class PrefixFreeParse:
         starts, strides = self._starts[:-1], np.diff(self._starts)
         continues = strides < left[starts]
         lengths = strides + TRIGGER_BYTES * continues
-        phrases = byte_strings(data[ranges(starts, lengths)], offsets_of(lengths)).dictionary_encode()
+        phrases = byte_ranges(data, starts, lengths).dictionary_encode()
         self.dictionary, self.parse = phrases.dictionary, phrases.indices.to_numpy()
 
         dictionary_bytes, entry_offsets = flat_bytes(self.dictionary)
@@ -94,15 +94,16 @@ class PrefixFreeParse:
         differs[:, -1] = True
         return differs.argmax(axis=1)[which]
 
-    def repeated(self, positions: np.ndarray) -> np.ndarray:
-        """Those positions whose next ``depth`` bytes, which must lie in their text, also follow another of them."""
+    def first_occurrences(self, positions: np.ndarray) -> np.ndarray:
+        """For each position, the smallest of them with the same ``depth`` bytes, which must lie within its text."""
         order = self.suffix_array(positions)
-        neighbours = np.flatnonzero(~run_heads(self._rest_ranks(order)))
-        first, second = order[neighbours - 1], order[neighbours]
-        next_first, next_second = self._phrase_at[first] + 1, self._phrase_at[second] + 1
+        differs = run_heads(self._rest_ranks(order))
+        tied = np.flatnonzero(~differs)
+        next_own, next_before = self._phrase_at[order[tied]] + 1, self._phrase_at[order[tied - 1]] + 1
         # Equal ranks already vouch for the rest of the phrase, which takes in the next one's trigger.
-        beyond = np.maximum(TRIGGER_BYTES, self._common_bytes(next_first, next_second))
-        equal = self._starts[next_first] - first + beyond >= self._depth
-        is_repeated = np.zeros(len(self._data), bool)
-        is_repeated[first[equal]] = is_repeated[second[equal]] = True
-        return positions[is_repeated[positions]]
+        beyond = np.maximum(TRIGGER_BYTES, self._common_bytes(next_own, next_before))
+        differs[tied] = self._starts[next_own] - order[tied] + beyond < self._depth
+
+        firsts = np.empty(len(self._data), np.int64)
+        firsts[order] = np.minimum.reduceat(order, np.flatnonzero(differs))[np.cumsum(differs) - 1]
+        return firsts[positions]

@@ -8,10 +8,11 @@ their first ``min_bytes``, their window, have to meet, so the array is built in
 2. A run that is alone in its bucket and does not repeat itself is dropped before any text moves.
    What is left is highly repetitive.
 3. Each task sorts the suffixes of its buckets by :mod:`riskloom.llm.prefix_free` parsing.
-4. In a crowded bucket equal runs are counted instead, and the rest is dealt anew by longer hashes,
-   until these cover the whole window. No bucket can then hold more than its bound.
+4. A crowded bucket is sorted in shares of bounded size. Each share passes on one of every kind of
+   window, and those are dealt anew by longer hashes, at last by that of the whole window.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -21,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import ddl
 from riskloom.llm.arrays import (
     Batches,
     blocks,
-    byte_strings,
+    byte_ranges,
     flat_bytes,
-    offsets_of,
     ranges,
     rolling_byte_hashes,
     run_heads,
@@ -37,6 +38,7 @@ from riskloom.llm.prefix_free import PrefixFreeParse
 from riskloom.llm.shared_keys import Entries, shared_entries
 from riskloom.llm.spans import maximal_spans, remove_spans
 from riskloom.llm.tasks import Store, map_batches, scratch_tables, stored
+from riskloom.operators.columnwise import union_all
 from riskloom.runtime import broadcast_if_few
 
 MIN_BYTES = 200
@@ -46,7 +48,9 @@ _MAX_RUN_WINDOWS = 2048
 _HASHED_AT_ONCE = 15_000
 _SCANNED_BYTES = 4 * 2**20
 _SORTED_BYTES = 256 * 1024
-_RECUT_BYTES = 64 * 1024
+_RECUT_BYTES = 32 * 1024
+
+_OUTCOME = {"doc_id": "bigint", "start": "bigint", "end": "bigint", "bucket": "bigint", "data": "binary"}
 
 
 class Runs(NamedTuple):
@@ -92,7 +96,8 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int, hashed_byte
     ends = np.minimum(ends, starts + _MAX_RUN_WINDOWS)
     # A run outlasts the hash that led it only if that hash occurs again, as it must for two equal windows.
     periodic = np.searchsorted(leading, ends - 1) > np.searchsorted(leading, starts)
-    return Runs(texts, starts - offsets[texts], ends - starts, buckets[np.searchsorted(changes, starts, "right") - 1], periodic)
+    buckets = buckets[np.searchsorted(changes, starts, "right") - 1]
+    return Runs(texts, starts - offsets[texts], ends - starts, buckets, periodic)
 
 
 def _run_entries(min_bytes: int, hashed_bytes: int, batches: Batches) -> Iterator[Entries]:
@@ -105,83 +110,98 @@ def _run_entries(min_bytes: int, hashed_bytes: int, batches: Batches) -> Iterato
 
 
 def _runs_in_company(docs: DataFrame, min_bytes: int, hashed_bytes: int) -> DataFrame:
-    """The runs that are not alone in their bucket: ``owner``, ``start``, ``bucket``, ``data`` and ``copies``."""
+    """The runs that are not alone in their bucket: ``doc_id``, ``start``, ``bucket`` and ``data``."""
     expected = 2 * total_bytes(docs) // (min_bytes - hashed_bytes + 2)
     shared = shared_entries(docs, partial(_run_entries, min_bytes, hashed_bytes), expected)
-    start, length = f"slot div {_MAX_RUN_WINDOWS}", f"slot % {_MAX_RUN_WINDOWS} + {min_bytes}"
-    wanted = shared.groupBy("doc_id").agg(F.expr(f"collect_set(struct({start} AS start, {length} AS length, key)) AS runs"))
-    with_data = """transform(runs, run -> struct(
-        run.start, run.key AS bucket, substring(data, int(run.start + 1), int(run.length)) AS data, 1L AS copies))"""
+    run = f"struct(slot div {_MAX_RUN_WINDOWS} AS start, slot % {_MAX_RUN_WINDOWS} + {min_bytes} AS length, key)"
+    wanted = shared.groupBy("doc_id").agg(F.collect_set(F.expr(run)).alias("runs"))
+    with_data = """inline(transform(runs, run -> struct(
+        run.start, run.key AS bucket, substring(data, int(run.start + 1), int(run.length)) AS data)))"""
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
-    return texts.join(wanted, "doc_id").select(F.col("doc_id").alias("owner"), F.inline(F.expr(with_data)))
+    return texts.join(wanted.hint("merge"), "doc_id").selectExpr("doc_id", with_data)
 
 
-def _deal_anew(min_bytes: int, hashed_bytes: int, batches: Batches) -> Batches:
-    for block in blocks(batches, "data", _RECUT_BYTES):
-        data, offsets = flat_bytes(block["data"])
-        runs = find_runs(data, offsets, min_bytes, hashed_bytes)
-        lengths = runs.windows + min_bytes - 1
-        pieces = byte_strings(data[ranges(offsets[runs.texts] + runs.starts, lengths)], offsets_of(lengths))
-        yield pa.record_batch(
-            {
-                "owner": block["owner"].take(runs.texts),
-                "start": runs.starts,
-                "bucket": runs.buckets.view(np.int64),
-                "data": pieces.cast(pa.binary()),
-                "copies": block["copies"].take(runs.texts),
-            }
-        )
-
-
-def _repeated_windows(runs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    """The stretches of repeated windows in some whole buckets, as spans of the runs' owners."""
-    contents = runs["data"].dictionary_encode()
-    content_of = contents.indices.to_numpy()
-    is_single = np.bincount(content_of, runs["copies"].to_numpy())[content_of] == 1
-    bucket_of = np.cumsum(run_heads(runs["bucket"].to_numpy()))
-    is_needed = np.bincount(bucket_of, is_single)[bucket_of] > 0
+class Stretches(NamedTuple):
+    """Consecutive windows of some runs, by the bytes of the run that they cover."""
 
-    # A run with a copy is repeated throughout. It is sorted, once, only for the sake of others in its bucket.
-    sorted_runs = np.flatnonzero(is_needed)[np.unique(content_of[is_needed], return_index=True)[1]]
-    data, offsets = flat_bytes(runs["data"].take(sorted_runs))
-    windows = ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)
-    repeated = PrefixFreeParse(data, offsets, min_bytes).repeated(windows)
+    runs: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
-    texts = np.searchsorted(offsets, repeated, "right") - 1
-    is_first = run_heads(repeated - np.arange(len(repeated)) + texts)
-    texts, firsts, lasts = texts[is_first], repeated[is_first], repeated[np.roll(is_first, -1)]
-    copied = np.flatnonzero(~is_single)
-    rows = np.concatenate((sorted_runs[texts], copied))
-    starts = np.concatenate((firsts - offsets[texts], np.zeros_like(copied)))
-    ends = np.concatenate((lasts - offsets[texts] + min_bytes, np.diff(flat_bytes(runs["data"])[1])[copied]))
-    origins = runs["start"].to_numpy()[rows]
-    return pa.record_batch({"owner": runs["owner"].take(rows), "start": origins + starts, "end": origins + ends})
 
+def _judge_windows(runs: pa.RecordBatch, min_bytes: int) -> tuple[Stretches, Stretches]:
+    """The windows that occur twice among some runs, and one of each kind from the buckets that are split."""
+    content_of = runs["data"].dictionary_encode().indices.to_numpy()
+    is_single, is_split = np.bincount(content_of)[content_of] == 1, runs["shares"].to_numpy() > 1
+    share_of = np.cumsum(run_heads(runs["share"].to_numpy()))
+    is_needed = is_split | (np.bincount(share_of, is_single)[share_of] > 0)
 
-def _sort_buckets(runs: DataFrame, min_bytes: int) -> DataFrame:
-    def sort(batches: Batches) -> Batches:
-        for block in blocks(whole_runs(batches, "bucket"), "data", _SORTED_BYTES, keep_together="bucket"):
-            yield _repeated_windows(block, min_bytes)
+    # A run with a copy is repeated throughout. It is sorted, once, only for the sake of others in its bucket.
+    sorted_runs = np.flatnonzero(is_needed)[np.unique(content_of[is_needed], return_index=True)[1]]
+    data, offsets = flat_bytes(runs["data"].take(sorted_runs))
+    counts = np.diff(offsets) - min_bytes + 1
+    windows, run_of, place_of = ranges(offsets[:-1], counts), np.repeat(sorted_runs, counts), ranges(0, counts)
+    firsts = PrefixFreeParse(data, offsets, min_bytes).first_occurrences(windows)
 
-    schema = f"owner {dict(runs.dtypes)['owner']}, start long, end long"
-    return map_batches(runs.repartition("bucket").sortWithinPartitions("bucket"), sort, schema)
+    def stretches(chosen: np.ndarray) -> Stretches:
+        heads = run_heads(2 * run_of + chosen)
+        first, last = chosen & heads, chosen & np.roll(heads, -1)
+        return Stretches(run_of[first], place_of[first], place_of[last] + min_bytes)
 
+    partly = stretches((np.bincount(firsts)[firsts] > 1) & is_single[run_of])
+    copied = np.flatnonzero(~is_single)
+    wholly = copied, np.zeros_like(copied), np.diff(flat_bytes(runs["data"])[1])[copied]
+    return Stretches(*map(np.concatenate, zip(partly, wholly))), stretches((firsts == windows) & is_split[run_of])
 
-def _spans_of_runs(runs: DataFrame, min_bytes: int, longer_hashes: Sequence[int], max_runs: int, store: Store) -> DataFrame:
-    sizes = runs.groupBy("bucket").count()
-    crowded = broadcast_if_few(sizes.where(F.col("count") > max_runs).select("bucket"), MAX_BROADCAST_ROWS)
-    if not longer_hashes or crowded.isEmpty():
-        return _sort_buckets(runs, min_bytes)
 
-    crowd = runs.join(crowded, "bucket", "left_semi").withColumn("content", F.unhex(F.sha2("data", 256)))
-    counted = crowd.groupBy(F.col("content").alias("owner"), "data").agg(F.sum("copies").alias("copies"))
-    schema = "owner binary, start long, bucket long, data binary, copies long"
-    finer = store(map_batches(counted, partial(_deal_anew, min_bytes, longer_hashes[0]), schema))
-    within = _spans_of_runs(finer, min_bytes, longer_hashes[1:], max_runs, store)
-    by_content = store(maximal_spans(within, "owner").withColumnRenamed("owner", "content"))
-    placed = crowd.select("content", "owner", F.col("start").alias("origin")).join(by_content, "content")
-    moved = placed.select("owner", "origin", F.inline("spans")).selectExpr("owner", "origin + start", "origin + end")
-    return _sort_buckets(runs.join(crowded, "bucket", "left_anti"), min_bytes).union(moved)
+def _dealt_anew(runs: pa.RecordBatch, envoys: Stretches, min_bytes: int, hashed_bytes: int) -> Batches:
+    data, offsets = flat_bytes(runs["data"])
+    pieces = byte_ranges(data, offsets[envoys.runs] + envoys.starts, envoys.ends - envoys.starts)
+    origins = runs["start"].to_numpy()[envoys.runs] + envoys.starts
+    stretches = pa.record_batch({"doc_id": runs["doc_id"].take(envoys.runs), "start": origins, "data": pieces})
+    for block in blocks([stretches], "data", _RECUT_BYTES):
+        data, offsets = flat_bytes(block["data"])
+        finer = find_runs(data, offsets, min_bytes, hashed_bytes)
+        starts, lengths = block["start"].to_numpy()[finer.texts] + finer.starts, finer.windows + min_bytes - 1
+        content = byte_ranges(data, offsets[finer.texts] + finer.starts, lengths).cast(pa.binary())
+        doc_ids = block["doc_id"].take(finer.texts)
+        yield pa.record_batch([doc_ids, starts, starts + lengths, finer.buckets.view(np.int64), content], [*_OUTCOME])
+
+
+def _sort_shares(min_bytes: int, next_hashed_bytes: int, batches: Batches) -> Batches:
+    """The repeated spans, without a bucket; and as new runs, the windows that must still meet those of other shares."""
+    for runs in blocks(whole_runs(batches, "share"), "data", _SORTED_BYTES, keep_together="share"):
+        spans, envoys = _judge_windows(runs, min_bytes)
+        origins = runs["start"].to_numpy()[spans.runs]
+        found = [runs["doc_id"].take(spans.runs), origins + spans.starts, origins + spans.ends]
+        blanks = [pa.nulls(len(origins), kind) for kind in (pa.int64(), pa.binary())]
+        yield pa.record_batch([*found, *blanks], [*_OUTCOME])
+        yield from _dealt_anew(runs, envoys, min_bytes, next_hashed_bytes)
+
+
+def _sort_buckets(runs: DataFrame, min_bytes: int, next_hashed_bytes: int, max_runs: int) -> DataFrame:
+    sizes = runs.groupBy("bucket").agg(F.ceil(F.count("*") / max_runs).alias("shares"))
+    in_shares = (
+        runs.join(broadcast_if_few(sizes.where("shares > 1"), MAX_BROADCAST_ROWS), "bucket", "left")
+        .fillna(1, ["shares"])
+        .withColumn("share", F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "start"), "shares")))
+        .select("doc_id", "start", "data", "share", "shares")
+    )
+    in_order = in_shares.repartition("share").sortWithinPartitions("share")
+    return map_batches(in_order, partial(_sort_shares, min_bytes, next_hashed_bytes), ddl(_OUTCOME))
+
+
+def _repeated_spans(docs: DataFrame, min_bytes: int, max_runs: int, store: Store) -> DataFrame:
+    runs, found = store(_runs_in_company(docs, min_bytes, -(-min_bytes // 3))), []
+    # Once a bucket is one window, each pass shrinks it by the size of a share. The last splits nothing.
+    passes = [(min_bytes - min_bytes // 10, max_runs), *[(min_bytes, max_runs)] * 6, (min_bytes, sys.maxsize)]
+    for next_hashed_bytes, limit in passes:
+        outcome = store(_sort_buckets(runs, min_bytes, next_hashed_bytes, limit))
+        found.append(outcome.where("bucket IS NULL").select("doc_id", "start", "end"))
+        runs = outcome.where("bucket IS NOT NULL")
+        if runs.isEmpty():
+            break
+    return union_all(found)
 
 
 def remove_repeats(
@@ -199,8 +219,6 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte.")
     docs = documents(rows, carry)
-    first_hash, *longer_hashes = -(-min_bytes // 3), min_bytes - min_bytes // 10, min_bytes, min_bytes
     with scratch_tables(rows.sparkSession, "suffix-dedup") as store:
-        runs = store(_runs_in_company(docs.select("doc_id", "text"), min_bytes, first_hash))
-        spans = _spans_of_runs(runs, min_bytes, longer_hashes, max_bucket_runs, store).withColumnRenamed("owner", "doc_id")
+        spans = _repeated_spans(docs.select("doc_id", "text"), min_bytes, max_bucket_runs, store)
         return remove_spans(docs, stored(maximal_spans(spans), "repeats"))
