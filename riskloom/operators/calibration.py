@@ -88,13 +88,9 @@ def fit_calibration(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     distinct_scores = score_points(cases, by).select(F.struct(*by), _log_odds(F.col("p_fraud")), "cases", "frauds")
     points = checkpointed(distinct_scores.toDF("group", "x", "point_cases", "point_frauds"))
-    guesses = checkpointed(_first_guess(points))
-    few_groups = guesses.count() <= _BROADCAST_GROUPS
+    guesses = broadcast_if_few(_first_guess(points), _BROADCAST_GROUPS)
     for _ in range(_MAX_STEPS):
-        if few_groups:
-            guesses = cases.sparkSession.createDataFrame(_newton_step(points, F.broadcast(guesses)).toArrow())
-        else:
-            guesses = checkpointed(_newton_step(points, guesses))
+        guesses = broadcast_if_few(_newton_step(points, guesses), _BROADCAST_GROUPS)
         if guesses.where("moving").isEmpty():
             intercept = F.col("level") - F.col("slope") * F.col("centre")
             return guesses.select("group.*", "cases", "frauds", "slope", intercept.alias("intercept"))

@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.evaluation import evaluated_once
-from riskloom.runtime import estimated_bytes, run_together, spread
+from riskloom.runtime import run_together, shuffle_partitions
 from riskloom.schema import KEY
 
 PLACE = "_place"
 
 _SALTS_PER_PARTITION = 4
-_HARMLESS_BYTES = 8 * 1024 * 1024
-_PROBE_BYTES_PER_PARTITION = 256 * 1024
+_PROBED_SHARE = 0.05
 _MIN_HOT_ROWS = 1000
 
 
@@ -23,48 +22,57 @@ def hot_keys(rows: DataFrame, partitions: int, key: str = KEY) -> list:
 
     Keys that frequent show in a probe of the key column. They decide only how work is shared out.
     """
-    fraction = min(1.0, partitions * _PROBE_BYTES_PER_PARTITION / max(1, estimated_bytes(rows)))
-    counts = rows.select(key).dropna().sample(fraction, seed=0).rollup(key).count()
+    counts = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).rollup(key).count()
     leaders = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
-    limit = max(_MIN_HOT_ROWS * fraction, leaders.pop(None, 0) / (2 * partitions))
+    limit = max(_MIN_HOT_ROWS * _PROBED_SHARE, leaders.pop(None, 0) / (2 * partitions))
     return sorted(value for value, count in leaders.items() if count > limit)
 
 
-def salted_join(sides: Sequence[DataFrame], hot: Sequence[Sequence], partitions: int, key: str = KEY) -> DataFrame:
-    """Inner-join two tables or streams, each with its ``hot`` keys shared among that many partitions.
+def join_in_shares(sides: Sequence[DataFrame], shares: Sequence[Column | None], key: str = KEY) -> DataFrame:
+    """Inner-join two tables or streams, each with the rows of a key split into that many ``shares``.
 
-    The rows of a hot key are dealt out by their integer ``_place`` column, which must come out the
-    same when a task is retried. Their partners on the other side are copied to every share.
+    The rows are dealt out by their integer ``_place`` column, which must come out the same when a
+    task is retried. Their partners on the other side are copied to every share.
     """
     sides, salts = list(sides), []
     for own, other in ((0, 1), (1, 0)):
-        if hot[own]:
+        if shares[own] is not None:
             salt = f"_salt_{own}"
-            shares = F.when(F.col(key).isin(*hot[own]), partitions * _SALTS_PER_PARTITION).otherwise(1)
-            sides[own] = sides[own].withColumn(salt, F.pmod(PLACE, shares).cast("int"))
-            sides[other] = sides[other].withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+            sides[own] = sides[own].withColumn(salt, F.pmod(PLACE, shares[own]).cast("int"))
+            sides[other] = sides[other].withColumn(salt, F.explode(F.sequence(F.lit(0), shares[own] - 1)))
             salts.append(salt)
     left, right = (side.drop(PLACE) for side in sides)
     return left.join(right, [key, *salts]).drop(*salts)
 
 
+def salted_join(sides: Sequence[DataFrame], hot: Sequence[Sequence], partitions: int, key: str = KEY) -> DataFrame:
+    """:func:`join_in_shares` with only each side's ``hot`` keys split, among that many partitions."""
+    salts = partitions * _SALTS_PER_PARTITION
+    shares = [F.when(F.col(key).isin(*keys), salts).otherwise(1) if keys else None for keys in hot]
+    return join_in_shares(sides, shares, key)
+
+
+def _placed(rows: DataFrame, hot: Sequence, partitions: int, key: str) -> DataFrame:
+    """Copies may all lie in one split and differ in nothing, so the hot rows are first dealt out in turn."""
+    if not hot:
+        return rows
+    is_hot = F.col(key).isin(*hot)
+    dealt = rows.where(is_hot).repartition(partitions).withColumn(PLACE, F.spark_partition_id())
+    return dealt.union(rows.where(~is_hot).withColumn(PLACE, F.lit(0)))
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
-    """Inner-join two stored tables, salting whatever keys a probe finds hot on either side.
+    """Inner-join two stored tables of any size, salting whatever keys a probe finds hot on either side.
 
     Without any, this is the plain join, and Spark picks its strategy from the sizes.
     """
     spark, sides = left.sparkSession, (left, right)
-    sizes = [estimated_bytes(side) for side in sides]
-    if sum(sizes) <= _HARMLESS_BYTES:
-        return left.join(right, key)
-    partitions = spark.sparkContext.defaultParallelism
+    partitions = shuffle_partitions(spark)
     hot = run_together(spark, [partial(hot_keys, side, partitions, key) for side in sides])
     if not any(hot):
         return left.join(right, key)
-    placed = [spread(side).withColumn(PLACE, F.spark_partition_id()) for side in sides]
-    if hot[sizes.index(min(sizes))]:
-        # Copies compress so well that a hot side can pass for small, but a broadcast would not share it out.
-        placed = [side.hint("merge") for side in placed]
+    # Copies compress so well that a hot side can pass for small, but a broadcast would not share it out.
+    placed = [_placed(side, keys, partitions, key).hint("merge") for side, keys in zip(sides, hot)]
     return salted_join(placed, hot, partitions, key)
 
 

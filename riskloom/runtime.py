@@ -1,7 +1,6 @@
 """How jobs use the cluster: the shared working folder, lineage cuts and parallelism."""
 
 import logging
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -13,7 +12,6 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.sources.files import Folder
 
@@ -22,9 +20,7 @@ log = logging.getLogger(__name__)
 K = TypeVar("K")
 T = TypeVar("T")
 
-_MIN_TASK_BYTES = 32 * 1024
-_SINGLE_SPLIT_BYTES = 8 * 1024 * 1024
-_WELL_SPLIT_BYTES_PER_CORE = 32 * 1024 * 1024
+INPUT_TASKS = "spark.riskloom.inputTasks"
 
 
 def _default_folder(spark: SparkSession) -> str:
@@ -82,33 +78,17 @@ def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
     return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a plain scan is the size of the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for_small_input(rows: DataFrame) -> int | None:
-    """How many tasks a small input deserves, or None if its own splits serve as well.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input out to as many tasks as the setting ``spark.riskloom.inputTasks`` says, if it is set.
 
-    A few megabytes of Parquet unpack to millions of cells, yet Spark reads them in one task.
+    That pays only for tables of one row group, whose millions of cells Spark would unpack in one task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    if size >= cores * _WELL_SPLIT_BYTES_PER_CORE:
-        return None
-    if size <= _SINGLE_SPLIT_BYTES:
-        busy_splits = len(rows.inputFiles())
-    else:
-        # A split gets rows only if a row group falls into it. Finding out reads no column.
-        busy_splits = rows.select(F.spark_partition_id()).distinct().count()
-    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
-    return tasks if tasks >= 2 * max(1, busy_splits) else None
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to idle cores before costly row work. Large inputs are not shuffled."""
-    tasks = tasks_for_small_input(rows)
-    return rows.repartition(tasks) if tasks else rows
+    tasks = rows.sparkSession.conf.get(INPUT_TASKS, None)
+    return rows.repartition(int(tasks)) if tasks else rows
 
 
 @contextmanager

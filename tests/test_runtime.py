@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from riskloom.runtime import broadcast_if_few, new_folder, shared_folder, spread
+from riskloom.runtime import INPUT_TASKS, broadcast_if_few, new_folder, session_settings, shared_folder, spread
 from riskloom.sources.tables import collect_at_most
 from tests.support import physical_plan
 
@@ -27,10 +27,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     assert shared_folder(session_on("local[2]", {}))
 
 
-def test_only_small_inputs_are_shuffled_to_idle_cores(spark):
-    large = spark.range(10**12)
-    assert spread(large) is large
-    assert spread(spark.range(100_000, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_inputs_are_dealt_out_only_where_the_setting_says_so(spark):
+    rows = spark.range(100, numPartitions=1)
+    assert spread(rows) is rows
+    with session_settings(spark, {INPUT_TASKS: "5"}):
+        assert spread(rows).rdd.getNumPartitions() == 5
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])

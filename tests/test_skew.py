@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.jobs.ingest import merge_feeds
 from riskloom.operators import skew
 from riskloom.operators.drift import compare_categories, new_categories
 from riskloom.operators.history import risk_per_card, top_alerts_per_day
@@ -48,9 +49,8 @@ def executed_plan(rows):
 
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_the_identity_join_salts_a_hot_key_without_help_from_adaptive_execution(
-    spark, transactions, history, monkeypatch, hot_side
+    spark, transactions, history, hot_side
 ):
-    monkeypatch.setattr(skew, "_HARMLESS_BYTES", 0)
     left, right = (transactions, history) if hot_side == "left" else (history, transactions)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = attach_identity(left, right).withColumn("task", F.spark_partition_id()).collect()
@@ -58,6 +58,16 @@ def test_the_identity_join_salts_a_hot_key_without_help_from_adaptive_execution(
     assert sorted(row[:-1] for row in joined) == sorted(left.join(right, "transactionid").collect())
 
 
+def test_a_merge_spreads_the_copies_in_one_small_file_without_adaptive_execution(spark, tmp_path):
+    keys = [7 if number % 3 == 0 else number for number in range(9000)]
+    (tmp_path / "t.csv").write_text("\n".join(["transactionid,amount", *[f"{key},1" for key in keys]]))
+    (tmp_path / "i.csv").write_text("\n".join(["transactionid,device", *[f"{key},x" for key in set(keys)]]))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        merge_feeds(spark, *[str(tmp_path / name) for name in ("i.csv", "t.csv", "merged")])
+    rows_per_task = [len(path.read_text().splitlines()) - 1 for path in (tmp_path / "merged").glob("*.csv")]
+    assert sum(rows_per_task) == len(keys) and max(rows_per_task) < len(keys) / 6
+
+
 def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(table):
     left, right = (
         table(f"transactionid int, {name} int", *[(key, number) for key in (1, 2, 3, None) for number in range(9)])
