@@ -1,5 +1,6 @@
 """Category codes: each text's rank in its column by descending count, ties by code points."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from riskloom.schema import text_features
 # The trees have 2000 bins per feature, and one of them is for texts that training never saw.
 MAX_CATEGORIES = 1999
 
+_CATEGORIES_PER_BUCKET = 8
+
 
 class TooManyCategoriesError(ValueError):
     """A text column is too varied to be used as a categorical feature."""
@@ -53,10 +56,20 @@ def collect_vocabularies(
 
 
 def code_sql(text: str, categories: Sequence[str]) -> str:
-    """The place of a text in ``categories`` as a double, or their number if it is null or absent."""
-    size = len(categories)
-    place = f"coalesce(array_position({constant_sql(list(categories), 'array<string>')}, {text}), 0)"
-    return f"double(pmod({place} - 1, {size + 1}))"
+    """The place of a text in ``categories`` as a double, or their number if it is null or absent.
+
+    The categories travel with the plan as a hash table, so a rare or unseen text costs no more than
+    a frequent one. CRC-32 is the hash, because Python and Spark compute it alike.
+    """
+    unseen, buckets = len(categories), 1 + len(categories) // _CATEGORIES_PER_BUCKET
+    texts, codes = [[] for _ in range(buckets)], [[unseen] for _ in range(buckets)]
+    for code, category in enumerate(categories):
+        number = zlib.crc32(category.encode()) % buckets
+        texts[number].append(category)
+        codes[number].append(code)
+    bucket = f"int(crc32({text}) % {buckets})" if buckets > 1 else "0"
+    place = f"int(array_position({constant_sql(texts, 'array<array<string>>')}[{bucket}], {text}))"
+    return f"double(coalesce({constant_sql(codes, 'array<array<int>>')}[{bucket}][{place}], {unseen}))"
 
 
 def _with_inline_codes(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
