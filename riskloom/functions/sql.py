@@ -33,6 +33,11 @@ def constant_sql(value: Any, data_type: str) -> str:
     return f"from_json({text_sql(json.dumps(value))}, '{data_type}')"
 
 
+def utc_sql(instant: str = "current_timestamp()") -> str:
+    """An instant as UTC without a zone, whatever the session's zone is."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
 def array_sql(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 

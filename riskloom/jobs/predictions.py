@@ -16,8 +16,8 @@ from riskloom.sources.sinks import AppendTable
 
 
 def append_predictions(scored: DataFrame, model: FraudModel, table: AppendTable, load_id: str | None = None) -> None:
-    """Append rows from ``model.score_with_features`` to the prediction table, creating it if missing."""
-    table.create_if_missing(prediction_layout(model.encoder.layout))
+    """Append rows from ``model.score_with_features`` to the prediction table, creating or widening it as needed."""
+    table.make_room(prediction_layout(model.encoder.layout))
     table.append(scored, load_id)
 
 

@@ -4,6 +4,9 @@ A *layout* maps column names to Spark type names, in column order: ``dict(rows.d
 A column's role follows from its type alone, so nothing else in the library lists features.
 """
 
+import re
+from collections.abc import Iterable
+
 Layout = dict[str, str]
 
 KEY = "transactionid"
@@ -17,18 +20,29 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 FLOAT_TYPES = ("float", "double")
 
 
+def find_column(names: Iterable[str], wanted: str) -> str | None:
+    """The name that equals ``wanted`` but for case, which is how Spark resolves columns."""
+    return next((name for name in names if name.lower() == wanted.lower()), None)
+
+
+def respelled(names: Iterable[str], declared: Iterable[str]) -> list[str]:
+    """The names, each in the spelling of a declared name that equals it but for case."""
+    spellings = {name.lower(): name for name in declared}
+    return [spellings.get(name.lower(), name) for name in names]
+
+
 def is_numeric(data_type: str) -> bool:
     return data_type in INTEGER_TYPES + FLOAT_TYPES or data_type.startswith("decimal")
 
 
 def numeric_features(layout: Layout) -> Layout:
     """The number columns other than key and label, in table order."""
-    return {name: kind for name, kind in layout.items() if is_numeric(kind) and name not in _NOT_FEATURES}
+    return {name: kind for name, kind in layout.items() if is_numeric(kind) and name.lower() not in _NOT_FEATURES}
 
 
 def text_features(layout: Layout) -> Layout:
     """The text columns other than key and label, in table order."""
-    return {name: kind for name, kind in layout.items() if kind == "string" and name not in _NOT_FEATURES}
+    return {name: kind for name, kind in layout.items() if kind == "string" and name.lower() not in _NOT_FEATURES}
 
 
 def feature_layout(layout: Layout) -> Layout:
@@ -75,6 +89,35 @@ IDENTITY_LAYOUT: Layout = {
 MERGED_LAYOUT: Layout = IDENTITY_LAYOUT | TRANSACTION_LAYOUT
 FEED_LAYOUTS: dict[str, Layout] = {"transaction": TRANSACTION_LAYOUT, "identity": IDENTITY_LAYOUT}
 
+# The names that the payment processor's own exports spell in mixed case.
+_MIXED_CASE_NAMES = (
+    "TransactionID",
+    "isFraud",
+    "TransactionDT",
+    "TransactionAmt",
+    "ProductCD",
+    "P_emaildomain",
+    "R_emaildomain",
+    "DeviceType",
+    "DeviceInfo",
+)
+
+
+def export_spellings(names: Iterable[str]) -> dict[str, str]:
+    """How those exports spell each name. They also have capitals for one letter with digits, as in ``V339``."""
+    return {
+        name: name.upper() if re.fullmatch(r"[a-z]\d+", name) else find_column(_MIXED_CASE_NAMES, name) or name
+        for name in names
+    }
+
+
 # A raw message: where and when it entered the topic, and its bytes.
 POSITION_LAYOUT: Layout = {"msg_partition": "int", "msg_offset": "bigint", "msg_time": "timestamp_ntz"}
 MESSAGE_LAYOUT: Layout = POSITION_LAYOUT | {"msg_key": "binary", "msg_value": "binary"}
+
+# What every stored prediction has.
+SCORE_LAYOUT: Layout = {KEY: "bigint", "prediction": "double", "probability": "array<double>"}
+
+# A streamed prediction also says which message it is for, and when it was made, in UTC.
+SCORED_AT = "scored_at"
+ORIGIN_LAYOUT: Layout = POSITION_LAYOUT | {SCORED_AT: "timestamp_ntz"}

@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,11 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or [])
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each matching file, by name."""
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return {status.getPath().getName(): status.getLen() for status in found}
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -78,6 +85,7 @@ class Folder:
         """Rename a file or subfolder, never over an existing one."""
         if self.has(new_name):
             raise FileExistsError(f"{self.path}/{new_name} already exists.")
+        self._fs.mkdirs(self._child(new_name).getParent())
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
@@ -92,6 +100,22 @@ class Folder:
             self._fs.delete(self._child(name), True)
 
 
+class OwnFolders(Folder):
+    """Hands out names for new subfolders, and removes from those alone."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._prefix = f"{uuid.uuid4().hex}-"
+        self._numbers = count()
+
+    def new_name(self) -> str:
+        return f"{self._prefix}{next(self._numbers)}"
+
+    def remove_if_own(self, name: str, part: str) -> None:
+        if name.startswith(self._prefix):
+            self._fs.delete(self._child(f"{name}/{part}"), True)
+
+
 class VersionLog:
     """Numbered JSON records, of which the newest is in force. Older ones stay as history."""
 
@@ -99,8 +123,14 @@ class VersionLog:
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, Any]:
-        """The newest version number and its record; ``(0, None)`` before the first commit."""
-        version = self._folder.count("v*.json")
+        """The newest version number and its record; ``(0, None)`` before the first commit.
+
+        Versions have no gaps, so a search finds it in a few look-ups where a listing would grow for ever.
+        """
+        beyond = 1
+        while self._folder.has(f"v{beyond}.json"):
+            beyond *= 16
+        version = bisect_left(range(1, beyond), True, key=lambda number: not self._folder.has(f"v{number}.json"))
         return version, self.record(version) if version else None
 
     def record(self, version: int) -> Any:
@@ -114,3 +144,9 @@ class VersionLog:
         """Put in force a record that does not depend on the one before."""
         version, _ = self.latest()
         self.commit(version + 1, record)
+
+
+def delivery_id(spark: SparkSession, path: str) -> str:
+    """A name for the files under ``path`` that stays the same until one is added, removed or changed."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]

@@ -1,20 +1,34 @@
 """A Parquet table with one row per key, changed by all-or-nothing merges."""
 
-import uuid
+from collections import deque
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import ddl
 from riskloom.schema import KEY, Layout
-from riskloom.sources.files import Folder, VersionLog
+from riskloom.sources.files import Folder, OwnFolders, VersionLog
 from riskloom.sources.tables import small_table
 
-_BUCKETS = 4096
 
-# Payments get rising ids, so runs of neighbouring ids keep recent changes in few buckets.
-NEIGHBOURING_PAYMENTS = f"{KEY} DIV {2**22}"
+@dataclass(frozen=True)
+class Bucketing:
+    """How a keyed table files its rows, and how long it keeps what a merge has replaced.
+
+    ``neighbourhood`` is an integer SQL expression over the key that is equal for rows which tend to
+    change together. Payments get rising ids, so by default it is a run of 1024 ids. A merge rewrites
+    about one in ``buckets`` rows of the table for each neighbourhood that it touches. Both are
+    fixed when the table is created.
+
+    A writer removes the files that it wrote itself once they are ``versions_kept`` merges out of date.
+    """
+
+    neighbourhood: str = f"{KEY} DIV 1024"
+    buckets: int = 4096
+    versions_kept: int = 100
 
 
 class KeyedTable:
@@ -22,16 +36,21 @@ class KeyedTable:
 
     New files go to a new folder and count only once the list of current buckets is committed, so
     readers and interrupted merges always find a whole table. The key is the layout's first column.
-    ``neighbourhood`` is an integer SQL expression over it that is equal for rows which tend to
-    change together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, neighbourhood: str = NEIGHBOURING_PAYMENTS):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, bucketing: Bucketing = Bucketing()):
         self._spark = spark
         self._path = path
         self._layout = layout
-        self._bucket = F.pmod(F.expr(neighbourhood), F.lit(_BUCKETS)).alias("bucket")
+        self._bucketing = bucketing
         self._versions = VersionLog(spark, f"{path}/versions")
+        self._own_merges = OwnFolders(spark, f"{path}/data")
+        self._replaced: deque[dict[str, str]] = deque()
+
+    @cached_property
+    def _bucket(self) -> Column:
+        rule = f"pmod({self._bucketing.neighbourhood}, {self._bucketing.buckets})"
+        return F.expr(Folder(self._spark, self._path).remember("bucketing.json", lambda: rule)).alias("bucket")
 
     def create_if_missing(self) -> None:
         version, _ = self._versions.latest()
@@ -44,13 +63,14 @@ class KeyedTable:
         return self._read_buckets(buckets or {})
 
     def superseded_folders(self) -> list[str]:
-        """The bucket folders that only earlier versions use, for a clean-up once their readers are done.
+        """The bucket folders that only earlier versions use, such as those that earlier writers left.
 
         Age alone does not tell: a bucket that no merge touches stays current for ever.
         """
         latest, current = self._versions.latest()
         earlier = {folder for version in range(1, latest) for folder in self._folders(self._versions.record(version))}
-        return sorted(earlier - set(self._folders(current or {})))
+        unused = earlier - set(self._folders(current or {}))
+        return sorted(folder for folder in unused if Folder(self._spark, folder).exists())
 
     def _folders(self, buckets: dict[str, str]) -> list[str]:
         return [f"{self._path}/data/{merge_id}/{bucket}" for bucket, merge_id in buckets.items()]
@@ -70,11 +90,16 @@ class KeyedTable:
             return
         version, buckets = self._versions.latest()
         buckets = buckets or {}
-        current = self._read_buckets({bucket: buckets.pop(bucket) for bucket in touched & set(buckets)})
-        merged = combine(current, updates).select(*self._layout, self._bucket)
+        replaced = {bucket: buckets.pop(bucket) for bucket in touched & set(buckets)}
+        merged = combine(self._read_buckets(replaced), updates).select(*self._layout, self._bucket)
 
-        merge_id = uuid.uuid4().hex
+        merge_id = self._own_merges.new_name()
         folder = Folder(self._spark, f"{self._path}/data/{merge_id}")
         ordered = merged.hint("rebalance", "bucket").sortWithinPartitions("bucket", next(iter(self._layout)))
         ordered.write.parquet(folder.path, partitionBy="bucket")
         self._versions.commit(version + 1, buckets | dict.fromkeys(folder.names("bucket=*"), merge_id))
+
+        self._replaced.append(replaced)
+        if len(self._replaced) > self._bucketing.versions_kept:
+            for bucket, written_by in self._replaced.popleft().items():
+                self._own_merges.remove_if_own(written_by, bucket)

@@ -5,7 +5,7 @@ import io
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.schema import KEY, LABEL, Layout, feature_layout
+from riskloom.schema import KEY, LABEL, SCORE_LAYOUT, Layout, feature_layout
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import collect_at_most
 
@@ -15,7 +15,7 @@ FINAL_STAGE = "final"
 MAX_COLUMNS = 20_000
 
 # The type names that a manifest may use, and the other spellings of two of them.
-_TYPE_NAMES = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "timestamp", "string")
+_TYPE_NAMES = ("int", "bigint", "float", "double", "boolean", "timestamp", "string")
 _SYNONYMS = {"integer": "int", "long": "bigint"}
 
 
@@ -46,7 +46,7 @@ def event_layout(raw_layout: Layout) -> Layout:
 
 def prediction_layout(features: Layout) -> Layout:
     """The columns of a prediction table that stores the given features in encoded form."""
-    return {KEY: "bigint", "prediction": "double", "probability": "array<double>"} | dict.fromkeys(features, "double")
+    return SCORE_LAYOUT | dict.fromkeys(features, "double")
 
 
 def write_manifests(spark: SparkSession, training_layout: Layout, path: str) -> None:

@@ -1,27 +1,27 @@
 """Append-only output tables whose loads can be repeated without doubling rows."""
 
-import json
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import ddl, quote
-from riskloom.schema import KEY, Layout
-from riskloom.sources.files import Folder
+from riskloom.functions.sql import ddl, quote, utc_sql
+from riskloom.schema import KEY, SCORE_LAYOUT, SCORED_AT, Layout, respelled
+from riskloom.sources.files import Folder, VersionLog
 from riskloom.sources.tables import WIDE_FORMAT
 
-LOAD_ID = "load_id"
+SCORE_DATE = "score_date"
 
 
 class AppendTable(ABC):
     """A table that grows by loads, which are matched to its columns by name.
 
-    Surplus columns of a load are left out and absent ones are null. A table with a payment key
-    refuses rows without one and stores every file in key order. Write errors are raised.
+    Surplus columns of a load are left out. Absent ones are null, except that the key and the score
+    columns are required and ``scored_at`` is the present time. A table with a payment key refuses
+    rows without one and stores every file in key order. Write errors are raised.
     """
 
     @abstractmethod
@@ -30,133 +30,136 @@ class AppendTable(ABC):
 
     @abstractmethod
     def layout(self) -> Layout:
-        """The columns that the table was created with."""
+        """The columns that a load fills."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
 
+    @abstractmethod
+    def _add_columns(self, layout: Layout) -> None:
+        """Add columns, which are null in the earlier rows."""
+
     @abstractmethod
     def _store(self, rows: DataFrame, load_id: str) -> None:
         """Store rows in the table's layout, so that the load is there exactly once."""
 
+    def make_room(self, layout: Layout, extras: Layout | None = None) -> None:
+        """Create or widen the table so that it has the columns of ``layout`` and, if it may, the ``extras``."""
+        wanted = layout | (extras or {})
+        self.create_if_missing(wanted)
+        present = set(respelled(self.layout(), wanted))
+        if lacking := {name: data_type for name, data_type in wanted.items() if name not in present}:
+            self._add_columns(lacking)
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add a load. Appending it again under the same ``load_id`` leaves one copy."""
         if load_id and not re.fullmatch(r"[\w-]+", load_id):
             raise ValueError(f"A load id consists of letters, digits, '_' and '-', unlike {load_id!r}.")
-        layout, present = self.layout(), set(rows.columns)
-        values = {name: f"CAST({quote(name) if name in present else 'NULL'} AS {layout[name]})" for name in layout}
+        layout = self.layout()
+        sources = {SCORED_AT: utc_sql()} | {name: quote(name) for name in respelled(rows.columns, layout)}
+        if lacking := [name for name in SCORE_LAYOUT if name in layout and name not in sources]:
+            raise ValueError(f"A load without {', '.join(lacking)} cannot be stored.")
+        values = {name: f"CAST({sources.get(name, 'NULL')} AS {data_type})" for name, data_type in layout.items()}
         if KEY in layout:
             values[KEY] = f"coalesce({values[KEY]}, raise_error('A row without {KEY} cannot be stored.'))"
         matched = rows.selectExpr(*[f"{value} AS {quote(name)}" for name, value in values.items()])
-        self._store(matched.sortWithinPartitions(KEY) if KEY in layout else matched, load_id or uuid.uuid4().hex)
+        self._store(matched, load_id or uuid.uuid4().hex)
 
 
-def _commit_load(rows: DataFrame, folder: Folder, load_id: str) -> None:
-    """Write a load under a hidden name and show it by one rename, unless an earlier attempt already did."""
-    load, attempt = f"{LOAD_ID}={load_id}", f"_attempt-{uuid.uuid4().hex}"
-    if not folder.has(load):
-        rows.write.save(f"{folder.path}/{attempt}", WIDE_FORMAT)
-        folder.rename(attempt, load)
+def in_key_order(rows: DataFrame, *first: str) -> DataFrame:
+    order = [*first, KEY] if KEY in rows.columns else first
+    return rows.sortWithinPartitions(*order) if order else rows
 
 
-class FolderTable(AppendTable):
-    """A folder of ORC files with one subfolder per load, which appears whole and is never touched again."""
+class FileTable(AppendTable):
+    """ORC files in a folder. A table that is created with ``scored_at`` has a subfolder for each ``score_date``.
 
-    _LAYOUT_FILE = "_layout.json"
+    A load is written out of sight and committed by one rename, to ``_loads/<load id>``. Its files
+    then move into place. Repeating the load writes nothing, and finishes any moves that are left.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
 
-    def create_if_missing(self, layout: Layout) -> None:
-        self._folder.remember(self._LAYOUT_FILE, lambda: layout)
+    @abstractmethod
+    def folder(self) -> Folder:
+        """Where the files lie."""
 
-    def layout(self) -> Layout:
-        return self._folder.read_json(self._LAYOUT_FILE)
+    @abstractmethod
+    def is_dated(self) -> bool:
+        """Whether the table is stored by day."""
 
-    def read(self) -> DataFrame:
-        schema = ddl(self.layout() | {LOAD_ID: "string"})
-        return self._spark.read.load(self._folder.path, WIDE_FORMAT, schema).drop(LOAD_ID)
+    @abstractmethod
+    def _announce(self, days: list[date]) -> None:
+        """Let readers know that these days have files."""
+
+    def _days(self, subfolder: str = "") -> list[date]:
+        names = self.folder().names(f"{subfolder}{SCORE_DATE}=*")
+        return [date.fromisoformat(name.partition("=")[2]) for name in names]
+
+    def files_by_day(self) -> dict[date, dict[str, int]]:
+        """For each day that has any, the bytes of its data files by their paths within the table."""
+        folder = self.folder()
+        sizes = {day: folder.sizes(f"{SCORE_DATE}={day}/load-*") for day in self._days()}
+        return {day: {f"{SCORE_DATE}={day}/{name}": own[name] for name in own} for day, own in sizes.items() if own}
+
+    def is_committed(self, load_id: str) -> bool:
+        return self.folder().has(f"_loads/{load_id}")
+
+    def commit(self, rows: DataFrame, load_id: str) -> None:
+        """Write a load that readers do not see yet."""
+        folder, attempt = self.folder(), f"_loads/_attempt-{uuid.uuid4().hex}"
+        by = [SCORE_DATE] if self.is_dated() else []
+        dated = rows.withColumns({name: F.expr(f"date(coalesce({SCORED_AT}, {utc_sql()}))") for name in by})
+        in_key_order(dated, *by).write.save(f"{folder.path}/{attempt}", WIDE_FORMAT, partitionBy=by)
+        folder.rename(attempt, f"_loads/{load_id}")
+
+    def reveal(self, load_id: str) -> None:
+        """Move the files of a committed load into place."""
+        folder, load = self.folder(), f"_loads/{load_id}/"
+        days = self._days(load)
+        for place in ["", *[f"{SCORE_DATE}={day}/" for day in days]]:
+            for name in folder.names(f"{load}{place}part-*"):
+                folder.rename(f"{load}{place}{name}", f"{place}load-{load_id}.{name}")
+        self._announce(days)
 
     def _store(self, rows: DataFrame, load_id: str) -> None:
-        _commit_load(rows, self._folder, load_id)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+        if not self.is_committed(load_id):
+            self.commit(rows, load_id)
+        self.reveal(load_id)
 
-def create_namespace(spark: SparkSession, table_name: str, location: str | None = None) -> None:
-    """Create the namespace of ``[catalog.]namespace.table`` if it is missing."""
-    namespace, _, _ = table_name.rpartition(".")
-    if namespace:
-        place = f" LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{place}")
 
+class FolderTable(FileTable):
+    """A table that needs no catalog: its columns are recorded beside its files."""
 
-def register_parquet(spark: SparkSession, table_name: str, path: str, namespace_location: str | None = None) -> None:
-    """Give existing Parquet files a catalog name. Nothing is copied, and repeating it changes nothing."""
-    create_namespace(spark, table_name, namespace_location)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} USING parquet LOCATION {_literal(Folder(spark, path).uri())}")
-    spark.catalog.refreshTable(table_name)
-
-
-class CatalogTable(AppendTable):
-    """An ORC table named ``[catalog.]namespace.table``, with one partition per load."""
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark)
+        self._folder = Folder(spark, path)
+        self._layouts = VersionLog(spark, f"{path}/_layouts")
 
-    def __init__(self, spark: SparkSession, name: str, namespace_location: str | None = None):
-        self._spark = spark
-        self.name = name
-        self._namespace_location = namespace_location
+    def folder(self) -> Folder:
+        return self._folder
 
-    def _storage_clause(self) -> str:
-        return f"USING {WIDE_FORMAT} PARTITIONED BY ({LOAD_ID})"
+    def is_dated(self) -> bool:
+        return SCORED_AT in self._layouts.record(1)
 
     def create_if_missing(self, layout: Layout) -> None:
-        create_namespace(self._spark, self.name, self._namespace_location)
-        columns = ddl(layout | {LOAD_ID: "string"})
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) {self._storage_clause()}")
+        if not self._layouts.latest()[0]:
+            self._layouts.commit(1, layout)
 
     def layout(self) -> Layout:
-        return {name: kind for name, kind in self._spark.table(self.name).dtypes if name != LOAD_ID}
+        _, layout = self._layouts.latest()
+        if layout is None:
+            raise FileNotFoundError(f"{self._folder.path} holds no table.")
+        return layout
 
     def read(self) -> DataFrame:
-        self._spark.catalog.refreshTable(self.name)
-        return self._spark.table(self.name).drop(LOAD_ID)
-
-    def _store(self, rows: DataFrame, load_id: str) -> None:
-        (description,) = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()
-        _commit_load(rows, Folder(self._spark, json.loads(description)["location"]), load_id)
-        self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {_literal(load_id)})")
-
+        schema = ddl(self.layout() | ({SCORE_DATE: "date"} if self.is_dated() else {}))
+        return self.spark.read.load(self._folder.path, WIDE_FORMAT, schema)
 
-class DatabaseTable(CatalogTable):
-    """A table of scored messages in an analytic database, reached through its Spark catalog plug-in.
+    def _add_columns(self, layout: Layout) -> None:
+        self._layouts.add(self.layout() | layout)
 
-    Such a database appends but cannot swap a partition. So a load that may have been cut short
-    before, which is the first after a start or one that is repeated, is compared with what the
-    table holds of it, and only the messages that are absent are sent.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, provider: str, properties: Mapping[str, str] | None = None):
-        super().__init__(spark, name)
-        self._provider = provider
-        self._properties = properties or {}
-        self._last_load: str | None = None
-
-    def _storage_clause(self) -> str:
-        pairs = ", ".join(f"{_literal(name)} = {_literal(value)}" for name, value in self._properties.items())
-        return f"USING {self._provider}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
-
-    def create_if_missing(self, layout: Layout) -> None:
-        # Databases that order a table by its key do not accept a nullable one.
-        super().create_if_missing({name: f"{kind} NOT NULL" if name == KEY else kind for name, kind in layout.items()})
-
-    def _store(self, rows: DataFrame, load_id: str) -> None:
-        if self._last_load in (None, load_id):
-            rows.sparkSession.catalog.refreshTable(self.name)
-            stored = rows.sparkSession.table(self.name).where(F.col(LOAD_ID) == load_id)
-            rows = rows.join(stored, ["msg_partition", "msg_offset"], "left_anti").sortWithinPartitions(KEY)
-        self._last_load = load_id
-        rows.withColumn(LOAD_ID, F.lit(load_id)).write.saveAsTable(self.name, format=self._provider, mode="append")
+    def _announce(self, days: list[date]) -> None:
+        """Readers list the folder, so they need no notice."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 # Spark writes hundreds of columns several times faster as ORC than as Parquet.
@@ -30,13 +31,21 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
-def write_wide_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_wide_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`write_table`, in the format for tables with hundreds of columns."""
     path = table_path(folder, name, WIDE_FORMAT)
-    rows.write.save(path, WIDE_FORMAT)
+    rows.write.save(path, WIDE_FORMAT, partitionBy=partition_by)
     return rows.sparkSession.read.load(path, WIDE_FORMAT, rows.schema)
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of the files that appear under a folder, however old their modification times are.
+
+    By default Spark skips a file that is dated a week before the newest, as moved and restored ones may be.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="3650000d")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)
