@@ -2,9 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from riskloom.jobs.ingest import merge_feeds
-from riskloom.jobs.publish import publish_payments
+from riskloom.jobs.ingest import Feed, merge_feeds
+from riskloom.jobs.publish import publish_feed
 from riskloom.model.fraud_model import FraudModel
+from riskloom.sources.files import Folder, delivery_id
 from riskloom.sources.sinks import AppendTable, FolderTable
 from riskloom.sources.topics import FolderTopic
 from riskloom.streaming.scoring import scoring_stream
@@ -21,9 +22,11 @@ def score_delivery(
     """Merge the two feeds, publish the merged rows and score them as a stream.
 
     Each stage reads what the one before it wrote under ``folder``, which belongs to this delivery.
+    Finished stages are recorded there, so running the job again completes it and doubles nothing.
     """
-    topic = FolderTopic(f"{folder}/topic")
-    merge_feeds(spark, identity_path, transaction_path, f"{folder}/merged")
-    publish_payments(spark, f"{folder}/merged", topic)
+    topic, paths = FolderTopic(f"{folder}/topic"), (identity_path, transaction_path)
+    receipt = f"merged-{'-'.join(delivery_id(spark, path) for path in paths)}.json"
+    Folder(spark, folder).remember(receipt, lambda: merge_feeds(spark, *paths, f"{folder}/merged", model.key).columns)
+    publish_feed(spark, Feed(f"{folder}/merged", model.key, model.message_layout), topic, f"{folder}/publishing")
     rejects = FolderTable(spark, f"{folder}/rejected_messages")
     scoring_stream(spark, topic, model, predictions, rejects, f"{folder}/progress").drain()

@@ -1,49 +1,77 @@
 """Taking in CSV deliveries, which may hold damaged lines."""
 
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions.sql import quote
 from riskloom.operators.conforming import conform
-from riskloom.operators.csv_lines import accepted_rows, infer_columns, rejected_lines, split_lines
-from riskloom.runtime import run_together
-from riskloom.schema import KEY, Layout
-from riskloom.sources.csv_files import read_csv, read_lines, write_csv
+from riskloom.operators.csv_lines import BLANK, infer_columns, infer_types, split_lines, typed_lines
+from riskloom.operators.messages import without_non_finite
+from riskloom.operators.skew import balanced_join
+from riskloom.runtime import run_together, scratch_folder
+from riskloom.schema import KEY, Layout, find_column, respelled
+from riskloom.sources.csv_files import read_lines, write_csv
+from riskloom.sources.files import delivery_id
 from riskloom.sources.sinks import AppendTable, FolderTable
+from riskloom.sources.tables import write_wide_table
 
+FILE_NAME = "_file_name"
 
-def inspect_feed(spark: SparkSession, path: str) -> DataFrame:
+
+@dataclass(frozen=True)
+class Feed:
+    """CSV files with a header.
+
+    The ``key`` and the columns with declared ``types`` are found whatever their case; the latter
+    take the declared spelling. Set ``multiline`` if fields may span lines, at the price of one task per file.
+    """
+
+    path: str
+    key: str = KEY
+    types: Layout = field(default_factory=dict)
+    multiline: bool | None = None
+
+
+def inspect_feed(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """The inferred type, rows, nulls and sparseness of every column in a feed's files."""
-    columns, lines = read_lines(spark, path)
+    columns, lines = read_lines(spark, path, multiline)
     return infer_columns(lines, columns)
 
 
-def read_typed_csv(spark: SparkSession, path: str, known_types: Layout) -> DataFrame:
-    """Sound CSV files with the known columns in their types, in any order, and the others as text.
+def load_feed(spark: SparkSession, feed: Feed, rejects: AppendTable, folder: str) -> DataFrame:
+    """Parse a feed once into a table in ``folder``, and return its sound lines, each with its ``_file_name``.
 
-    Inference would let a single ``n/a`` turn a number column into text; here that value is null.
+    A value that does not fit its declared type is null, and the rest of its line survives. The key
+    is an integer, and other fields stay the text that they were. Damaged lines go to ``rejects``,
+    once however often the same files are loaded.
     """
-    texts = read_csv(spark, path, infer_types=False)
-    return conform(texts, {name: known_types.get(name, "string") for name in texts.columns})
+    header, lines = read_lines(spark, feed.path, feed.multiline)
+    columns = respelled(header, feed.types)
+    key = find_column(columns, feed.key)
+    if not key:
+        raise ValueError(f"The header of {feed.path} has no column {feed.key}.")
+    layout = {name: feed.types.get(name, "string") for name in columns} | {key: "bigint"}
+    typed = typed_lines(split_lines(lines, columns, key), layout)
+    stored = write_wide_table(typed.withColumn("_sound", F.isnull("_reason")), folder, "lines", partition_by="_sound")
+
+    damaged = stored.where(f"NOT _sound AND _reason != '{BLANK}'").select(FILE_NAME, "_reason", "_line")
+    damaged = damaged.toDF("file_name", "reason", "line_text")
+    rejects.create_if_missing(dict(damaged.dtypes))
+    rejects.append(damaged, delivery_id(spark, feed.path))
+    return stored.where("_sound").selectExpr(FILE_NAME, *map(quote, layout))
 
 
-def load_feed(
-    spark: SparkSession, path: str, rejects: AppendTable, layout: Layout | None = None, key: str = KEY
-) -> DataFrame:
-    """A feed's sound lines as ``file_name`` and typed columns; the damaged ones go to ``rejects``.
+def load_typed_feed(spark: SparkSession, feed: Feed, rejects: AppendTable, folder: str) -> DataFrame:
+    """Like :func:`load_feed`, as a model needs it: undeclared types are inferred, and numbers are finite or null.
 
-    A value that does not fit its type in ``layout`` is null, and the rest of its line survives.
-    Without a layout, every field but the key stays the text that it was.
+    Training, publishing and batch scoring all read CSV this way, so a payment looks the same to each.
     """
-    columns, lines = read_lines(spark, path)
-    if key not in columns:
-        raise ValueError(f"The header of {path} has no column {key}.")
-    split = split_lines(lines, columns, key)
-    damaged = rejected_lines(split)
-    rejects.create_if_missing(dict(damaged.dtypes))
-    rejects.append(damaged)
-    layout = layout or dict.fromkeys(columns, "string") | {key: "bigint"}
-    return conform(accepted_rows(split), {"file_name": "string"} | layout)
+    rows = load_feed(spark, feed, rejects, folder).drop(FILE_NAME)
+    undeclared = [name for name, data_type in rows.dtypes if data_type == "string" and name not in feed.types]
+    return without_non_finite(conform(rows, dict(rows.dtypes) | infer_types(rows, undeclared)))
 
 
 def merge_feeds(
@@ -53,20 +81,22 @@ def merge_feeds(
     output_path: str,
     join_column: str = KEY,
     rejects_path: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Inner-join two CSV feeds into one CSV data set, in place of earlier output, and return it.
 
-    It has the key, the identity columns, then the transaction columns. Fields pass through as
-    text, so nothing is lost to a type. Damaged lines go to ``rejects_path``, by default beside
-    the output.
+    It has the key, the identity columns, then the transaction columns, under their headers' names.
+    Fields pass through as text, so nothing is lost to a type. Damaged lines go to ``rejects_path``,
+    by default beside the output.
     """
-    key = join_column.lower()
     rejects_path = rejects_path or f"{output_path.rstrip('/')}_rejects"
+    with scratch_folder(spark, "merge") as folder:
 
-    def load(feed: str, path: str) -> DataFrame:
-        return load_feed(spark, path, FolderTable(spark, f"{rejects_path}/{feed}"), key=key).drop("file_name")
+        def load(name: str, path: str) -> DataFrame:
+            feed, rejects = Feed(path, join_column, multiline=multiline), FolderTable(spark, f"{rejects_path}/{name}")
+            return load_feed(spark, feed, rejects, f"{folder}/{name}").drop(FILE_NAME)
 
-    feeds = [partial(load, "identity", identity_path), partial(load, "transaction", transaction_path)]
-    identities, transactions = run_together(spark, feeds)
-    # A probe for hot keys would parse both feeds once more, so they are left to adaptive execution.
-    return write_csv(identities.join(transactions, key), output_path)
+        feeds = [partial(load, "identity", identity_path), partial(load, "transaction", transaction_path)]
+        identities, transactions = run_together(spark, feeds)
+        key = find_column(identities.columns, join_column)
+        return write_csv(balanced_join(identities, transactions, key), output_path, multiline)

@@ -1,16 +1,36 @@
 """Publishing payments for the scoring stream."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.ingest import read_typed_csv
+from riskloom.jobs.ingest import Feed, load_typed_feed
 from riskloom.operators.messages import to_messages
-from riskloom.schema import KEY, MERGED_LAYOUT, Layout
+from riskloom.runtime import scratch_folder
+from riskloom.schema import KEY
+from riskloom.sources.files import Folder, delivery_id
+from riskloom.sources.sinks import FolderTable
 from riskloom.sources.topics import Topic
 
 
-def publish_payments(
-    spark: SparkSession, merged: DataFrame | str, topic: Topic, key: str = KEY, csv_types: Layout = MERGED_LAYOUT
-) -> None:
-    """Publish every row of a table, or of the CSV files at a path, as one keyed JSON message."""
-    rows = read_typed_csv(spark, merged, csv_types) if isinstance(merged, str) else merged
-    topic.publish(to_messages(rows, key))
+def publish_payments(rows: DataFrame, topic: Topic, key: str = KEY, delivery: str | None = None) -> None:
+    """Publish every row of a table as one keyed JSON message."""
+    topic.publish(to_messages(rows, key), delivery)
+
+
+def publish_feed(spark: SparkSession, feed: Feed, topic: Topic, folder: str) -> None:
+    """Publish every sound line of CSV files of any layout, with numbers as JSON numbers.
+
+    ``folder`` keeps the table ``rejects`` of damaged lines, and a receipt for each delivery that a
+    topic has taken whole. Publishing the same files to it again does nothing.
+    """
+    delivery = delivery_id(spark, feed.path)
+
+    def publish() -> dict[str, str]:
+        with scratch_folder(spark, "publish") as scratch:
+            rows = load_typed_feed(spark, feed, FolderTable(spark, f"{folder}/rejects"), scratch)
+            publish_payments(rows, topic, feed.key, delivery)
+        return {"files": feed.path, "topic": topic.address}
+
+    receipt = f"{delivery}-{sha256(topic.address.encode()).hexdigest()[:16]}.json"
+    Folder(spark, f"{folder}/receipts").remember(receipt, publish)

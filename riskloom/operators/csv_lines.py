@@ -9,12 +9,16 @@ from riskloom.functions.casts import parse_sql
 from riskloom.functions.evaluation import evaluated_once
 from riskloom.functions.sql import array_sql, ddl, quote
 from riskloom.operators.columnwise import cells, per_column
+from riskloom.operators.conforming import conform
 from riskloom.operators.pruning import is_sparse
 from riskloom.schema import KEY, Layout
 from riskloom.sources.csv_files import DIALECT
 
 BLANK, WRONG_WIDTH, NO_KEY, BAD_VALUE = "blank", "wrong_width", "no_key", "bad_value"
 
+# What exports write in place of a number that they lack.
+GAPS = ("n/a", "N/A", "NA", "NaN", "nan", "null", "NULL", "None")
+
 _MISFIT = "_misfit_line"
 _NARROW_TO_WIDE = ("int", "bigint", "double", "string")
 
@@ -37,14 +41,11 @@ def split_lines(lines: DataFrame, columns: Sequence[str], key: str | None = KEY)
     return lines.withColumn("fields", evaluated_once(fields)).withColumn("reason", reason)
 
 
-def accepted_rows(split: DataFrame) -> DataFrame:
-    """The sound lines as ``file_name`` and one text column per field."""
-    return split.where(F.col("reason").isNull()).select("file_name", "fields.*").drop(_MISFIT)
-
-
-def rejected_lines(split: DataFrame) -> DataFrame:
-    """The damaged lines, as they were and with their reason. Blank ones hold nothing worth keeping."""
-    return split.where(F.col("reason") != BLANK).select("file_name", "reason", "line_text")
+def typed_lines(split: DataFrame, layout: Layout) -> DataFrame:
+    """Every line's fields in ``layout``, with its ``_file_name`` and, if rejected, its ``_reason`` and ``_line``."""
+    origin = {"_file_name": "file_name", "_reason": "reason", "_line": "if(reason IS NULL, NULL, line_text)"}
+    flat = split.selectExpr("fields.*", *[f"{value} AS {name}" for name, value in origin.items()])
+    return conform(flat, layout | dict.fromkeys(origin, "string"))
 
 
 def _has_bad_value(layout: Layout) -> Column:
@@ -96,3 +97,16 @@ def infer_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         "null_count",
         is_sparse().alias("sparse"),
     )
+
+
+def infer_types(texts: DataFrame, columns: Sequence[str]) -> Layout:
+    """For text columns, ``bigint`` if all values are integers, else ``double`` if all are finite, else ``string``.
+
+    Gaps do not count, so one ``n/a`` cannot turn a column of numbers into text.
+    """
+    kinds = ("bigint", "double", "string")
+    rank = f"""CASE WHEN {parse_sql("value", "bigint")} IS NOT NULL THEN 0
+        WHEN abs({parse_sql("value", "double")}) < double('inf') THEN 1 ELSE 2 END"""
+    values = cells(texts, list(map(quote, columns)), "string").distinct().where(~F.col("value").isin(*GAPS))
+    ranks = dict(values.groupBy("column_no").agg(F.max(F.expr(rank))).collect()) if columns else {}
+    return {name: kinds[ranks.get(number, 0)] for number, name in enumerate(columns)}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.evaluation import in_short_methods_sql
+from riskloom.functions.evaluation import evaluated_once, in_short_methods_sql
 from riskloom.functions.hashing import message_key
 from riskloom.functions.missing import finite_or_null_sql
 from riskloom.functions.sql import count_true_sql, quote
@@ -49,6 +49,32 @@ def describe_messages(messages: DataFrame, fields: Layout) -> DataFrame:
     )
 
 
+def member_kinds(messages: DataFrame, key: str = KEY) -> DataFrame:
+    """For each published message: its key, its number of members of each JSON type, and totals of their values."""
+    members = F.from_json(F.col("msg_value").cast("string"), "map<string, variant>")
+    typed = "transform(map_values(members), value -> struct(left(schema_of_variant(value), 3) AS kind, value)) AS typed"
+    return (
+        messages.select(evaluated_once(members).alias("members"))
+        .select(F.col("members")[key].cast("bigint").alias(KEY), F.expr(typed))
+        .selectExpr(
+            KEY,
+            "size(filter(typed, member -> member.kind = 'BIG')) AS integer_fields",
+            "filter(typed, member -> member.kind IN ('DEC', 'DOU')).value AS doubles",
+            "filter(typed, member -> member.kind = 'STR').value AS texts",
+            "size(typed) AS members",
+        )
+        .selectExpr(
+            KEY,
+            "integer_fields",
+            "size(doubles) AS double_fields",
+            "size(texts) AS text_fields",
+            "members - integer_fields - size(doubles) - size(texts) AS null_fields",
+            "aggregate(doubles, 0D, (total, value) -> total + double(value)) AS double_sum",
+            "aggregate(texts, 0, (total, value) -> total + length(string(value))) AS text_chars",
+        )
+    )
+
+
 def load_per_key(rows: DataFrame, key: str = KEY) -> DataFrame:
     """The rows and the distinct payments that each message key would carry."""
     payments = rows.groupBy(key).count()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.missing import filled_fields
-from riskloom.jobs.ingest import inspect_feed, load_feed, merge_feeds
+from riskloom.jobs.ingest import FILE_NAME, Feed, inspect_feed, load_feed, merge_feeds
 from riskloom.model.training import pruned_inputs
 from riskloom.operators.columnwise import union_all
 from riskloom.operators.conforming import conform, conversion_losses, integer_sums
@@ -41,10 +41,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction files into a typed table, quarantining damaged lines, and show its main columns."""
     folder = new_folder(spark, "csv-scan")
     path = unpack_feed(Dataset(spark, data_dir).csv_lines(), "transaction", folder)
-    typed = load_feed(spark, path, FolderTable(spark, f"{folder}/rejects"), TRANSACTION_LAYOUT)
-    shown = "file_name", KEY, LABEL, "transactiondt", "transactionamt", "card1", "addr1", "p_emaildomain"
-    stored = write_wide_table(typed.select("*", filled_fields(TRANSACTION_LAYOUT)), folder, "transactions")
-    return stored.select(*shown, "filled_fields")
+    typed = load_feed(spark, Feed(path, types=TRANSACTION_LAYOUT), FolderTable(spark, f"{folder}/rejects"), folder)
+    shown = KEY, LABEL, "transactiondt", "transactionamt", "card1", "addr1", "p_emaildomain"
+    return typed.select(F.col(FILE_NAME).alias("file_name"), *shown, filled_fields(TRANSACTION_LAYOUT))
 
 
 def merge_csv(spark: SparkSession, data_dir: str) -> DataFrame:

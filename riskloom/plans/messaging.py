@@ -1,16 +1,28 @@
 """Queries that make, parse and check JSON messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.missing import filled_fields
-from riskloom.jobs.publish import publish_payments
-from riskloom.operators.events import events_of, field_quality, rejects_of, unknown_fields
-from riskloom.operators.messages import describe_messages, load_per_key, to_payloads
+from riskloom.jobs.ingest import Feed
+from riskloom.jobs.publish import publish_feed, publish_payments
+from riskloom.operators.columnwise import union_all
+from riskloom.operators.events import (
+    REJECT_LAYOUT,
+    events_of,
+    field_quality,
+    flatten,
+    holds_event,
+    parse_messages,
+    unknown_fields,
+    without_accepted_bytes,
+)
+from riskloom.operators.messages import describe_messages, load_per_key, member_kinds, to_payloads
 from riskloom.operators.validation import delivery_differences
 from riskloom.plans.dataset import Dataset
-from riskloom.runtime import new_folder, run_together, spread
+from riskloom.runtime import map_together, new_folder, spread
 from riskloom.schema import KEY
-from riskloom.sources.tables import write_table, write_wide_table
+from riskloom.sources.tables import write_wide_table
 from riskloom.sources.topics import FolderTopic
 
 
@@ -27,22 +39,30 @@ def message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every merged new payment to a folder topic, and describe the messages that arrived."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    publish_payments(spark, Dataset(spark, data_dir).joined("test"), topic)
+    publish_payments(Dataset(spark, data_dir).joined("test"), topic)
     shown = {KEY: "bigint", "transactionamt": "double", "card1": "bigint", "deviceinfo": "string"}
     return describe_messages(topic.read(spark), shown)
 
 
-def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archived messages as typed events or as rejects, and show the events' main fields."""
-    data, folder = Dataset(spark, data_dir), new_folder(spark, "events")
-    messages, fields = spread(data.messages()), data.encoder().layout
-    events, _ = run_together(
-        spark,
-        [
-            lambda: write_wide_table(events_of(messages, fields).select("*", filled_fields(fields)), folder, "events"),
-            lambda: write_table(rejects_of(messages), folder, "rejects"),
-        ],
-    )
+def publish_untyped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each CSV feed with inferred types, and count the integers, doubles, texts and nulls of every message."""
+    feeds, folder = Dataset(spark, data_dir).csv_feeds(), new_folder(spark, "untyped")
+
+    def publish(feed: str) -> DataFrame:
+        topic = FolderTopic(f"{folder}/{feed}/topic")
+        publish_feed(spark, Feed(feeds[feed]), topic, f"{folder}/{feed}")
+        return member_kinds(topic.read(spark)).select(F.lit(feed).alias("feed"), "*")
+
+    return union_all(map_together(spark, publish, feeds).values())
+
+
+def parse_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Parse the archived messages once into a table of typed events and rejects, and show the events' main fields."""
+    data, folder = Dataset(spark, data_dir), folder or new_folder(spark, "events")
+    fields = data.encoder().layout
+    parsed = without_accepted_bytes(parse_messages(spread(data.messages()), fields))
+    flat = flatten(parsed, *REJECT_LAYOUT).select("*", filled_fields(fields), holds_event().alias("is_event"))
+    events = write_wide_table(flat, folder, "messages", partition_by="is_event").where("is_event")
     shown = KEY, "transactiondt", "transactionamt", "card1", "c1", "productcd", "deviceinfo"
     return events.select("msg_partition", "msg_offset", *shown, "filled_fields")
 

@@ -1,6 +1,6 @@
 """The results of :mod:`riskloom.plans.messaging` in DuckDB SQL."""
 
-from riskloom.plans.dataset_sql import EVENT_PAYMENTS, MESSAGES, TEST_PAYMENTS, cell, key_hash, query
+from riskloom.plans.dataset_sql import CSV_LINES, EVENT_PAYMENTS, MESSAGES, TEST_PAYMENTS, cell, key_hash, query
 
 _MESSAGE_KEY = f"({key_hash('key')} % 11)::VARCHAR AS msg_key"
 
@@ -59,3 +59,23 @@ SELECT transactionid, coalesce(expected.n, 0) AS expected_rows, coalesce(receive
         WHEN event_count < expected_rows THEN 'short' ELSE 'repeated' END AS status
 FROM expected FULL JOIN received USING (transactionid) WHERE expected_rows <> event_count""",
 )
+
+PUBLISH_UNTYPED_CSV = query(
+    CSV_LINES,
+    """members AS (
+    SELECT line_id, lines.feed, transactionid, raw,
+        if(raw IN ('n/a', 'N/A', 'NA', 'NaN', 'nan', 'null', 'NULL', 'None'), NULL, trim(raw, ' ')) AS filled,
+        max(CASE WHEN filled IS NULL THEN 0
+            WHEN regexp_full_match(filled, '[+-]?[0-9]+') AND TRY_CAST(filled AS BIGINT) IS NOT NULL THEN 0
+            WHEN regexp_full_match(filled, '[-+0-9.eE]+') AND isfinite(TRY_CAST(filled AS DOUBLE)) THEN 1
+            ELSE 2 END) OVER (PARTITION BY lines.feed, column_name) AS kind
+    FROM line_fields JOIN lines USING (line_id) WHERE transactionid IS NOT NULL
+)""",
+    select="""
+SELECT feed, transactionid, (count(filled) FILTER (kind = 0))::INT AS integer_fields,
+    (count(filled) FILTER (kind = 1))::INT AS double_fields, (count(raw) FILTER (kind = 2))::INT AS text_fields,
+    (count(*) - integer_fields - double_fields - text_fields)::INT AS null_fields,
+    coalesce(sum(TRY_CAST(filled AS DOUBLE)) FILTER (kind = 1), 0) AS double_sum,
+    coalesce(sum(length(raw)) FILTER (kind = 2), 0)::INT AS text_chars
+FROM members GROUP BY line_id, feed, transactionid""",
+)

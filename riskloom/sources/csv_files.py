@@ -3,14 +3,14 @@
 import csv
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.missing import nan_as_null_sql
 from riskloom.functions.sql import ddl, quote
 from riskloom.runtime import spread
 from riskloom.schema import FEED_LAYOUTS, Layout
-from riskloom.sources.files import Folder, VersionLog
+from riskloom.sources.files import Folder
 from riskloom.sources.tables import collect_at_most, small_table
 
 DIALECT = {
@@ -36,68 +36,90 @@ _WHOLE_LINES = {
 # A file whose fields may span lines cannot be split, so exported files are kept task-sized.
 _ROWS_PER_FILE = 250_000
 
+_EXPORT_MARK = "_export.json"
 
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the files that :func:`write_csv` last wrote to ``path``; any other path is itself."""
-    if not Folder(spark, path).exists():
-        return path
-    _, export = VersionLog(spark, f"{path}/_versions").latest()
-    return f"{path.rstrip('/')}/{export}" if export else path
+
+def _spans_lines(spark: SparkSession, path: str, multiline: bool | None) -> bool:
+    """What the caller says, or else what an export has recorded. Other files are taken to be splittable."""
+    if multiline is not None:
+        return multiline
+    folder = Folder(spark, path)
+    return folder.exists() and folder.has(_EXPORT_MARK) and folder.read_json(_EXPORT_MARK)["multiline"]
+
+
+def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
+    reader = spark.read.options(**DIALECT, header=True, enforceSchema=False)
+    if not multiline:
+        return reader
+    first_line = spark.read.text(path, lineSep="\n").first()
+    return reader.options(multiLine=True, lineSep="\r\n" if first_line and first_line.value.endswith("\r") else "\n")
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, infer_types: bool = True) -> DataFrame:
-    """Read sound CSV files under ``layout``, or under their header's names in lower case.
+def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, multiline: bool | None = None) -> DataFrame:
+    """Read sound CSV files under ``layout``, or with inferred types under their header's names in lower case.
 
-    Files are split across tasks unless some field spans lines. A damaged line is an error here;
-    :func:`riskloom.jobs.ingest.load_feed` is the reader that sets such lines aside.
+    Files are split across tasks unless ``multiline`` says that fields may span lines. A damaged
+    line is an error here; :func:`riskloom.jobs.ingest.load_feed` sets such lines aside.
     """
-    path = current_export(spark, path)
-    lines = spark.read.text(path, lineSep="\n")
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST")
-    if not lines.where(quotes % 2 == 1).isEmpty():
-        reader = reader.options(multiLine=True, lineSep="\r\n" if lines.first().value.endswith("\r") else "\n")
+    reader = _reader(spark, path, _spans_lines(spark, path, multiline)).option("mode", "FAILFAST")
     if layout:
-        return reader.csv(path, schema=ddl(layout), enforceSchema=False)
-    rows = reader.csv(path, inferSchema=infer_types)
+        return reader.csv(path, schema=ddl(layout))
+    rows = reader.csv(path, inferSchema=True)
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Export ``rows`` as UTF-8 CSV, in place of earlier output, and return what the files hold.
-
-    Null, NaN and the empty text become empty fields; every other value reads back unchanged.
-    The files go to a new subfolder that one commit makes the :func:`current_export`. Nothing is
-    deleted, and an export that breaks off leaves the earlier one in force.
-    """
-    spark, layout, export = rows.sparkSession, dict(rows.dtypes), f"export-{uuid.uuid4().hex}"
-    options = {**DIALECT, "header": "true", "lineSep": "\n"}
-    blanked = rows.selectExpr(*[f"{nan_as_null_sql(name, kind)} AS {quote(name)}" for name, kind in layout.items()])
-    blanked.write.options(**options, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(f"{path}/{export}")
-    VersionLog(spark, f"{path}/_versions").add(export)
-    return spark.read.options(**options, multiLine=True).csv(f"{path}/{export}", schema=ddl(layout))
+def write_csv(rows: DataFrame, path: str, multiline: bool = True) -> DataFrame:
+    """Export ``rows`` as UTF-8 CSV files in the folder ``path``, in place of an earlier export, and read them back.
 
+    Null, NaN and the empty text become empty fields; every other value reads back unchanged. Pass
+    ``multiline=False`` if no text holds a line break, so that readers may split the files.
 
-def read_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The lower-case column names of a feed's header, and its ``(file_name, line_text)`` rows.
+    A target that is neither missing, empty nor an export is refused. The files are written beside
+    it and swapped in by renaming, so a failed export changes nothing. Nothing is deleted: the
+    earlier export moves to the folder ``_replaced`` beside the target.
+    """
+    spark, layout = rows.sparkSession, dict(rows.dtypes)
+    target = Folder(spark, path)
+    parent_path, _, name = target.uri().rpartition("/")
+    parent, run = Folder(spark, parent_path), uuid.uuid4().hex
+    if parent.has(name) and not (target.exists() and (target.has(_EXPORT_MARK) or not target.count("*"))):
+        raise FileExistsError(f"{path} holds something other than a CSV export, which is not replaced.")
+
+    attempt = Folder(spark, f"{parent_path}/_attempt-{run}")
+    blanked = rows.selectExpr(*[f"{nan_as_null_sql(*column)} AS {quote(column[0])}" for column in layout.items()])
+    options = {"header": True, "lineSep": "\n", "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
+    blanked.write.options(**DIALECT, **options).csv(attempt.path)
+    attempt.write_json(_EXPORT_MARK, {"multiline": multiline})
+    if parent.has(name):
+        parent.rename(name, f"_replaced/{name}-{run}")
+    parent.rename(f"_attempt-{run}", name)
+    return read_csv(spark, path, layout)
+
+
+def read_lines(spark: SparkSession, path: str, multiline: bool | None = None) -> tuple[list[str], DataFrame]:
+    """The column names of a feed's header, and its ``(file_name, line_text)`` rows.
 
     Headers and blank lines are left out. A file with another header fails the job that reads it.
-    A file that was stored in parts goes by the name of its ``file_name=...`` folder.
+    A file that was stored in parts goes by the name of its ``file_name=...`` folder. With
+    ``multiline``, a line goes on for as long as a quoted field does.
     """
-    path = current_export(spark, path)
     first_line = spark.read.text(path).first()
     if first_line is None:
         raise ValueError(f"{path} holds no CSV header.")
     header = first_line.value.removeprefix("\N{BYTE ORDER MARK}")
-    reader = spark.read.options(**_WHOLE_LINES, enforceSchema=False)
-    lines = reader.csv(path, schema=ddl({header: "string"}))
-    if "file_name" in lines.columns:
-        lines = reader.csv(path, schema=ddl({header: "string", "file_name": "string"}))
+    columns = next(csv.reader([header]))
+    in_parts = {"file_name": "string"} if "file_name" in first_line else {}
+    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    file_name = F.col("file_name") if in_parts else F.url_decode(escaped_name)
+
+    if _spans_lines(spark, path, multiline):
+        schema = ddl(dict.fromkeys([*columns, "_misfit"], "string") | in_parts)
+        lines = _reader(spark, path, True).csv(path, schema=schema, columnNameOfCorruptRecord="_misfit")
+        text = F.coalesce("_misfit", F.to_csv(F.struct(*map(quote, columns)), DIALECT))
     else:
-        escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        lines = lines.withColumn("file_name", F.url_decode(escaped_name))
-    columns = [name.lower() for name in next(csv.reader([header]))]
-    return columns, lines.select("file_name", F.col(quote(header)).alias("line_text"))
+        reader = spark.read.options(**_WHOLE_LINES, enforceSchema=False)
+        lines, text = reader.csv(path, schema=ddl({header: "string"} | in_parts)), F.col(quote(header))
+    return columns, lines.select(file_name.alias("file_name"), text.alias("line_text"))
 
 
 def unpack_feed(archive: DataFrame, feed: str, folder: str) -> str:

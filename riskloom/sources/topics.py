@@ -1,6 +1,7 @@
 """Message topics: a Kafka topic, or a folder of Parquet files that plays its part."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.functions.sql import ddl
-from riskloom.runtime import estimated_bytes, new_folder, tasks_for_small_input
+from riskloom.functions.sql import ddl, utc_sql
+from riskloom.runtime import new_folder, spread
 from riskloom.schema import MESSAGE_LAYOUT
 from riskloom.sources.files import Folder
+from riskloom.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -23,25 +25,29 @@ SEND_RETRIES = 3
 # A backlog is worked off in micro-batches that the executors can cache.
 _BATCH_MESSAGES_PER_CORE = 100_000
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_BATCH_FILES_PER_CORE = 4
 
 
 class Topic(Protocol):
     """What the jobs need from a topic. They publish binary ``msg_key`` and ``msg_value`` columns."""
 
+    @property
+    def address(self) -> str:
+        """What tells this topic from all others."""
+
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The messages as a stream in ``MESSAGE_LAYOUT``, for the job that owns ``checkpoint``."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Deliver every message, or raise once the retries are used up."""
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Deliver every message, or raise once the retries are used up.
+
+        A topic that can tell takes a named ``delivery`` only once. A broker cannot.
+        """
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of messages."""
 
 
-def _in_utc(instant: str) -> str:
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka broker. Needs the ``spark-sql-kafka`` package on the cluster.
@@ -55,6 +61,10 @@ class KafkaTopic:
     start: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def address(self) -> str:
+        return f"{self.servers}/{self.name}"
+
     def read_options(self, cores: int) -> dict[str, str]:
         """Read committed messages only, in enough offset ranges that a hot partition is shared out."""
         return {
@@ -80,7 +90,7 @@ class KafkaTopic:
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        return records.selectExpr("partition", "offset", _in_utc("timestamp"), "key", "value").toDF(*MESSAGE_LAYOUT)
+        return records.selectExpr("partition", "offset", utc_sql("timestamp"), "key", "value").toDF(*MESSAGE_LAYOUT)
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ class KafkaTopic:
         options = self.read_options(spark.sparkContext.defaultParallelism)
         return self.from_records(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         self.to_records(messages).write.save(format="kafka", **self.write_options())
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -101,46 +111,58 @@ class KafkaTopic:
 class FolderTopic:
     """Parquet files in ``MESSAGE_LAYOUT``, to replay an archived topic or to work without a broker.
 
-    Only a broker hands out partitions and offsets, so messages published here have none. One
-    folder takes either batch publishers or one stream publisher.
+    Only a broker hands out partitions and offsets. A message published here gets lasting ones from
+    the name of its file and its row in it. One folder takes either batch publishers or one stream publisher.
 
-    A micro-batch holds ``files_per_batch`` files, or else ``bytes_per_core``, or else all that has
-    arrived. ``tasks`` deals it out to that many tasks, which pays off only with fewer files than cores.
+    A micro-batch holds ``files_per_batch`` files, or else ``bytes_per_core``, or else all that has arrived.
     """
 
     path: str
     start: str = "earliest"
     bytes_per_core: int | None = _BATCH_BYTES_PER_CORE
     files_per_batch: int | None = None
-    tasks: int | None = None
 
     def __post_init__(self) -> None:
         if self.start not in ("earliest", "latest"):
             raise ValueError(f"A folder topic starts at 'earliest' or 'latest', not {self.start!r}.")
 
+    @property
+    def address(self) -> str:
+        return self.path
+
     @classmethod
     def from_archive(cls, spark: SparkSession, path: str, batches: int = 1) -> "FolderTopic":
-        """Stream an existing message table, be it one file or a folder, in at least that many micro-batches.
+        """Stream a message table where it lies, be it one file or nested folders, in at least that many micro-batches.
 
-        It is read in place, unless it has too few files to share out; then a copy is cut by offset.
+        A micro-batch takes whole files. So only an archive of fewer files than that is copied, cut by offset.
         """
-        archive, cores = cls(path).read(spark), spark.sparkContext.defaultParallelism
-        files = Folder(spark, path).count("*.parquet")
-        if batches > 1 and files < batches:
-            copy = new_folder(spark, "archive")
-            archive.repartitionByRange(batches * cores, "msg_offset", "msg_partition").write.parquet(copy)
-            return cls(copy, files_per_batch=max(1, Folder(spark, copy).count("*.parquet") // batches))
         # A file stream takes a folder or a pattern, so the name is given as a pattern for itself.
-        in_place = cls(f"{path[:-1]}[{path[-1]}]", tasks=tasks_for_small_input(archive))
-        is_cut_by_size = estimated_bytes(archive) > batches * cores * _BATCH_BYTES_PER_CORE
-        return in_place if batches == 1 or is_cut_by_size else replace(in_place, files_per_batch=files // batches)
+        in_place, cores = cls(f"{path[:-1]}[{path[-1]}]"), spark.sparkContext.defaultParallelism
+        if batches == 1:
+            return in_place
+        archive = in_place.read(spark)
+        if len(archive.inputFiles()) < batches:
+            in_place = cls(new_folder(spark, "archive"))
+            archive.repartitionByRange(batches * cores, "msg_offset", "msg_partition").write.parquet(in_place.path)
+        files = len(in_place.read(spark).inputFiles())
+        return replace(in_place, files_per_batch=max(1, min(files // batches, cores * _BATCH_FILES_PER_CORE)))
+
+    def _files(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ddl(MESSAGE_LAYOUT)).parquet(self.path, recursiveFileLookup=True)
+
+    @staticmethod
+    def _positioned(messages: DataFrame) -> DataFrame:
+        of_file = "xxhash64(_metadata.file_name)"
+        partition = f"coalesce(msg_partition, int({of_file} & {2**31 - 1}))"
+        offset = f"coalesce(msg_offset, shiftleft(shiftrightunsigned({of_file}, 33), 32) + _metadata.row_index)"
+        return messages.withColumns({"msg_partition": F.expr(partition), "msg_offset": F.expr(offset)})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spark.read.schema(ddl(MESSAGE_LAYOUT)).parquet(self.path, recursiveFileLookup=True)
+        return self._positioned(self._files(spark))
 
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.schema(ddl(MESSAGE_LAYOUT)).option("recursiveFileLookup", True)
+        reader = file_stream(spark, ddl(MESSAGE_LAYOUT))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         elif self.bytes_per_core:
@@ -148,25 +170,30 @@ class FolderTopic:
         messages = reader.parquet(self.path)
         if self.start == "latest":
             messages = self._after_first_subscription(messages, Folder(spark, checkpoint))
-        return messages.repartition(self.tasks) if self.tasks else messages
+        return spread(self._positioned(messages))
 
     def _after_first_subscription(self, messages: DataFrame, checkpoint: Folder) -> DataFrame:
         written = F.unix_micros("_metadata.file_modification_time")
 
         def newest() -> int:
-            return self.read(messages.sparkSession).select(F.max(written)).first()[0] or 0
+            return self._files(messages.sparkSession).select(F.max(written)).first()[0] or 0
 
         return messages.where(written > checkpoint.remember("topic_start.json", newest))
 
     @staticmethod
     def _stamped(messages: DataFrame) -> DataFrame:
-        return messages.selectExpr(f"{_in_utc('current_timestamp()')} AS msg_time", "msg_key", "msg_value")
+        return messages.selectExpr(f"{utc_sql()} AS msg_time", "msg_key", "msg_value")
 
-    def publish(self, messages: DataFrame) -> None:
-        # A failed write job commits no files, so trying again doubles nothing.
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        # A delivery is written under a hidden name and shown by one rename, so trying again doubles nothing.
+        folder, name = Folder(messages.sparkSession, self.path), f"delivery-{delivery or uuid.uuid4().hex}"
+        if folder.has(name):
+            return
         for retries_left in range(SEND_RETRIES, -1, -1):
+            attempt = f"_attempt-{uuid.uuid4().hex}"
             try:
-                return self._stamped(messages).write.parquet(self.path, mode="append")
+                self._stamped(messages).write.parquet(f"{folder.path}/{attempt}")
+                return folder.rename(attempt, name)
             except (Py4JJavaError, PySparkException):
                 if not retries_left:
                     raise

@@ -3,13 +3,13 @@
 import io
 import math
 import tempfile
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from itertools import pairwise
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.encoder import Encoder, Feature
 from riskloom.model.fraud_model import FraudModel
@@ -81,6 +81,24 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the physical plans of everything that ran in it, writes and micro-batches included."""
+
+    def executions(count: int):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        return store.executionsList(max(0, store.executionsCount() - count), count)
+
+    def last_id() -> int:
+        return -1 if executions(1).isEmpty() else executions(1).head().executionId()
+
+    plans, before = [], last_id()
+    yield plans
+    new = executions(last_id() - before)
+    plans += [new.apply(place).physicalPlanDescription() for place in range(new.size())]
+
+
 def toy_model() -> FraudModel:
     """Large amounts are suspicious, and so is any device but a known phone. No tree tests ``card1``."""
     features = (

@@ -2,18 +2,18 @@
 
 import csv
 import random
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from riskloom.jobs.ingest import inspect_feed, load_feed, merge_feeds
+from riskloom.jobs.ingest import Feed, inspect_feed, load_feed, merge_feeds
 from riskloom.operators.csv_lines import audit_files
+from riskloom.runtime import session_settings
 from riskloom.schema import IDENTITY_LAYOUT
-from riskloom.sources.csv_files import current_export, read_csv, read_lines, unpack_feed, write_csv
+from riskloom.sources.csv_files import read_csv, read_lines, unpack_feed, write_csv
 from riskloom.sources.sinks import FolderTable
-from tests.support import INF, NAN, assert_rows
+from tests.support import INF, NAN, assert_rows, recorded_plans
 
 LAYOUT = {"transactionid": "bigint", "count": "int", "amount": "double", "note": "string"}
 ARCHIVE = "feed string, file_name string, line_no bigint, line_text string"
@@ -42,23 +42,39 @@ def test_export_reads_back_without_damage(table, tmp_path):
     assert sorted(map(tuple, written.collect())) == rows
 
 
-def test_export_is_plain_csv_and_replaces_earlier_output(spark, table, tmp_path):
+def test_export_is_plain_csv_and_replaces_earlier_output_for_any_reader(spark, table, tmp_path):
     schema, path = "id int, amount double, note string", tmp_path / "out"
     write_csv(table(schema, (9, 9.0, "earlier")), str(path))
     written = write_csv(table(schema, (1, NAN, ""), (2, None, 'a,"b"')).coalesce(1), str(path))
     assert_rows(written, [(1, None, None), (2, None, 'a,"b"')])
-    assert read_csv(spark, str(path)).count() == 2
-    files = Path(current_export(spark, str(path))).glob("*.csv")
-    assert [file.read_text() for file in files] == ['id,amount,note\n1,,\n2,,"a,""b"""\n']
+    counts = [spark.read.csv(str(path), header=True, recursiveFileLookup=deep).count() for deep in (False, True)]
+    assert counts == [2, 2]
+    assert [file.read_text() for file in path.rglob("*.csv")] == ['id,amount,note\n1,,\n2,,"a,""b"""\n']
+    assert any("earlier" in file.read_text() for file in (tmp_path / "_replaced").rglob("*.csv"))
 
 
-def test_an_export_deletes_nothing_and_a_failed_one_leaves_the_earlier_in_force(spark, table, tmp_path):
-    (tmp_path / "notes.csv").write_text("keep me")
-    write_csv(table("id int", (1,)), str(tmp_path))
+def test_a_failed_export_leaves_the_earlier_one_in_force(spark, table, tmp_path):
+    (tmp_path / "out").mkdir()
+    path = str(tmp_path / "out")
+    write_csv(table("id int", (1,)), path)
     with pytest.raises(PySparkException, match="disk full"):
-        write_csv(spark.range(2).selectExpr("if(id = 1, raise_error('disk full'), id) AS id"), str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path)), [(1,)])
-    assert (tmp_path / "notes.csv").read_text() == "keep me"
+        write_csv(spark.range(2).selectExpr("if(id = 1, raise_error('disk full'), id) AS id"), path)
+    assert_rows(read_csv(spark, path), [(1,)])
+
+
+@pytest.mark.parametrize("target", [".", "notes.csv"])
+def test_a_target_with_foreign_files_is_refused_untouched(table, tmp_path, target):
+    (tmp_path / "notes.csv").write_text("keep me")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        write_csv(table("id int", (1,)), str(tmp_path / target))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["keep me"]
+
+
+def test_a_stray_quote_leaves_a_file_splittable(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('id,note\n1,5" screen\n' + "2,plain\n" * 4000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = read_csv(spark, str(tmp_path))
+        assert (rows.count(), rows.rdd.getNumPartitions()) == (4001, 4)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -67,21 +83,32 @@ def test_sound_files_are_read_with_inferred_or_declared_types(spark, tmp_path, l
     path = tmp_path / "in.csv"
     with path.open("w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([["ID", "Amount", "Note"], [1, 2.5, note], [2, "", "x"]])
-    inferred = read_csv(spark, str(path))
+    inferred = read_csv(spark, str(path), multiline="\n" in note)
     assert inferred.dtypes == [("id", "int"), ("amount", "double"), ("note", "string")]
     assert_rows(inferred, [(1, 2.5, note), (2, None, "x")])
-    declared = read_csv(spark, str(path), {"id": "bigint", "amount": "string", "note": "string"})
+    declared = read_csv(spark, str(path), {"id": "bigint", "amount": "string", "note": "string"}, "\n" in note)
     assert_rows(declared, [(1, "2.5", note), (2, None, "x")])
 
 
-def test_a_feed_keeps_sound_lines_and_quarantines_damaged_ones(spark, tmp_path):
+def test_a_feed_keeps_sound_lines_and_quarantines_damaged_ones_once(spark, tmp_path):
     (tmp_path / "a b+c.csv").write_text("\r\n".join(LINES), encoding="utf-8-sig")
+    feed, rejects = Feed(str(tmp_path / "*.csv"), types=LAYOUT), FolderTable(spark, str(tmp_path / "rejects"))
+    for run in ("first", "again"):
+        with recorded_plans(spark) as plans:
+            rows = load_feed(spark, feed, rejects, str(tmp_path / run))
+            sound = [(1, 2, 3.5, ' a,"b"\\ '), (2, None, None, "NaN"), (3, None, None, None)]
+            assert_rows(rows, [("a b+c.csv", *row) for row in sound])
+        assert sum("from_csv" in plan for plan in plans) == 1
+        reasons = ["wrong_width", "wrong_width", "no_key", "no_key", "no_key"]
+        assert_rows(rejects.read(), [("a b+c.csv", reason, line) for reason, line in zip(reasons, LINES[6:])])
+
+
+def test_fields_of_a_feed_span_lines_if_it_says_so(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Ref,note,other\n1," two\nlines, ""q""\\",\n2,cut\n3,,x\n')
     rejects = FolderTable(spark, str(tmp_path / "rejects"))
-    rows = load_feed(spark, str(tmp_path / "*.csv"), rejects, LAYOUT)
-    sound = [(1, 2, 3.5, ' a,"b"\\ '), (2, None, None, "NaN"), (3, None, None, None)]
-    assert_rows(rows, [("a b+c.csv", *row) for row in sound])
-    reasons = ["wrong_width", "wrong_width", "no_key", "no_key", "no_key"]
-    assert_rows(rejects.read(), [("a b+c.csv", reason, line) for reason, line in zip(reasons, LINES[6:])])
+    rows = load_feed(spark, Feed(str(tmp_path / "a.csv"), "ref", multiline=True), rejects, str(tmp_path / "parsed"))
+    assert_rows(rows, [("a.csv", 1, ' two\nlines, "q"\\', None), ("a.csv", 3, None, "x")])
+    assert_rows(rejects.read(), [("a.csv", "wrong_width", "2,cut")])
 
 
 def test_a_file_with_another_header_fails_the_load(spark, tmp_path):
@@ -117,7 +144,7 @@ def test_an_archive_unpacks_to_the_same_lines_and_file_names(spark, table, tmp_p
     names = ["007", "a b+c%20=.csv"]
     archive = table(ARCHIVE, *[("transaction", name, *line) for name in names for line in enumerate([*LINES, "#1,2"])])
     columns, lines = read_lines(spark, unpack_feed(archive.repartition(3), "transaction", str(tmp_path)))
-    assert columns == list(LAYOUT)
+    assert columns == LINES[0].split(",")
     assert_rows(lines, [(name, line) for name in names for line in [*LINES[1:], "#1,2"] if line.strip()])
 
 
@@ -129,10 +156,11 @@ def test_a_feed_without_data_lines_still_has_its_columns(spark, table, tmp_path,
 
 def test_merge_multiplies_repeated_keys_and_keeps_every_field_as_it_was(spark, tmp_path):
     (tmp_path / "identity.csv").write_text('device,Ref\n" x,y",1\n0042,1\nalone,2\nno key,\n')
-    (tmp_path / "transaction.csv").write_text("Ref,amount\n01,n/a\n1,1.50\n3,7\n1\n")
+    (tmp_path / "transaction.csv").write_text("REF,amount\n01,n/a\n1,1.50\n3,7\n1\n")
     paths = [str(tmp_path / name) for name in ("identity.csv", "transaction.csv", "merged")]
-    merged = merge_feeds(spark, *paths, join_column="Ref")
-    assert merged.columns == ["ref", "device", "amount"]
+    merge_feeds(spark, *paths, join_column="Ref")
+    merged = merge_feeds(spark, *paths, join_column="ref")
+    assert merged.columns == ["Ref", "device", "amount"]
     assert_rows(merged, [(1, device, amount) for device in (" x,y", "0042") for amount in ("n/a", "1.50")])
     rejects = FolderTable(spark, str(tmp_path / "merged_rejects" / "transaction"))
     assert_rows(rejects.read(), [("transaction.csv", "wrong_width", "1")])
