@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.model.training import Source, modelling_rows
+from riskloom.model.training import Source, is_held_out, modelling_rows
 from riskloom.operators.categories import count_categories, rank_categories, with_category_codes
 from riskloom.operators.imputation import collect_fills, fill_numbers, fill_texts, mean_fills
 from riskloom.operators.labels import class_weight, count_classes
-from riskloom.operators.sampling import in_training, with_split
+from riskloom.operators.sampling import with_split
 from riskloom.operators.vectors import with_vector
 from riskloom.runtime import run_together
 from riskloom.schema import KEY, feature_layout, text_features
@@ -21,7 +21,7 @@ def prepare_table(spark: SparkSession, transactions: Source, identities: Source,
     If no training row is a fraud, the held-out frauds have no weight.
     """
     rows = modelling_rows(spark, transactions, identities)
-    training = rows.where(in_training())
+    training = rows.where(~is_held_out())
     features = feature_layout(dict(rows.dtypes))
     slots = small_table(spark, enumerate(features), "slot int, column_name string").coalesce(1)
     categories = count_categories(training, null_as_unknown=True)

@@ -1,27 +1,42 @@
 """Training a model, and deciding whether it replaces the one in service."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.model.boosting import Boosting, read_mllib_trees
 from riskloom.model.encoder import Encoder
 from riskloom.model.experiments import pr_auc_of, scored_cases
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.registry import ModelRegistry
-from riskloom.model.training import Source, fit_model, load_source, modelling_rows, pruned_inputs
+from riskloom.model.training import (
+    HELD_OUT,
+    Inputs,
+    Source,
+    fit_model,
+    is_held_out,
+    joined_inputs,
+    key_spelling,
+    modelling_rows,
+    pruned_inputs,
+)
 from riskloom.operators.curves import judge_scores
 from riskloom.operators.joins import attach_identity
-from riskloom.operators.labels import balance, count_classes, labelled
-from riskloom.operators.sampling import in_training, with_split
+from riskloom.operators.labels import ClassCounts, MissingClassError, balance, count_classes, labelled
+from riskloom.operators.sampling import in_training
+from riskloom.operators.vectors import feature_sum
 from riskloom.runtime import run_together
+from riskloom.schema import KEY
 from riskloom.sources.files import Folder
 from riskloom.sources.manifests import write_manifests
 
 log = logging.getLogger(__name__)
 
+_SPLIT = f"if({HELD_OUT}, 'test', 'train') AS split"
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -42,49 +57,90 @@ class Contest(NamedTuple):
     promoted: bool
 
 
+def _write_manifests(rows: DataFrame, version: str) -> None:
+    write_manifests(rows.sparkSession, dict(rows.drop("label", HELD_OUT).dtypes), f"{version}/manifests")
+
+
 def fit_and_save(rows: DataFrame, model_folder: str, boosting: Boosting = Boosting()) -> FraudModel:
     """Fit a model to the training part of the modelling rows, and save it with its schema manifests."""
-    model = fit_model(rows.where(in_training()), boosting).model
-    model.save(rows.sparkSession, model_folder)
-    write_manifests(rows.sparkSession, dict(rows.drop("label").dtypes), f"{model_folder}/manifests")
+    model = fit_model(rows.where(~is_held_out()), boosting).model
+    with model.saving(rows.sparkSession, model_folder) as version:
+        _write_manifests(rows, version)
     return model
 
 
+def train_on_rows(rows: DataFrame, model_folder: str, boosting: Boosting = Boosting()) -> TrainingRun:
+    """Fit a model to the training part of the modelling rows, check it on the others, and put it in force.
+
+    The held-out rows are scored by what was written, and the class balance and their
+    precision-recall area are kept beside it as ``report.json``. A run that fails at any point
+    leaves the earlier model in force, with its own manifests and report.
+    """
+    spark = rows.sparkSession
+    splits = sorted(balance(rows, F.expr(_SPLIT)).collect())
+    counts = {split.split: ClassCounts(split.total_rows, split.frauds) for split in splits}
+    fitted = fit_model(rows.where(~is_held_out()), boosting, counts.get("train", ClassCounts(0, 0))).model
+    with fitted.saving(spark, model_folder) as version:
+        _write_manifests(rows, version)
+        model = FraudModel.load(spark, version)
+        held_out = scored_cases(model, rows.where(is_held_out()))
+        area = judge_scores(held_out, []).first().pr_auc
+        report = {"class_balance": [split.asDict() for split in splits], "held_out_pr_auc": area}
+        Folder(spark, version).write_json("report.json", report)
+    log.info("Saved the model to %s: %s", version, report)
+    return TrainingRun(model, held_out, report)
+
+
 def train_model(
     spark: SparkSession,
     transactions: Source,
     identities: Source,
     model_folder: str,
     boosting: Boosting = Boosting(),
+    inputs: Inputs = Inputs(),
 ) -> TrainingRun:
-    """Train on the two raw inputs, given as tables or as paths of Parquet or CSV files, and save the model.
+    """:func:`train_on_rows` from the two raw inputs, given as tables or as paths of Parquet or CSV files.
 
-    The held-out rows are scored by what was saved, so a model that cannot be served fails here.
-    The class balance and the held-out precision-recall area are logged and kept as ``report.json``.
+    Unless ``inputs`` names another place, damaged CSV lines are kept under ``rejects`` in the model's folder.
     """
-    rows = modelling_rows(spark, transactions, identities)
-    fit_and_save(rows, model_folder, boosting)
-    model = FraudModel.load(spark, model_folder)
-    held_out = scored_cases(model, rows.where(~in_training()))
-
-    per_split = balance(with_split(rows), "split")
-    splits, quality = run_together(spark, [per_split.collect, lambda: judge_scores(held_out, []).first()])
-    report = {"class_balance": [split.asDict() for split in sorted(splits)], "held_out_pr_auc": quality.pr_auc}
-    Folder(spark, model_folder).write_json("report.json", report)
-    log.info("Saved the model to %s: %s", model_folder, report)
-    return TrainingRun(model, held_out, report)
+    inputs = replace(inputs, rejects=inputs.rejects or f"{model_folder}/rejects")
+    return train_on_rows(modelling_rows(spark, transactions, identities, inputs), model_folder, boosting)
+
+
+def train_and_review(rows: DataFrame, model_folder: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """:func:`train_on_rows`, and for every row its split, what the saved model sees of it and its score.
+
+    If the training rows lack a class, that is logged, no model is saved and the scores are null.
+    """
+    keep = KEY, _SPLIT, "label"
+    try:
+        model = train_on_rows(rows, model_folder, boosting).model
+        encoder, scored = model.encoder, model.score_with_features(rows, *keep)
+    except MissingClassError as error:
+        log.warning("No model was saved. %s", error)
+        encoder = Encoder.fit(rows.where(~is_held_out()), boosting.max_categories)
+        no_score = F.lit(None).cast("double")
+        scored = encoder.encode(rows, *keep).withColumns({"prediction": no_score, "p_fraud": no_score})
+    seen = F.lit(len(encoder.features)).alias("feature_count"), feature_sum(encoder.layout)
+    return scored.select(KEY, "split", "label", *seen, "prediction", "p_fraud")
 
 
 def adopt_trees(
-    spark: SparkSession, trees_folder: str, transactions: Source, identities: Source, model_folder: str
+    spark: SparkSession,
+    trees_folder: str,
+    transactions: Source,
+    identities: Source,
+    model_folder: str,
+    inputs: Inputs = Inputs(),
 ) -> FraudModel:
     """Make a complete model of an MLlib ``GBTClassificationModel`` that was saved without its preprocessing.
 
     The trees must stem from these inputs, pruned, joined, filled and indexed as a whole, with the
     numbers before the texts. The same fills, codes and feature order are then derived again.
     """
-    encoder = Encoder.fit(attach_identity(*pruned_inputs(spark, transactions, identities)))
-    model = FraudModel(encoder, read_mllib_trees(spark, trees_folder, list(encoder.layout)))
+    rows = attach_identity(*pruned_inputs(spark, transactions, identities, inputs))
+    encoder = Encoder.fit(rows)
+    model = FraudModel(encoder, read_mllib_trees(spark, trees_folder, list(encoder.layout)), key=key_spelling(rows))
     model.save(spark, model_folder)
     return model
 
@@ -96,22 +152,23 @@ def challenge_model_in_service(
     registry: ModelRegistry,
     model_folder: str,
     boosting: Boosting = Boosting(),
+    inputs: Inputs = Inputs(),
 ) -> Contest:
     """Train a model into ``model_folder`` and promote it only if its held-out area is strictly greater."""
     serving_folder = registry.in_service()
     if Folder(spark, serving_folder).uri() == Folder(spark, model_folder).uri():
         raise ValueError(f"{model_folder} holds the model in service; the new one needs a folder of its own.")
     serving = FraudModel.load(spark, serving_folder)
-    held_out = ~in_training()
 
     def score_with_serving() -> DataFrame:
         # It may use columns that today's pruning drops, so it reads the plain join.
-        joined = attach_identity(load_source(spark, transactions), load_source(spark, identities))
-        return scored_cases(serving, labelled(joined).where(held_out))
+        as_served = replace(inputs, types=serving.encoder.layout, rejects=None)
+        joined = joined_inputs(spark, transactions, identities, as_served)
+        return scored_cases(serving, labelled(joined).where(~in_training()))
 
     def score_with_challenger() -> DataFrame:
-        rows = modelling_rows(spark, transactions, identities)
-        return scored_cases(fit_and_save(rows, model_folder, boosting), rows.where(held_out))
+        rows = modelling_rows(spark, transactions, identities, inputs)
+        return scored_cases(fit_and_save(rows, model_folder, boosting), rows.where(is_held_out()))
 
     saved, new = run_together(spark, [score_with_serving, score_with_challenger])
     areas = pr_auc_of({"saved": saved, "new": new})

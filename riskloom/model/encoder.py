@@ -13,7 +13,7 @@ from riskloom.operators.categories import MAX_CATEGORIES, code_sql, collect_voca
 from riskloom.operators.imputation import collect_fills, mean_fills
 from riskloom.operators.vectors import slot_metadata
 from riskloom.runtime import run_together
-from riskloom.schema import Layout, feature_layout, text_features
+from riskloom.schema import Layout, feature_layout, respelled, text_features
 from riskloom.sources.manifests import MAX_COLUMNS
 from riskloom.sources.tables import collect_at_most, read_table, small_table, write_table
 
@@ -88,7 +88,7 @@ class Encoder:
         return Encoder(tuple(feature for feature in self.features if feature.name in names))
 
     def require_columns(self, rows: DataFrame) -> None:
-        absent = self.layout.keys() - set(rows.columns)
+        absent = self.layout.keys() - set(respelled(rows.columns, self.layout))
         if absent:
             raise ValueError(f"The input lacks the model's feature {', '.join(sorted(absent))}.")
 

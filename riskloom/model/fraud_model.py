@@ -1,7 +1,8 @@
 """A complete model: it scores raw rows, and is saved and loaded as one folder."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -13,43 +14,72 @@ from riskloom.functions.scores import fraud_probability, prediction
 from riskloom.model.encoder import Encoder
 from riskloom.model.trees import Ensemble
 from riskloom.runtime import run_together
-from riskloom.schema import Layout
-from riskloom.sources.files import VersionLog
+from riskloom.schema import KEY, Layout
+from riskloom.sources.files import Folder, VersionLog
 from riskloom.sources.manifests import event_layout
 
+_DESCRIPTION = "model.json"
+
+
+def version_in_force(spark: SparkSession, folder: str) -> str:
+    """The subfolder with the tables, manifests and report of the model last saved; else the folder itself."""
+    _, saved = VersionLog(spark, f"{folder}/versions").latest()
+    return f"{folder}/{saved['tables']}" if saved else folder
+
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Preprocessing and trees, with the ``settings`` that they were trained under."""
+    """Preprocessing and trees, with the ``settings`` that they were trained under.
+
+    ``key`` is the name that the key had in the training input, and so has in messages.
+    """
 
     encoder: Encoder
     trees: Ensemble
     settings: Mapping[str, Any] = field(default_factory=dict)
+    key: str = KEY
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
         """Load the model last saved to a folder, or the ``model_features`` and ``model_nodes`` tables in it."""
-        _, saved = VersionLog(spark, f"{folder}/versions").latest()
-        tables = f"{folder}/{saved['tables']}" if saved else folder
-        encoder, trees = run_together(spark, [partial(part.load, spark, tables) for part in (Encoder, Ensemble)])
-        return cls(encoder, trees, saved["settings"] if saved else {})
+        version = Folder(spark, version_in_force(spark, folder))
+        encoder, trees = run_together(spark, [partial(part.load, spark, version.path) for part in (Encoder, Ensemble)])
+        saved = version.read_json(_DESCRIPTION) if version.has(_DESCRIPTION) else {}
+        return cls(encoder, trees, saved.get("settings", {}), saved.get("key", KEY))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save trees, fills, codes, feature order and input schema together, in place of an earlier model.
+    @contextmanager
+    def saving(self, spark: SparkSession, folder: str) -> Iterator[str]:
+        """Write the model to a new subfolder, which the block may check and add to, and only then put it in force.
 
-        The tables go to a new subfolder that one commit puts in force. So a stream that starts
-        meanwhile, or after a save broke off, loads the earlier model whole.
+        A stream that starts meanwhile, or after the save or the block failed, loads the earlier model whole.
         """
         tables = f"tables-{uuid.uuid4().hex}"
-        run_together(spark, [partial(part.save, spark, f"{folder}/{tables}") for part in (self.encoder, self.trees)])
-        saved = {"tables": tables, "settings": self.settings, "input_schema": self.input_layout}
-        VersionLog(spark, f"{folder}/versions").add(saved)
+        version = Folder(spark, f"{folder}/{tables}")
+        run_together(spark, [partial(part.save, spark, version.path) for part in (self.encoder, self.trees)])
+        description = {"key": self.key, "settings": self.settings, "input_schema": self.message_layout}
+        version.write_json(_DESCRIPTION, description)
+        yield version.path
+        VersionLog(spark, f"{folder}/versions").add({"tables": tables})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save trees, fills, codes, feature order, input schema and key name together, in place of an earlier model."""
+        with self.saving(spark, folder):
+            pass
 
     @property
     def input_layout(self) -> Layout:
         """The key and the raw features, with their types."""
         return event_layout(self.encoder.layout)
 
+    @property
+    def spellings(self) -> dict[str, str]:
+        """The fields of :attr:`input_layout` that may have another name in messages."""
+        return {KEY: self.key}
+
+    @property
+    def message_layout(self) -> Layout:
+        return {self.key: "bigint"} | self.encoder.layout
+
     def trimmed(self) -> "FraudModel":
         """The model without the features that no tree tests. It gives the same scores from fewer columns."""
         return replace(self, encoder=self.encoder.only(self.trees.tested_features))

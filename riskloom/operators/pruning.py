@@ -15,5 +15,5 @@ def is_sparse(max_null_share: float = MAX_NULL_SHARE) -> Column:
 
 def sparse_columns(profile: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> list[str]:
     """The too-empty columns of a table, in its order, given its null counts. Key and label always stay."""
-    sparse = profile.where(is_sparse(max_null_share) & ~F.col("column_name").isin(KEY, LABEL))
+    sparse = profile.where(is_sparse(max_null_share) & ~F.lower("column_name").isin(KEY, LABEL))
     return [name for _, name in sorted(sparse.select("column_no", "column_name").collect())]

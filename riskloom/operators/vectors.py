@@ -1,9 +1,9 @@
 """Feature vectors: arrays of doubles that carry the name of each slot as MLlib metadata."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_sql, quote
@@ -35,3 +35,9 @@ def with_vector(rows: DataFrame, columns: Sequence[str], missing: Literal["keep"
         rows = rows.dropna(subset=[quote(name) for name in columns])
     vector = F.expr(array_sql(f"coalesce(double({quote(name)}), double('nan'))" for name in columns))
     return rows.select("*", vector.alias("features", metadata=slot_metadata(columns)))
+
+
+def feature_sum(columns: Iterable[str]) -> Column:
+    """The sum of a row's encoded features, as a checksum. A loop keeps the expression shallow."""
+    total = f"aggregate(CAST({array_sql(map(quote, columns))} AS array<double>), 0D, (total, value) -> total + value)"
+    return F.expr(total).alias("feature_sum")

@@ -1,26 +1,33 @@
-"""Fitting models. Trees vary a little with partitioning, so these tests check counts, invariants and quality."""
+"""Fitting models. No SQL can state the trees, so these tests check counts, invariants and quality."""
 
 import json
 import math
 import random
+import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.jobs.train import challenge_model_in_service, train_model
-from riskloom.model.boosting import Boosting
+from riskloom.model.boosting import Boosting, fit_trees
+from riskloom.model.encoder import Encoder, Feature
 from riskloom.model.experiments import backtest_by_week, grow_training_set, search_tree_sizes
-from riskloom.model.fraud_model import FraudModel
+from riskloom.model.fraud_model import FraudModel, version_in_force
 from riskloom.model.registry import ModelRegistry
-from riskloom.model.training import fit_model, modelling_rows
+from riskloom.model.training import Inputs, fit_model, is_held_out, key_spelling, modelling_rows
 from riskloom.operators.categories import TooManyCategoriesError
-from riskloom.operators.labels import MissingClassError
+from riskloom.operators.events import events_of
+from riskloom.operators.labels import MissingClassError, count_classes
 from riskloom.operators.sampling import in_training
 from riskloom.plans import streams, training
+from riskloom.plans.dataset import Dataset
 from riskloom.plans.dataset_sql import LABELLED_PAYMENTS, SCORED, key_draw, query
 from riskloom.plans.predictions_sql import SCORE_BATCH
 from riskloom.plans.preparation_sql import SELECT_FEATURES
 from riskloom.plans.streams_sql import SCORE_STREAM_RESTART
-from tests.support import INF, NAN, assert_rows, brute_force_pr_auc, open_tables, toy_model
+from riskloom.schema import feature_layout
+from tests.support import INF, NAN, assert_rows, brute_force_pr_auc, open_tables, recorded_plans, toy_model
 
 QUICK = Boosting(trees=2, max_depth=2)
 
@@ -71,8 +78,59 @@ def test_training_saves_manifests_and_a_report_and_learns_from_training_rows_alo
     assert run.model.encoder.features[1].fill_value == pytest.approx(training_mean)
     assert run.report["held_out_pr_auc"] > 0.9
     assert sum(split["total_rows"] for split in run.report["class_balance"]) == 400
-    assert json.loads((tmp_path / "report.json").read_text()) == run.report
-    assert {"event_raw_columns.csv", "final_columns.csv"} <= {path.name for path in (tmp_path / "manifests").iterdir()}
+    version = Path(version_in_force(spark, str(tmp_path)))
+    assert json.loads((version / "report.json").read_text()) == run.report
+    assert {"event_raw_columns.csv", "final_columns.csv"} <= {path.name for path in (version / "manifests").iterdir()}
+
+
+def test_a_run_that_fails_its_check_leaves_the_earlier_model_in_force(spark, inputs, tmp_path, monkeypatch):
+    toy_model().save(spark, str(tmp_path))
+    monkeypatch.setattr("riskloom.jobs.train.judge_scores", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        train_model(spark, *inputs, str(tmp_path), QUICK)
+    assert FraudModel.load(spark, str(tmp_path)).trees.nodes == toy_model().trees.nodes
+
+
+@pytest.mark.parametrize("form", ["table", "parquet", "csv"])
+@pytest.mark.parametrize(
+    ("key", "label", "settings"), [("TransactionID", "isFraud", Inputs()), ("Ref", "Bad", Inputs("ref", "BAD"))]
+)
+def test_key_and_label_are_never_features_however_they_are_spelled(spark, tmp_path, form, key, label, settings):
+    def source(name, *columns):
+        rows, path = spark.range(20).selectExpr(*columns), str(tmp_path / f"{name}.{form}")
+        return rows if form == "table" else rows.write.save(path, form, header=True) or path
+
+    transactions = source("t", f"id AS {key}", f"if(id = 0, 1, NULL) AS {label}", "id / 2 AS Amount")
+    rows = modelling_rows(spark, transactions, source("i", f"id AS {key.upper()}", "'x' AS Device"), settings)
+    assert feature_layout(dict(rows.dtypes)) == {"Amount": "double", "Device": "string"}
+    assert (key_spelling(rows), rows.select("transactionid", "label").collect()) == (key, [(0, 1.0)])
+
+
+def test_the_class_count_reads_only_the_label_of_the_training_side(spark, inputs):
+    rows = modelling_rows(spark, *inputs)
+    with recorded_plans(spark) as plans:
+        count_classes(rows.where(~is_held_out()))
+    assert "ReadSchema: struct<label:double>" in plans[0] and re.search("PartitionFilters: .*NOT _held_out", plans[0])
+
+
+def test_the_trees_do_not_depend_on_how_the_rows_arrive(spark, inputs):
+    # Without gaps there are no fills, whose last digits depend on the order of adding.
+    rows, deep = modelling_rows(spark, *inputs).drop("odd"), Boosting(trees=3)
+    noisy = rows.withColumn("label", F.expr("double(pmod(hash(transactionid), 3) = 0)"))
+    first, second = (fit_model(noisy.repartition(parts), deep).model for parts in (1, 7))
+    assert first.trees.nodes == second.trees.nodes and first.settings["partitions"] == 4
+
+
+def test_weightless_padding_and_clamped_infinities_move_no_split(table):
+    def splits(extreme, unused_categories):
+        amounts = [-extreme, *map(float, range(18)), extreme]
+        rows = [(key, float(key in (0, 4, 5, 19)), amount, "x") for key, amount in enumerate(amounts)]
+        rows = table("transactionid bigint, label double, amount double, device string", *rows)
+        device = Feature("device", "string", categories=("x", *map(str, range(unused_categories))))
+        trees = fit_trees(rows, 20, Encoder((Feature("amount", "double"), device)), 4.0, Boosting(trees=1)).ensemble
+        return [(node.node_path, sum(a <= node.threshold for a in amounts), node.node_value) for node in trees.nodes]
+
+    assert_rows(splits(INF, 100), splits(99.0, 0))
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -109,6 +167,7 @@ def test_samples_and_weeks_that_lack_a_class_get_no_area(spark, inputs):
     assert "transactionamt" in last_model.trees.tested_features
     backtest = backtest_by_week(rows, boosting=QUICK).collect()
     assert [(row.week_no, row.pr_auc is not None) for row in backtest] == [(1, False), (2, True), (3, True)]
+    assert all(week.pr_auc >= 2 * week.test_frauds / week.test_rows for week in backtest[1:])
 
 
 def test_of_equally_good_settings_the_smallest_is_chosen(spark, inputs):
@@ -163,7 +222,9 @@ def test_the_backtest_trains_on_earlier_weeks_only(spark, tiny_dir, tiny):
     week = "floor(transactiondt / 604800)::INT"
     latest = sorted(labelled(tiny, f"DISTINCT {week}", "transactiondt IS NOT NULL"))[-3:]
     expected = [(n, *class_counts(tiny, f"{week} < {n}"), *class_counts(tiny, f"{week} = {n}")) for (n,) in latest]
-    assert_rows(training.out_of_time_backtest(spark, tiny_dir).drop("pr_auc"), expected)
+    weeks = training.out_of_time_backtest(spark, tiny_dir).collect()
+    assert_rows([week[:-1] for week in weeks], expected)
+    assert all(0 <= week.pr_auc <= 1 if week.test_frauds else week.pr_auc is None for week in weeks)
 
 
 def test_retraining_judges_both_models_on_the_same_held_out_rows(spark, tiny_dir, tiny):
@@ -185,3 +246,13 @@ def test_a_model_swap_scores_each_event_once_with_the_model_of_its_time(spark, t
     assert [row[:4] for row in stored] == [(*event[:3], "saved" if event[3] == 1 else "new") for event in events]
     same_score = [math.isclose(row.p_fraud, event[5]) for row, event in zip(stored, events)]
     assert same_score == [row.model_tag == "saved" for row in stored]
+
+
+def test_with_enough_frauds_a_new_model_is_useful_and_flags_a_sensible_share(spark, data_root, tmp_path):
+    data = Dataset(spark, str(data_root / "sf0.1"))
+    run = train_model(spark, *data.training_paths(), str(tmp_path))
+    held_out, trained = run.report["class_balance"]
+    assert trained["frauds"] >= 150
+    assert run.report["held_out_pr_auc"] >= 2 * held_out["frauds"] / held_out["total_rows"]
+    for payments in (data.joined("test"), events_of(data.messages(), run.model.input_layout)):
+        assert 0.02 <= run.model.score(payments).selectExpr("avg(prediction)").first()[0] <= 0.6
