@@ -8,14 +8,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs.ingest import inspect_feed, merge_feeds, read_typed_csv
+from riskloom.jobs.ingest import Feed, inspect_feed, merge_feeds
+from riskloom.jobs.maintenance import RETENTION_DAYS, TARGET_FILE_BYTES, maintain_table
 from riskloom.jobs.predictions import append_predictions
-from riskloom.jobs.publish import publish_payments
+from riskloom.jobs.publish import publish_feed
+from riskloom.jobs.recovery import recover_rejects
 from riskloom.jobs.train import adopt_trees, challenge_model_in_service, train_model
 from riskloom.model.boosting import Boosting
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.registry import ModelRegistry
-from riskloom.operators.joins import attach_identity
+from riskloom.model.training import Inputs, joined_inputs
 from riskloom.plans import (
     evaluation,
     ingestion,
@@ -27,12 +29,11 @@ from riskloom.plans import (
     streams,
     training,
 )
-from riskloom.schema import KEY
+from riskloom.schema import KEY, LABEL, MERGED_LAYOUT, Layout, export_spellings
 from riskloom.session import job_session
-from riskloom.sources.csv_files import current_export
-from riskloom.sources.manifests import MAX_COLUMNS
-from riskloom.sources.sinks import AppendTable, CatalogTable, DatabaseTable, FolderTable
-from riskloom.sources.tables import is_table_path
+from riskloom.sources.catalogs import CatalogTable, DatabaseTable, ExistingTable
+from riskloom.sources.manifests import MAX_COLUMNS, resolve_type
+from riskloom.sources.sinks import AppendTable, FileTable, FolderTable
 from riskloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.landing import landing_stream
@@ -63,10 +64,29 @@ def _topic(args: argparse.Namespace) -> Topic:
     return FolderTopic(args.topic, **start)
 
 
+def _file_table(spark: SparkSession, name: str, args: argparse.Namespace) -> FileTable:
+    return CatalogTable(spark, name) if args.catalog else FolderTable(spark, name)
+
+
+def _spellings(args: argparse.Namespace) -> dict[str, str]:
+    presets = export_spellings(MERGED_LAYOUT) if args.export_spellings else {}
+    return presets | dict(args.spelling) | ({KEY: args.key} if args.key else {})
+
+
 def _predictions(spark: SparkSession, args: argparse.Namespace) -> AppendTable:
+    if args.existing:
+        return ExistingTable(spark, args.predictions, args.existing, _spellings(args))
     if args.database:
         return DatabaseTable(spark, args.predictions, args.database, dict(args.table_property))
-    return CatalogTable(spark, args.predictions) if args.catalog else FolderTable(spark, args.predictions)
+    return _file_table(spark, args.predictions, args)
+
+
+def _types(args: argparse.Namespace) -> Layout:
+    return {name: resolve_type(type_name) for name, type_name in args.type}
+
+
+def _inputs(args: argparse.Namespace) -> Inputs:
+    return Inputs(args.key, args.label, _types(args), args.multiline, args.rejects)
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> FraudModel:
@@ -82,24 +102,25 @@ def _run_stream(job: StreamJob, args: argparse.Namespace) -> None:
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the inferred types, nulls and sparse columns of a CSV feed."""
-    inspect_feed(spark, args.feed).orderBy("column_no").show(MAX_COLUMNS, truncate=False)
+    inspect_feed(spark, args.feed, args.multiline).orderBy("column_no").show(MAX_COLUMNS, truncate=False)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Join an identity and a transaction CSV feed into one CSV data set, and print where its files are."""
-    merge_feeds(spark, args.identities, args.transactions, args.output, args.join_column, args.rejects)
-    print(current_export(spark, args.output))
+    """Join an identity and a transaction CSV feed into one CSV data set."""
+    paths = args.identities, args.transactions, args.output
+    merge_feeds(spark, *paths, args.join_column, args.rejects, bool(args.multiline))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on CSV or Parquet inputs and save it to a folder."""
-    boosting = Boosting(trees=args.trees, max_depth=args.max_depth)
-    print(json.dumps(train_model(spark, args.transactions, args.identities, args.model, boosting).report, indent=2))
+    boosting = Boosting(trees=args.trees, max_depth=args.max_depth, partitions=args.partitions)
+    run = train_model(spark, args.transactions, args.identities, args.model, boosting, _inputs(args))
+    print(json.dumps(run.report, indent=2))
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn bare MLlib trees into a complete model, given the inputs that they were trained on."""
-    adopt_trees(spark, args.trees, args.transactions, args.identities, args.model)
+    adopt_trees(spark, args.trees, args.transactions, args.identities, args.model, _inputs(args))
 
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,31 +132,50 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model, and put it into service if it beats the one that is."""
     registry = ModelRegistry(spark, args.registry)
-    contest = challenge_model_in_service(spark, args.transactions, args.identities, registry, args.model)
+    sources = args.transactions, args.identities
+    contest = challenge_model_in_service(spark, *sources, registry, args.model, inputs=_inputs(args))
     print(json.dumps(contest._asdict(), indent=2))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish each row of a merged CSV data set as a JSON message."""
-    publish_payments(spark, args.merged, _topic(args))
+    """Publish each line of CSV files as a typed JSON message, once however often it is asked."""
+    model = FraudModel.load(spark, args.model) if args.model else None
+    key, types = (model.key, model.message_layout) if model else (args.key, {})
+    feed = Feed(args.files, key, types | _types(args), args.multiline)
+    publish_feed(spark, feed, _topic(args), args.state or f"{args.files.rstrip('/')}_published")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score CSV or Parquet inputs with a saved model and append the predictions."""
     model = _model(spark, args)
-    inputs = [
-        spark.read.parquet(path) if is_table_path(path) else read_typed_csv(spark, path, model.input_layout)
-        for path in (args.transactions, args.identities)
-    ]
-    payments = attach_identity(*inputs)
-    append_predictions(model.score_with_features(payments, KEY), model, _predictions(spark, args), args.load_id)
+    theirs = {name: name for name in model.input_layout} | model.spellings | _spellings(args)
+    types = {theirs[name]: data_type for name, data_type in model.input_layout.items()}
+    inputs = Inputs(theirs[KEY], types=types, multiline=args.multiline, rejects=args.rejects)
+    joined = joined_inputs(spark, args.transactions, args.identities, inputs)
+    ours = {spelling: name for name, spelling in theirs.items()}
+    scored = model.score_with_features(joined.toDF(*[ours.get(name, name) for name in joined.columns]), KEY)
+    append_predictions(scored, model, _predictions(spark, args), args.load_id)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a topic with a saved model and append the predictions, until stopped."""
     model, rejects = _model(spark, args), FolderTable(spark, args.rejects)
     destinations = _predictions(spark, args), rejects, args.checkpoint
-    _run_stream(scoring_stream(spark, _topic(args), model, *destinations, preview=args.preview), args)
+    job = scoring_stream(spark, _topic(args), model, *destinations, spellings=_spellings(args), preview=args.preview)
+    _run_stream(job, args)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the rejected messages whose key was only misspelled or mistyped, and record the others as settled."""
+    rejects, settled = FolderTable(spark, args.rejects), FolderTable(spark, args.settled)
+    recover_rejects(rejects, _model(spark, args), _predictions(spark, args), settled)
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a prediction table's closed days, and move old days to an archive."""
+    tables = [_file_table(spark, name, args) for name in (args.predictions, args.archive)]
+    for day in maintain_table(*tables, args.retention_days, args.target_file_bytes):
+        print(f"{day.score_date}: {day.state}, {day.files_before} files before and {day.files_after} after")
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +194,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Fraud scoring for card payments on Apache Spark.")
-    parser.set_defaults(start=None, database=None)
+    parser.set_defaults(start=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *positional: str) -> argparse.ArgumentParser:
@@ -164,15 +204,17 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(argument)
         return sub
 
-    command("inspect", _inspect, "feed")
+    inspection = command("inspect", _inspect, "feed")
     merge = command("merge", _merge, "identities", "transactions", "output")
     train = command("train", _train, "transactions", "identities", "model")
-    command("adopt", _adopt, "trees", "transactions", "identities", "model")
+    adopt = command("adopt", _adopt, "trees", "transactions", "identities", "model")
     command("promote", _promote, "model", "registry")
-    command("retrain", _retrain, "transactions", "identities", "model", "registry")
-    publish = command("publish", _publish, "merged", "topic")
+    retrain = command("retrain", _retrain, "transactions", "identities", "model", "registry")
+    publish = command("publish", _publish, "files", "topic")
     score = command("score", _score, "model", "transactions", "identities", "predictions")
     serve = command("serve", _serve, "model", "topic", "predictions", "rejects", "checkpoint")
+    recover = command("recover", _recover, "model", "rejects", "predictions", "settled")
+    maintain = command("maintain", _maintain, "predictions", "archive")
     land = command("land", _land, "topic", "output", "checkpoint")
     query = command("query", _query)
 
@@ -181,6 +223,18 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--rejects", help="where damaged lines go; by default beside the output")
     train.add_argument("--trees", type=int, default=Boosting.trees)
     train.add_argument("--max-depth", type=int, default=Boosting.max_depth)
+    train.add_argument("--partitions", type=int, help="tasks that share the training rows; saved with the model")
+    for sub in (inspection, merge, train, adopt, retrain, publish, score):
+        sub.add_argument("--multiline", action="store_true", default=None, help="CSV fields may span lines")
+    for sub in (train, adopt, retrain, publish):
+        sub.add_argument("--key", default=KEY, help="the key column, in any case")
+        sub.add_argument("--type", **repeated_pair, help="a CSV column's type, where it is not to be inferred")
+    for sub in (train, adopt, retrain):
+        sub.add_argument("--label", default=LABEL, help="the label column, in any case")
+    for sub in (train, adopt, retrain, score):
+        sub.add_argument("--rejects", help="where damaged CSV lines go")
+    publish.add_argument("--model", help="take key, names and types from this saved model")
+    publish.add_argument("--state", help="where damaged lines and receipts go; by default beside the files")
     for sub in (publish, serve, land):
         sub.add_argument("--kafka", metavar="SERVERS", help="the topic is on these brokers, not a folder")
         sub.add_argument("--kafka-option", **repeated_pair)
@@ -188,12 +242,19 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--start", help="'earliest' or 'latest'; applies to the first run only")
         sub.add_argument("--interval", default="0 seconds", help="the least time between micro-batches")
         sub.add_argument("--once", action="store_true", help="handle what has arrived, then stop")
-    for sub in (score, serve):
-        sub.add_argument("--registry", action="store_true", help="model names a registry; use its model in service")
+    for sub in (score, serve, recover, maintain):
         sub.add_argument("--catalog", action="store_true", help="predictions names a catalog table, not a folder")
+    for sub in (score, serve, recover):
+        sub.add_argument("--registry", action="store_true", help="model names a registry; use its model in service")
+        sub.add_argument("--database", metavar="PROVIDER", help="predictions names a table of this catalog plug-in")
+        sub.add_argument("--table-property", **repeated_pair)
+        sub.add_argument("--existing", metavar="JOURNAL", help="append to a table as it is; loads are noted here")
+        sub.add_argument("--key", help="the key's name in the input and in an existing table")
+        sub.add_argument("--spelling", **repeated_pair, help="a feature's name there")
+        sub.add_argument("--export-spellings", action="store_true", help="names there are like TransactionAmt and V1")
     score.add_argument("--load-id", help="a name for this load, under which it can be repeated safely")
-    serve.add_argument("--database", metavar="PROVIDER", help="predictions names a table of this catalog plug-in")
-    serve.add_argument("--table-property", **repeated_pair)
+    maintain.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
+    maintain.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
     serve.add_argument("--preview", type=int, default=0, help="predictions to print per micro-batch")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

@@ -6,6 +6,9 @@ A message holds an event if its value is exactly one well-formed UTF-8 JSON obje
 of a repeated one the last counts. A mistyped field is null and never costs the whole event.
 """
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +54,15 @@ def _with_repeats_cleared(text: Column) -> Column:
     return F.when(F.size(keys) > F.size(F.array_distinct(keys)), cleared).otherwise(text)
 
 
-def parse_messages(messages: DataFrame, fields: Layout) -> DataFrame:
+def parse_messages(messages: DataFrame, fields: Layout, spellings: Mapping[str, str] | None = None) -> DataFrame:
     """Add an ``event`` with the key and ``fields``, and the ``reason`` why a message holds none.
 
     The reason is ``empty``, ``malformed``, ``no_key`` or null. A flat, flawless message is parsed
     once; only the others get a closer look. Ask for just the fields you need: the rest are skipped.
+    ``spellings`` gives the names that the key or fields have in the messages, where those differ.
     """
-    layout = fields | {KEY: "bigint"}
+    ours = fields | {KEY: "bigint"}
+    layout = {(spellings or {}).get(name, name): data_type for name, data_type in ours.items()}
     decoded = F.try_validate_utf8(F.col("msg_value").cast("string"))
     text, attempt, is_plain = F.col("json_text"), F.col("attempt"), F.col("is_plain")
     event = F.when(is_plain, attempt).when(_is_one_object(text), _read(_with_repeats_cleared(text), layout))
@@ -71,7 +76,7 @@ def parse_messages(messages: DataFrame, fields: Layout) -> DataFrame:
         .withColumn("attempt", _read(text, layout))
         .withColumn("is_plain", attempt[_FLAW].isNull() & text.rlike(_ONLY_CLOSING_BRACE_IS_LAST))
         .withColumn("json_text", F.when(is_plain, text).otherwise(F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")))
-        .withColumn("event", evaluated_once(event))
+        .withColumn("event", evaluated_once(event.cast(f"struct<{ddl(ours | {_FLAW: 'string'})}>")))
         .withColumn("reason", reason)
         .drop("attempt", "is_plain")
     )
@@ -86,14 +91,45 @@ def flatten(parsed: DataFrame, *keep: str | Column) -> DataFrame:
     return parsed.select(*keep, "event.*").drop(_FLAW)
 
 
-def events_of(messages: DataFrame, fields: Layout) -> DataFrame:
+def events_of(messages: DataFrame, fields: Layout, spellings: Mapping[str, str] | None = None) -> DataFrame:
     """One flat row per event, with the position of its message."""
-    return flatten(parse_messages(messages, fields).where(holds_event()), *POSITION_LAYOUT)
+    return flatten(parse_messages(messages, fields, spellings).where(holds_event()), *POSITION_LAYOUT)
+
+
+def without_accepted_bytes(parsed: DataFrame) -> DataFrame:
+    """Parsed messages in a form that is cheap to keep: only the rejected ones still have their key and value."""
+    raw_if_rejected = [F.when(~holds_event(), F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
+    return parsed.select(*POSITION_LAYOUT, *raw_if_rejected, "reason", "event")
+
+
+def with_repaired_keys(parsed: DataFrame, key: str = KEY) -> DataFrame:
+    """Give a key to the events of ``no_key`` messages that only misspell or mistype it, and mark them ``recovered``.
 
+    The candidates are the top-level members named like ``key`` but for ASCII case and underscores.
+    A whole number below 2 ** 53 gives an id, and so does a text of digits. They must agree on one.
+    """
+    # With a letter put before every string, a member's text tells whether it was quoted.
+    marked = F.regexp_replace("json_text", rf'"({_STRING[1:]})', '"s$1')
+    members = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT_JSON))
+    spelling = rf"(?i)\As_*{'_*'.join(map(re.escape, key.replace('_', '')))}_*\z"
+    candidates = F.when(F.col("reason") == "no_key", F.filter(members, lambda member: member["key"].rlike(spelling)))
+
+    def is_last_of_its_name(member: Column, place: Column) -> Column:
+        return F.array_position(F.reverse("_candidates.key"), member["key"]) == F.size("_candidates") - place
+
+    def id_of(member: Column) -> Column:
+        text, number = member["value"], member["value"].try_cast("double")
+        quoted = F.when(text.rlike(r"\As[0-9]+\z"), F.substr(text, F.lit(2)).try_cast("bigint"))
+        return quoted.when((F.abs(number) < 2**53) & (number % 1 == 0), number.try_cast("bigint"))
 
-def rejects_of(messages: DataFrame) -> DataFrame:
-    """The messages without an event, unchanged and with their reason."""
-    return parse_messages(messages, {}).where(~holds_event()).select(*REJECT_LAYOUT)
+    ids = F.array_distinct(F.array_compact(F.transform(F.filter("_candidates", is_last_of_its_name), id_of)))
+    return (
+        parsed.withColumn("_candidates", evaluated_once(candidates))
+        .withColumn("_ids", evaluated_once(ids))
+        .withColumn("recovered", F.coalesce(F.size("_ids") == 1, F.lit(False)))
+        .withColumn("event", F.when(F.col("recovered"), F.col("event").withField(KEY, F.get("_ids", 0))))
+        .drop("_candidates", "_ids")
+    )
 
 
 def field_quality(messages: DataFrame, fields: Layout) -> DataFrame:

@@ -115,9 +115,7 @@ MESSAGES = """messages AS MATERIALIZED (
     FROM (SELECT *, TRY(decode(msg_value)) AS decoded FROM payment_messages)
 )"""
 
-EVENT_PAYMENTS = f"""{MESSAGES},
-payments AS (SELECT * FROM messages WHERE transactionid IS NOT NULL),
-members AS (
+EVENT_CELLS = """members AS (
     SELECT row_id, unnest(json_keys(body)) AS column_name, unnest(json_extract(body, '$.*')) AS member FROM payments
 ), cells AS (
     SELECT row_id, column_name, coalesce(member::VARCHAR IN ('null', 'NaN'), true) AS is_empty,
@@ -132,6 +130,10 @@ members AS (
     JOIN model_features USING (column_name) LEFT JOIN members USING (row_id, column_name)
 )"""
 
+EVENT_PAYMENTS = f"""{MESSAGES},
+payments AS (SELECT * FROM messages WHERE transactionid IS NOT NULL),
+{EVENT_CELLS}"""
+
 ENCODED = """encoded AS MATERIALIZED (
     SELECT row_id, column_name, slot, f.data_type = 'string' AND known.code IS NULL AS unseen,
         if(f.data_type = 'string', coalesce(known.code, f.size), coalesce(number, fill_value))::DOUBLE AS x

@@ -5,15 +5,20 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.scores import stored_score
+from riskloom.jobs.maintenance import maintain_table
 from riskloom.jobs.predictions import backfill_scores, latest_score_table, store_latest_scores
 from riskloom.model.diagnostics import alert_reasons
 from riskloom.operators.events import events_of
 from riskloom.operators.history import current_predictions, first_by_key
 from riskloom.plans.dataset import Dataset
 from riskloom.runtime import new_folder, shared_folder, spread
-from riskloom.schema import KEY
-from riskloom.sources.sinks import register_parquet
-from riskloom.sources.tables import table_path, write_table
+from riskloom.schema import KEY, SCORED_AT
+from riskloom.sources.catalogs import register_parquet
+from riskloom.sources.sinks import SCORE_DATE, FolderTable
+from riskloom.sources.tables import small_table, table_path, write_table
+
+_HOURS_PER_LOAD = 6
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +32,7 @@ def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that pushed each flagged event most toward fraud, for the analyst who gets it."""
     data = Dataset(spark, data_dir)
     model = data.model().trimmed()
-    events = events_of(spread(data.messages()), model.input_layout)
+    events = events_of(spread(data.messages()), model.input_layout, model.spellings)
     reasons = alert_reasons(model, events, ["msg_partition", "msg_offset", KEY])
     return reasons.select("msg_partition", "msg_offset", "reason_no", KEY, "column_name", "contribution")
 
@@ -59,3 +64,27 @@ def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     store_latest_scores(data.history(), table)
     backfill_scores(*data.inputs("test"), data.model(), table)
     return table.read()
+
+
+def maintain_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the prediction history by day in four loads, merge closed days and archive old ones, and count each day."""
+    history, folder = Dataset(spark, data_dir).history(), new_folder(spark, "maintained")
+    live, archive = FolderTable(spark, f"{folder}/live"), FolderTable(spark, f"{folder}/archive")
+    live.create_if_missing(dict(history.dtypes))
+    for first_hour in range(0, 24, _HOURS_PER_LOAD):
+        load = history.where(F.hour(SCORED_AT).between(first_hour, first_hour + _HOURS_PER_LOAD - 1))
+        live.append(load.withColumn("day", F.to_date(SCORED_AT)).hint("rebalance", "day"), f"from-hour-{first_hour}")
+
+    schema = "score_date date, state string, files_before int, files_after int"
+    days = small_table(spark, maintain_table(live, archive), schema)
+    totals = (
+        live.read()
+        .union(archive.read())
+        .groupBy(SCORE_DATE)
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count_distinct(KEY).alias("payments"),
+            F.zeroifnull(F.sum(stored_score())).alias("score_sum"),
+        )
+    )
+    return days.join(totals, SCORE_DATE).select(SCORE_DATE, "state", *totals.columns[1:], "files_before", "files_after")

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import quote
 from riskloom.jobs.delivery import score_delivery
 from riskloom.jobs.publish import publish_payments
+from riskloom.jobs.recovery import recover_rejects
 from riskloom.jobs.train import fit_and_save
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.training import modelling_rows
 from riskloom.operators.messages import describe_messages, without_non_finite
-from riskloom.operators.skew import hot_keys
 from riskloom.plans.dataset import Dataset
-from riskloom.runtime import estimated_bytes, new_folder, run_together
+from riskloom.runtime import new_folder, run_together
 from riskloom.schema import KEY, text_features
+from riskloom.sources.catalogs import CatalogTable, DatabaseTable, create_namespace
 from riskloom.sources.replay import Replay, replay_by_day, replay_by_offset
-from riskloom.sources.sinks import CatalogTable, DatabaseTable, FolderTable, create_namespace
+from riskloom.sources.sinks import FolderTable
 from riskloom.sources.tables import WIDE_FORMAT
 from riskloom.sources.topics import FolderTopic
 from riskloom.streaming.alerts import hourly_alert_stream, hourly_table
@@ -32,7 +33,6 @@ from riskloom.streaming.scoring import current_prediction_table, scoring_stream,
 RESTART_TIME = "2024-04-01 00:00:00"
 
 _MICRO_BATCHES = 3
-_INPUT_BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
 _P_FRAUD = "probability[1] AS p_fraud"
 _VALUE_BYTES = "octet_length(msg_value) AS value_bytes"
 
@@ -67,7 +67,7 @@ class _Run:
     def score(self, replay: Replay, model: FraudModel, tags: Mapping[str, str | int]) -> None:
         """Start the scoring stream anew, let it handle what has been delivered, and stop it."""
         topic, destinations = FolderTopic(replay.inbox), (self.table, self.rejects, self.progress)
-        scoring_stream(self.spark, topic, model, *destinations, store_features=False, tags=tags).drain()
+        scoring_stream(self.spark, topic, model, *destinations, tags=tags).drain()
 
 
 def _new_table_name() -> str:
@@ -93,6 +93,17 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.rejects.read().selectExpr("msg_partition", "msg_offset", "reason", _VALUE_BYTES)
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the topic's rejects, then score those whose key can be repaired, and list what became of each."""
+    data, run = Dataset(spark, data_dir), _Run.new(spark)
+    quarantine_stream(spark, data.topic(), run.rejects, run.progress).drain()
+    settled, position = FolderTable(spark, f"{run.folder}/settled"), ["msg_partition", "msg_offset"]
+    recover_rejects(run.rejects, data.model(), run.table, settled)
+    scores = run.table.read().selectExpr(*position, "prediction", _P_FRAUD)
+    outcomes = settled.read().selectExpr(*position, "reason", "recovered", f"repaired_key AS {KEY}")
+    return outcomes.join(scores, position, "left")
+
+
 def preprocess_microbatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the message stream into feature vectors with the saved model's frozen fills and vocabulary."""
     data, run = Dataset(spark, data_dir), _Run.new(spark)
@@ -180,24 +191,10 @@ def stream_merge_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run, inputs = _Run.new(spark), Dataset(spark, data_dir).inputs("test")
     cuts = [F.pmod(F.xxhash64(KEY, F.lit(side)), F.lit(_MICRO_BATCHES)) for side in range(len(inputs))]
-    by_size = sum(map(estimated_bytes, inputs)) // _INPUT_BYTES_PER_STATE_PARTITION
-    partitions = max(by_size, spark.sparkContext.defaultParallelism)
-    *replays, hot_transactions, hot_identities = run_together(
-        spark,
-        [partial(Replay, rows, cut) for rows, cut in zip(inputs, cuts)]
-        + [partial(hot_keys, rows, partitions) for rows in inputs],
-    )
-
+    replays = run_together(spark, [partial(Replay, rows, cut) for rows, cut in zip(inputs, cuts)])
     streams = [read_row_stream(spark, replay.inbox, dict(rows.dtypes)) for replay, rows in zip(replays, inputs)]
     topic = FolderTopic(run.output)
-    job = pairing_stream(
-        *streams,
-        topic,
-        run.progress,
-        state_partitions=partitions,
-        hot_transaction_keys=hot_transactions,
-        hot_identity_keys=hot_identities,
-    )
+    job = pairing_stream(*streams, topic, run.progress)
 
     def deliver(delivery_no: int) -> None:
         for replay in replays:
@@ -230,7 +227,7 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: fit_and_save(modelling_rows(spark, *data.training_paths()), model_folder),
-            lambda: publish_payments(spark, payments, topic),
+            lambda: publish_payments(payments, topic),
         ],
     )
     saved, published = FraudModel.load(spark, model_folder), FolderTopic.from_archive(spark, topic.path, batches=2)

@@ -1,6 +1,6 @@
 """The final results of :mod:`riskloom.plans.streams` in DuckDB SQL, which knows no micro-batches."""
 
-from riskloom.plans.dataset_sql import CSV_PAYMENTS, ENCODED, EVENT_PAYMENTS, MESSAGES, SCORED, cell, query
+from riskloom.plans.dataset_sql import CSV_PAYMENTS, ENCODED, EVENT_CELLS, EVENT_PAYMENTS, MESSAGES, SCORED, cell, query
 from riskloom.plans.messaging_sql import PUBLISHED
 from riskloom.plans.streams import RESTART_TIME
 
@@ -94,3 +94,26 @@ STREAM_MERGE_PUBLISH = query(
 REPLAY_FILES_TO_PREDICTIONS = query(
     CSV_PAYMENTS, SCORED, select="SELECT transactionid, prediction, p_fraud FROM scored"
 )
+
+RECOVER_REJECTED_MESSAGES = query(
+    MESSAGES,
+    """rejected AS (SELECT * EXCLUDE (transactionid) FROM messages WHERE transactionid IS NULL
+), candidates AS (
+    SELECT row_id, member ->> '$' AS spelled, TRY_CAST(spelled AS DOUBLE) AS number,
+        CASE WHEN json_type(member) = 'VARCHAR'
+            THEN if(regexp_full_match(spelled, '[0-9]+'), TRY_CAST(spelled AS BIGINT), NULL)
+            WHEN abs(number) < 2 ** 53 AND number = trunc(number) THEN number::BIGINT END AS id
+    FROM (SELECT row_id, unnest(json_keys(body)) AS name, unnest(json_extract(body, '$.*')) AS member FROM rejected)
+    WHERE lower(replace(name, '_', '')) = 'transactionid'
+), repairs AS (
+    SELECT row_id, min(id) AS transactionid FROM candidates GROUP BY row_id HAVING count(DISTINCT id) = 1
+), payments AS (SELECT * FROM rejected JOIN repairs USING (row_id))""",
+    EVENT_CELLS,
+    SCORED,
+    select="""
+SELECT msg_partition, msg_offset,
+    CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty' WHEN body IS NULL THEN 'malformed'
+        ELSE 'no_key' END AS reason,
+    transactionid IS NOT NULL AS recovered, transactionid, prediction, p_fraud
+FROM rejected LEFT JOIN (SELECT row_id, transactionid, prediction, p_fraud FROM scored) USING (row_id)""",
+)

@@ -8,8 +8,8 @@ from riskloom.model.fraud_model import FraudModel
 from riskloom.operators.events import events_of
 from riskloom.operators.merging import keep_greatest
 from riskloom.runtime import cached
-from riskloom.schema import Layout
-from riskloom.sources.keyed import KeyedTable
+from riskloom.schema import Layout, find_column
+from riskloom.sources.keyed import Bucketing, KeyedTable
 from riskloom.sources.topics import Topic
 from riskloom.streaming.job import StreamJob
 
@@ -28,7 +28,7 @@ _STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 
 def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`hourly_alert_stream` maintains."""
-    return KeyedTable(spark, path, _HOURLY_LAYOUT, neighbourhood="year(window_start)")
+    return KeyedTable(spark, path, _HOURLY_LAYOUT, Bucketing("year(window_start)"))
 
 
 def hourly_alert_stream(spark: SparkSession, topic: Topic, model: FraudModel, path: str, checkpoint: str) -> StreamJob:
@@ -37,11 +37,12 @@ def hourly_alert_stream(spark: SparkSession, topic: Topic, model: FraudModel, pa
     There is no watermark, because an event must count however late it comes. The state grows with
     the calendar, by one row an hour, and not with the traffic.
     """
+    amount = find_column(model.input_layout, "transactionamt") or "transactionamt"
     model = model.trimmed()
     table = hourly_table(spark, path)
     table.create_if_missing()
 
-    events = events_of(topic.subscribe(spark, checkpoint), model.input_layout | {"transactionamt": "double"})
+    events = events_of(topic.subscribe(spark, checkpoint), model.input_layout | {amount: "double"}, model.spellings)
     alert = is_alert(F.col("p_fraud"))
     hours = (
         model.score(events, "msg_time", "transactionamt AS amount")

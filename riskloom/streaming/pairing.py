@@ -1,17 +1,19 @@
 """Merging transaction and identity rows as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import ddl, quote
 from riskloom.operators.messages import to_messages
-from riskloom.operators.skew import PLACE, salted_join
+from riskloom.operators.skew import PLACE, join_in_shares
 from riskloom.schema import KEY, Layout
 from riskloom.sources.files import Folder
+from riskloom.sources.tables import file_stream
 from riskloom.sources.topics import Topic
 from riskloom.streaming.job import StreamJob
 
+TRANSACTION_SHARES = 8
+
 # Rows may wait for a partner for ever, so they are kept on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,7 +25,7 @@ _STATE_ON_DISK = {
 
 def read_row_stream(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The Parquet files that appear under ``path``, as a stream with a declared schema."""
-    return spark.readStream.schema(ddl(layout)).parquet(path, recursiveFileLookup=True)
+    return file_stream(spark, ddl(layout)).parquet(path)
 
 
 def _packed(rows: DataFrame, side: str) -> DataFrame:
@@ -39,20 +41,19 @@ def pairing_stream(
     topic: Topic,
     checkpoint: str,
     *,
-    state_partitions: int,
-    hot_transaction_keys: Sequence[int] = (),
-    hot_identity_keys: Sequence[int] = (),
+    transaction_shares: int = TRANSACTION_SHARES,
+    identity_shares: int = 1,
 ) -> StreamJob:
     """Publish each pair of rows from two :func:`read_row_stream` inputs that share a key, once.
 
-    Either side may come first by any span. A stream cannot be probed in advance, so the rows of
-    the keys named as hot are salted over all partitions. The options decide where waiting rows
-    lie, so those of the first run stay in force for the life of the checkpoint.
+    Either side may come first by any span. Nobody knows which key will turn hot, so the rows of
+    every key are dealt to a fixed number of shares, and the other side's are copied to each.
+    Identity rows are the narrow ones, so by default only they are copied. The shares decide where
+    waiting rows lie, so those of the first run stay in force for the life of the checkpoint.
     """
     spark = transactions.sparkSession
-    salting = state_partitions, [list(hot_transaction_keys), list(hot_identity_keys)]
-    partitions, hot = Folder(spark, checkpoint).remember("salting.json", lambda: salting)
+    counts = Folder(spark, checkpoint).remember("shares.json", lambda: [transaction_shares, identity_shares])
     sides = _packed(transactions, "payment"), _packed(identities, "device")
-    pairs = salted_join(sides, hot, partitions).select(KEY, "payment.*", "device.*")
-    settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
-    return StreamJob(spark, topic.stream_writer(to_messages(pairs)), checkpoint, settings)
+    pairs = join_in_shares(sides, [F.lit(count) if count > 1 else None for count in counts])
+    messages = to_messages(pairs.select(KEY, "payment.*", "device.*"))
+    return StreamJob(spark, topic.stream_writer(messages), checkpoint, _STATE_ON_DISK)

@@ -2,12 +2,12 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.events import REJECT_LAYOUT, flatten, holds_event, parse_messages
+from riskloom.operators.events import REJECT_LAYOUT, flatten, holds_event, parse_messages, without_accepted_bytes
 from riskloom.runtime import cached, run_together
 from riskloom.schema import POSITION_LAYOUT, Layout
 from riskloom.sources.files import Folder
@@ -23,7 +23,13 @@ EventHandler = Callable[[DataFrame, str], None]
 
 
 def route_events(
-    spark: SparkSession, topic: Topic, fields: Layout, handle: EventHandler, rejects: AppendTable, checkpoint: str
+    spark: SparkSession,
+    topic: Topic,
+    fields: Layout,
+    handle: EventHandler,
+    rejects: AppendTable,
+    checkpoint: str,
+    spellings: Mapping[str, str] | None = None,
 ) -> StreamJob:
     """A stream that calls ``handle(events, load_id)`` for each micro-batch that has events.
 
@@ -33,9 +39,7 @@ def route_events(
     rejects.create_if_missing(REJECT_LAYOUT)
     # Batch numbers start again with every checkpoint, so alone they would not name a load.
     stream_id = Folder(spark, checkpoint).remember("stream_id.json", lambda: uuid.uuid4().hex)
-    raw_if_rejected = [F.when(~holds_event(), F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
-    parsed = parse_messages(topic.subscribe(spark, checkpoint), fields)
-    parsed = parsed.select(*POSITION_LAYOUT, "reason", "event", *raw_if_rejected)
+    parsed = without_accepted_bytes(parse_messages(topic.subscribe(spark, checkpoint), fields, spellings))
 
     def route(batch: DataFrame, batch_no: int) -> None:
         load_id = f"{stream_id}-{batch_no}"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.model.fraud_model import FraudModel
 from riskloom.operators.merging import keep_greatest
-from riskloom.schema import KEY, POSITION_LAYOUT, Layout
-from riskloom.sources.keyed import KeyedTable
+from riskloom.schema import KEY, ORIGIN_LAYOUT, POSITION_LAYOUT, Layout
+from riskloom.sources.keyed import Bucketing, KeyedTable
 from riskloom.sources.manifests import prediction_layout
 from riskloom.sources.sinks import AppendTable
 from riskloom.sources.topics import Topic
@@ -34,41 +34,46 @@ def scoring_stream(
     rejects: AppendTable,
     checkpoint: str,
     *,
-    store_features: bool = True,
+    spellings: Mapping[str, str] | None = None,
     tags: Mapping[str, str | int] | None = None,
     preview: int = 0,
 ) -> StreamJob:
-    """Append one prediction per event, with the position of its message. Nothing is refitted.
+    """Append one prediction per event, with its encoded features and its message's position. Nothing is refitted.
+
+    The table is created by day, or gains the columns that this model and these tags bring.
 
     Args:
-        store_features: Also store every encoded feature. Without them, only the fields that the
-            trees test are parsed.
+        spellings: The names that the key and features have in messages, where they are not the model's.
         tags: Constant columns to record with each prediction, such as the model's name.
         preview: Print the first that many predictions of each micro-batch.
     """
     tags = tags or {}
-    model = model if store_features else model.trimmed()
-    score = model.score_with_features if store_features else model.score
     tag_layout = {name: "int" if isinstance(value, int) else "string" for name, value in tags.items()}
-    stored_features = model.encoder.layout if store_features else {}
-    predictions.create_if_missing(prediction_layout(stored_features) | POSITION_LAYOUT | tag_layout)
+    predictions.make_room(prediction_layout(model.encoder.layout) | tag_layout, extras=ORIGIN_LAYOUT)
 
     def append(events: DataFrame, load_id: str) -> None:
-        scored = score(events, KEY, *POSITION_LAYOUT).withColumns({name: F.lit(value) for name, value in tags.items()})
+        scored = model.score_with_features(events, KEY, *POSITION_LAYOUT)
         if preview:
             scored.select(KEY, "prediction", "probability").orderBy(KEY).show(preview, truncate=False)
-        predictions.append(scored, load_id)
+        predictions.append(scored.withColumns({name: F.lit(value) for name, value in tags.items()}), load_id)
 
-    return route_events(spark, topic, model.input_layout, append, rejects, checkpoint)
+    spellings = {**model.spellings, **(spellings or {})}
+    return route_events(spark, topic, model.input_layout, append, rejects, checkpoint, spellings)
 
 
-def current_prediction_table(spark: SparkSession, path: str) -> KeyedTable:
+def current_prediction_table(spark: SparkSession, path: str, bucketing: Bucketing = Bucketing()) -> KeyedTable:
     """The table that :func:`upsert_stream` maintains."""
-    return KeyedTable(spark, path, _CURRENT_LAYOUT)
+    return KeyedTable(spark, path, _CURRENT_LAYOUT, bucketing)
 
 
 def upsert_stream(
-    spark: SparkSession, topic: Topic, model: FraudModel, path: str, rejects: AppendTable, checkpoint: str
+    spark: SparkSession,
+    topic: Topic,
+    model: FraudModel,
+    path: str,
+    rejects: AppendTable,
+    checkpoint: str,
+    bucketing: Bucketing = Bucketing(),
 ) -> StreamJob:
     """Keep the prediction of each payment's latest event, whatever the order of arrival.
 
@@ -76,10 +81,10 @@ def upsert_stream(
     same however often it is done, so a repeated micro-batch changes nothing.
     """
     model = model.trimmed()
-    table = current_prediction_table(spark, path)
+    table = current_prediction_table(spark, path, bucketing)
     table.create_if_missing()
 
     def upsert(events: DataFrame, _load_id: str) -> None:
         table.merge(model.score(events, KEY, *POSITION_LAYOUT), keep_greatest)
 
-    return route_events(spark, topic, model.input_layout, upsert, rejects, checkpoint)
+    return route_events(spark, topic, model.input_layout, upsert, rejects, checkpoint, model.spellings)

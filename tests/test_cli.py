@@ -11,21 +11,26 @@ def test_csv_files_go_through_training_merging_publishing_and_scoring(spark, tmp
     def run(command, *paths, options=()):
         main([command, *[str(tmp_path / path) for path in paths], *options])
 
-    transactions = [f"{key},{int(key % 5 == 0)},{500 if key % 5 == 0 else key}.5" for key in range(60)]
-    (tmp_path / "t.csv").write_text("\n".join(["TransactionID,isFraud,TransactionAmt", *transactions]))
+    transactions = [f"{key},{int(key % 5 == 0)},9.5,{500 if key % 5 == 0 else key}.5" for key in range(60)]
+    transactions += ["60,0,n/a,n/a", "61,0"]
+    (tmp_path / "t.csv").write_text("\n".join(["TransactionID,isFraud,TransactionAmt,Velocity", *transactions]))
     identities = [f'{key},"a,{key % 3}"' for key in range(50)]
     (tmp_path / "i.csv").write_text("\n".join(["TransactionID,DeviceInfo", *identities]))
 
     run("inspect", "t.csv")
-    assert "|transactionamt|2        |double" in capsys.readouterr().out
+    assert "|isFraud       |1        |int" in capsys.readouterr().out
     run("train", "t.csv", "i.csv", "model", options=["--trees", "2", "--max-depth", "1"])
     assert '"held_out_pr_auc": 1.0' in capsys.readouterr().out
     run("merge", "i.csv", "t.csv", "merged")
     run("publish", "merged", "topic")
+    run("publish", "merged", "topic", options=["--model", str(tmp_path / "model")])
     run("land", "topic", "archive", "landing-progress", options=["--once"])
     run("promote", "model", "registry")
     run("serve", "registry", "archive", "streamed", "rejects", "progress", options=["--once", "--registry"])
     run("score", "model", "t.csv", "i.csv", "direct")
+    run("recover", "model", "rejects", "streamed", "settled")
+    run("maintain", "streamed", "old")
+    assert ": open" in capsys.readouterr().out
 
     streamed, direct = (FolderTable(spark, str(tmp_path / name)).read() for name in ("streamed", "direct"))
     assert_rows(streamed.select(direct.columns), direct.collect())

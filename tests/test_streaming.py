@@ -1,14 +1,23 @@
 """Restarts, crashes and late messages. All messages here are made up for the tests."""
 
 import json
+import os
+import time
+from dataclasses import replace
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.functions.sql import ddl
+from riskloom.jobs.delivery import score_delivery
+from riskloom.jobs.recovery import recover_rejects
+from riskloom.model.encoder import Encoder, Feature
 from riskloom.schema import MESSAGE_LAYOUT
+from riskloom.sources.catalogs import CatalogTable
 from riskloom.sources.sinks import FolderTable
 from riskloom.sources.topics import FolderTopic
 from riskloom.streaming.alerts import hourly_alert_stream, hourly_table
@@ -56,6 +65,11 @@ def progress(tmp_path):
     return str(tmp_path / "progress")
 
 
+def backdate_newest(folder, days=30):
+    newest = max(Path(folder).glob("*.parquet"), key=os.path.getmtime)
+    os.utime(newest, (time.time() - days * 86_400,) * 2)
+
+
 def keys(table):
     return sorted(row.transactionid for row in table.read().collect())
 
@@ -66,17 +80,77 @@ def test_predictions_hold_the_encoded_features_and_rejects_the_raw_message(
     send(payment(1, None, "tablet"), b"\xff")
     scoring_stream(spark, topic, toy_model(), output, rejects, progress, tags={"model_tag": "toy"}, preview=5).drain()
     score = p_fraud(-0.7)
-    assert_rows(output.read(), [(1, 0.0, [1 - score, score], 50.0, 7.0, 2.0, 0, 0, NOON, "toy")])
+    stored = output.read().where("score_date = date(scored_at)").drop("scored_at", "score_date")
+    assert_rows(stored, [(1, 0.0, [1 - score, score], 50.0, 7.0, 2.0, "toy", 0, 0, NOON)])
     assert_rows(rejects.read(), [(0, 1, NOON, b"3", b"\xff", "malformed")])
     assert "|transactionid|prediction|" in capsys.readouterr().out
 
 
+def test_a_late_file_with_an_old_date_is_scored(spark, topic, send, output, rejects, progress):
+    job = scoring_stream(spark, topic, toy_model(), output, rejects, progress)
+    send(payment(1))
+    job.drain()
+    send(payment(2))
+    backdate_newest(topic.path)
+    job.drain()
+    assert keys(output) == [1, 2]
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_swap_to_other_features_loses_no_column(spark, topic, send, output, rejects, progress, tmp_path, in_catalog):
+    output, old = CatalogTable(spark, f"{tmp_path.name}.predictions") if in_catalog else output, toy_model()
+    new = replace(old, encoder=Encoder((*old.trimmed().encoder.features, Feature("velocity", "double"))), key="Ref")
+    send(payment(1))
+    scoring_stream(spark, topic, old, output, rejects, progress).drain()
+    send(b'{"Ref": 2, "Speed": 9}')
+    options = {"tags": {"model_tag": "new"}, "spellings": {"velocity": "Speed"}}
+    scoring_stream(spark, topic, new, output, rejects, progress, **options).drain()
+    stored = output.read().select("transactionid", "card1", "velocity", "model_tag")
+    assert_rows(stored, [(1, 7.0, None, None), (2, None, 9.0, "new")])
+
+
+def test_a_retried_delivery_changes_no_count(spark, output, tmp_path):
+    (tmp_path / "t.csv").write_text("TransactionID,TransactionAmt,card1\n1,500,1\n2,n/a,1\ncut\n")
+    (tmp_path / "i.csv").write_text("TransactionID,DeviceInfo\n1,phone\n2,phone\n")
+    for _ in range(2):
+        score_delivery(spark, str(tmp_path / "i.csv"), str(tmp_path / "t.csv"), toy_model(), output, str(tmp_path))
+        assert_rows(output.read().select("transactionid", "prediction"), [(1, 1.0), (2, 0.0)])
+        assert FolderTable(spark, str(tmp_path / "merged_rejects" / "transaction")).read().count() == 1
+
+
+def test_rejects_with_one_repairable_key_are_scored_once(spark, topic, send, output, rejects, progress, monkeypatch):
+    cases = {
+        b'{"Transaction_ID": 12.0, "transactionamt": 500, "card1": NaN}': 12,
+        b'{"transactionid": "013", "TRANSACTIONID": 1.3e1, "_transactionid": "x"}': 13,
+        b'{"TransactionID": 1, "TransactionID": -14}': -14,
+        b'{"\\u0054ransactionid": "9007199254740992"}': 2**53,
+        b'{"TransactionID": 9007199254740992}': None,
+        b'{"transactionid": "1", "TransactionID": 2}': None,
+        b'{"transactionid": "12.0", "TransactionID": 1.5, "transaction_id": true, "a": {"transactionid": 1}}': None,
+        b'{"transactionid": "-1", "TransactionID": "99999999999999999999", "note": "\\"transactionid\\": 1"}': None,
+        b'{"TransactionID": 1': None,
+    }
+    job = scoring_stream(spark, topic, toy_model(), output, rejects, progress)
+    settled, (first, *later) = FolderTable(spark, f"{progress}-settled"), cases
+    send(first)
+    job.drain()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(output, "reveal", lambda load_id: 1 / 0)
+        recover_rejects(rejects, toy_model(), output, settled)
+    send(*later)
+    job.drain()
+    for _ in range(2):
+        recover_rejects(rejects, toy_model(), output, settled)
+    assert_rows(settled.read().select("msg_value", "repaired_key"), cases.items())
+    assert_rows(output.read().select("transactionid", "prediction"), [(12, 1.0), (13, 0.0), (-14, 0.0), (2**53, 0.0)])
+
+
 def test_a_micro_batch_without_events_writes_no_predictions(spark, topic, send, output, rejects, progress, tmp_path):
     job = scoring_stream(spark, topic, toy_model(), output, rejects, progress)
     for values in ([], [b"ping"]):
         send(*values)
         job.drain()
-    assert [len(list((tmp_path / name).glob("load_id=*"))) for name in ("output", "rejects")] == [0, 1]
+    assert [len(list((tmp_path / name).glob("_loads/*"))) for name in ("output", "rejects")] == [0, 1]
 
 
 @pytest.mark.parametrize("failing", ["output", "rejects"])
@@ -170,16 +244,37 @@ def test_rows_wait_for_their_partner_across_restarts_and_each_pair_is_published_
         {"amounts": [(1, 10)] * 20 + [(3, 30)], "devices": [(2, 200), (1, 100)]},
         {"amounts": [(2, 20)], "devices": [(1, 101), (4, 400)]},
     ]
-    first_run = {"state_partitions": 2, "hot_transaction_keys": [1, 2], "hot_identity_keys": [1]}
-    for delivery, options in zip(deliveries, [first_run, {"state_partitions": 3}]):
+    first_run = {"transaction_shares": 3, "identity_shares": 2}
+    for delivery, options in zip(deliveries, [first_run, {}]):
         for side, rows in delivery.items():
             table(ddl(layouts[side]), *rows).coalesce(1).write.parquet(str(tmp_path / side), "append")
+            if options is not first_run:
+                backdate_newest(tmp_path / side)
         streams = [read_row_stream(spark, str(tmp_path / side), layout) for side, layout in layouts.items()]
         pairing_stream(*streams, topic, progress, **options).drain()
     pairs = [json.loads(row.msg_value).values() for row in topic.read(spark).collect()]
     assert_rows(pairs, [(1, 10, 100)] * 20 + [(1, 10, 101)] * 20 + [(2, 20, 200)])
 
 
+def test_a_key_that_turns_hot_after_the_start_is_spread(spark, progress, tmp_path):
+    topic, sides = FolderTopic(str(tmp_path / "pairs")), ("amounts", "devices")
+    for sizes in [(0, 1), (4000, 0)]:
+        for side, size in zip(sides, sizes):
+            rows = spark.range(size, numPartitions=1).selectExpr("7L AS transactionid", f"1 AS {side}")
+            rows.write.parquet(str(tmp_path / side), "append")
+        streams = [read_row_stream(spark, str(tmp_path / s), {"transactionid": "bigint", s: "int"}) for s in sides]
+        pairing_stream(*streams, topic, progress).drain()
+    pairs_per_task = [pq.read_metadata(path).num_rows for path in (tmp_path / "pairs").glob("*.parquet")]
+    assert sum(pairs_per_task) == 4000 and max(pairs_per_task) < 2000
+
+
+def test_a_partitioned_archive_streams_where_it_lies(spark, table, tmp_path):
+    messages = table(ddl(MESSAGE_LAYOUT), *[(0, key, NOON, None, payment(key)) for key in range(6)])
+    messages.selectExpr("*", "msg_offset AS day").write.parquet(str(tmp_path / "archive"), partitionBy="day")
+    archive = FolderTopic.from_archive(spark, str(tmp_path / "archive"), batches=3)
+    assert archive.path.startswith(str(tmp_path)) and (archive.files_per_batch, archive.read(spark).count()) == (2, 6)
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_an_archive_of_any_number_of_files_streams_in_several_micro_batches(
     spark, topic, send, output, rejects, progress, tmp_path, files
@@ -189,4 +284,4 @@ def test_an_archive_of_any_number_of_files_streams_in_several_micro_batches(
     archive = FolderTopic.from_archive(spark, topic.path, batches=3)
     scoring_stream(spark, archive, toy_model(), output, rejects, progress).drain()
     assert keys(output) == list(range(35))
-    assert len(list((tmp_path / "output").glob("load_id=*"))) >= 3
+    assert len(list((tmp_path / "output").glob("_loads/*"))) >= 3
