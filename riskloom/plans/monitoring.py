@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.encoder import FEATURES_TABLE
+from riskloom.model.serving_skew import compare_with_sources
 from riskloom.operators.columnwise import union_all
 from riskloom.operators.drift import compare_categories, compare_numbers, compare_scores, new_categories
+from riskloom.operators.events import events_of
 from riskloom.operators.history import alerts_per_day, risk_per_card, top_alerts_per_day
+from riskloom.operators.velocity import card_use
 from riskloom.plans.dataset import PERIODS, Dataset
+from riskloom.runtime import spread
 from riskloom.schema import KEY, text_features
 
 
@@ -27,6 +31,20 @@ def card_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_per_card(data.history(), union_all(payments))
 
 
+def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every payment, how heavily its card was used just before, so that bursts and unusual amounts stand out."""
+    data, needed = Dataset(spark, data_dir), (KEY, "card1", "transactiondt", "transactionamt")
+    return card_use(union_all(data.table(f"{period}_transaction").select(*needed) for period in PERIODS))
+
+
+def audit_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the model saw something else in a message than in the payment's source row, and whether that mattered."""
+    data = Dataset(spark, data_dir)
+    model = data.model()
+    events = events_of(spread(data.messages()), model.input_layout, model.spellings)
+    return compare_with_sources(model, events, data.joined("test"))
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's score distribution on new payments against that on the training period."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of :mod:`riskloom.plans.monitoring` in DuckDB SQL."""
 
-from riskloom.plans.dataset_sql import ALL_PAYMENTS, ENCODED, HISTORY, SCORED, TEST_PAYMENTS, query
+from riskloom.plans.dataset_sql import ALL_PAYMENTS, ENCODED, EVENT_PAYMENTS, HISTORY, SCORED, TEST_PAYMENTS, query
 
 DAILY_ALERTS = query(
     HISTORY,
@@ -88,3 +88,40 @@ SELECT column_name, coalesce(value, 'UNKNOWN') AS category, count(*) AS row_coun
     count(*) / (SELECT count(*) FROM payments) AS row_share
 FROM cells JOIN encoded USING (row_id, column_name) WHERE unseen GROUP BY column_name, category""",
 )
+
+CARD_VELOCITY = """
+WITH payments AS (
+    SELECT transactionid, min(card1) AS card1, min(transactiondt) AS transactiondt,
+        max(transactionamt) FILTER (isfinite(transactionamt)) AS amount
+    FROM (FROM train_transaction UNION ALL BY NAME FROM test_transaction) GROUP BY transactionid
+), gaps AS (
+    SELECT p.transactionid, p.transactiondt::BIGINT - h.transactiondt AS gap, h.amount
+    FROM payments p LEFT JOIN payments h ON h.card1 = p.card1 AND h.transactiondt < p.transactiondt
+    WHERE p.card1 IS NOT NULL AND p.transactiondt IS NOT NULL
+)
+SELECT * FROM payments LEFT JOIN (
+    SELECT transactionid, count(*) FILTER (gap <= 3600) AS count_1h, count(*) FILTER (gap <= 86400) AS count_24h,
+        count(*) FILTER (gap <= 604800) AS count_7d, coalesce(sum(amount) FILTER (gap <= 86400), 0) AS amount_24h,
+        min(gap) AS seconds_since_last, avg(amount) AS usual_amount
+    FROM gaps GROUP BY transactionid) USING (transactionid)"""
+
+
+def _as_seen(payments: str, *columns: str) -> str:
+    """The scored payments, each with its encoded features in the order of their names."""
+    shown = ", ".join(["transactionid", "p_fraud", *columns])
+    vector = "list(column_name ORDER BY column_name) AS names, list(x ORDER BY column_name) AS vector"
+    select = f"SELECT {shown}, {vector} FROM scored JOIN encoded USING (row_id) GROUP BY row_id, {shown}"
+    return query(payments, SCORED, select=select)
+
+
+AUDIT_SERVING_SKEW = f"""
+SELECT msg_partition, msg_offset, transactionid, len(changed)::INT AS changed_count,
+    coalesce(array_to_string(changed, ','), '') AS changed_features, p_event, p_source,
+    (p_event > 0.5) <> (p_source > 0.5) AS flipped
+FROM (
+    SELECT msg_partition, msg_offset, transactionid, e.p_fraud AS p_event, s.p_fraud AS p_source,
+        [slot[1] FOR slot IN list_zip(e.names, e.vector, s.vector) IF slot[2] <> slot[3]] AS changed
+    FROM ({_as_seen(EVENT_PAYMENTS, "msg_partition", "msg_offset")}) e
+    JOIN ({_as_seen(TEST_PAYMENTS)}) s USING (transactionid))
+QUALIFY row_number() OVER (
+    PARTITION BY msg_partition, msg_offset ORDER BY changed_count, changed_features, p_source) = 1"""

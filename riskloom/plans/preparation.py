@@ -32,9 +32,11 @@ CORE_FEATURES = (
 )
 
 
-def drop_sparse_columns(spark: SparkSession, data_dir: str, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
+def drop_sparse_columns(
+    spark: SparkSession, data_dir: str, max_null_share: float = MAX_NULL_SHARE, folder: str | None = None
+) -> DataFrame:
     """Store both training inputs without their nearly empty columns, and list the columns that stay."""
-    data, folder = Dataset(spark, data_dir), new_folder(spark, "pruned")
+    data, folder = Dataset(spark, data_dir), folder or new_folder(spark, "pruned")
 
     def prune(name: str) -> DataFrame:
         null_counts = stored_null_counts(spark, data.path(name))
@@ -73,9 +75,10 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_fills(Dataset(spark, data_dir).joined("train"))
 
 
-def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_numeric(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the joined training rows with means for their missing numbers, and those means for scoring."""
-    joined, folder = checkpointed(Dataset(spark, data_dir).joined("train")), new_folder(spark, "filled-numbers")
+    joined = checkpointed(Dataset(spark, data_dir).joined("train"))
+    folder = folder or new_folder(spark, "filled-numbers")
     fills = collect_fills(write_table(mean_fills(joined), folder, "fills"))
     filled = write_wide_table(fill_numbers(joined, fills), folder, "filled")
     shown = KEY, LABEL, "transactiondt", "transactionamt", "card1", "dist1", "v1", "id_02"
@@ -89,10 +92,10 @@ def impute_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(KEY, "card4", "p_emaildomain", "m1", "id_15", "deviceinfo", "replaced_fields")
 
 
-def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The settled training payments with a numeric label. The frauds among them are also stored apart."""
     rows = labelled(Dataset(spark, data_dir).table("train_transaction")).select(KEY, "transactionamt", "label")
-    write_table(rows.where(is_fraud()), new_folder(spark, "labelled"), "positives")
+    write_table(rows.where(is_fraud()), folder or new_folder(spark, "labelled"), "positives")
     return rows
 
 
@@ -126,9 +129,9 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("*", class_weight(counts.fraud_weight))
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_vocabulary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit and store the frequency-ranked vocabulary of every text feature, and report those too varied."""
-    folder = new_folder(spark, "vocabulary")
+    folder = folder or new_folder(spark, "vocabulary")
     counts = count_categories(Dataset(spark, data_dir).joined("train"), null_as_unknown=True)
     vocabulary = write_table(rank_categories(counts), folder, "vocabulary")
     oversized = sorted(row.column_name for row in vocabulary.where(F.col("code") == MAX_CATEGORIES).collect())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.categories import MAX_CATEGORIES
 from riskloom.operators.columnwise import union_all
+from riskloom.operators.correlation import MIN_SHARED_ROWS, correlations
 from riskloom.operators.joins import coverage_by_product, join_shape
 from riskloom.operators.profiling import estimate_cardinality, estimate_quantiles, profile_columns
 from riskloom.operators.validation import key_problems
@@ -57,3 +58,11 @@ def validate_training_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments, frauds and money that the inner join with identity shows to the model, and hides from it."""
     return coverage_by_product(*Dataset(spark, data_dir).inputs("train"))
+
+
+def correlated_features(
+    spark: SparkSession, data_dir: str, threshold: float = 0.75, min_shared_rows: int = MIN_SHARED_ROWS
+) -> DataFrame:
+    """The pairs of numeric features that say nearly the same thing about the joined training rows."""
+    pairs = correlations(Dataset(spark, data_dir).joined("train"), min_shared_rows)
+    return pairs.where(F.round(F.abs("correlation"), 8) > threshold)

@@ -8,7 +8,7 @@ import pytest
 
 from riskloom import plans
 from riskloom.cli import ready_made_queries
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, recorded_plans
 
 _UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -33,7 +33,6 @@ def test_no_sql_definition_goes_unchecked():
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 def test_query_matches_its_sql(spark, data_dir, duck, query, sql):
-    result = query(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, duck, sql)
+    with recorded_plans(spark) as executed:
+        assert_matches_sql(query(spark, data_dir), duck, sql)
+    assert executed and not [step for step in _UNSCALABLE_STEPS for plan in executed if step in plan]
