@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import ddl, quote, utc_sql
+from riskloom.functions.sql import ddl, quote
+from riskloom.runtime import checkpointed
 from riskloom.schema import KEY, SCORED_AT, Layout
 from riskloom.sources.files import Folder
 from riskloom.sources.sinks import SCORE_DATE, AppendTable, FileTable, in_key_order
@@ -28,9 +29,13 @@ def _current_rows(spark: SparkSession, table_name: str) -> DataFrame:
 
 def _not_yet_stored(load: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of a load less those of a table with the same columns, copy for copy and whenever they were scored."""
-    own = stored.toDF(*load.columns).join(load.select(KEY), KEY, "left_semi").select(*map(quote, load.columns))
-    rest = load.drop(SCORED_AT).exceptAll(own.drop(SCORED_AT))
-    return rest.withColumn(SCORED_AT, F.expr(utc_sql())).select(*map(quote, load.columns))
+    digest = F.md5(F.to_json(F.struct(*[quote(name) for name in load.columns if name != SCORED_AT]))).alias("_digest")
+    digested = checkpointed(load.select("*", digest))
+    own = stored.toDF(*load.columns).join(digested.select(KEY), KEY, "left_semi")
+    copies = own.groupBy(digest).agg(F.count("*").alias("_stored"))
+    numbered = digested.withColumn("_copy", F.row_number().over(Window.partitionBy("_digest").orderBy(KEY)))
+    lacking = numbered.join(copies, "_digest", "left").where("_copy > zeroifnull(_stored)")
+    return lacking.selectExpr(*map(quote, load.columns))
 
 
 def create_namespace(spark: SparkSession, table_name: str, location: str | None = None) -> None:
@@ -123,7 +128,7 @@ class DatabaseTable(AppendTable):
     def _store(self, rows: DataFrame, load_id: str) -> None:
         if self._last_load in (None, load_id):
             stored = _current_rows(rows.sparkSession, self.name).where(F.col(LOAD_ID) == load_id)
-            rows = _not_yet_stored(rows, stored.drop(LOAD_ID))
+            rows = rows if stored.isEmpty() else _not_yet_stored(rows, stored.drop(LOAD_ID))
         self._last_load = load_id
         load = in_key_order(rows).withColumn(LOAD_ID, F.lit(load_id))
         load.write.saveAsTable(self.name, format=self._provider, mode="append")
