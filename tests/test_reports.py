@@ -13,6 +13,7 @@ from riskloom.model.serving_skew import compare_with_sources
 from riskloom.operators.correlation import correlations
 from riskloom.operators.drift import compare_categories, compare_scores
 from riskloom.operators.history import alerts_per_day, first_by_key, risk_per_card, top_alerts_per_day
+from riskloom.operators.joins import coverage_by_product
 from riskloom.operators.validation import delivery_differences
 from riskloom.operators.velocity import card_use
 from riskloom.plans import messaging, preparation, profiling
@@ -74,6 +75,13 @@ def test_reconciliation_names_each_kind_of_difference(table):
     assert_rows(differences, [(2, 1, 0, "lost"), (3, 4, 1, "short"), (4, 1, 2, "repeated"), (5, 0, 1, "unknown")])
 
 
+def test_identity_coverage_counts_a_payment_once_however_many_identity_rows_it_has(table):
+    rows = [(1, 1, "A", 10.0), (2, 0, "A", NAN), (3, None, "A", 5.0), (4, None, None, None)]
+    transactions = table("transactionid bigint, isfraud int, productcd string, transactionamt double", *rows)
+    coverage = coverage_by_product(transactions, table("transactionid bigint", *zip([1, 1, 2, 3, 9])))
+    assert_rows(coverage, [("A", True, 3, 1, 0.5, 15.0), ("UNKNOWN", False, 1, 0, None, 0.0)])
+
+
 def test_a_saved_model_is_judged_overall_and_by_segment(table):
     rows = [(500.0, 1.0, "A"), (500.0, 0.0, "B"), (5.0, 0.0, "A"), (5.0, 0.0, "A")]
     payments = table(f"{PAYMENT}, label double, product string", *[(1, a, 1, "phone", *rest) for a, *rest in rows])
