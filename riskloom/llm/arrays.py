@@ -3,7 +3,7 @@
 A list of lists is held as one flat array and the ``offsets`` at which each list starts and ends.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 
-Batches = Iterator[pa.RecordBatch]
+from riskloom.shipping import Batches
 
 HASH_BASE = 0x9E3779B97F4A7C15
 

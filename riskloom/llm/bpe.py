@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import (
-    Batches,
     blocks,
     byte_strings,
     flat_bytes,
@@ -33,7 +32,7 @@ from riskloom.llm.arrays import (
     whole_runs,
 )
 from riskloom.llm.corpus import documents, pick_columns, total_bytes
-from riskloom.llm.tasks import map_batches, shard_count
+from riskloom.llm.tasks import shard_count
 from riskloom.llm.tokenizer import (
     BLOCK_BYTES,
     SplitTexts,
@@ -43,6 +42,7 @@ from riskloom.llm.tokenizer import (
     load_definition,
     split_words,
 )
+from riskloom.shipping import Batches, map_batches
 from riskloom.sources.tables import small_table
 
 _TEXT_BYTES_PER_SHARD = 32 * 2**20

@@ -68,7 +68,8 @@ def _impostors(docs: DataFrame, nominees: DataFrame, chunk_bytes: int, store: St
     salted = nominees.select("doc_id", "keep_id", F.ceil(F.col("size") / _COPIES_PER_SALT).alias("salts"))
     chunks = store(_chunks(docs.join(broadcast_if_few(salted, MAX_BROADCAST_ROWS), "doc_id"), chunk_bytes))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    originals = chunks.where("doc_id = keep_id").select("keep_id", "chunk_no", every_salt, F.col("data").alias("original"))
+    firsts = chunks.where("doc_id = keep_id")
+    originals = firsts.select("keep_id", "chunk_no", every_salt, F.col("data").alias("original"))
     copies = chunks.where("doc_id != keep_id").withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
     pairs = copies.join(originals, ["keep_id", "chunk_no", "salt"])
     return pairs.where("data != original").select("doc_id").distinct()

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Batches, blocks, lists
+from riskloom.llm.arrays import blocks, lists
 from riskloom.llm.corpus import documents, pick_columns
-from riskloom.llm.tasks import map_batches
+from riskloom.shipping import Batches, map_batches
 
 STATISTICS = (
     "words",
@@ -150,7 +150,8 @@ class QualityModel:
         """
         marks = pick_columns(labels, "doc_id", "quality").withColumn("quality", F.col("quality").try_cast("double"))
         agreed = marks.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-        moments = _class_moments(statistics.select("doc_id", "statistics").join(agreed.where("label IN (0, 1)"), "doc_id"))
+        examples = statistics.select("doc_id", "statistics").join(agreed.where("label IN (0, 1)"), "doc_id")
+        moments = _class_moments(examples)
         n_poor, n_good = (moments[label].count if label in moments else 0 for label in (0, 1))
         prior = float(np.log((n_good + 1) / (n_poor + 1)))
         if not (n_poor and n_good):

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.arrays import Batches, in_long_runs, mixed, packed, run_heads, unpacked
-from riskloom.llm.tasks import map_batches, shard_count
+from riskloom.llm.arrays import in_long_runs, mixed, packed, run_heads, unpacked
+from riskloom.llm.tasks import shard_count
+from riskloom.shipping import Batches, map_batches
 
 ENTRIES_PER_SHARD = 1_000_000
 

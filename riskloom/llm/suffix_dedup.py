@@ -23,23 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import ddl
-from riskloom.llm.arrays import (
-    Batches,
-    blocks,
-    byte_ranges,
-    flat_bytes,
-    ranges,
-    rolling_byte_hashes,
-    run_heads,
-    whole_runs,
-)
+from riskloom.llm.arrays import blocks, byte_ranges, flat_bytes, ranges, rolling_byte_hashes, run_heads, whole_runs
 from riskloom.llm.corpus import MAX_BROADCAST_ROWS, documents, total_bytes
 from riskloom.llm.prefix_free import PrefixFreeParse
 from riskloom.llm.shared_keys import Entries, shared_entries
 from riskloom.llm.spans import maximal_spans, remove_spans
-from riskloom.llm.tasks import Store, map_batches, scratch_tables, stored
+from riskloom.llm.tasks import Store, scratch_tables, stored
 from riskloom.operators.columnwise import union_all
 from riskloom.runtime import broadcast_if_few
+from riskloom.shipping import Batches, map_batches
 
 MIN_BYTES = 200
 MAX_BUCKET_RUNS = 256

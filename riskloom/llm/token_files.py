@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import filesets
-from riskloom.llm.arrays import Batches, offsets_of
+from riskloom.llm.arrays import offsets_of
 from riskloom.llm.corpus import documents, pick_columns
-from riskloom.llm.tasks import map_batches, map_rows, scratch_tables
+from riskloom.llm.tasks import map_rows, scratch_tables
 from riskloom.llm.tokenizer import ID_TYPE, broadcast_definition, token_batches
 from riskloom.operators.running import with_running_totals
+from riskloom.shipping import Batches, map_batches
 from riskloom.sources.tables import collect_at_most
 
 MAX_FILES = 1_000_000

@@ -130,22 +130,25 @@ def write_archives(
     Of records with equal payloads of at least ``min_revisit_bytes``, the one with the greatest
     ``precedence``, then ``record_id``, is a response. The others revisit it, and their chunks are
     not written. Payloads count as equal by length and SHA-256, since SHA-1 collisions can be made.
-    A missing URL is written as ``about:blank``, and what a header cannot hold is percent-encoded.
+    A record that was read as a revisit stays one. A missing URL is written as ``about:blank``, and
+    what a header cannot hold is percent-encoded.
     """
     spark = chunks.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, filesets.start_set(spark, folder), date, content_type, file_bytes)
     payload = ["payload_sha256", "payload_bytes"]
     with scratch_tables(spark, "warc") as store:
-        records = store(chunks.where("last").select("record_id", "url", "payload_sha1", *payload, precedence.alias("rank")))
+        ranked = chunks.where("last").withColumn("rank", precedence)
+        records = store(ranked.select("record_id", "url", "refers_to", "payload_sha1", *payload, "rank"))
         responses = (
             records.where(F.col("payload_bytes") >= min_revisit_bytes)
             .groupBy(*payload)
             .agg(F.max(F.struct("rank", "record_id"))["record_id"].alias("response"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
+        refers_to = F.coalesce(F.nullif("response", "record_id"), "refers_to").alias("refers_to")
         headers = records.join(broadcast_if_few(responses, MAX_BROADCAST_ROWS), payload, "left").select(
-            "record_id", "url", "payload_sha1", "payload_bytes", F.nullif("response", "record_id").alias("refers_to")
+            "record_id", "url", "payload_sha1", "payload_bytes", refers_to
         )
         revisits = broadcast_if_few(headers.where("refers_to IS NOT NULL").select("record_id"), MAX_BROADCAST_ROWS)
         parts = pick_columns(chunks, "record_id", "chunk_no", "data").join(revisits, "record_id", "left_anti")

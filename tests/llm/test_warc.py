@@ -64,6 +64,13 @@ def test_payloads_below_the_limit_are_all_responses(table, tmp_path):
     assert [records[page][0] for page in (1, 2, 3, 4)] == ["response", "response", "revisit", "response"]
 
 
+def test_archives_can_be_rewritten_from_their_own_chunks(table, tmp_path):
+    chunks = warc.page_chunks(table(_PAGES, (1, "u", "abc"), (2, "u", "abc"), (3, "u", "other")))
+    archives = warc.write_archives(chunks, str(tmp_path / "first"), warc.page_id_of("record_id"))
+    rewritten = _round_trip(warc.read_archives(archives, chunk_bytes=2), tmp_path / "second")
+    assert rewritten == _round_trip(chunks, tmp_path / "third")
+
+
 def test_an_empty_table_makes_no_archives(table, tmp_path):
     assert _round_trip(warc.page_chunks(table(_PAGES)), tmp_path) == {}
 
