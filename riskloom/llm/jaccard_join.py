@@ -2,12 +2,16 @@
 
 1. Segment subsets are counted over the corpus. A document that can allocate all its credits to
    subsets that are its alone has no partner. That settles most, and their texts never move.
-2. Of the others, one per distinct text is indexed by its subsets and their one-deletion
-   neighbourhoods. Each allocates its credits to the segments with the shortest index lists.
-3. Candidates are verified on their actual words. Each list's most typical member is tried first,
-   which links a large group of near copies in a number of pairs that grows only with its size.
-4. All remaining candidates that lie in different components are verified, so no link that could
-   change a component is missed.
+2. Of the others, one per distinct text goes on. The shingles that it shares with no other set
+   limit the size of its partners, which sets aside copies that were edited too heavily. In a
+   crowd of copies, so do the shingles that only a few share, and those few are verified apart.
+3. Each is verified against the most typical holders of some of its subsets. That links a large
+   group of near copies in a number of pairs that grows only with its size.
+4. All subsets and their one-deletion neighbourhoods are indexed. Each set allocates its credits to
+   the lists that hold the fewest sets of other components, and all of those are verified. So no
+   link that could change a component is missed, and no pair within a component is ever made.
+
+Verification compares the actual words; hashes only choose what is compared.
 """
 
 from collections.abc import Iterator
@@ -17,21 +21,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Batches, blocks, lists
+from riskloom.llm.arrays import blocks, lists
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import MAX_BROADCAST_ROWS, documents
 from riskloom.llm.pigeonhole import Pigeonhole, band_of
 from riskloom.llm.shared_keys import Entries, shared_entries
 from riskloom.llm.shingles import hashed_sets, shingle_set
-from riskloom.llm.tasks import Store, map_batches, map_rows, scratch_tables, stored
+from riskloom.llm.tasks import Store, map_rows, scratch_tables, stored
+from riskloom.operators.columnwise import union_all
 from riskloom.operators.skew import splittable
 from riskloom.runtime import broadcast_if_few, checkpointed
+from riskloom.shipping import Batches, map_batches
 
 _BLOCK_BYTES = 4 * 2**20
-_INDEXED_BYTES = 2**20
+_INDEXED_BYTES = 2**19
+_SEGMENTS_WITH_LEADERS = 12
+
+# A shingle is rare for a set if its usual shingle is in 2 ** _RARITY times as many sets.
+_RARITY = 4
+
+_TRAITS = ["doc_id", "size", "reach", "component"]
+_OTHER = ["other_id", "other_size", "other_reach", "other_component"]
 _LIST = ["signature", "whole"]
 _SIGNING = ["doc_id", "band"]
 
@@ -64,7 +77,7 @@ class _Signer:
             needed = filled - self.scheme.max_difference_in_band(sizes[sets], bands)
             signings = pa.StructArray.from_arrays([bands, filled, needed], ["band", "filled", "needed"])
             by_set = lists(signings, np.searchsorted(sets, np.arange(len(sizes) + 1)))
-            yield pa.record_batch({"doc_id": block["doc_id"], "digest": block["digest"], "size": sizes, "signings": by_set})
+            yield block.drop_columns("text").append_column("size", pa.array(sizes)).append_column("signings", by_set)
 
     def subsets(self, batches: Batches) -> Iterator[Entries]:
         for block in blocks(batches, "text", _BLOCK_BYTES):
@@ -75,25 +88,33 @@ class _Signer:
             signings = segments.sets[filled]
             yield Entries(segments.signatures[filled], block["doc_id"].to_numpy()[sets][signings], bands[signings])
 
-    def entries(self, batches: Batches) -> Batches:
-        """A row for each ``whole`` subset, empty ones too, and for each subset less one token."""
+    def shingles(self, batches: Batches) -> Iterator[Entries]:
+        for block in blocks(batches, "text", _BLOCK_BYTES):
+            tokens, sizes = hashed_sets(block["text"], self.width)
+            yield Entries(tokens, np.repeat(block["doc_id"].to_numpy(), sizes), np.repeat(sizes, sizes))
+
+    def entries(self, for_leaders: bool, batches: Batches) -> Batches:
+        """A row for each ``whole`` subset, empty ones too, and each subset less one token; or for a few subsets."""
         for block in blocks(batches, "text", _INDEXED_BYTES):
             tokens, sizes = hashed_sets(block["text"], self.width)
             sets, bands = block["bands"].value_parent_indices().to_numpy(), block["bands"].flatten().to_numpy()
             segments = self.scheme.segments(tokens, sizes, sets, bands)
-            of_signing = {
-                "doc_id": block["doc_id"].to_numpy()[sets],
-                "size": sizes[sets],
-                "band": bands,
-                "at_home": bands == band_of(sizes[sets]),
-                "spare": 2 * self.scheme.segment_counts(bands) - self.scheme.credits(sizes[sets], bands),
-            }
-            segment = np.concatenate((np.arange(len(segments.sets)), segments.segment_of_token))
+            spare = 2 * self.scheme.segment_counts(bands) - self.scheme.credits(sizes[sets], bands)
+            if for_leaders:
+                segment = np.flatnonzero(segments.filled() & (segments.numbers < _SEGMENTS_WITH_LEADERS))
+                signatures = segments.signatures[segment]
+            else:
+                segment = np.concatenate((np.arange(len(segments.sets)), segments.segment_of_token))
+                signatures = np.concatenate((segments.signatures, segments.deletion_signatures()))
+            signing = segments.sets[segment]
             yield pa.record_batch(
                 {
-                    **{name: values[segments.sets[segment]] for name, values in of_signing.items()},
-                    "segment": segments.numbers[segment],
-                    "signature": np.concatenate((segments.signatures, segments.deletion_signatures())).view(np.int64),
+                    **{name: block[name].to_numpy()[sets][signing] for name in _TRAITS},
+                    "band": bands[signing].astype(np.int32),
+                    "at_home": (bands == band_of(sizes[sets]))[signing],
+                    "spare": spare[signing].astype(np.int32),
+                    "segment": segments.numbers[segment].astype(np.int32),
+                    "signature": signatures.view(np.int64),
                     "whole": np.arange(len(segment)) < len(segments.sets),
                 }
             )
@@ -109,50 +130,115 @@ class _Signer:
 
 
 def _suspects(docs: DataFrame, profiles: DataFrame, signer: _Signer) -> DataFrame:
-    """For each distinct text that may have a partner: its ``digest``, first ``doc_id`` and the ``bands`` to look in."""
-    signings = profiles.select("doc_id", "digest", F.inline("signings"))
+    """For each distinct text that may have a partner: ``digest``, ``size``, first ``doc_id`` and open ``bands``."""
+    signings = profiles.select("doc_id", "digest", "size", F.inline("signings"))
     shared = shared_entries(docs, signer.subsets, signings.agg(F.sum("filled")).first()[0] or 0)
     counts = shared.groupBy("doc_id", F.col("slot").alias("band")).count()
     open_signings = signings.join(counts, _SIGNING, "left").where(F.zeroifnull("count") >= F.col("needed"))
-    return open_signings.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.collect_set("band").alias("bands"))
+    texts = open_signings.groupBy("digest", "size")
+    return texts.agg(F.min("doc_id").alias("doc_id"), F.collect_set("band").alias("bands"))
 
 
-def _postings(suspects: DataFrame, signer: _Signer, store: Store) -> DataFrame:
-    """The entries that can match another, with the lengths of their signature's two index lists.
+def _shared_shingles(suspects: DataFrame, signer: _Signer, store: Store) -> DataFrame:
+    """``doc_id``, ``size`` and ``signature`` of each shingle that is in several sets, and its ``spread``.
 
-    The index holds the sets that are at home in a band. Two deletions never need to match each other.
+    That is the binary logarithm of its number of sets, counted as 1 for all but the widespread.
     """
-    schema = "doc_id long, size long, band long, at_home boolean, spare long, segment long, signature long, whole boolean"
-    entries = map_batches(suspects.select("doc_id", "text", "bands"), signer.entries, schema)
-    counts = entries.groupBy("signature").agg(
-        F.expr("bool_or(whole) AND bool_or(at_home) AND count(*) > 1 AS can_match"),
-        F.expr("count_if(at_home AND whole) AS subsets"),
-        F.expr("count_if(at_home AND NOT whole) AS deletions"),
-    )
-    return entries.join(store(counts.where("can_match").drop("can_match")), "signature")
+    expected = suspects.agg(F.sum("size")).first()[0] or 0
+    found = shared_entries(suspects.select("doc_id", "text"), signer.shingles, expected)
+    shared = store(found.toDF("doc_id", "size", "signature"))
+    spreads = shared.groupBy("signature").agg(F.log2(F.count("*")).alias("spread"))
+    widespread = broadcast_if_few(spreads.where(F.col("spread") > _RARITY), MAX_BROADCAST_ROWS)
+    return shared.join(widespread, "signature", "left").fillna(1, ["spread"])
 
 
-def _probes(postings: DataFrame) -> DataFrame:
-    """Allocate each set's credits by cost, and name the index lists that it therefore has to read.
+def _reaches(shingles: DataFrame, percent: int) -> DataFrame:
+    """For each set that shares enough: the largest partner that it could have, and its ``rare`` shingles.
 
-    A segment's first credit reads the equal subsets. Its second reads the deletions that equal it
-    and the subsets that equal its deletions. Each set leaves its costliest ``spare`` credits
-    unallocated. A second credit needs the first, so where it is the cheaper, both count at their mean.
+    ``full_reach`` holds for any partner, and ``reach`` for those that have none of the rare shingles.
     """
-    reads = postings.selectExpr(
-        *_SIGNING,
+    usual = shingles.groupBy("doc_id").agg(F.avg("spread").alias("usual")).where(F.col("usual") >= 1 + _RARITY)
+    is_rare = F.col("spread") <= F.col("usual") - _RARITY
+    counts = (
+        shingles.join(broadcast_if_few(usual, MAX_BROADCAST_ROWS), "doc_id", "left")
+        .groupBy("doc_id", "size")
+        .agg(F.count("*").alias("shared"), F.collect_list(F.when(is_rare, F.col("signature"))).alias("rare"))
+    )
+    return counts.where(f"100 * shared >= {percent} * size").selectExpr(
+        "doc_id",
         "size",
-        "spare",
-        "segment",
-        "signature",
-        """inline(if(whole,
-            array(struct(1 AS credit, true AS whole, subsets - int(at_home) AS cost),
-                  struct(2 AS credit, false AS whole, deletions AS cost)),
-            array(struct(2 AS credit, true AS whole, subsets AS cost))))""",
-    ).where("cost > 0")
+        "rare",
+        f"shared * {100 + percent} div {percent} - size AS full_reach",
+        f"(shared - cardinality(rare)) * {100 + percent} div {percent} - size AS reach",
+    )
+
+
+def _sharing_rare_shingles(sets: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Pair each set with the few sets of other components that hold one of its rare shingles."""
+    claims = sets.selectExpr("doc_id", "size", "full_reach AS reach", "component", "explode(rare) AS signature")
+    claimed = broadcast_if_few(claims.select("signature").distinct(), MAX_BROADCAST_ROWS)
+    holders = shingles.select("doc_id", "signature").join(claimed, "signature").join(sets, "doc_id")
+    members = holders.selectExpr("signature", "doc_id", "size", "full_reach", "component").toDF("signature", *_OTHER)
+    return _across_components(claims, members, ["signature"], F.col("reach"))
+
+
+def _entries(sets: DataFrame, suspects: DataFrame, signer: _Signer, for_leaders: bool = False) -> DataFrame:
+    """The entries of sets with their ``component``. A set is ``indexed`` where it can be the smaller of a pair."""
+    schema = (
+        "doc_id long, size long, reach long, component long, "
+        "band int, at_home boolean, spare int, segment int, signature long, whole boolean"
+    )
+    hopeful = sets.where(f"100 * reach >= {signer.scheme.percent} * size").select(*_TRAITS).hint("merge")
+    entries = map_batches(hopeful.join(suspects.drop("size"), "doc_id"), partial(signer.entries, for_leaders), schema)
+    return entries.withColumn("indexed", F.expr("at_home AND reach >= size")).drop("at_home")
+
+
+def _with_leaders(subsets: DataFrame) -> DataFrame:
+    """Pair each holder of a subset with the one that has the smallest share of shingles to itself."""
+    leader = F.expr("max(struct(reach / size, doc_id AS other_id, size AS other_size, reach AS other_reach)) AS leader")
+    leaders = subsets.groupBy("signature").agg(leader).select("signature", "leader.*")
+    return subsets.join(splittable(leaders, "signature"), "signature")
+
+
+def _postings(entries: DataFrame, store: Store) -> DataFrame:
+    """The entries whose signature occurs in several components. Two deletions never need to match each other."""
+    useful = F.expr("bool_or(whole) AND bool_or(indexed) AND min(component) < max(component) AS useful")
+    signatures = store(entries.groupBy("signature").agg(useful).where("useful").select("signature"))
+    return store(entries.join(signatures, "signature", "left_semi"))
+
+
+def _reads(postings: DataFrame) -> DataFrame:
+    """The index lists that each ``credit`` of a segment would read, at the ``cost`` of their foreign members.
+
+    A first credit reads the equal subsets. A second reads the deletions that equal the subset, and
+    the subsets that equal its deletions.
+    """
+    own = postings.groupBy("signature", "component").agg(
+        F.expr("count_if(indexed AND whole) AS own_subsets"), F.expr("count_if(indexed AND NOT whole) AS own_deletions")
+    )
+    lengths = postings.where("indexed").groupBy("signature").agg(
+        F.expr("count_if(whole) AS subsets"),
+        F.expr("count_if(NOT whole) AS deletions"),
+        F.expr("min(size) AS smallest"),
+    )
+    counts = splittable(own.join(splittable(lengths, "signature"), "signature"), "signature")
+    reads = """inline(if(whole,
+        array(struct(1 AS credit, true AS whole, subsets - own_subsets AS cost),
+              struct(2 AS credit, false AS whole, deletions - own_deletions AS cost)),
+        array(struct(2 AS credit, true AS whole, subsets - own_subsets AS cost))))"""
+    counted = postings.join(counts, ["signature", "component"]).where("smallest <= least(size, reach)")
+    probe = "struct(doc_id, size, reach, component) AS probe"
+    return counted.selectExpr(*_SIGNING, probe, "spare", "segment", "signature", reads).where("cost > 0")
+
+
+def _allocate(reads: DataFrame) -> DataFrame:
+    """The lists that each set has to read once it leaves its costliest ``spare`` credits unallocated.
+
+    A second credit needs the first, so where it is the cheaper one, both count at their mean.
+    """
     segments = (
         reads.repartition(*_SIGNING)
-        .groupBy(*_SIGNING, "size", "spare", "segment")
+        .groupBy(*_SIGNING, "probe", "spare", "segment")
         .agg(
             F.expr("sum(if(credit = 1, cost, 0)) AS first_cost"),
             F.expr("sum(cost) AS both_costs"),
@@ -166,34 +252,31 @@ def _probes(postings: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(costliest_first))
         .where("place > spare")
     )
-    return allocated.selectExpr("doc_id", "size", "inline(filter(lists, list -> list.credit = credit))").drop("credit")
+    return allocated.selectExpr("probe.*", "inline(filter(lists, list -> list.credit = credit))").drop("credit")
 
 
-def _with_leaders(probes: DataFrame, index: DataFrame, postings: DataFrame) -> DataFrame:
-    """Pair each probe with that member of its list which shares the most subsets with others."""
-    typical = postings.where("whole AND at_home").groupBy(F.col("doc_id").alias("other_id")).agg(F.avg("subsets").alias("typical"))
-    leader = F.max(F.struct("typical", "other_id", "other_size")).alias("leader")
-    leaders = index.join(typical, "other_id").groupBy(*_LIST).agg(leader).select(*_LIST, "leader.*")
-    return probes.join(splittable(leaders, "signature"), _LIST)
+def _across_components(probes: DataFrame, members: DataFrame, by: list[str], max_size: Column) -> DataFrame:
+    """Pair each probe with the members of its list that lie in other components and are small enough.
 
+    It first meets only the sizes and components that the list holds, so it never visits the other members.
+    """
+    kind = [*by, "other_size", "other_component"]
+    kinds = splittable(members.select(*kind).distinct(), "signature")
+    wanted = probes.join(kinds, by).where(F.expr("component != other_component") & (F.col("other_size") <= max_size))
+    return splittable(wanted, "signature").join(members, kind)
 
-def _across_components(probes: DataFrame, index: DataFrame, components: DataFrame) -> DataFrame:
-    """Pair each probe with the smaller members of its list in other components, without visiting those of its own."""
-
-    def placed(rows: DataFrame, node: str, name: str) -> DataFrame:
-        return rows.join(components.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
 
-    members = placed(index, "other_id", "other_component")
-    present = splittable(members.select(*_LIST, "other_component").distinct(), "signature")
-    foreign = placed(probes, "doc_id", "component").join(present, _LIST).where("component != other_component")
-    return splittable(foreign, "signature").join(members, [*_LIST, "other_component"]).where(
-        "other_size < size OR (other_size = size AND other_id < doc_id)"
-    )
+def _sharing_segments(postings: DataFrame) -> DataFrame:
+    """The pigeonhole's candidates. Of two sets, the larger one probes, and of equal ones the later."""
+    members = postings.where("indexed").select(*_LIST, *_TRAITS).toDF(*_LIST, *_OTHER)
+    candidates = _across_components(_allocate(_reads(postings)), members, _LIST, F.least("size", "reach"))
+    return candidates.where("other_size < size OR other_id < doc_id")
 
 
 def _distinct_pairs(candidates: DataFrame, percent: int) -> DataFrame:
-    possible = candidates.where(f"doc_id != other_id AND 100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
-    return possible.selectExpr("least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id").distinct()
+    fits = f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
+    pairs = candidates.where(f"doc_id != other_id AND size <= other_reach AND other_size <= reach AND {fits}")
+    return pairs.selectExpr("least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id").distinct()
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, signer: _Signer) -> DataFrame:
@@ -204,18 +287,23 @@ def _verified(pairs: DataFrame, suspects: DataFrame, signer: _Signer) -> DataFra
 
 def _link(suspects: DataFrame, signer: _Signer, store: Store) -> tuple[DataFrame, DataFrame]:
     """The components among the suspects, and the links that connect them."""
-    postings = store(_postings(suspects, signer, store))
-    probes = store(_probes(postings))
-    at_home = postings.where("at_home").selectExpr(*_LIST, "doc_id AS other_id", "size AS other_size")
-    index = store(at_home.join(splittable(probes.select(*_LIST).distinct(), "signature"), _LIST, "left_semi"))
+    percent, pair = signer.scheme.percent, ["doc_id", "other_id"]
+    shingles = _shared_shingles(suspects, signer, store)
+    reaches = checkpointed(_reaches(shingles, percent))
 
-    tried = checkpointed(_distinct_pairs(_with_leaders(probes, index, postings), signer.scheme.percent))
-    links = store(_verified(tried, suspects, signer))
-    components = connected_components(links.select("doc_id", "other_id"))
+    alone = reaches.withColumn("component", F.col("doc_id"))
+    subsets = store(_entries(alone, suspects, signer, for_leaders=True))
+    tried = checkpointed(_distinct_pairs(_with_leaders(subsets), percent))
+    links = checkpointed(_verified(tried, suspects, signer))
+    components = connected_components(links.select(*pair))
 
-    remaining = _distinct_pairs(_across_components(probes, index, components), signer.scheme.percent)
-    bridges = store(_verified(remaining.join(tried, ["doc_id", "other_id"], "left_anti"), suspects, signer))
-    return connected_components(components.union(bridges.select("doc_id", "other_id"))), links.union(bridges)
+    placed = reaches.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    placed = checkpointed(placed.withColumn("component", F.coalesce("component", "doc_id")))
+    postings = _postings(_entries(placed, suspects, signer), store)
+    candidates = _sharing_segments(postings), _sharing_rare_shingles(placed, shingles)
+    remaining = _distinct_pairs(union_all(rows.select(*_TRAITS, *_OTHER) for rows in candidates), percent)
+    bridges = checkpointed(_verified(remaining.join(tried, pair, "left_anti"), suspects, signer))
+    return connected_components(components.union(bridges.select(*pair))), links.union(bridges)
 
 
 def find_near_copies(rows: DataFrame, shingle_words: int = 5, percent: int = 80) -> NearCopies:
@@ -238,4 +326,4 @@ def find_near_copies(rows: DataFrame, shingle_words: int = 5, percent: int = 80)
             .join(components, "node", "left")
             .selectExpr("doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id")
         )
-        return NearCopies(stored(members, "near-copies"), checkpointed(links))
+        return NearCopies(stored(members, "near-copies"), links)
