@@ -14,36 +14,26 @@
 Verification compares the actual words; hashes only choose what is compared.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import blocks, lists
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import MAX_BROADCAST_ROWS, documents
-from riskloom.llm.pigeonhole import Pigeonhole, band_of
-from riskloom.llm.shared_keys import Entries, shared_entries
-from riskloom.llm.shingles import hashed_sets, shingle_set
+from riskloom.llm.pigeonhole import Pigeonhole
+from riskloom.llm.shared_keys import shared_entries
+from riskloom.llm.signing import TRAITS, Signer
 from riskloom.llm.tasks import Store, map_rows, scratch_tables, stored
 from riskloom.operators.columnwise import union_all
 from riskloom.operators.skew import splittable
 from riskloom.runtime import broadcast_if_few, checkpointed
-from riskloom.shipping import Batches, map_batches
-
-_BLOCK_BYTES = 4 * 2**20
-_INDEXED_BYTES = 2**19
-_SEGMENTS_WITH_LEADERS = 12
+from riskloom.shipping import map_batches
 
 # A shingle is rare for a set if its usual shingle is in 2 ** _RARITY times as many sets.
 _RARITY = 4
 
-_TRAITS = ["doc_id", "size", "reach", "component"]
 _OTHER = ["other_id", "other_size", "other_reach", "other_component"]
 _LIST = ["signature", "whole"]
 _SIGNING = ["doc_id", "band"]
@@ -60,76 +50,7 @@ class NearCopies(NamedTuple):
     links: DataFrame
 
 
-@dataclass(frozen=True)
-class _Signer:
-    """The steps that run inside tasks."""
-
-    width: int
-    scheme: Pigeonhole
-
-    def profiles(self, batches: Batches) -> Batches:
-        """Each set's size and, by band, how many of its subsets another set must share for it to have a partner."""
-        for block in blocks(batches, "text", _BLOCK_BYTES):
-            tokens, sizes = hashed_sets(block["text"], self.width)
-            sets, bands = self.scheme.bands(sizes)
-            segments = self.scheme.segments(tokens, sizes, sets, bands)
-            filled = np.bincount(segments.sets[segments.filled()], minlength=len(sets))
-            needed = filled - self.scheme.max_difference_in_band(sizes[sets], bands)
-            signings = pa.StructArray.from_arrays([bands, filled, needed], ["band", "filled", "needed"])
-            by_set = lists(signings, np.searchsorted(sets, np.arange(len(sizes) + 1)))
-            yield block.drop_columns("text").append_column("size", pa.array(sizes)).append_column("signings", by_set)
-
-    def subsets(self, batches: Batches) -> Iterator[Entries]:
-        for block in blocks(batches, "text", _BLOCK_BYTES):
-            tokens, sizes = hashed_sets(block["text"], self.width)
-            sets, bands = self.scheme.bands(sizes)
-            segments = self.scheme.segments(tokens, sizes, sets, bands)
-            filled = segments.filled()
-            signings = segments.sets[filled]
-            yield Entries(segments.signatures[filled], block["doc_id"].to_numpy()[sets][signings], bands[signings])
-
-    def shingles(self, batches: Batches) -> Iterator[Entries]:
-        for block in blocks(batches, "text", _BLOCK_BYTES):
-            tokens, sizes = hashed_sets(block["text"], self.width)
-            yield Entries(tokens, np.repeat(block["doc_id"].to_numpy(), sizes), np.repeat(sizes, sizes))
-
-    def entries(self, for_leaders: bool, batches: Batches) -> Batches:
-        """A row for each ``whole`` subset, empty ones too, and each subset less one token; or for a few subsets."""
-        for block in blocks(batches, "text", _INDEXED_BYTES):
-            tokens, sizes = hashed_sets(block["text"], self.width)
-            sets, bands = block["bands"].value_parent_indices().to_numpy(), block["bands"].flatten().to_numpy()
-            segments = self.scheme.segments(tokens, sizes, sets, bands)
-            spare = 2 * self.scheme.segment_counts(bands) - self.scheme.credits(sizes[sets], bands)
-            if for_leaders:
-                segment = np.flatnonzero(segments.filled() & (segments.numbers < _SEGMENTS_WITH_LEADERS))
-                signatures = segments.signatures[segment]
-            else:
-                segment = np.concatenate((np.arange(len(segments.sets)), segments.segment_of_token))
-                signatures = np.concatenate((segments.signatures, segments.deletion_signatures()))
-            signing = segments.sets[segment]
-            yield pa.record_batch(
-                {
-                    **{name: block[name].to_numpy()[sets][signing] for name in _TRAITS},
-                    "band": bands[signing].astype(np.int32),
-                    "at_home": (bands == band_of(sizes[sets]))[signing],
-                    "spare": spare[signing].astype(np.int32),
-                    "segment": segments.numbers[segment].astype(np.int32),
-                    "signature": signatures.view(np.int64),
-                    "whole": np.arange(len(segment)) < len(segments.sets),
-                }
-            )
-
-    def verify(self, pairs: Iterator[dict]) -> Iterator[tuple]:
-        shingles = lru_cache(maxsize=4)(partial(shingle_set, width=self.width))
-        for pair in pairs:
-            first, second = shingles(pair["data"]), shingles(pair["other_data"])
-            common = len(first & second)
-            union = len(first) + len(second) - common
-            if 100 * common >= self.scheme.percent * union:
-                yield pair["doc_id"], pair["other_id"], common, union
-
-
-def _suspects(docs: DataFrame, profiles: DataFrame, signer: _Signer) -> DataFrame:
+def _suspects(docs: DataFrame, profiles: DataFrame, signer: Signer) -> DataFrame:
     """For each distinct text that may have a partner: ``digest``, ``size``, first ``doc_id`` and open ``bands``."""
     signings = profiles.select("doc_id", "digest", "size", F.inline("signings"))
     shared = shared_entries(docs, signer.subsets, signings.agg(F.sum("filled")).first()[0] or 0)
@@ -139,7 +60,7 @@ def _suspects(docs: DataFrame, profiles: DataFrame, signer: _Signer) -> DataFram
     return texts.agg(F.min("doc_id").alias("doc_id"), F.collect_set("band").alias("bands"))
 
 
-def _shared_shingles(suspects: DataFrame, signer: _Signer, store: Store) -> DataFrame:
+def _shared_shingles(suspects: DataFrame, signer: Signer, store: Store) -> DataFrame:
     """``doc_id``, ``size`` and ``signature`` of each shingle that is in several sets, and its ``spread``.
 
     That is the binary logarithm of its number of sets, counted as 1 for all but the widespread.
@@ -182,13 +103,13 @@ def _sharing_rare_shingles(sets: DataFrame, shingles: DataFrame) -> DataFrame:
     return _across_components(claims, members, ["signature"], F.col("reach"))
 
 
-def _entries(sets: DataFrame, suspects: DataFrame, signer: _Signer, for_leaders: bool = False) -> DataFrame:
+def _entries(sets: DataFrame, suspects: DataFrame, signer: Signer, for_leaders: bool = False) -> DataFrame:
     """The entries of sets with their ``component``. A set is ``indexed`` where it can be the smaller of a pair."""
     schema = (
         "doc_id long, size long, reach long, component long, "
         "band int, at_home boolean, spare int, segment int, signature long, whole boolean"
     )
-    hopeful = sets.where(f"100 * reach >= {signer.scheme.percent} * size").select(*_TRAITS).hint("merge")
+    hopeful = sets.where(f"100 * reach >= {signer.scheme.percent} * size").select(*TRAITS).hint("merge")
     entries = map_batches(hopeful.join(suspects.drop("size"), "doc_id"), partial(signer.entries, for_leaders), schema)
     return entries.withColumn("indexed", F.expr("at_home AND reach >= size")).drop("at_home")
 
@@ -268,7 +189,7 @@ def _across_components(probes: DataFrame, members: DataFrame, by: list[str], max
 
 def _sharing_segments(postings: DataFrame) -> DataFrame:
     """The pigeonhole's candidates. Of two sets, the larger one probes, and of equal ones the later."""
-    members = postings.where("indexed").select(*_LIST, *_TRAITS).toDF(*_LIST, *_OTHER)
+    members = postings.where("indexed").select(*_LIST, *TRAITS).toDF(*_LIST, *_OTHER)
     candidates = _across_components(_allocate(_reads(postings)), members, _LIST, F.least("size", "reach"))
     return candidates.where("other_size < size OR other_id < doc_id")
 
@@ -279,13 +200,13 @@ def _distinct_pairs(candidates: DataFrame, percent: int) -> DataFrame:
     return pairs.selectExpr("least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id").distinct()
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, signer: _Signer) -> DataFrame:
+def _verified(pairs: DataFrame, suspects: DataFrame, signer: Signer) -> DataFrame:
     texts = suspects.select("doc_id", F.col("text").cast("binary").alias("data"))
     with_texts = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_data"), "other_id")
     return map_rows(with_texts, signer.verify, "doc_id long, other_id long, n_common long, n_union long")
 
 
-def _link(suspects: DataFrame, signer: _Signer, store: Store) -> tuple[DataFrame, DataFrame]:
+def _link(suspects: DataFrame, signer: Signer, store: Store) -> tuple[DataFrame, DataFrame]:
     """The components among the suspects, and the links that connect them."""
     percent, pair = signer.scheme.percent, ["doc_id", "other_id"]
     shingles = _shared_shingles(suspects, signer, store)
@@ -301,7 +222,7 @@ def _link(suspects: DataFrame, signer: _Signer, store: Store) -> tuple[DataFrame
     placed = checkpointed(placed.withColumn("component", F.coalesce("component", "doc_id")))
     postings = _postings(_entries(placed, suspects, signer), store)
     candidates = _sharing_segments(postings), _sharing_rare_shingles(placed, shingles)
-    remaining = _distinct_pairs(union_all(rows.select(*_TRAITS, *_OTHER) for rows in candidates), percent)
+    remaining = _distinct_pairs(union_all(rows.select(*TRAITS, *_OTHER) for rows in candidates), percent)
     bridges = checkpointed(_verified(remaining.join(tried, pair, "left_anti"), suspects, signer))
     return connected_components(components.union(bridges.select(*pair))), links.union(bridges)
 
@@ -313,7 +234,7 @@ def find_near_copies(rows: DataFrame, shingle_words: int = 5, percent: int = 80)
     and link with nothing. Null and repeated ids, long texts, other columns and empty tables follow
     :mod:`riskloom.llm.corpus`.
     """
-    docs, signer = documents(rows), _Signer(shingle_words, Pigeonhole(percent))
+    docs, signer = documents(rows), Signer(shingle_words, Pigeonhole(percent))
     digested = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
     schema = "doc_id long, digest binary, size long, signings array<struct<band: long, filled: long, needed: long>>"
     with scratch_tables(rows.sparkSession, "jaccard-join") as store:
