@@ -1,14 +1,15 @@
 """Tokenising whole texts word by word, with exactly the ids that the tokenizers library gives.
 
-A BPE tokenizer never merges across the whitespace before a word, so a text's ids are the ids of
-its words one after another. Most words recur, which makes this many times faster than encoding
-each text. Special tokens in a text are recognised, and none are added.
+A BPE tokenizer never merges across the whitespace before a word or the punctuation after it, so a
+text's ids are the ids of its words one after another. Most words recur, which makes this many times
+faster than encoding each text. Special tokens in a text are recognised, and none are added.
 """
 
 import json
 import os
 from functools import partial
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from riskloom.llm.arrays import Batches, blocks, byte_strings, flat_bytes, is_whitespace, lists
-from riskloom.llm.tasks import map_batches
+from riskloom.llm.arrays import blocks, byte_strings, flat_bytes, is_whitespace, lists
+from riskloom.shipping import Batches, map_batches
 
 ID_TYPE = np.dtype("<u4")
 BLOCK_BYTES = 8 * 2**20
@@ -26,6 +27,8 @@ BLOCK_BYTES = 8 * 2**20
 # The bytes that may start a whitespace character in UTF-8, beyond those up to 0x20.
 _WHITESPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SURELY_VISIBLE = np.array([byte > 0x20 and byte not in _WHITESPACE_LEADS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_MARK = np.array([byte in b".,;:!?" for byte in range(256)])
 
 # No word can hold this text, as a new word would start inside it.
 _WORD_END = "<\v>"
@@ -33,7 +36,6 @@ _WORDS_PER_CALL = 256
 _MAX_REMEMBERED_BYTES = 96 * 2**20
 
 _WORDWISE_NORMALIZERS = {"NFC", "NFD", "Lowercase"}
-_WORDWISE_SPLITTERS = {"Whitespace", "WhitespaceSplit"}
 _COLLAPSE_WHITESPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
@@ -46,13 +48,18 @@ def _steps(component: dict | None, parts: str) -> list[dict]:
     return component.get(parts, [component]) if component else []
 
 
-def _splits_at_whitespace(definition: dict) -> bool:
+def _splits_into_words(definition: dict) -> bool:
+    """Whether the pre-tokenizer is the byte-level one, or one that drops whitespace and sets marks apart."""
     steps = _steps(definition["pre_tokenizer"], "pretokenizers")
     if not steps or any(step.get("add_prefix_space") for step in steps):
         return False
-    if steps[0]["type"] == "Split":
-        return not Tokenizer.from_str(json.dumps(definition)).pre_tokenizer.pre_tokenize_str(" \t\n\v\f\r")
-    return steps[0]["type"] in _WORDWISE_SPLITTERS or steps[0].get("use_regex", False)
+    pieces = Tokenizer.from_str(json.dumps(definition)).pre_tokenizer.pre_tokenize_str("a. b,\tc;\nd:\ve!\ff?\r")
+    return steps[0].get("use_regex", False) or [piece for piece, _ in pieces] == list("a.b,c;d:e!f?")
+
+
+def _lies_within_a_word(token: dict) -> bool:
+    sees_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not sees_context and len(split_words(pa.array([f"a{token['content']}a"])).positions) == 1
 
 
 def load_definition(path: str) -> str:
@@ -62,9 +69,8 @@ def load_definition(path: str) -> str:
     normalizers = _steps(definition["normalizer"], "normalizers")
     wordwise = (
         all(step["type"] in _WORDWISE_NORMALIZERS or step == _COLLAPSE_WHITESPACE for step in normalizers)
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
-        and not any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
-        and _splits_at_whitespace(definition)
+        and all(map(_lies_within_a_word, definition["added_tokens"]))
+        and _splits_into_words(definition)
     )
     if not wordwise:
         raise ValueError(f"The tokenizer {path} looks across whitespace, so its words cannot be encoded one by one.")
@@ -85,11 +91,13 @@ class SplitTexts(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> SplitTexts:
-    """Cut texts before each ASCII whitespace character that a visible one follows. No byte is lost."""
+    """Cut texts before a blank that a visible character follows, and between a letter and a mark. No byte is lost."""
     data, offsets = flat_bytes(texts)
     blanks = np.flatnonzero(is_whitespace(data[:-1]))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[_SURELY_VISIBLE[data[blanks + 1]]]] = True
+    marks = np.flatnonzero(_IS_MARK[data])
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = byte_strings(data, cuts).dictionary_encode()
@@ -138,13 +146,21 @@ class WordEncoder:
         return ids.take(places)
 
 
+_ENCODERS: WeakKeyDictionary[Broadcast, WordEncoder] = WeakKeyDictionary()
+
+
+def worker_encoder(definition: Broadcast) -> WordEncoder:
+    """The encoder that all of a job's tasks in one Python worker share, and that goes with the broadcast."""
+    if definition not in _ENCODERS:
+        _ENCODERS[definition] = WordEncoder(definition.value)
+    return _ENCODERS[definition]
+
+
 def token_batches(definition: Broadcast, end_id: int, batches: Batches) -> Batches:
     """Turn batches of ``doc_id`` and ``text`` into the batches that :func:`tokenize` describes."""
-    encoder = None
     for block in blocks(batches, "text", BLOCK_BYTES):
-        encoder = encoder or WordEncoder(definition.value)
         words, positions, offsets = split_words(block["text"])
-        ids = ids_by_position(encoder.ids_of(words), positions, offsets)
+        ids = ids_by_position(worker_encoder(definition).ids_of(words), positions, offsets)
         ends = ids.offsets.to_numpy().astype(np.int64)
         values = np.insert(ids.values.to_numpy().view(ID_TYPE), ends[1:], end_id)
         content = byte_strings(values, (ends + np.arange(len(ends))) * ID_TYPE.itemsize)
