@@ -138,7 +138,7 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish each line of CSV files as a typed JSON message, once however often it is asked."""
+    """Publish each row of CSV files or a Parquet table as a typed JSON message, once however often it is asked."""
     model = FraudModel.load(spark, args.model) if args.model else None
     key, types = (model.key, model.message_layout) if model else (args.key, {})
     feed = Feed(args.files, key, types | _types(args), args.multiline)

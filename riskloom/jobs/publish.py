@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.jobs.ingest import Feed, load_typed_feed
 from riskloom.operators.messages import to_messages
 from riskloom.runtime import scratch_folder
-from riskloom.schema import KEY
+from riskloom.schema import KEY, respelled
 from riskloom.sources.files import Folder, delivery_id
 from riskloom.sources.sinks import FolderTable
+from riskloom.sources.tables import is_table_path
 from riskloom.sources.topics import Topic
 
 
@@ -19,7 +20,7 @@ def publish_payments(rows: DataFrame, topic: Topic, key: str = KEY, delivery: st
 
 
 def publish_feed(spark: SparkSession, feed: Feed, topic: Topic, folder: str) -> None:
-    """Publish every sound line of CSV files of any layout, with numbers as JSON numbers.
+    """Publish every sound line of CSV files of any layout, with numbers as JSON numbers, or a Parquet table's rows.
 
     ``folder`` keeps the table ``rejects`` of damaged lines, and a receipt for each delivery that a
     topic has taken whole. Publishing the same files to it again does nothing.
@@ -28,7 +29,11 @@ def publish_feed(spark: SparkSession, feed: Feed, topic: Topic, folder: str) ->
 
     def publish() -> dict[str, str]:
         with scratch_folder(spark, "publish") as scratch:
-            rows = load_typed_feed(spark, feed, FolderTable(spark, f"{folder}/rejects"), scratch)
+            if is_table_path(feed.path):
+                table = spark.read.parquet(feed.path)
+                rows = table.toDF(*respelled(table.columns, feed.types))
+            else:
+                rows = load_typed_feed(spark, feed, FolderTable(spark, f"{folder}/rejects"), scratch)
             publish_payments(rows, topic, feed.key, delivery)
         return {"files": feed.path, "topic": topic.address}
 
