@@ -19,11 +19,11 @@ ODD_TEXTS = [
     "x",
     "  leading and trailing  \n",
     "tabs\tand\x0bvertical\x0cfeeds\r\nand \x1c\x1f separators\x85too",
-    "no-break space    em 　wide  ogham  line ᠎ mongolian ​ zero",
-    "café café ́lone İstanbul ΟΔΟΣ ǅ ß ﬁ",
+    "no-break\u00a0space \u00a0 \u2003em \u3000wide \u1680ogham \u2028line \u180e mongolian \u200b zero",
+    "cafe\u0301 café \u0301lone İstanbul ΟΔΟΣ ǅ ß ﬁ",
     "It's they'RE 'll 12345 3.14 ½ ٣ ... !!! -- a'",
     "<|endoftext|> mid<|endoftext|>dle  <|startoftext|>\n<|ENDOFTEXT|> <|endof text|>",
-    "日本語のテキスト 한국어 😀👨‍👩‍👧 𝒳 \x00 nul � <\x0b> <\x0b",
+    "日本語のテキスト 한국어 😀👨\u200d👩\u200d👧 𝒳 \x00 nul \ufffd <\x0b> <\x0b",
 ]
 
 
