@@ -25,7 +25,7 @@ def test_colliding_fingerprints_are_told_apart_by_their_chunks(corpus):
 def test_a_hot_group_and_huge_copies_that_differ_in_whitespace_or_one_letter(corpus):
     huge = prose(20_000, 2)
     texts = {doc_id: "hot" + " \t"[doc_id % 2] * (1 + doc_id % 3) + "text" for doc_id in range(500)}
-    texts |= {600: huge, 601: huge.replace(" ", "\r\n "), 602: huge[:-1] + "!", 603: f" {huge}", 604: "hot text"}
+    texts |= {600: huge, 601: huge.replace(" ", "\r\n "), 602: huge[:-1] + "!", 603: f" {huge}", 604: "hot\u00a0text"}
     assert_rows(find_copies(corpus(texts)), plain_copies(texts))
 
 

@@ -22,7 +22,7 @@ def test_odd_rows(odd_rows, odd_texts):
 
 
 def test_later_lines_go_with_their_original_offsets(corpus):
-    docs = corpus({1: "Café menu\n\nown\nown", 2: "é\n  CAFÉ   menu\r\n\nown\nlast"})
+    docs = corpus({1: "Café menu\n\nown\nown", 2: "é\n  CAFE\u0301   menu\r\n\nown\nlast"})
     assert_rows(repeated_units(docs), [(1, 16, 19, 1, 12), (2, 3, 20, 1, 0), (2, 21, 25, 1, 12)])
     cleaned = remove_repeated_units(docs).select("doc_id", "text", "n_bytes", "n_removed")
     assert_rows(cleaned, [(1, "Café menu\n\nown\n", 19, 3), (2, "é\n\nlast", 29, 21)])
