@@ -78,10 +78,10 @@ def cut_pieces(tokens: DataFrame, classes: HarmonicClasses) -> DataFrame:
     )
 
 
-def place_pieces(pieces: DataFrame, sequences_per_lane: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, pieces_per_lane: int) -> DataFrame:
     """``doc_id``, ``start``, ``sequence_id`` and ``offset`` of each piece. Only a lane's last sequence is short."""
     counts = sorted(pieces.groupBy("per_sequence").count().collect())
-    lanes = [-(-count // (per_sequence * sequences_per_lane)) for per_sequence, count in counts]
+    lanes = [-(-count // pieces_per_lane) for _, count in counts]
     lanes_by_class = small_table(
         pieces.sparkSession,
         zip([per_sequence for per_sequence, _ in counts], lanes, accumulate(lanes, initial=0)),
@@ -103,7 +103,7 @@ def pack(
     tokenizer_file: str,
     end_id: int,
     classes: HarmonicClasses = HarmonicClasses(),
-    sequences_per_lane: int = 256,
+    pieces_per_lane: int = 2048,
 ) -> DataFrame:
     """Tokenise documents, end each with ``end_id``, and pack them. Every id lies in exactly one piece.
 
@@ -115,7 +115,7 @@ def pack(
     ids. Null and repeated ids, other columns and empty tables follow :mod:`riskloom.llm.corpus`.
     """
     pieces = stored(cut_pieces(tokenize(documents(rows), tokenizer_file, end_id), classes), "pieces")
-    placed = pieces.join(place_pieces(pieces, sequences_per_lane), ["doc_id", "start"])
+    placed = pieces.join(place_pieces(pieces, pieces_per_lane), ["doc_id", "start"])
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 

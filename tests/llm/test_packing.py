@@ -23,7 +23,7 @@ def test_cuts_cover_every_length_and_fit_their_classes(capacity, max_slack):
 
 def test_every_id_of_odd_rows_lies_once_in_a_gapless_sequence(odd_rows, odd_texts):
     path = tokenizer_path(BYTE_TOKENIZER)
-    packed = pack(odd_rows, path, 1, HarmonicClasses(128, 4), sequences_per_lane=50)
+    packed = pack(odd_rows, path, 1, HarmonicClasses(128, 4), pieces_per_lane=50)
     pieces = packed.collect()
 
     by_document, by_sequence = defaultdict(list), defaultdict(list)
@@ -43,10 +43,10 @@ def test_every_id_of_odd_rows_lies_once_in_a_gapless_sequence(odd_rows, odd_text
 
 def test_a_hot_class_is_filled_by_count_in_many_lanes_whatever_the_partitioning(spark):
     pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "680L AS length", "3L AS per_sequence")
-    placed = place_pieces(pieces, sequences_per_lane=100).collect()
+    placed = place_pieces(pieces, pieces_per_lane=300).collect()
     counts = Counter(Counter(piece.sequence_id for piece in placed).values())
     assert set(counts) <= {1, 2, 3} and counts[1] + counts[2] <= 10
-    assert_rows(place_pieces(pieces.repartition(7), sequences_per_lane=100), placed)
+    assert_rows(place_pieces(pieces.repartition(7), pieces_per_lane=300), placed)
 
 
 def test_an_empty_table_has_no_pieces(corpus):
