@@ -17,7 +17,7 @@ from riskloom.llm.arrays import in_long_runs, mixed, packed, run_heads, unpacked
 from riskloom.llm.tasks import shard_count
 from riskloom.shipping import Batches, map_batches
 
-ENTRIES_PER_SHARD = 1_000_000
+ENTRIES_PER_SHARD = 500_000
 
 _ENTRY = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("slot", "<i8"), ("shared", "?")])
 
@@ -77,7 +77,7 @@ def shared_entries(docs: DataFrame, entries_of: Callable[[Batches], Iterable[Ent
     """``doc_id``, ``slot`` and ``key`` of every entry whose key occurs again, in any document.
 
     ``expected`` is the rough number of entries, and sets the number of shards. Keys are shortened
-    to 32 bits within a shard, so about one lone entry in 4,000 comes along; none is ever missed.
+    to 32 bits within a shard, so about one lone entry in 8,000 comes along; none is ever missed.
     """
     shards = shard_count(docs.sparkSession, expected, ENTRIES_PER_SHARD)
     # Where entries go depends on the order of rows, which a task that runs again must therefore repeat.

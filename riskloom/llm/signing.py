@@ -16,7 +16,7 @@ from riskloom.shipping import Batches
 # What an index entry knows of its set.
 TRAITS = ["doc_id", "size", "reach", "component"]
 
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 2**20
 _INDEXED_BYTES = 2**19
 _SEGMENTS_WITH_LEADERS = 12
 
