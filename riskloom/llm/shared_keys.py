@@ -2,11 +2,16 @@
 
 Most keys occur once, and a Spark row for each would take several times the room of the text. So
 keys cross the shuffle in packed arrays, one for each shard, and only the shared ones become rows.
+
+Dealt straight to a million shards, a task's keys would make arrays of one. So they are routed as
+in a butterfly network: each shuffle settles one digit of the shard's number and leaves the others
+as they were. Shards stay evenly filled on the way, and arrays stay long for any size of corpus.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +23,10 @@ from riskloom.llm.tasks import shard_count
 from riskloom.shipping import Batches, map_batches
 
 ENTRIES_PER_SHARD = 500_000
+MAX_FAN_OUT = 2048
 
 _ENTRY = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("slot", "<i8"), ("shared", "?")])
+_DEALT = "shard long, entries binary"
 
 
 class Entries(NamedTuple):
@@ -30,6 +37,21 @@ class Entries(NamedTuple):
     slots: np.ndarray
 
 
+class Hop(NamedTuple):
+    """One shuffle, which settles the digit of weight ``stride`` in shard numbers to the base ``fan_out``."""
+
+    shards: int
+    fan_out: int
+    stride: int
+
+
+def route(min_shards: int, max_fan_out: int) -> list[Hop]:
+    """The fewest hops that reach at least so many shards, from the highest digit down."""
+    digits = next(digits for digits in count(1) if max_fan_out**digits >= min_shards)
+    fan_out = min(max_fan_out, ceil(min_shards ** (1 / digits)))
+    return [Hop(fan_out**digits, fan_out, fan_out**digit) for digit in reversed(range(digits))]
+
+
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur more than once, and which of those are not the first of their kind."""
     order = np.argsort(keys)
@@ -51,36 +73,57 @@ def _gathered(parts: Iterable[Entries]) -> Iterator[Entries]:
         yield Entries(*map(np.concatenate, zip(*waiting)))
 
 
-def _deal(entries_of: Callable[[Batches], Iterable[Entries]], shards: int, batches: Batches) -> Batches:
+def _dealt(entries: np.ndarray, origin: int, hop: Hop) -> pa.RecordBatch:
+    """The entries of the shard ``origin``, packed for the shards that they go to next."""
+    repeated, later = _repeats(entries["key"].copy())
+    entries["shared"] |= repeated
+
+    # A key that repeats here is known to be shared. One entry tells its shard, and the others go anywhere.
+    goal = entries["key"] >> 32
+    goal[later] = mixed(entries["doc_id"][later]) % np.uint64(hop.shards)
+    digit = (goal // hop.stride % hop.fan_out).astype(np.min_scalar_type(hop.fan_out))
+    order = np.argsort(digit, kind="stable")
+    starts = np.flatnonzero(run_heads(digit[order]))
+    blobs = [packed(entries.take(order[start:end])) for start, end in pairwise([*starts, len(order)])]
+    moves = digit[order[starts]].astype(np.int64) - origin // hop.stride % hop.fan_out
+    return pa.record_batch({"shard": origin + moves * hop.stride, "entries": blobs})
+
+
+def _deal(entries_of: Callable[[Batches], Iterable[Entries]], hop: Hop, batches: Batches) -> Batches:
     for keys, doc_ids, slots in _gathered(entries_of(batches)):
-        keys = (mixed(keys) % np.uint64(shards << 32)).astype(np.int64)
-        repeated, later = _repeats(keys)
-        entries = np.empty(len(keys), _ENTRY)
-        entries["key"], entries["doc_id"], entries["slot"], entries["shared"] = keys, doc_ids, slots, repeated
+        entries = np.zeros(len(keys), _ENTRY)
+        entries["key"], entries["doc_id"], entries["slot"] = mixed(keys) % np.uint64(hop.shards << 32), doc_ids, slots
+        yield _dealt(entries, int(mixed(doc_ids[:1])[0]) % hop.shards, hop)
+
+
+def _received(shard: pa.Table) -> np.ndarray:
+    return np.concatenate([unpacked(blob, _ENTRY) for blob in sorted(shard["entries"].to_pylist())])
+
 
-        # A key that repeats here is known to be shared. One entry tells its shard, and the others go anywhere.
-        shard = (keys >> 32).astype(np.min_scalar_type(shards))
-        shard[later] = mixed(doc_ids[later]) % np.uint64(shards)
-        order = np.argsort(shard, kind="stable")
-        starts = np.flatnonzero(run_heads(shard[order]))
-        blobs = [packed(entries.take(order[start:end])) for start, end in pairwise([*starts, len(order)])]
-        yield pa.record_batch({"shard": shard[order[starts]].astype(np.int64), "entries": blobs})
+def _pass_on(hop: Hop) -> Callable[[pa.Table], pa.Table]:
+    return lambda shard: pa.table(_dealt(_received(shard), shard["shard"][0].as_py(), hop))
 
 
 def _keep_shared(shard: pa.Table) -> pa.Table:
-    entries = np.concatenate([unpacked(blob.as_py(), _ENTRY) for blob in shard["entries"]])
+    entries = _received(shard)
     kept = entries[entries["shared"] | _repeats(entries["key"].copy())[0]]
     return pa.table({name: kept[name].copy() for name in ("doc_id", "slot", "key")})
 
 
-def shared_entries(docs: DataFrame, entries_of: Callable[[Batches], Iterable[Entries]], expected: int) -> DataFrame:
+def shared_entries(
+    docs: DataFrame, entries_of: Callable[[Batches], Iterable[Entries]], expected: int, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """``doc_id``, ``slot`` and ``key`` of every entry whose key occurs again, in any document.
 
-    ``expected`` is the rough number of entries, and sets the number of shards. Keys are shortened
-    to 32 bits within a shard, so about one lone entry in 8,000 comes along; none is ever missed.
+    ``expected`` is the rough number of entries, and sets the number of shards. A billion entries
+    take one shuffle, and two trillion take two. Keys are shortened to 32 bits within a shard, so
+    about one lone entry in 8,000 comes along; none is ever missed.
     """
-    shards = shard_count(docs.sparkSession, expected, ENTRIES_PER_SHARD)
-    # Where entries go depends on the order of rows, which a task that runs again must therefore repeat.
-    in_order = docs.sortWithinPartitions("doc_id")
-    dealt = map_batches(in_order, partial(_deal, entries_of, shards), "shard long, entries binary")
+    if max_fan_out < 2:
+        raise ValueError("Expected a fan-out of at least 2.")
+    first, *later = route(shard_count(docs.sparkSession, expected, ENTRIES_PER_SHARD), max_fan_out)
+    # Where entries go depends on their order, which a task that runs again must therefore repeat at every hop.
+    dealt = map_batches(docs.sortWithinPartitions("doc_id"), partial(_deal, entries_of, first), _DEALT)
+    for hop in later:
+        dealt = dealt.groupBy("shard").applyInArrow(_pass_on(hop), _DEALT)
     return dealt.groupBy("shard").applyInArrow(_keep_shared, "doc_id long, slot long, key long")
