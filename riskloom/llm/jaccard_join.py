@@ -11,7 +11,8 @@
    the lists that hold the fewest sets of other components, and all of those are verified. So no
    link that could change a component is missed, and no pair within a component is ever made.
 
-Verification compares the actual words; hashes only choose what is compared.
+Verification compares the actual words; hashes only choose what is compared. Without step 3 each set
+is a component of its own, and step 4 lists every link between different texts.
 """
 
 from functools import partial
@@ -50,6 +51,16 @@ class NearCopies(NamedTuple):
     links: DataFrame
 
 
+class SimilarPairs(NamedTuple):
+    """``members``: ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links`` of every document.
+
+    ``links``: every similar pair of classes, as ``doc_id``, the greater ``other_id``, ``n_common`` and ``n_union``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def _suspects(docs: DataFrame, profiles: DataFrame, signer: Signer) -> DataFrame:
     """For each distinct text that may have a partner: ``digest``, ``size``, first ``doc_id`` and open ``bands``."""
     signings = profiles.select("doc_id", "digest", "size", F.inline("signings"))
@@ -200,6 +211,13 @@ def _distinct_pairs(candidates: DataFrame, percent: int) -> DataFrame:
     return pairs.selectExpr("least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id").distinct()
 
 
+def _candidates(sets: DataFrame, suspects: DataFrame, shingles: DataFrame, signer: Signer, store: Store) -> DataFrame:
+    """Every pair of sets in different components that may be similar."""
+    postings = _postings(_entries(sets, suspects, signer), store)
+    found = _sharing_segments(postings), _sharing_rare_shingles(sets, shingles)
+    return _distinct_pairs(union_all(rows.select(*TRAITS, *_OTHER) for rows in found), signer.scheme.percent)
+
+
 def _verified(pairs: DataFrame, suspects: DataFrame, signer: Signer) -> DataFrame:
     texts = suspects.select("doc_id", F.col("text").cast("binary").alias("data"))
     with_texts = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_data"), "other_id")
@@ -220,13 +238,24 @@ def _link(suspects: DataFrame, signer: Signer, store: Store) -> tuple[DataFrame,
 
     placed = reaches.join(components.toDF("doc_id", "component"), "doc_id", "left")
     placed = checkpointed(placed.withColumn("component", F.coalesce("component", "doc_id")))
-    postings = _postings(_entries(placed, suspects, signer), store)
-    candidates = _sharing_segments(postings), _sharing_rare_shingles(placed, shingles)
-    remaining = _distinct_pairs(union_all(rows.select(*TRAITS, *_OTHER) for rows in candidates), percent)
+    remaining = _candidates(placed, suspects, shingles, signer, store)
     bridges = checkpointed(_verified(remaining.join(tried, pair, "left_anti"), suspects, signer))
     return connected_components(components.union(bridges.select(*pair))), links.union(bridges)
 
 
+def _screen(rows: DataFrame, signer: Signer, store: Store) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``n_shingles`` and ``class_id`` of every document, and the suspects with their texts."""
+    docs = documents(rows)
+    digested = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    schema = "doc_id long, digest binary, size long, signings array<struct<band: long, filled: long, needed: long>>"
+    profiles = store(map_batches(digested, signer.profiles, schema))
+    chosen = broadcast_if_few(store(_suspects(docs, profiles, signer)), MAX_BROADCAST_ROWS)
+    classes = profiles.join(chosen.selectExpr("digest", "doc_id AS first_copy"), "digest", "left").selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(first_copy, doc_id) AS class_id"
+    )
+    return classes, store(docs.join(chosen.drop("digest"), "doc_id"))
+
+
 def find_near_copies(rows: DataFrame, shingle_words: int = 5, percent: int = 80) -> NearCopies:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100, ties included.
 
@@ -234,17 +263,36 @@ def find_near_copies(rows: DataFrame, shingle_words: int = 5, percent: int = 80)
     and link with nothing. Null and repeated ids, long texts, other columns and empty tables follow
     :mod:`riskloom.llm.corpus`.
     """
-    docs, signer = documents(rows), Signer(shingle_words, Pigeonhole(percent))
-    digested = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    schema = "doc_id long, digest binary, size long, signings array<struct<band: long, filled: long, needed: long>>"
+    signer = Signer(shingle_words, Pigeonhole(percent))
     with scratch_tables(rows.sparkSession, "jaccard-join") as store:
-        profiles = store(map_batches(digested, signer.profiles, schema))
-        chosen = broadcast_if_few(store(_suspects(docs, profiles, signer)), MAX_BROADCAST_ROWS)
-        components, links = _link(store(docs.join(chosen.drop("digest"), "doc_id")), signer, store)
-        members = (
-            profiles.join(chosen.selectExpr("digest", "doc_id AS first_copy"), "digest", "left")
-            .withColumn("node", F.coalesce("first_copy", "doc_id"))
-            .join(components, "node", "left")
-            .selectExpr("doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id")
+        classes, suspects = _screen(rows, signer, store)
+        components, links = _link(suspects, signer, store)
+        members = classes.join(components.toDF("class_id", "component"), "class_id", "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(component, class_id) AS component_id"
         )
         return NearCopies(stored(members, "near-copies"), links)
+
+
+def _link_counts(classes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """By ``class_id``, with how many documents each member links: its own copies and those of similar classes."""
+    sizes = store(classes.groupBy("class_id").agg(F.count("*").alias("size")))
+    ends = links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (class_id, partner)")
+    partners = ends.join(sizes.toDF("partner", "size").hint("merge"), "partner").select("class_id", "size")
+    return store(sizes.union(partners).groupBy("class_id").agg((F.sum("size") - 1).alias("n_links")))
+
+
+def find_similar_pairs(rows: DataFrame, shingle_words: int = 5, percent: int = 80) -> SimilarPairs:
+    """The whole join: every link, under the rules of :func:`find_near_copies`, and each document's number of them.
+
+    Documents with the same text, if it has a word, form a class that is named by its smallest
+    ``doc_id``, and are never expanded into pairs. A crowd of n different but similar texts does have
+    about n * n / 2 links; where only the groups matter, :func:`find_near_copies` spares them.
+    """
+    signer = Signer(shingle_words, Pigeonhole(percent))
+    with scratch_tables(rows.sparkSession, "jaccard-join") as store:
+        classes, suspects = _screen(rows, signer, store)
+        shingles = _shared_shingles(suspects, signer, store)
+        alone = checkpointed(_reaches(shingles, percent).withColumn("component", F.col("doc_id")))
+        links = stored(_verified(_candidates(alone, suspects, shingles, signer, store), suspects, signer), "links")
+        members = classes.join(_link_counts(classes, links, store).hint("merge"), "class_id")
+        return SimilarPairs(stored(members.select(*classes.columns, "n_links"), "similar-pairs"), links)

@@ -1,4 +1,5 @@
 import random
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -6,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.jaccard_join import find_near_copies
+from riskloom.llm.jaccard_join import SimilarPairs, find_near_copies, find_similar_pairs
 from riskloom.llm.pigeonhole import Pigeonhole, band_of
 from riskloom.llm.shingles import hashed_sets
-from tests.llm.support import plain_components, plain_shingles, words
+from tests.llm.support import Texts, plain_components, plain_shingles, words
 from tests.support import assert_rows
 
 
@@ -21,6 +22,21 @@ def _edited(own: list[str], edits: int, rng: random.Random) -> list[str]:
     return own
 
 
+def _assert_whole_join(found: SimilarPairs, texts: Texts) -> None:
+    sets = {doc_id: plain_shingles(text, 5) for doc_id, text in texts.items()}
+    first_copy = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True) if sets[doc_id]}
+    class_of = {doc_id: first_copy.get(text, doc_id) for doc_id, text in texts.items()}
+    n_links, links = dict.fromkeys(texts, 0), []
+    for (first, a), (second, b) in permutations(sets.items(), 2):
+        common = len(a & b)
+        if common and 100 * common >= 80 * (union := len(a) + len(b) - common):
+            n_links[first] += 1
+            if class_of[first] == first < second == class_of[second]:
+                links.append((first, second, common, union))
+    assert_rows(found.links, links)
+    assert_rows(found.members, [(doc_id, len(sets[doc_id]), class_of[doc_id], n_links[doc_id]) for doc_id in texts])
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aAbÉé \n\x0b\xa0", max_size=30), max_size=5), st.integers(1, 5))
 def test_hashed_sets_have_the_sizes_of_the_real_ones(texts, width):
@@ -84,5 +100,22 @@ def test_outliers_of_a_crowd_are_linked_through_the_edits_that_they_share(corpus
     assert_rows(find_near_copies(corpus(texts)).members, plain_components(texts))
 
 
-def test_an_empty_table(corpus):
-    assert all(rows.isEmpty() for rows in find_near_copies(corpus({})))
+def test_the_whole_join_loses_no_link_between_different_texts(corpus):
+    rng, crowd = random.Random(2), words(150, 2)
+    docs = [_edited(crowd, number % 5, rng) for number in range(120)]
+    docs += [_edited(words(size, size), number % 3, rng) for size in (3, 9, 36, 68, 130) for number in range(8)]
+    for _ in range(60):
+        docs.append(_edited(rng.choice(docs), rng.randint(0, 2), rng))
+    tie = [f"w{number}" for number in range(104)]
+    docs += [tie, tie[:84], tie[21:], [word.upper() for word in tie]]
+    texts = dict(enumerate(map(" ".join, docs)))
+    _assert_whole_join(find_similar_pairs(corpus(texts)), texts)
+
+
+def test_the_whole_join_of_odd_rows(odd_rows, odd_texts):
+    _assert_whole_join(find_similar_pairs(odd_rows), odd_texts)
+
+
+@pytest.mark.parametrize("find", [find_near_copies, find_similar_pairs])
+def test_an_empty_table(corpus, find):
+    assert all(rows.isEmpty() for rows in find(corpus({})))
