@@ -32,7 +32,7 @@ from riskloom.llm.arrays import (
     whole_runs,
 )
 from riskloom.llm.corpus import documents, pick_columns, total_bytes
-from riskloom.llm.tasks import shard_count
+from riskloom.llm.tasks import shard_count, stored
 from riskloom.llm.tokenizer import (
     BLOCK_BYTES,
     SplitTexts,
@@ -49,6 +49,9 @@ _TEXT_BYTES_PER_SHARD = 32 * 2**20
 _REQUEST_BYTES = 2**20
 _MAX_BROADCAST_PIECES = 1_000_000
 
+# Handing a row to Python costs far more than a lookup, so a row takes several ids through a join each.
+_IDS_PER_ROW = 8
+
 
 def _split_blocks(batches: Batches) -> Iterator[tuple[bytes, pa.Array, SplitTexts]]:
     """Each block with a name made from its content, so that words can never meet another block's positions."""
@@ -144,8 +147,9 @@ def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 def _join_pieces(decoder, batches: Batches) -> Batches:
     for batch in whole_runs(batches, "row"):
         starts = np.flatnonzero(run_heads(batch["row"].to_numpy()))
-        known_before = offsets_of(batch["piece"].is_valid().to_numpy(False))
-        pieces = lists(batch["piece"].drop_null(), known_before[[*starts, len(batch)]])
+        found = batch["pieces"].flatten()
+        known_before = offsets_of(found.is_valid().to_numpy(False))
+        pieces = lists(found.drop_null(), known_before[np.append(starts, len(batch)) * _IDS_PER_ROW])
         texts = list(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
         yield pa.record_batch({"doc_id": batch["doc_id"].take(starts), "text": texts})
 
@@ -160,8 +164,14 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = Tokenizer.from_str(load_definition(tokenizer_file))
     if tokenizer.get_vocab_size() > _MAX_BROADCAST_PIECES:
         raise ValueError(f"Expected a vocabulary of at most {_MAX_BROADCAST_PIECES} pieces.")
-    pieces = small_table(encoded.sparkSession, tokenizer.get_vocab().items(), "piece string, id long")
+    vocabulary = small_table(encoded.sparkSession, tokenizer.get_vocab().items(), "piece string, id long")
+    pieces, places = F.broadcast(stored(vocabulary, "vocabulary")), range(_IDS_PER_ROW)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("ids") - 1), F.lit(_IDS_PER_ROW))
+    stretches = F.transform(starts, lambda start: F.struct(*[F.get("ids", start + n).alias(f"id_{n}") for n in places]))
     numbered = pick_columns(encoded, "doc_id", "ids").withColumn("row", F.monotonically_increasing_id())
-    ids = numbered.select("row", F.col("doc_id").cast("long"), F.explode_outer("ids").alias("id"))
-    joined = ids.join(F.broadcast(pieces), "id", "left").select("row", "doc_id", "piece")
-    return map_batches(joined, partial(_join_pieces, tokenizer.decoder), "doc_id long, text string")
+    joined = numbered.select("row", F.col("doc_id").cast("long"), F.inline(stretches))
+    for place in places:
+        joined = joined.join(pieces.toDF(f"piece_{place}", f"id_{place}"), f"id_{place}", "left")
+    found = joined.select("row", "doc_id", F.array(*[f"piece_{place}" for place in places]).alias("pieces"))
+    return map_batches(found, partial(_join_pieces, tokenizer.decoder), "doc_id long, text string")
