@@ -32,7 +32,7 @@ from riskloom.llm.arrays import (
     whole_runs,
 )
 from riskloom.llm.corpus import documents, pick_columns, total_bytes
-from riskloom.llm.tasks import shard_count, stored
+from riskloom.llm.tasks import releasing_memory, shard_count, stored
 from riskloom.llm.tokenizer import (
     BLOCK_BYTES,
     SplitTexts,
@@ -51,6 +51,7 @@ _MAX_BROADCAST_PIECES = 1_000_000
 
 # Handing a row to Python costs far more than a lookup, so a row takes several ids through a join each.
 _IDS_PER_ROW = 8
+_IDS_PER_STRETCH = 4096
 
 
 def _split_blocks(batches: Batches) -> Iterator[tuple[bytes, pa.Array, SplitTexts]]:
@@ -129,12 +130,12 @@ def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     ordered = docs.sortWithinPartitions("doc_id")
     words = map_batches(
         ordered,
-        partial(_words_by_shard, shards),
+        releasing_memory(partial(_words_by_shard, shards)),
         "shard long, block binary, steps binary, words binary, lengths binary",
     )
     word_ids = map_batches(
         words.repartitionById(shards, F.col("shard").cast("int")),
-        partial(_encode_words, broadcast_definition(spark, tokenizer_file)),
+        releasing_memory(partial(_encode_words, broadcast_definition(spark, tokenizer_file))),
         "block binary, steps binary, ids binary, counts binary",
     )
     positions = map_batches(
@@ -144,6 +145,12 @@ def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return joined.applyInArrow(_join_by_position, "doc_id long, ids array<int>")
 
 
+def _cut(rows: DataFrame, length: int) -> DataFrame:
+    """A row for each ``length`` of a row's ``ids``, in order, and one if it has none."""
+    start = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("ids")), F.lit(length)))
+    return rows.withColumn("start", start).withColumn("ids", F.slice("ids", F.col("start"), length)).drop("start")
+
+
 def _join_pieces(decoder, batches: Batches) -> Batches:
     for batch in whole_runs(batches, "row"):
         starts = np.flatnonzero(run_heads(batch["row"].to_numpy()))
@@ -167,10 +174,11 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     vocabulary = small_table(encoded.sparkSession, tokenizer.get_vocab().items(), "piece string, id long")
     pieces, places = F.broadcast(stored(vocabulary, "vocabulary")), range(_IDS_PER_ROW)
 
-    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("ids") - 1), F.lit(_IDS_PER_ROW))
-    stretches = F.transform(starts, lambda start: F.struct(*[F.get("ids", start + n).alias(f"id_{n}") for n in places]))
     numbered = pick_columns(encoded, "doc_id", "ids").withColumn("row", F.monotonically_increasing_id())
-    joined = numbered.select("row", F.col("doc_id").cast("long"), F.inline(stretches))
+    # Without generated code every cut copies the list that it is cut from, so long lists are cut coarsely first.
+    short = _cut(_cut(numbered, _IDS_PER_STRETCH), _IDS_PER_ROW)
+    ids = [F.get("ids", place).alias(f"id_{place}") for place in places]
+    joined = short.select("row", F.col("doc_id").cast("long"), *ids)
     for place in places:
         joined = joined.join(pieces.toDF(f"piece_{place}", f"id_{place}"), f"id_{place}", "left")
     found = joined.select("row", "doc_id", F.array(*[f"piece_{place}" for place in places]).alias("pieces"))

@@ -1,5 +1,7 @@
 """Running Python steps on executors, and keeping what they make in the shared folder."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -46,6 +48,18 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[dict]], Iterable[tuple]],
     return map_batches(rows, lambda batches: _batches_of(step(_rows_of(batches)), arrow_schema), schema)
 
 
+def releasing_memory(step: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``step``, after which its worker hands freed memory back, rather than hold it through the stages to come."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(ctypes.c_size_t(0))
+
+    return run
+
+
 def shard_count(spark: SparkSession, amount: int, per_shard: int) -> int:
     """Enough shards to hold ``amount``, and to give every core one."""
     return max(spark.sparkContext.defaultParallelism, -(-amount // per_shard))
