@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scores import is_alert, prediction, stored_score
 from riskloom.operators.labels import labelled
-from riskloom.operators.skew import splittable
+from riskloom.operators.skew import balanced_lookup, hot_keys
 from riskloom.schema import KEY
 
 
@@ -16,10 +16,12 @@ def _score_date() -> Column:
 def labelled_cases(history: DataFrame, transactions: DataFrame) -> DataFrame:
     """The distinct ``(transactionid, model_tag, p_fraud, label)`` of scored and settled payments.
 
-    Both sides lose their repeats before the join, so copies of a payment cannot multiply.
+    Both sides lose their repeats before the join, so copies of a payment cannot multiply, and a
+    payment with very many different scores is salted.
     """
     scores = history.select(KEY, "model_tag", stored_score().alias("p_fraud")).where(F.col("p_fraud").isNotNull())
-    return scores.distinct().join(labelled(transactions).select(KEY, "label").distinct(), KEY)
+    labels = labelled(transactions).select(KEY, "label").distinct()
+    return balanced_lookup(scores.distinct(), labels, [KEY], ["model_tag", "p_fraud"], hot=hot_keys(history))
 
 
 def first_by_key(history: DataFrame, count: int) -> DataFrame:
@@ -78,7 +80,7 @@ def risk_per_card(history: DataFrame, transactions: DataFrame) -> DataFrame:
     scores = history.groupBy(KEY).agg(F.max(stored_score()).alias("p_fraud"))
     alert = is_alert(F.col("p_fraud"))
     return (
-        payments.join(splittable(scores), KEY, "left")
+        balanced_lookup(payments, scores, [KEY], ["card1"], "left", hot_keys(transactions))
         .groupBy("card1")
         .agg(
             F.count("*").alias("payments"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +13,28 @@ from riskloom.schema import KEY
 
 PLACE = "_place"
 
+_SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 _PROBED_SHARE = 0.05
 _MIN_HOT_ROWS = 1000
 
 
-def hot_keys(rows: DataFrame, partitions: int, key: str = KEY) -> list:
+def hot_keys(rows: DataFrame, partitions: int | None = None, key: str = KEY) -> list:
     """The keys that alone would fill half of an evenly loaded partition: at most twice ``partitions`` of them.
 
     Keys that frequent show in a probe of the key column. They decide only how work is shared out.
     """
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     counts = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).rollup(key).count()
     leaders = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
     limit = max(_MIN_HOT_ROWS * _PROBED_SHARE, leaders.pop(None, 0) / (2 * partitions))
     return sorted(value for value, count in leaders.items() if count > limit)
 
 
+def _shares(hot: Sequence, partitions: int, key: str) -> Column:
+    return F.when(F.col(key).isin(*hot), partitions * _SALTS_PER_PARTITION).otherwise(1)
+
+
 def join_in_shares(sides: Sequence[DataFrame], shares: Sequence[Column | None], key: str = KEY) -> DataFrame:
     """Inner-join two tables or streams, each with the rows of a key split into that many ``shares``.
 
@@ -47,9 +54,7 @@ def join_in_shares(sides: Sequence[DataFrame], shares: Sequence[Column | None],
 
 def salted_join(sides: Sequence[DataFrame], hot: Sequence[Sequence], partitions: int, key: str = KEY) -> DataFrame:
     """:func:`join_in_shares` with only each side's ``hot`` keys split, among that many partitions."""
-    salts = partitions * _SALTS_PER_PARTITION
-    shares = [F.when(F.col(key).isin(*keys), salts).otherwise(1) if keys else None for keys in hot]
-    return join_in_shares(sides, shares, key)
+    return join_in_shares(sides, [_shares(keys, partitions, key) if keys else None for keys in hot], key)
 
 
 def _placed(rows: DataFrame, hot: Sequence, partitions: int, key: str) -> DataFrame:
@@ -76,6 +81,29 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFram
     return salted_join(placed, hot, partitions, key)
 
 
+def balanced_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    dealt_by: Sequence[str],
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    hot: Sequence | None = None,
+) -> DataFrame:
+    """Join ``rows`` with a ``lookup`` that has only a few rows for each value of the first column of ``on``.
+
+    The rows of a ``hot`` value are dealt out by the columns ``dealt_by``, in which they should
+    differ, and their partners are copied to every share. Unless given, those values are probed for.
+    """
+    key, partitions = on[0], shuffle_partitions(rows.sparkSession)
+    hot = hot_keys(rows, partitions, key) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    shares = _shares(hot, partitions, key)
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*dealt_by), shares).cast("int"))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
+
+
 def splittable(rows: DataFrame, key: str = KEY) -> DataFrame:
     """The same rows, of which Spark no longer knows that they are partitioned by ``key``.
 

@@ -16,8 +16,9 @@ from riskloom.jobs.train import fit_and_save
 from riskloom.model.fraud_model import FraudModel
 from riskloom.model.training import modelling_rows
 from riskloom.operators.messages import describe_messages, without_non_finite
+from riskloom.operators.skew import balanced_lookup
 from riskloom.plans.dataset import Dataset
-from riskloom.runtime import new_folder, run_together
+from riskloom.runtime import checkpointed, new_folder, run_together
 from riskloom.schema import KEY, text_features
 from riskloom.sources.catalogs import CatalogTable, DatabaseTable, create_namespace
 from riskloom.sources.replay import Replay, replay_by_day, replay_by_offset
@@ -234,6 +235,7 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring_stream(spark, published, saved, run.table, run.rejects, run.progress).drain()
 
     digest = f"xxhash64({', '.join(map(quote, fitted.input_layout))}) AS digest"
-    streamed = run.table.read().selectExpr(KEY, digest, "prediction", _P_FRAUD)
+    streamed = checkpointed(run.table.read().selectExpr(KEY, digest, "prediction", _P_FRAUD, "msg_offset"))
     direct = fitted.score_with_features(without_non_finite(payments), KEY).selectExpr(KEY, digest, "p_fraud AS p_batch")
-    return streamed.join(direct.distinct(), [KEY, "digest"], "left").drop("digest")
+    compared = balanced_lookup(streamed, direct.distinct(), ["digest", KEY], ["msg_offset"], "left")
+    return compared.drop("digest", "msg_offset")

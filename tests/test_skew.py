@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.jobs.ingest import merge_feeds
 from riskloom.operators import skew
 from riskloom.operators.drift import compare_categories, new_categories
-from riskloom.operators.history import risk_per_card, top_alerts_per_day
+from riskloom.operators.history import labelled_cases, risk_per_card, top_alerts_per_day
 from riskloom.operators.joins import attach_identity
 from riskloom.runtime import session_settings
 from tests.support import assert_rows, physical_plan
@@ -82,8 +82,34 @@ def test_adaptive_execution_can_split_a_join_before_an_aggregation_by_its_key(tr
     assert "skew=true" in executed_plan(joined.groupBy("transactionid").agg(F.max("card1")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_salts_a_hot_key_and_keeps_rows_without_key_or_partner(spark, transactions, history, how):
+    rows = transactions.withColumn("transactionid", F.nullif("transactionid", F.lit(11)))
+    lookup = history.where("transactionid % 5 <> 0").select("transactionid", "scored_at")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = skew.balanced_lookup(rows, lookup, ["transactionid"], ["card1"], how)
+        joined = found.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in joined).values()) < ROWS / 12
+    assert Counter(row[:-1] for row in joined) == Counter(rows.join(lookup, "transactionid", how).collect())
+
+
+def joins_by_salt(rows):
+    return any("_salt#" in line for line in physical_plan(rows).splitlines() if line.startswith("Left keys"))
+
+
 def test_the_card_summary_splits_a_key_that_stands_on_many_cards(transactions, history):
-    assert "skew=true" in executed_plan(risk_per_card(history, transactions))
+    cards = risk_per_card(history, transactions)
+    assert joins_by_salt(cards)
+    assert Counter(row[1:] for row in cards.collect()) == {(1, 1, 1, 1.0, 0.9): ROWS}
+
+
+def test_cases_split_a_payment_with_very_many_scores(transactions, table):
+    scores = transactions.selectExpr("transactionid", "string(card1) AS model_tag", "array(0.1D, 0.9D) AS probability")
+    cases = labelled_cases(scores, table("transactionid long, isfraud int", (7, 0), (7, 1), (7, 1), (8, 0)))
+    assert joins_by_salt(cases)
+    of_hot_key = ROWS // 3 + 1
+    counts = Counter((row.transactionid, row.label) for row in cases.collect())
+    assert counts == {(7, 0): of_hot_key, (7, 1): of_hot_key, (8, 0): 1}
 
 
 def test_a_busy_day_is_cut_to_its_top_alerts_before_the_shuffle(history):
