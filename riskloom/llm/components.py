@@ -1,13 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
-Both steps are an aggregation to each node's smallest neighbour and a join, so a node with very
-many neighbours is never gathered in one task. Chains shrink by half with each step.
+Both steps are an aggregation to each node's smallest neighbour and a salted join, so a node with
+very many neighbours is never gathered in one task. Chains shrink by half with each step.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import splittable
+from riskloom.operators.skew import balanced_lookup, hot_keys
 from riskloom.runtime import checkpointed
 
 
@@ -18,19 +18,21 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return splittable(edges.groupBy("node").agg(F.min("neighbour").alias("smallest")), "node")
+    return edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "neighbour")
-    return edges.join(onward, "neighbour", "left").selectExpr("node", "coalesce(smallest, neighbour) AS neighbour")
+    joined = balanced_lookup(edges, onward, ["neighbour"], ["node"], "left")
+    return joined.selectExpr("node", "coalesce(smallest, neighbour) AS neighbour").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     smallest = _smallest_neighbours(edges)
-    return _downward(edges.join(smallest, "node").select("neighbour", "smallest").union(smallest)).distinct()
+    joined = balanced_lookup(edges, smallest, ["node"], ["neighbour"], hot=hubs)
+    return _downward(joined.select("neighbour", "smallest").union(smallest)).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -43,5 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two node columns, the ``component``, its smallest node, of each other ``node`` in it."""
     edges = checkpointed(_downward(links).distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        # A large-star step gives no node more edges, so hubs can be found in the stored ones before it.
+        edges = checkpointed(_small_star(_large_star(edges), hot_keys(edges, key="node")))
     return edges.withColumnRenamed("neighbour", "component")

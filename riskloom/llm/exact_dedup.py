@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import MAX_BROADCAST_ROWS, documents
 from riskloom.llm.expressions import WHITESPACE, byte_chunks
+from riskloom.llm.groups import join_groups
 from riskloom.llm.tasks import Store, map_rows, scratch_tables, stored
 from riskloom.runtime import broadcast_if_few
 
@@ -54,10 +55,10 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int =
 
 
 def _nominees(unsettled: DataFrame) -> DataFrame:
-    """The documents that share length and fingerprint, each with its group's first document and size."""
-    key = ["n_bytes", "fingerprint"]
-    groups = unsettled.groupBy(*key).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("size"))
-    return unsettled.join(broadcast_if_few(groups.where("size > 1"), MAX_BROADCAST_ROWS), key)
+    """The documents that share length and fingerprint, each with its group's first document and count."""
+    key = ["fingerprint", "n_bytes"]
+    groups = unsettled.groupBy(*key).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("count"))
+    return join_groups(unsettled, groups.where("count > 1"), key, ["doc_id"])
 
 
 def _impostors(docs: DataFrame, nominees: DataFrame, chunk_bytes: int, store: Store) -> DataFrame:
@@ -65,7 +66,7 @@ def _impostors(docs: DataFrame, nominees: DataFrame, chunk_bytes: int, store: St
 
     A large group is salted, and the first document's chunks are copied to each of its shares.
     """
-    salted = nominees.select("doc_id", "keep_id", F.ceil(F.col("size") / _COPIES_PER_SALT).alias("salts"))
+    salted = nominees.select("doc_id", "keep_id", F.ceil(F.col("count") / _COPIES_PER_SALT).alias("salts"))
     chunks = store(_chunks(docs.join(broadcast_if_few(salted, MAX_BROADCAST_ROWS), "doc_id"), chunk_bytes))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     firsts = chunks.where("doc_id = keep_id")
@@ -93,12 +94,12 @@ def find_copies(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int =
             unsettled = everything.join(impostors, "doc_id", "left_semi")
 
         members = reduce(DataFrame.union, confirmed)
-        sizes = broadcast_if_few(members.groupBy("keep_id").agg(F.count("*").alias("size")), MAX_BROADCAST_ROWS)
+        counted = join_groups(members, members.groupBy("keep_id").count(), ["keep_id"], ["doc_id"])
         keep_id = F.coalesce("keep_id", "doc_id")
-        verdicts = everything.join(members.join(sizes, "keep_id"), "doc_id", "left").select(
+        verdicts = everything.join(counted, "doc_id", "left").select(
             "doc_id",
             keep_id.alias("keep_id"),
-            F.coalesce("size", F.lit(1)).alias("group_size"),
+            F.coalesce("count", F.lit(1)).alias("group_size"),
             (keep_id == F.col("doc_id")).alias("kept"),
         )
         return stored(verdicts, "copies")

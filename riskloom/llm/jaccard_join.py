@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import MAX_BROADCAST_ROWS, documents
+from riskloom.llm.groups import crowded_keys, join_groups
 from riskloom.llm.pigeonhole import Pigeonhole
 from riskloom.llm.shared_keys import shared_entries
 from riskloom.llm.signing import TRAITS, Signer
 from riskloom.llm.tasks import Store, map_rows, scratch_tables, stored
 from riskloom.operators.columnwise import union_all
-from riskloom.operators.skew import splittable
+from riskloom.operators.skew import balanced_lookup, hot_keys, splittable
 from riskloom.runtime import broadcast_if_few, checkpointed
 from riskloom.shipping import map_batches
 
@@ -62,13 +63,17 @@ class SimilarPairs(NamedTuple):
 
 
 def _suspects(docs: DataFrame, profiles: DataFrame, signer: Signer) -> DataFrame:
-    """For each distinct text that may have a partner: ``digest``, ``size``, first ``doc_id`` and open ``bands``."""
+    """For each distinct text that may have a partner: ``digest``, ``size``, first ``doc_id`` and open ``bands``.
+
+    Its ``count`` is the number of its copies, all of which have the same bands open.
+    """
     signings = profiles.select("doc_id", "digest", "size", F.inline("signings"))
     shared = shared_entries(docs, signer.subsets, signings.agg(F.sum("filled")).first()[0] or 0)
     counts = shared.groupBy("doc_id", F.col("slot").alias("band")).count()
     open_signings = signings.join(counts, _SIGNING, "left").where(F.zeroifnull("count") >= F.col("needed"))
     texts = open_signings.groupBy("digest", "size")
-    return texts.agg(F.min("doc_id").alias("doc_id"), F.collect_set("band").alias("bands"))
+    copies = F.expr("count(*) div cardinality(collect_set(band)) AS count")
+    return texts.agg(F.min("doc_id").alias("doc_id"), F.collect_set("band").alias("bands"), copies)
 
 
 def _shared_shingles(suspects: DataFrame, signer: Signer, store: Store) -> DataFrame:
@@ -79,9 +84,9 @@ def _shared_shingles(suspects: DataFrame, signer: Signer, store: Store) -> DataF
     expected = suspects.agg(F.sum("size")).first()[0] or 0
     found = shared_entries(suspects.select("doc_id", "text"), signer.shingles, expected)
     shared = store(found.toDF("doc_id", "size", "signature"))
-    spreads = shared.groupBy("signature").agg(F.log2(F.count("*")).alias("spread"))
-    widespread = broadcast_if_few(spreads.where(F.col("spread") > _RARITY), MAX_BROADCAST_ROWS)
-    return shared.join(widespread, "signature", "left").fillna(1, ["spread"])
+    widespread = shared.groupBy("signature").count().where(F.col("count") > 2**_RARITY)
+    counted = join_groups(shared, widespread, ["signature"], ["doc_id"], "left")
+    return counted.selectExpr(*shared.columns, "coalesce(log2(count), 1) AS spread")
 
 
 def _reaches(shingles: DataFrame, percent: int) -> DataFrame:
@@ -129,14 +134,15 @@ def _with_leaders(subsets: DataFrame) -> DataFrame:
     """Pair each holder of a subset with the one that has the smallest share of shingles to itself."""
     leader = F.expr("max(struct(reach / size, doc_id AS other_id, size AS other_size, reach AS other_reach)) AS leader")
     leaders = subsets.groupBy("signature").agg(leader).select("signature", "leader.*")
-    return subsets.join(splittable(leaders, "signature"), "signature")
+    return balanced_lookup(subsets, leaders, ["signature"], ["doc_id"])
 
 
 def _postings(entries: DataFrame, store: Store) -> DataFrame:
     """The entries whose signature occurs in several components. Two deletions never need to match each other."""
     useful = F.expr("bool_or(whole) AND bool_or(indexed) AND min(component) < max(component) AS useful")
-    signatures = store(entries.groupBy("signature").agg(useful).where("useful").select("signature"))
-    return store(entries.join(signatures, "signature", "left_semi"))
+    signatures = store(entries.groupBy("signature").agg(useful, F.count("*").alias("count")).where("useful"))
+    crowded = crowded_keys(signatures, "signature")
+    return store(balanced_lookup(entries, signatures, ["signature"], ["doc_id"], "left_semi", crowded))
 
 
 def _reads(postings: DataFrame) -> DataFrame:
@@ -219,8 +225,12 @@ def _candidates(sets: DataFrame, suspects: DataFrame, shingles: DataFrame, signe
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, signer: Signer) -> DataFrame:
-    texts = suspects.select("doc_id", F.col("text").cast("binary").alias("data"))
-    with_texts = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_data"), "other_id")
+    """Those of some stored pairs that are similar. The pairs of a crowd's leader are shared among tasks."""
+    # Near copies compress so well that their files understate them. They are never broadcast.
+    texts = suspects.select("doc_id", F.col("text").cast("binary").alias("data")).hint("merge")
+    with_first = balanced_lookup(pairs, texts, ["doc_id"], ["other_id"])
+    others, hubs = texts.toDF("other_id", "other_data"), hot_keys(pairs, key="other_id")
+    with_texts = balanced_lookup(with_first, others, ["other_id"], ["doc_id"], hot=hubs)
     return map_rows(with_texts, signer.verify, "doc_id long, other_id long, n_common long, n_union long")
 
 
@@ -238,8 +248,8 @@ def _link(suspects: DataFrame, signer: Signer, store: Store) -> tuple[DataFrame,
 
     placed = reaches.join(components.toDF("doc_id", "component"), "doc_id", "left")
     placed = checkpointed(placed.withColumn("component", F.coalesce("component", "doc_id")))
-    remaining = _candidates(placed, suspects, shingles, signer, store)
-    bridges = checkpointed(_verified(remaining.join(tried, pair, "left_anti"), suspects, signer))
+    remaining = checkpointed(_candidates(placed, suspects, shingles, signer, store).join(tried, pair, "left_anti"))
+    bridges = checkpointed(_verified(remaining, suspects, signer))
     return connected_components(components.union(bridges.select(*pair))), links.union(bridges)
 
 
@@ -249,11 +259,12 @@ def _screen(rows: DataFrame, signer: Signer, store: Store) -> tuple[DataFrame, D
     digested = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
     schema = "doc_id long, digest binary, size long, signings array<struct<band: long, filled: long, needed: long>>"
     profiles = store(map_batches(digested, signer.profiles, schema))
-    chosen = broadcast_if_few(store(_suspects(docs, profiles, signer)), MAX_BROADCAST_ROWS)
-    classes = profiles.join(chosen.selectExpr("digest", "doc_id AS first_copy"), "digest", "left").selectExpr(
+    chosen = store(_suspects(docs, profiles, signer))
+    firsts = chosen.selectExpr("digest", "doc_id AS first_copy", "count")
+    classes = join_groups(profiles, firsts, ["digest"], ["doc_id"], "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(first_copy, doc_id) AS class_id"
     )
-    return classes, store(docs.join(chosen.drop("digest"), "doc_id"))
+    return classes, store(docs.join(broadcast_if_few(chosen.drop("digest", "count"), MAX_BROADCAST_ROWS), "doc_id"))
 
 
 def find_near_copies(rows: DataFrame, shingle_words: int = 5, percent: int = 80) -> NearCopies:
@@ -267,9 +278,8 @@ def find_near_copies(rows: DataFrame, shingle_words: int = 5, percent: int = 80)
     with scratch_tables(rows.sparkSession, "jaccard-join") as store:
         classes, suspects = _screen(rows, signer, store)
         components, links = _link(suspects, signer, store)
-        members = classes.join(components.toDF("class_id", "component"), "class_id", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(component, class_id) AS component_id"
-        )
+        placed = balanced_lookup(classes, components.toDF("class_id", "component"), ["class_id"], ["doc_id"], "left")
+        members = placed.selectExpr("doc_id", "n_shingles", "coalesce(component, class_id) AS component_id")
         return NearCopies(stored(members, "near-copies"), links)
 
 
@@ -277,8 +287,9 @@ def _link_counts(classes: DataFrame, links: DataFrame, store: Store) -> DataFram
     """By ``class_id``, with how many documents each member links: its own copies and those of similar classes."""
     sizes = store(classes.groupBy("class_id").agg(F.count("*").alias("size")))
     ends = links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (class_id, partner)")
-    partners = ends.join(sizes.toDF("partner", "size").hint("merge"), "partner").select("class_id", "size")
-    return store(sizes.union(partners).groupBy("class_id").agg((F.sum("size") - 1).alias("n_links")))
+    partners = balanced_lookup(ends, sizes.toDF("partner", "size").hint("merge"), ["partner"], ["class_id"])
+    reached = sizes.union(partners.select("class_id", "size"))
+    return store(reached.groupBy("class_id").agg((F.sum("size") - 1).alias("n_links")))
 
 
 def find_similar_pairs(rows: DataFrame, shingle_words: int = 5, percent: int = 80) -> SimilarPairs:
@@ -293,6 +304,7 @@ def find_similar_pairs(rows: DataFrame, shingle_words: int = 5, percent: int = 8
         classes, suspects = _screen(rows, signer, store)
         shingles = _shared_shingles(suspects, signer, store)
         alone = checkpointed(_reaches(shingles, percent).withColumn("component", F.col("doc_id")))
-        links = stored(_verified(_candidates(alone, suspects, shingles, signer, store), suspects, signer), "links")
-        members = classes.join(_link_counts(classes, links, store).hint("merge"), "class_id")
+        pairs = checkpointed(_candidates(alone, suspects, shingles, signer, store))
+        links = stored(_verified(pairs, suspects, signer), "links")
+        members = balanced_lookup(classes, _link_counts(classes, links, store).hint("merge"), ["class_id"], ["doc_id"])
         return SimilarPairs(stored(members.select(*classes.columns, "n_links"), "similar-pairs"), links)

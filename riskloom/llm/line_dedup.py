@@ -2,7 +2,7 @@
 
 Texts are cut into units, which are normalised and digested. Of the units with one digest, the
 earliest by rank stays. Only digests and offsets are shuffled, and groups are reduced to their
-earliest member on the way, so a line that is in every document costs no more than any other.
+earliest member on the way. The copies of a very frequent line learn of it in salted shares.
 """
 
 import re
@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import documents
+from riskloom.llm.groups import crowded_keys
 from riskloom.llm.spans import maximal_spans, remove_spans
 from riskloom.llm.tasks import map_rows, scratch_tables, stored
+from riskloom.operators.skew import balanced_lookup
 
 LINE = rb"[^\n]*+\n?"
 PARAGRAPH = rb"(?:[^\n]++|\n(?![ \t\r]*+\n))*+(?:[ \t\r]*+\n)*+"
@@ -61,13 +63,15 @@ def repeated_units(docs: DataFrame, kinds: Sequence[Unit] = EVERY_LINE, rank_by:
     ranked = docs.select("doc_id", rank.alias("rank"), F.col("text").cast("binary").alias("data"))
     schema = f"doc_id long, rank {dict(ranked.dtypes)['rank']}, {_UNIT}"
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        # Both lookups grow with the corpus. As stored tables, they leave adaptive execution free to split hot digests.
         units = store(map_rows(ranked, partial(_units, kinds), schema))
-        repeats = store(units.groupBy("digest").count().where("count > 1").select("digest"))
-        copies = store(units.join(repeats.hint("merge"), "digest", "left_semi"))
+        repeats = store(units.groupBy("digest").count().where("count > 1"))
+        # Both lookups grow with the corpus, so neither is broadcast.
+        crowded = crowded_keys(repeats, "digest")
+        look_up = partial(balanced_lookup, on=["digest"], dealt_by=["doc_id", "start"], hot=crowded)
+        copies = store(look_up(units, repeats.hint("merge"), how="left_semi"))
         earliest = F.expr("min(struct(rank IS NULL, rank, doc_id AS kept_doc_id, start AS kept_start)) AS earliest")
         kept = copies.groupBy("digest").agg(earliest).select("digest", "earliest.kept_doc_id", "earliest.kept_start")
-        later = copies.join(store(kept).hint("merge"), "digest").where("doc_id != kept_doc_id OR start != kept_start")
+        later = look_up(copies, store(kept).hint("merge")).where("doc_id != kept_doc_id OR start != kept_start")
 
         stretch = F.col("number") - F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy("number"))
         long_enough = (

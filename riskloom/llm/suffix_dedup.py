@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import ddl
 from riskloom.llm.arrays import blocks, byte_ranges, flat_bytes, ranges, rolling_byte_hashes, run_heads, whole_runs
-from riskloom.llm.corpus import MAX_BROADCAST_ROWS, documents, total_bytes
+from riskloom.llm.corpus import documents, total_bytes
+from riskloom.llm.groups import join_groups
 from riskloom.llm.prefix_free import PrefixFreeParse
 from riskloom.llm.shared_keys import Entries, shared_entries
 from riskloom.llm.spans import maximal_spans, remove_spans
 from riskloom.llm.tasks import Store, scratch_tables, stored
 from riskloom.operators.columnwise import union_all
-from riskloom.runtime import broadcast_if_few
 from riskloom.shipping import Batches, map_batches
 
 MIN_BYTES = 200
@@ -172,10 +172,10 @@ def _sort_shares(min_bytes: int, next_hashed_bytes: int, batches: Batches) -> Ba
 
 
 def _sort_buckets(runs: DataFrame, min_bytes: int, next_hashed_bytes: int, max_runs: int) -> DataFrame:
-    sizes = runs.groupBy("bucket").agg(F.ceil(F.count("*") / max_runs).alias("shares"))
+    crowded = runs.groupBy("bucket").count().where(F.col("count") > max_runs)
     in_shares = (
-        runs.join(broadcast_if_few(sizes.where("shares > 1"), MAX_BROADCAST_ROWS), "bucket", "left")
-        .fillna(1, ["shares"])
+        join_groups(runs, crowded, ["bucket"], ["doc_id", "start"], "left")
+        .withColumn("shares", F.coalesce(F.ceil(F.col("count") / max_runs), F.lit(1)))
         .withColumn("share", F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "start"), "shares")))
         .select("doc_id", "start", "data", "share", "shares")
     )

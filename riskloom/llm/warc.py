@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import filesets
 from riskloom.llm.corpus import MAX_BROADCAST_ROWS, one_row_per_key, pick_columns
 from riskloom.llm.expressions import byte_chunks
+from riskloom.llm.groups import join_groups
 from riskloom.llm.tasks import map_rows, scratch_tables
 from riskloom.runtime import broadcast_if_few
 
@@ -143,11 +144,11 @@ def write_archives(
         responses = (
             records.where(F.col("payload_bytes") >= min_revisit_bytes)
             .groupBy(*payload)
-            .agg(F.max(F.struct("rank", "record_id"))["record_id"].alias("response"), F.count("*").alias("copies"))
-            .where("copies > 1")
+            .agg(F.max(F.struct("rank", "record_id"))["record_id"].alias("response"), F.count("*").alias("count"))
+            .where("count > 1")
         )
         refers_to = F.coalesce(F.nullif("response", "record_id"), "refers_to").alias("refers_to")
-        headers = records.join(broadcast_if_few(responses, MAX_BROADCAST_ROWS), payload, "left").select(
+        headers = join_groups(records, responses, payload, ["record_id"], "left").select(
             "record_id", "url", "payload_sha1", "payload_bytes", refers_to
         )
         revisits = broadcast_if_few(headers.where("refers_to IS NOT NULL").select("record_id"), MAX_BROADCAST_ROWS)
