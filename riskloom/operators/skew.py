@@ -1,7 +1,8 @@
 """Joins in which one key may hold a large share of the rows. No row is ever left out."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from functools import partial
+from math import ceil, log2
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -11,28 +12,46 @@ from riskloom.functions.evaluation import evaluated_once
 from riskloom.runtime import run_together, shuffle_partitions
 from riskloom.schema import KEY
 
+# Each hot key, with the number of shares that its rows are split into.
+HotKeys = Mapping[Hashable, int]
+
 PLACE = "_place"
 
 _SALT = "_salt"
-_SALTS_PER_PARTITION = 4
 _PROBED_SHARE = 0.05
 _MIN_HOT_ROWS = 1000
 
 
-def hot_keys(rows: DataFrame, partitions: int | None = None, key: str = KEY) -> list:
-    """The keys that alone would fill half of an evenly loaded partition: at most twice ``partitions`` of them.
+def hot_limit(total_rows: float, partitions: int) -> float:
+    """The rows that would fill half of an evenly loaded partition. At most twice ``partitions`` keys have more."""
+    return max(_MIN_HOT_ROWS, total_rows / (2 * partitions))
+
+
+def share_out(counts: Mapping[Hashable, float], limit: float) -> HotKeys:
+    """Give each key above a :func:`hot_limit` a power of two of shares, none of more than half that limit.
+
+    Every share costs a copy of the key's partners. All keys together get at most eight per partition.
+    """
+    return {value: 2 ** ceil(log2(2 * count / limit)) for value, count in counts.items() if count > limit}
+
+
+def hot_keys(rows: DataFrame, partitions: int | None = None, key: str = KEY) -> HotKeys:
+    """The keys above the :func:`hot_limit`, with their shares.
 
     Keys that frequent show in a probe of the key column. They decide only how work is shared out.
     """
     partitions = partitions or shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).rollup(key).count()
-    leaders = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
-    limit = max(_MIN_HOT_ROWS * _PROBED_SHARE, leaders.pop(None, 0) / (2 * partitions))
-    return sorted(value for value, count in leaders.items() if count > limit)
+    probed = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).rollup(key).count()
+    counts = {value: count / _PROBED_SHARE for value, count in probed.orderBy(F.desc("count")).take(2 * partitions + 1)}
+    limit = hot_limit(counts.pop(None, 0), partitions)
+    return share_out(counts, limit)
 
 
-def _shares(hot: Sequence, partitions: int, key: str) -> Column:
-    return F.when(F.col(key).isin(*hot), partitions * _SALTS_PER_PARTITION).otherwise(1)
+def _shares(hot: HotKeys, key: str) -> Column:
+    shares = F.lit(1)
+    for number in sorted(set(hot.values())):
+        shares = F.when(F.col(key).isin([value for value in hot if hot[value] == number]), number).otherwise(shares)
+    return shares
 
 
 def join_in_shares(sides: Sequence[DataFrame], shares: Sequence[Column | None], key: str = KEY) -> DataFrame:
@@ -52,12 +71,12 @@ def join_in_shares(sides: Sequence[DataFrame], shares: Sequence[Column | None],
     return left.join(right, [key, *salts]).drop(*salts)
 
 
-def salted_join(sides: Sequence[DataFrame], hot: Sequence[Sequence], partitions: int, key: str = KEY) -> DataFrame:
-    """:func:`join_in_shares` with only each side's ``hot`` keys split, among that many partitions."""
-    return join_in_shares(sides, [_shares(keys, partitions, key) if keys else None for keys in hot], key)
+def salted_join(sides: Sequence[DataFrame], hot: Sequence[HotKeys], key: str = KEY) -> DataFrame:
+    """:func:`join_in_shares` with only each side's ``hot`` keys split."""
+    return join_in_shares(sides, [_shares(keys, key) if keys else None for keys in hot], key)
 
 
-def _placed(rows: DataFrame, hot: Sequence, partitions: int, key: str) -> DataFrame:
+def _placed(rows: DataFrame, hot: HotKeys, partitions: int, key: str) -> DataFrame:
     """Copies may all lie in one split and differ in nothing, so the hot rows are first dealt out in turn."""
     if not hot:
         return rows
@@ -78,7 +97,7 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFram
         return left.join(right, key)
     # Copies compress so well that a hot side can pass for small, but a broadcast would not share it out.
     placed = [_placed(side, keys, partitions, key).hint("merge") for side, keys in zip(sides, hot)]
-    return salted_join(placed, hot, partitions, key)
+    return salted_join(placed, hot, key)
 
 
 def balanced_lookup(
@@ -87,18 +106,17 @@ def balanced_lookup(
     on: Sequence[str],
     dealt_by: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has only a few rows for each value of the first column of ``on``.
 
     The rows of a ``hot`` value are dealt out by the columns ``dealt_by``, in which they should
     differ, and their partners are copied to every share. Unless given, those values are probed for.
     """
-    key, partitions = on[0], shuffle_partitions(rows.sparkSession)
-    hot = hot_keys(rows, partitions, key) if hot is None else hot
+    hot = hot_keys(rows, key=on[0]) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(on), how)
-    shares = _shares(hot, partitions, key)
+    shares = _shares(hot, on[0])
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*dealt_by), shares).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)

@@ -3,6 +3,8 @@
 from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.jobs.ingest import merge_feeds
@@ -74,7 +76,7 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(table):
         for name in ("a", "b")
     )
     sides = [left.withColumn(skew.PLACE, F.col("a")), right.withColumn(skew.PLACE, -F.col("b"))]
-    assert_rows(skew.salted_join(sides, [[1, 2], [1]], partitions=1), left.join(right, "transactionid").collect())
+    assert_rows(skew.salted_join(sides, [{1: 4, 2: 2}, {1: 4}]), left.join(right, "transactionid").collect())
 
 
 def test_adaptive_execution_can_split_a_join_before_an_aggregation_by_its_key(transactions, history):
@@ -118,10 +120,21 @@ def test_a_busy_day_is_cut_to_its_top_alerts_before_the_shuffle(history):
 
 @pytest.mark.parametrize("partitions", [2, 32])
 def test_a_probe_finds_the_hot_keys_and_no_others(transactions, history, partitions):
-    found = [skew.hot_keys(rows, partitions) for rows in (transactions, history, history.limit(0))]
+    found = [list(skew.hot_keys(rows, partitions)) for rows in (transactions, history, history.limit(0))]
     assert found == [[7], [], []]
 
 
+def test_shares_are_small_and_their_number_grows_only_with_the_partitions():
+    @given(st.lists(st.integers(1, 10**12), max_size=200), st.integers(1, 10_000))
+    def holds(counts, partitions):
+        limit = skew.hot_limit(sum(counts), partitions)
+        hot = skew.share_out(dict(enumerate(counts)), limit)
+        assert all(count / hot.get(key, 1) <= limit for key, count in enumerate(counts))
+        assert sum(hot.values()) <= min(8 * partitions, sum(counts))
+
+    holds()
+
+
 def test_category_reports_count_their_input_once(transactions, table):
     texts = transactions.selectExpr("string(transactionid) AS device")
     known = table("column_name string, category string", ("device", "7"))
