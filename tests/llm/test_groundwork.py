@@ -60,7 +60,8 @@ def test_exactly_the_repeated_keys_are_shared(spark):
 
 def test_a_hot_key_is_spread_over_all_shards():
     hot = shared_keys.Entries(np.full(8000, 7, np.uint64), np.arange(8000), np.zeros(8000, np.int64))
-    [dealt] = shared_keys._deal(lambda _: [hot], 8, iter([]))
+    [hop] = shared_keys.route(8, shared_keys.MAX_FAN_OUT)
+    [dealt] = shared_keys._deal(lambda _: [hot], hop, iter([]))
     sizes = [len(arrays.unpacked(blob, shared_keys._ENTRY)) for blob in dealt["entries"].to_pylist()]
     assert len(sizes) == 8 and max(sizes) < 1200
 
