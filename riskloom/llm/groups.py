@@ -10,17 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import MAX_BROADCAST_ROWS
-from riskloom.operators.skew import balanced_lookup
+from riskloom.operators.skew import HotKeys, balanced_lookup, hot_limit, share_out
 from riskloom.runtime import checkpointed, shuffle_partitions
 
-_MIN_CROWD = 1000
 
-
-def crowded_keys(groups: DataFrame, key: str) -> list:
+def crowded_keys(groups: DataFrame, key: str) -> HotKeys:
     """Of stored groups, those that would fill half of an evenly loaded partition: at most twice the partitions."""
-    total = groups.agg(F.sum("count")).first()[0] or 0
-    limit = max(_MIN_CROWD, total / (2 * shuffle_partitions(groups.sparkSession)))
-    return sorted({row[key] for row in groups.where(F.col("count") > limit).select(key).collect()})
+    limit = hot_limit(groups.agg(F.sum("count")).first()[0] or 0, shuffle_partitions(groups.sparkSession))
+    return share_out(dict(sorted(groups.where(F.col("count") > limit).select(key, "count").collect())), limit)
 
 
 def join_groups(

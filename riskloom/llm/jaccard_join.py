@@ -159,14 +159,16 @@ def _reads(postings: DataFrame) -> DataFrame:
         F.expr("count_if(NOT whole) AS deletions"),
         F.expr("min(size) AS smallest"),
     )
-    counts = splittable(own.join(splittable(lengths, "signature"), "signature"), "signature")
+    counts = balanced_lookup(own, lengths, ["signature"], ["component"], hot=hot_keys(postings, key="signature"))
     reads = """inline(if(whole,
         array(struct(1 AS credit, true AS whole, subsets - own_subsets AS cost),
               struct(2 AS credit, false AS whole, deletions - own_deletions AS cost)),
         array(struct(2 AS credit, true AS whole, subsets - own_subsets AS cost))))"""
-    counted = postings.join(counts, ["signature", "component"]).where("smallest <= least(size, reach)")
+    sides = [rows.withColumn("part", F.xxhash64("signature", "component")) for rows in (postings, counts)]
+    counted = balanced_lookup(*sides, ["part", "signature", "component"], ["doc_id"])
+    hopeful = counted.where("smallest <= least(size, reach)")
     probe = "struct(doc_id, size, reach, component) AS probe"
-    return counted.selectExpr(*_SIGNING, probe, "spare", "segment", "signature", reads).where("cost > 0")
+    return hopeful.selectExpr(*_SIGNING, probe, "spare", "segment", "signature", reads).where("cost > 0")
 
 
 def _allocate(reads: DataFrame) -> DataFrame:

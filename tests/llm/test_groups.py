@@ -97,5 +97,5 @@ def test_a_hub_with_smaller_and_greater_neighbours(spark):
 
 def test_no_groups(table):
     rows, sizes = table("key long, id long", (1, 1)), table("key long, count long")
-    assert groups.crowded_keys(sizes, "key") == []
+    assert groups.crowded_keys(sizes, "key") == {}
     assert_rows(groups.join_groups(rows, sizes, ["key"], ["id"], "left"), [(1, 1, None)])
