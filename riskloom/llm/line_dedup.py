@@ -1,8 +1,9 @@
-"""Removal of lines and paragraphs that occurred before, anywhere in the corpus.
+"""Removal of lines, paragraphs and passages that occurred before, anywhere in the corpus.
 
 Texts are cut into units, which are normalised and digested. Of the units with one digest, the
 earliest by rank stays. Only digests and offsets are shuffled, and groups are reduced to their
 earliest member on the way. The copies of a very frequent line learn of it in salted shares.
+Passages, which may start and end at any word, are matched by :mod:`riskloom.llm.word_windows`.
 """
 
 import re
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from riskloom.llm.corpus import documents
 from riskloom.llm.groups import crowded_keys
 from riskloom.llm.spans import maximal_spans, remove_spans
-from riskloom.llm.tasks import map_rows, scratch_tables, stored
+from riskloom.llm.tasks import Store, map_rows, scratch_tables, stored
+from riskloom.llm.word_windows import match_windows
+from riskloom.operators.columnwise import union_all
 from riskloom.operators.skew import balanced_lookup
 
 LINE = rb"[^\n]*+\n?"
@@ -26,6 +29,7 @@ PARAGRAPH = rb"(?:[^\n]++|\n(?![ \t\r]*+\n))*+(?:[ \t\r]*+\n)*+"
 SENTENCE = rb"(?:[^\n.!?]++|[.!?](?! ))*+(?:[.!?] ++)?"
 
 _UNIT = "kind int, number int, start int, end int, words int, digest binary"
+_REPEAT = ("doc_id", "start", "end", "kept_doc_id", "kept_start")
 
 
 @dataclass(frozen=True)
@@ -36,12 +40,21 @@ class Unit:
     min_words: int = 1
 
 
+@dataclass(frozen=True)
+class Passage:
+    """Any ``min_words`` or more consecutive words that occurred before, wherever they start and end."""
+
+    min_words: int
+
+
+Kinds = Sequence[Unit | Passage]
+
 EVERY_LINE = (Unit(LINE),)
 EVERY_PARAGRAPH = (Unit(PARAGRAPH),)
 
-# Copied passages, without the stock phrases that sound documents share. A passage that was pasted
-# into the middle of a line changes that line's digest, so the line's sentences are hashed as well.
-PASSAGES = (Unit(LINE, min_words=20), Unit(SENTENCE, min_words=25))
+# Copied passages, without the stock phrases that sound documents share. Lines and sentences add
+# the stretches that were pieced together from several places, and so are no single passage.
+PASSAGES = (Unit(LINE, min_words=20), Unit(SENTENCE, min_words=25), Passage(min_words=25))
 
 
 def _units(kinds: Sequence[Unit], docs: Iterator[dict]) -> Iterator[tuple]:
@@ -57,33 +70,53 @@ def _units(kinds: Sequence[Unit], docs: Iterator[dict]) -> Iterator[tuple]:
                     number += 1
 
 
-def repeated_units(docs: DataFrame, kinds: Sequence[Unit] = EVERY_LINE, rank_by: str | None = None) -> DataFrame:
-    """The units to remove: ``doc_id``, ``start`` and ``end`` in bytes, and the ``kept_doc_id`` and ``kept_start``."""
-    rank = F.col(rank_by) if rank_by else F.lit(0)
-    ranked = docs.select("doc_id", rank.alias("rank"), F.col("text").cast("binary").alias("data"))
-    schema = f"doc_id long, rank {dict(ranked.dtypes)['rank']}, {_UNIT}"
-    with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        units = store(map_rows(ranked, partial(_units, kinds), schema))
-        repeats = store(units.groupBy("digest").count().where("count > 1"))
-        # Both lookups grow with the corpus, so neither is broadcast.
-        crowded = crowded_keys(repeats, "digest")
-        look_up = partial(balanced_lookup, on=["digest"], dealt_by=["doc_id", "start"], hot=crowded)
-        copies = store(look_up(units, repeats.hint("merge"), how="left_semi"))
-        earliest = F.expr("min(struct(rank IS NULL, rank, doc_id AS kept_doc_id, start AS kept_start)) AS earliest")
-        kept = copies.groupBy("digest").agg(earliest).select("digest", "earliest.kept_doc_id", "earliest.kept_start")
-        later = look_up(copies, store(kept).hint("merge")).where("doc_id != kept_doc_id OR start != kept_start")
+def _later_copies(units: DataFrame, store: Store) -> DataFrame:
+    """All units but the earliest of each digest, with that one's ``kept_doc_id`` and ``kept_start``."""
+    units = store(units)
+    repeats = store(units.groupBy("digest").count().where("count > 1"))
+    # Both lookups grow with the corpus, so neither is broadcast.
+    crowded = crowded_keys(repeats, "digest")
+    look_up = partial(balanced_lookup, on=["digest"], dealt_by=["doc_id", "start"], hot=crowded)
+    copies = store(look_up(units, repeats.hint("merge"), how="left_semi"))
+    earliest = F.expr("min(struct(rank IS NULL, rank, doc_id AS kept_doc_id, start AS kept_start)) AS earliest")
+    kept = copies.groupBy("digest").agg(earliest).select("digest", "earliest.kept_doc_id", "earliest.kept_start")
+    return look_up(copies, store(kept).hint("merge")).where("doc_id != kept_doc_id OR start != kept_start")
+
 
+def _repeated_stretches(ranked: DataFrame, kinds: Sequence[Unit]) -> DataFrame:
+    schema = f"doc_id long, rank {dict(ranked.dtypes)['rank']}, {_UNIT}"
+    with scratch_tables(ranked.sparkSession, "line-dedup") as store:
+        later = _later_copies(map_rows(ranked, partial(_units, kinds), schema), store)
         stretch = F.col("number") - F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy("number"))
         long_enough = (
             later.withColumn("stretch", stretch)
             .withColumn("words", F.sum("words").over(Window.partitionBy("doc_id", "kind", "stretch")))
             .where(F.col("words") >= F.lit([kind.min_words for kind in kinds])[F.col("kind")])
         )
-        return stored(long_enough.select("doc_id", "start", "end", "kept_doc_id", "kept_start"), "repeated-units")
+        return stored(long_enough.select(*_REPEAT), "repeated-units")
+
+
+def _repeated_passages(ranked: DataFrame, kind: Passage) -> DataFrame:
+    with scratch_tables(ranked.sparkSession, "passage-dedup") as store:
+        later, crowded = match_windows(ranked, kind.min_words, store)
+        return stored(later.unionByName(_later_copies(crowded, store).select(*_REPEAT)), "repeated-passages")
+
+
+def repeated_units(docs: DataFrame, kinds: Kinds = EVERY_LINE, rank_by: str | None = None) -> DataFrame:
+    """The units to remove: ``doc_id``, ``start`` and ``end`` in bytes, and the ``kept_doc_id`` and ``kept_start``.
+
+    A passage comes in overlapping pieces, which together cover it and the blanks after it.
+    """
+    rank = F.col(rank_by) if rank_by else F.lit(0)
+    ranked = docs.select("doc_id", rank.alias("rank"), F.col("text").cast("binary").alias("data"))
+    found = [_repeated_passages(ranked, kind) for kind in kinds if isinstance(kind, Passage)]
+    if units := [kind for kind in kinds if isinstance(kind, Unit)]:
+        found.append(_repeated_stretches(ranked, units))
+    return union_all(found)
 
 
 def remove_repeated_units(
-    rows: DataFrame, kinds: Sequence[Unit] = EVERY_LINE, rank_by: str | None = None, carry: Sequence[str] = ()
+    rows: DataFrame, kinds: Kinds = EVERY_LINE, rank_by: str | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Remove the units that equal an earlier one after NFKC, case folding and collapsing of whitespace.
 

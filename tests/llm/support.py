@@ -2,8 +2,9 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 
@@ -82,3 +83,20 @@ def plain_repeats(texts: Texts, min_bytes: int) -> dict[int, tuple[list[tuple[in
         spans = [run.span() for run in re.finditer(b"\1+", removed)]
         results[doc_id] = spans, bytes(byte for byte, gone in zip(own, removed) if not gone)
     return results
+
+
+def plain_passages(texts: Texts, min_words: int) -> dict[int, list[tuple[int, int]]]:
+    """Each document's maximal byte spans of ``min_words`` words in a row that occurred before, with trailing blanks."""
+    seen, results = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        offsets = list(accumulate((len(character.encode()) for character in text), initial=0))
+        places = list(re.finditer(r"(\S+)[^\S\r\n]*", text))
+        own = [unicodedata.normalize("NFKC", place[1]).casefold() for place in places]
+        removed = bytearray(offsets[-1])
+        for at in range(len(own) - min_words + 1):
+            if (window := " ".join(own[at : at + min_words])) in seen:
+                start, end = offsets[places[at].start()], offsets[places[at + min_words - 1].end()]
+                removed[start:end] = b"\1" * (end - start)
+            seen.add(window)
+        results[doc_id] = [run.span() for run in re.finditer(b"\1+", removed)]
+    return results

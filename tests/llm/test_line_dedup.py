@@ -1,8 +1,12 @@
+import random
 import re
 import unicodedata
 
-from riskloom.llm.line_dedup import EVERY_PARAGRAPH, PASSAGES, remove_repeated_units, repeated_units
-from tests.llm.support import prose
+import pytest
+
+from riskloom.llm import word_windows
+from riskloom.llm.line_dedup import EVERY_PARAGRAPH, PASSAGES, Passage, remove_repeated_units, repeated_units
+from tests.llm.support import ODD_TEXTS, plain_passages, prose, words
 from tests.support import assert_rows
 
 
@@ -11,9 +15,9 @@ def _plain_line_dedup(texts):
     for doc_id in sorted(texts):
         cleaned[doc_id] = ""
         for line in re.split("(?<=\n)", texts[doc_id]):
-            words = tuple(unicodedata.normalize("NFKC", line).casefold().split())
-            cleaned[doc_id] += "" if words and words in seen else line
-            seen.add(words)
+            own = tuple(unicodedata.normalize("NFKC", line).casefold().split())
+            cleaned[doc_id] += "" if own and own in seen else line
+            seen.add(own)
     return cleaned
 
 
@@ -46,6 +50,36 @@ def test_passages_go_even_inside_a_line_and_stock_phrases_stay(corpus):
     assert_rows(cleaned, [(1, texts[1]), (2, f"{stock}Mine.\n"), (3, f"{stock}Before it. After it.")])
 
 
+def test_passages_go_whole_wherever_they_start_and_end(corpus):
+    head, middle, tail = (" ".join(words(20, seed)) for seed in (1, 2, 3))
+    around_a_sentence = f"{head}. {middle}. {tail}"
+    unbroken, shortest, too_short = (" ".join(words(count, count)) for count in (60, 25, 24))
+    passages = dict(enumerate([around_a_sentence, unbroken, shortest, too_short]))
+    firsts = {doc_id: f"First {passage} here." for doc_id, passage in passages.items()}
+    copies = {10 + doc_id: f"Then {passage} again." for doc_id, passage in passages.items()}
+    cleaned = remove_repeated_units(corpus(firsts | copies), PASSAGES).select("doc_id", "text")
+    assert_rows(cleaned, (firsts | copies | dict.fromkeys([10, 11, 12], "Then again.")).items())
+
+
+@pytest.mark.parametrize(("min_words", "max_runs"), [(1, 256), (6, 3), (25, 256)])
+def test_passages_match_a_comparison_of_all_windows(corpus, monkeypatch, odd_texts, min_words, max_runs):
+    monkeypatch.setattr(word_windows, "MAX_BUCKET_RUNS", max_runs)
+    # Made up for the test: stutters, texts of two words only, and copies in another case and spacing.
+    stutters = ["spam " * 400, "a b c " * 40, *(" ".join(random.Random(n).choices("ab", k=n)) for n in range(80))]
+    respelt = [" ".join(unicodedata.normalize("NFD", text).upper().split()) for text in [*ODD_TEXTS, prose(90, 3)]]
+    texts = odd_texts | dict(enumerate([*stutters, *respelt], 200))
+    cleaned = remove_repeated_units(corpus(texts), [Passage(min_words)]).collect()
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in cleaned} == plain_passages(texts, min_words)
+
+
+@pytest.mark.parametrize("max_runs", [1, 256])
+def test_a_passage_stays_where_it_ranks_first(table, monkeypatch, max_runs):
+    monkeypatch.setattr(word_windows, "MAX_BUCKET_RUNS", max_runs)
+    rows = (1, "a b c", None), (2, "a b c", "y"), (3, "é a b c", "x"), (4, "a b c", "x")
+    found = repeated_units(table("doc_id long, text string, rank string", *rows), [Passage(3)], "rank")
+    assert_rows(found, [(doc_id, 0, 5, 3, 3) for doc_id in (1, 2, 4)])
+
+
 def test_a_line_in_every_document_stays_once(corpus):
     texts = {doc_id: f"everywhere\nonly {doc_id}\neverywhere" for doc_id in range(2000)}
     assert_rows(remove_repeated_units(corpus(texts)).select("doc_id", "text"), _plain_line_dedup(texts).items())
@@ -53,3 +87,4 @@ def test_a_line_in_every_document_stays_once(corpus):
 
 def test_an_empty_table(corpus):
     assert remove_repeated_units(corpus({})).isEmpty()
+    assert remove_repeated_units(corpus({}), PASSAGES).isEmpty()

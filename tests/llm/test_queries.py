@@ -12,7 +12,7 @@ import corpus_pipeline
 from riskloom.llm import queries, queries_sql
 from riskloom.llm.tasks import stored
 from riskloom.llm.tokenizer import tokenizer_path
-from tests.llm.support import ids_of, plain_repeats, prose
+from tests.llm.support import ids_of, plain_passages, plain_repeats, prose
 from tests.support import assert_matches_sql, assert_rows, open_tables
 
 
@@ -105,6 +105,17 @@ def test_repeated_passages_are_caught_and_other_documents_left_alone(spark, fold
     assert changed <= with_earlier_passage(5)
 
 
+def test_every_repeated_passage_is_removed_whole(spark, folder, texts):
+    spans = {row.doc_id: row.spans for row in queries.repeated_passages(spark, folder).collect()}
+    passages = [(doc_id, *span) for doc_id, own in plain_passages(texts, 25).items() for span in own]
+    missed = [
+        (doc_id, start, end)
+        for doc_id, start, end in passages
+        if not any(span.start <= start and end <= span.end for span in spans[doc_id])
+    ]
+    assert passages and not missed
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, table, tmp_path):
     first, second, third, passage = prose(400, 1), prose(100, 2), prose(100, 3), prose(60, 4)
     texts = {
