@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from riskloom.functions.evaluation import evaluated_once
 from riskloom.runtime import run_together, shuffle_partitions
@@ -21,6 +22,14 @@ _SALT = "_salt"
 _PROBED_SHARE = 0.05
 _MIN_HOT_ROWS = 1000
 
+# Sizes of rows as Spark holds them for sorting, where a null takes as much room as a number.
+_NUMBER_BYTES = 8
+_OTHER_BYTES = 24
+_TASK_BYTES = 192 * 2**20
+_LARGE_JOIN_BYTES = 2 * 2**30
+# Up to this many partitions, Spark writes a shuffle straight to files and holds no input split in memory.
+_UNBUFFERED_PARTITIONS = 200
+
 
 def hot_limit(total_rows: float, partitions: int) -> float:
     """The rows that would fill half of an evenly loaded partition. At most twice ``partitions`` keys have more."""
@@ -35,16 +44,21 @@ def share_out(counts: Mapping[Hashable, float], limit: float) -> HotKeys:
     return {value: 2 ** ceil(log2(2 * count / limit)) for value, count in counts.items() if count > limit}
 
 
+def _probe(rows: DataFrame, partitions: int, key: str) -> tuple[float, dict[Hashable, float]]:
+    """Estimates of the rows with a key, and of the rows of each key that could be hot among that many partitions."""
+    probed = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).rollup(key).count()
+    counts = {value: count / _PROBED_SHARE for value, count in probed.orderBy(F.desc("count")).take(2 * partitions + 1)}
+    return counts.pop(None, 0), counts
+
+
 def hot_keys(rows: DataFrame, partitions: int | None = None, key: str = KEY) -> HotKeys:
     """The keys above the :func:`hot_limit`, with their shares.
 
     Keys that frequent show in a probe of the key column. They decide only how work is shared out.
     """
     partitions = partitions or shuffle_partitions(rows.sparkSession)
-    probed = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).rollup(key).count()
-    counts = {value: count / _PROBED_SHARE for value, count in probed.orderBy(F.desc("count")).take(2 * partitions + 1)}
-    limit = hot_limit(counts.pop(None, 0), partitions)
-    return share_out(counts, limit)
+    total, counts = _probe(rows, partitions, key)
+    return share_out(counts, hot_limit(total, partitions))
 
 
 def _shares(hot: HotKeys, key: str) -> Column:
@@ -54,11 +68,14 @@ def _shares(hot: HotKeys, key: str) -> Column:
     return shares
 
 
-def join_in_shares(sides: Sequence[DataFrame], shares: Sequence[Column | None], key: str = KEY) -> DataFrame:
+def join_in_shares(
+    sides: Sequence[DataFrame], shares: Sequence[Column | None], key: str = KEY, tasks: int | None = None
+) -> DataFrame:
     """Inner-join two tables or streams, each with the rows of a key split into that many ``shares``.
 
     The rows are dealt out by their integer ``_place`` column, which must come out the same when a
-    task is retried. Their partners on the other side are copied to every share.
+    task is retried. Their partners on the other side are copied to every share. Spark picks the
+    number of ``tasks`` unless it is given.
     """
     sides, salts = list(sides), []
     for own, other in ((0, 1), (1, 0)):
@@ -68,12 +85,16 @@ def join_in_shares(sides: Sequence[DataFrame], shares: Sequence[Column | None],
             sides[other] = sides[other].withColumn(salt, F.explode(F.sequence(F.lit(0), shares[own] - 1)))
             salts.append(salt)
     left, right = (side.drop(PLACE) for side in sides)
+    if tasks:
+        left, right = (side.repartition(tasks, key, *salts) for side in (left, right))
     return left.join(right, [key, *salts]).drop(*salts)
 
 
-def salted_join(sides: Sequence[DataFrame], hot: Sequence[HotKeys], key: str = KEY) -> DataFrame:
+def salted_join(
+    sides: Sequence[DataFrame], hot: Sequence[HotKeys], key: str = KEY, tasks: int | None = None
+) -> DataFrame:
     """:func:`join_in_shares` with only each side's ``hot`` keys split."""
-    return join_in_shares(sides, [_shares(keys, key) if keys else None for keys in hot], key)
+    return join_in_shares(sides, [_shares(keys, key) if keys else None for keys in hot], key, tasks)
 
 
 def _placed(rows: DataFrame, hot: HotKeys, partitions: int, key: str) -> DataFrame:
@@ -85,19 +106,30 @@ def _placed(rows: DataFrame, hot: HotKeys, partitions: int, key: str) -> DataFra
     return dealt.union(rows.where(~is_hot).withColumn(PLACE, F.lit(0)))
 
 
+def _row_bytes(rows: DataFrame) -> int:
+    return sum(_NUMBER_BYTES if isinstance(field.dataType, NumericType) else _OTHER_BYTES for field in rows.schema)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
     """Inner-join two stored tables of any size, salting whatever keys a probe finds hot on either side.
 
-    Without any, this is the plain join, and Spark picks its strategy from the sizes.
+    Without any, a small join is the plain one, and Spark picks its strategy from the sizes. Those
+    are compressed sizes, many times less than wide rows take while they are sorted, so a large
+    join gets its number of tasks from the count and width of its rows.
     """
     spark, sides = left.sparkSession, (left, right)
     partitions = shuffle_partitions(spark)
-    hot = run_together(spark, [partial(hot_keys, side, partitions, key) for side in sides])
+    most = max(partitions, _UNBUFFERED_PARTITIONS)
+    probes = run_together(spark, [partial(_probe, side, most, key) for side in sides])
+    size, tasks = sum(total * _row_bytes(side) for side, (total, _) in zip(sides, probes)), None
+    if size > _LARGE_JOIN_BYTES:
+        partitions = tasks = min(most, max(partitions, ceil(size / _TASK_BYTES)))
+    hot = [share_out(counts, hot_limit(total, partitions)) for total, counts in probes]
     if not any(hot):
-        return left.join(right, key)
+        return salted_join(sides, hot, key, tasks)
     # Copies compress so well that a hot side can pass for small, but a broadcast would not share it out.
     placed = [_placed(side, keys, partitions, key).hint("merge") for side, keys in zip(sides, hot)]
-    return salted_join(placed, hot, key)
+    return salted_join(placed, hot, key, tasks)
 
 
 def balanced_lookup(

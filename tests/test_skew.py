@@ -140,3 +140,17 @@ def test_category_reports_count_their_input_once(transactions, table):
     known = table("column_name string, category string", ("device", "7"))
     for report in (new_categories(texts, known), compare_categories(texts, texts.where("device <> '7'"))):
         assert "ReusedExchange" in executed_plan(report)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(skew, "_LARGE_JOIN_BYTES", 2**20)
+    monkeypatch.setattr(skew, "_TASK_BYTES", 2**17)
+
+
+@pytest.mark.parametrize("count", [20_000, 60_000])
+def test_a_join_of_wide_rows_gets_more_tasks_instead_of_larger_ones(spark, small_tasks, count):
+    keys = spark.range(count).toDF("transactionid")
+    wide = keys.withColumns({f"v{number}": F.lit(None).cast("double") for number in range(40)})
+    rows_per_task = Counter(attach_identity(wide, keys).select(F.spark_partition_id()).collect())
+    assert rows_per_task.total() == count and max(rows_per_task.values()) < 500
