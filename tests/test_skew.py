@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.ingest import merge_feeds
 from riskloom.operators import skew
-from riskloom.operators.drift import compare_categories, new_categories
+from riskloom.operators.drift import compare_categories, compare_numbers, new_categories
 from riskloom.operators.history import labelled_cases, risk_per_card, top_alerts_per_day
 from riskloom.operators.joins import attach_identity
 from riskloom.runtime import session_settings
@@ -154,3 +154,12 @@ def test_a_join_of_wide_rows_gets_more_tasks_instead_of_larger_ones(spark, small
     wide = keys.withColumns({f"v{number}": F.lit(None).cast("double") for number in range(40)})
     rows_per_task = Counter(attach_identity(wide, keys).select(F.spark_partition_id()).collect())
     assert rows_per_task.total() == count and max(rows_per_task.values()) < 500
+
+
+def test_drift_over_a_large_join_counts_every_pair_and_shares_out_a_hot_key(transactions, history, small_tasks):
+    amounts = transactions.selectExpr("transactionid", "double(pmod(card1, 100)) AS amount")
+    joined, plain = attach_identity(amounts, history), amounts.join(history, "transactionid")
+    rows_per_task = Counter(joined.select(F.spark_partition_id()).collect())
+    assert len(rows_per_task) > 32 and max(rows_per_task.values()) < ROWS / 12
+    later = "amount > 10"
+    assert_rows(compare_numbers(joined, joined.where(later)), compare_numbers(plain, plain.where(later)).collect())
