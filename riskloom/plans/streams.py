@@ -231,11 +231,17 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: publish_payments(payments, topic),
         ],
     )
-    saved, published = FraudModel.load(spark, model_folder), FolderTopic.from_archive(spark, topic.path, batches=2)
-    scoring_stream(spark, published, saved, run.table, run.rejects, run.progress).drain()
-
     digest = f"xxhash64({', '.join(map(quote, fitted.input_layout))}) AS digest"
-    streamed = checkpointed(run.table.read().selectExpr(KEY, digest, "prediction", _P_FRAUD, "msg_offset"))
-    direct = fitted.score_with_features(without_non_finite(payments), KEY).selectExpr(KEY, digest, "p_fraud AS p_batch")
+
+    def score_messages() -> DataFrame:
+        saved, published = FraudModel.load(spark, model_folder), FolderTopic.from_archive(spark, topic.path, batches=2)
+        scoring_stream(spark, published, saved, run.table, run.rejects, run.progress).drain()
+        return checkpointed(run.table.read().selectExpr(KEY, digest, "prediction", _P_FRAUD, "msg_offset"))
+
+    def score_rows() -> DataFrame:
+        scored = fitted.score_with_features(without_non_finite(payments), KEY)
+        return checkpointed(scored.selectExpr(KEY, digest, "p_fraud AS p_batch"))
+
+    streamed, direct = run_together(spark, [score_messages, score_rows])
     compared = balanced_lookup(streamed, direct.distinct(), ["digest", KEY], ["msg_offset"], "left")
     return compared.drop("digest", "msg_offset")

@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 SEND_RETRIES = 3
 
+# A row group is read by one task. Small ones let all cores parse a micro-batch, however few files it has.
+MESSAGE_FILE_OPTIONS = {"parquet.block.size": str(2 * 1024 * 1024)}
+
 # A backlog is worked off in micro-batches that the executors can cache.
 _BATCH_MESSAGES_PER_CORE = 100_000
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -192,7 +195,7 @@ class FolderTopic:
         for retries_left in range(SEND_RETRIES, -1, -1):
             attempt = f"_attempt-{uuid.uuid4().hex}"
             try:
-                self._stamped(messages).write.parquet(f"{folder.path}/{attempt}")
+                self._stamped(messages).write.options(**MESSAGE_FILE_OPTIONS).parquet(f"{folder.path}/{attempt}")
                 return folder.rename(attempt, name)
             except (Py4JJavaError, PySparkException):
                 if not retries_left:
