@@ -7,9 +7,10 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from riskloom.functions.evaluation import evaluated_once
+from riskloom.functions.sql import quote
 from riskloom.runtime import run_together, shuffle_partitions
 from riskloom.schema import KEY
 
@@ -110,22 +111,35 @@ def _row_bytes(rows: DataFrame) -> int:
     return sum(_NUMBER_BYTES if isinstance(field.dataType, NumericType) else _OTHER_BYTES for field in rows.schema)
 
 
+def _fits(rows: DataFrame, size: float, room: float) -> bool:
+    """Whether rows of that ``size`` still fit with their texts. A hash table cannot spill, so those are measured."""
+    texts = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    if size > room or not all(isinstance(rows.schema[name].dataType, StringType) for name in texts):
+        return False
+    text_bytes = rows.agg(*[F.sum(F.octet_length(quote(name))) for name in texts]).first() if texts else ()
+    return size + sum(filter(None, text_bytes)) <= room
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
     """Inner-join two stored tables of any size, salting whatever keys a probe finds hot on either side.
 
     Without any, a small join is the plain one, and Spark picks its strategy from the sizes. Those
     are compressed sizes, many times less than wide rows take while they are sorted, so a large
-    join gets its number of tasks from the count and width of its rows.
+    join gets its number of tasks from the count and width of its rows. If a task's part of the smaller
+    side fits with room to spare, it holds only that, and the larger side streams past unsorted.
     """
-    spark, sides = left.sparkSession, (left, right)
+    spark, sides = left.sparkSession, [left, right]
     partitions = shuffle_partitions(spark)
     most = max(partitions, _UNBUFFERED_PARTITIONS)
     probes = run_together(spark, [partial(_probe, side, most, key) for side in sides])
-    size, tasks = sum(total * _row_bytes(side) for side, (total, _) in zip(sides, probes)), None
-    if size > _LARGE_JOIN_BYTES:
-        partitions = tasks = min(most, max(partitions, ceil(size / _TASK_BYTES)))
+    sizes, tasks = [total * _row_bytes(side) for side, (total, _) in zip(sides, probes)], None
+    if sum(sizes) > _LARGE_JOIN_BYTES:
+        partitions = tasks = min(most, max(partitions, ceil(sum(sizes) / _TASK_BYTES)))
     hot = [share_out(counts, hot_limit(total, partitions)) for total, counts in probes]
     if not any(hot):
+        smaller = sizes.index(min(sizes))
+        if tasks and _fits(sides[smaller], sizes[smaller], tasks * _TASK_BYTES / 2):
+            sides[smaller] = sides[smaller].hint("shuffle_hash")
         return salted_join(sides, hot, key, tasks)
     # Copies compress so well that a hot side can pass for small, but a broadcast would not share it out.
     placed = [_placed(side, keys, partitions, key).hint("merge") for side, keys in zip(sides, hot)]

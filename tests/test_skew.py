@@ -163,3 +163,16 @@ def test_drift_over_a_large_join_counts_every_pair_and_shares_out_a_hot_key(tran
     assert len(rows_per_task) > 32 and max(rows_per_task.values()) < ROWS / 12
     later = "amount > 10"
     assert_rows(compare_numbers(joined, joined.where(later)), compare_numbers(plain, plain.where(later)).collect())
+
+
+@pytest.mark.parametrize(
+    ("device", "join"),
+    [("'phone'", "ShuffledHashJoin"), ("repeat('x', 500)", "SortMergeJoin"), ("array(id)", "SortMergeJoin")],
+)
+def test_wide_rows_stream_past_their_partners_if_those_are_known_to_fit(spark, small_tasks, device, join):
+    wide = spark.range(20_000).selectExpr("id % 9000 AS transactionid", *[f"double(id) AS v{n}" for n in range(40)])
+    partners = spark.range(12_000).selectExpr("nullif(id % 10000, 5) AS transactionid", f"{device} AS device")
+    joined = attach_identity(wide, partners)
+    assert join in physical_plan(joined)
+    shown = "transactionid", "v39", "hash(device)"
+    assert_rows(joined.selectExpr(*shown), wide.join(partners, "transactionid").selectExpr(*shown).collect())
