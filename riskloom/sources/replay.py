@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.runtime import new_folder, spread
 from riskloom.sources.files import Folder
+from riskloom.sources.topics import MESSAGE_FILE_OPTIONS
 
 
 class Replay:
@@ -20,7 +21,9 @@ class Replay:
         spark = rows.sparkSession
         self._folder = Folder(spark, new_folder(spark, "replay"))
         self.inbox = f"{self._folder.path}/inbox"
-        spread(rows).withColumn("delivery", delivery_no).write.parquet(self._folder.path, partitionBy="delivery")
+        options = MESSAGE_FILE_OPTIONS if "msg_value" in rows.columns else {}
+        numbered = spread(rows).withColumn("delivery", delivery_no)
+        numbered.write.options(**options).parquet(self._folder.path, partitionBy="delivery")
         Folder(spark, self.inbox).create()
 
     def pending(self) -> list[int]:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.sources.replay import Replay
 from riskloom.sources.topics import FolderTopic
 
 COUNT = 24_000
@@ -25,3 +26,9 @@ def test_what_one_task_publishes_is_read_by_many(spark, messages, tmp_path):
     topic = FolderTopic(str(tmp_path))
     topic.publish(messages)
     assert_shared_out(topic.read(spark))
+
+
+def test_a_delivery_that_one_task_wrote_is_read_by_many(spark, messages):
+    replay = Replay(messages, F.lit(1))
+    replay.deliver(1)
+    assert_shared_out(FolderTopic(replay.inbox).read(spark))
